@@ -1,60 +1,45 @@
-"""Typed access to JSON documents of uncertain shape, on Spark's variant type."""
+"""Reading JSON documents of uncertain shape, on Spark's variant type.
 
-from dataclasses import dataclass
+A document is read into a declared layout of structs and arrays whose leaves are variants. Whatever does not have the
+declared shape is null, without affecting its neighbours, and a leaf still knows whether it was a string, a number or
+a whole object. `from_json` and `get_json_object` offer neither.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions import ColumnOrName
-
 _END_MARK = "wardflow:end"
 
 
-@dataclass(frozen=True)
-class JsonValue:
-    """The place `path` in the variant column `column`. Reading something that is not there gives null."""
-
-    column: str
-    path: str = "$"
-
-    def __getitem__(self, field_path: str) -> "JsonValue":
-        return JsonValue(self.column, f"{self.path}.{field_path}")
-
-    def is_object(self) -> Column:
-        """Whether the value is an object."""
-        return F.expr(f"{self._cast('struct<_: int>')} is not null")
-
-    def string(self) -> Column:
-        """The value if it is a JSON string, the empty one included."""
-        return F.expr(f"if(schema_of_variant({self._cast('variant')}) = 'STRING', {self._cast('string')}, null)")
-
-    def scalar(self) -> Column:
-        """A string, number or boolean as text; null for the empty string, an object or an array."""
-        is_scalar = f"{self._cast('struct<_: int>')} is null and {self._cast('array<variant>')} is null"
-        return F.expr(f"nullif(if({is_scalar}, {self._cast('string')}, null), '')")
+def with_document(rows: DataFrame, text: str, layout: str) -> DataFrame:
+    """Parse the column `text` once per row. Adds `well_formed`, and `document`, null unless the text is an object.
 
-    def elements(self) -> Column:
-        """The elements of an array, as variants."""
-        return F.expr(self._cast("array<variant>"))
+    Spark's parser stops after the first value and would accept `{"a": 1} junk`. The text is therefore parsed as the
+    head of a list whose second element is an end mark, which the parser reaches only if nothing is left over.
 
-    def _cast(self, data_type: str) -> str:
-        return f"try_variant_get({self.column}, '{self.path}', '{data_type}')"
+    Spark copies an expression into every filter that uses it. A generator of one row is a fence that filters cannot
+    cross, and so keeps the work from being repeated.
+    """
+    parsed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    well_formed = f"try_variant_get(_parsed, '$[1]', 'string') <=> '{_END_MARK}'"
+    read = f"if({well_formed}, struct(true, try_variant_get(_parsed, '$[0]', '{layout}')), struct(false, null))"
+    return (
+        rows.selectExpr("*", f"explode(array({parsed})) as _parsed")
+        .selectExpr("*", f"inline(array({read})) as (well_formed, document)")
+        .drop("_parsed")
+    )
 
 
-# Where `with_document` puts the parsed text.
-DOCUMENT = JsonValue("document", "$[0]")
+def is_string(leaf: str) -> Column:
+    """Whether a leaf, given as SQL, is a JSON string."""
+    return F.expr(f"schema_of_variant({leaf}) = 'STRING'")
 
 
-def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Parse `text` once per row into the column behind `DOCUMENT`, which is null unless the text is well-formed.
+def string_of(leaf: str) -> Column:
+    """A leaf that is a non-empty JSON string, else null."""
+    return F.expr(f"if(schema_of_variant({leaf}) = 'STRING', nullif(string({leaf}), ''), null)")
 
-    Spark's parser stops after the first value and would accept `{"a": 1} junk`. The text is therefore parsed as the
-    head of a list whose second element is an end mark, which the parser reaches only if nothing is left over.
 
-    Spark copies an expression into every filter that uses it. The one-element `explode` is a fence that filters
-    cannot cross, and so keeps the parse from being repeated.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = f"if(try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARK}', _parsed, null)"
-    fenced = rows.withColumn("_parsed", F.explode(F.array(parsed)))
-    return fenced.withColumn(DOCUMENT.column, F.expr(whole)).drop("_parsed")
+def scalar_of(leaf: str) -> Column:
+    """A string, number or boolean as text; null for the empty string, an object or an array."""
+    return F.expr(f"if(schema_of_variant({leaf}) rlike '^(OBJECT|ARRAY)', null, nullif(string({leaf}), ''))")

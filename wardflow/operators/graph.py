@@ -15,19 +15,21 @@ POOLS_PER_NODE = 8
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow `links` (node, parent; one per node) to a node that has no parent.
 
-    Returns node, root and steps; root and steps are null where the path runs into a loop. Each pass doubles the
-    distance that an unfinished node has covered, so a chain of n links takes about log2(n) passes.
+    Returns node, root and steps; root and steps are null where the path runs into a loop. In each pass a node jumps
+    on from where others have got to, which quadruples its distance, so a chain of n links takes log4(n) passes.
     """
     pending = links.selectExpr("node", "parent as root", "1L as steps", "false as done")
     finished = []
     while True:
         onward = _union([pending, *finished]).toDF("root", "next_root", "next_steps", "next_done")
-        advanced = pending.join(onward, "root", "left").selectExpr(
-            "node",
-            "coalesce(next_root, root) as root",
-            "steps + coalesce(next_steps, 0) as steps",
-            "coalesce(next_done, true) as done",
-        )
+        advanced = pending
+        for _ in range(3):
+            advanced = advanced.join(onward, "root", "left").selectExpr(
+                "node",
+                "coalesce(next_root, root) as root",
+                "steps + coalesce(next_steps, 0) as steps",
+                "coalesce(next_done, true) as done",
+            )
         advanced = materialize(advanced)
         finished.append(advanced.where("done"))
         pending = advanced.where("not done")
@@ -125,7 +127,7 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     joined = rows.join(components.selectExpr(f"node as {column}", "component as _component"), column, "left")
-    return joined.withColumn(column, F.coalesce("_component", column)).drop("_component")
+    return joined.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -19,15 +19,19 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggreg
     return _extreme(F.min_by, rows, keys, order, aggregates)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows that may crowd on a key to a `summary` that was aggregated by that key.
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows that may crowd on a key to a table that has one row, or few, per key.
 
-    Adaptive execution spreads a hot key over several tasks, but only if both sides of the join come straight from
-    a shuffle. An aggregate is already partitioned by its key, so Spark would run it in the join's own stage and
-    leave the hot key whole. Rebalancing the summary, the smaller side, gives it a shuffle of its own. If it then
-    measures small enough, Spark broadcasts it instead.
+    Spark broadcasts the table if it measures small enough, and otherwise splits a hot key over several tasks. But it
+    splits only if the join has shuffles of its own, and it shares them with an aggregate on the same key just before
+    or after the join. Joining on the key's hash as well matches the same rows and rules that sharing out.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
+    key_hash = f"hash({', '.join(keys)}) as _key_hash"
+    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
+    return joined.drop("_key_hash")
 
 
 def _extreme(pick, rows, keys, order, aggregates) -> DataFrame:

@@ -33,15 +33,18 @@ def scaled_days(start: str, end: str, longest: int) -> Column:
 
 
 def predict_probability(examples: DataFrame, rows: DataFrame, name: str, numbers: Sequence[str] = ()) -> DataFrame:
-    """Add to `rows` the probability of a true `label`, learnt by logistic regression from examples with a `weight`.
+    """Add to `rows` the probability of a true `label`, learnt from the examples by logistic regression.
 
-    Without examples of both outcomes there is nothing to tell apart, and every row gets the smoothed share.
+    The optimiser makes many passes, so like examples are first merged into one with a weight, their numbers taken
+    to the nearest quarter. Without both outcomes there is nothing to tell apart, and every row gets the smoothed share.
     """
-    examples = materialize(examples)
-    true, false = examples.selectExpr("count_if(label)", "count_if(not label)").first()
+    quarters = (F.expr(f"rint(4 * {number}) / 4 as {number}") for number in numbers)
+    examples = materialize(examples.groupBy("tokens", *quarters, "label").agg(F.expr("count(*) as weight")))
+    totals = (f"coalesce(sum(weight) filter (where {outcome}), 0)" for outcome in ("label", "not label"))
+    true, false = examples.selectExpr(*totals).first()
     if not true or not false:
         return rows.withColumn(name, F.lit((true + 1) / (true + false + 2)))
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=20, tol=1e-4)
     predicted = _fit_and_apply(model, examples.withColumn("label", F.expr("double(label)")), rows, numbers)
     return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
@@ -59,9 +62,11 @@ def predict_value(examples: DataFrame, rows: DataFrame, name: str, numbers: Sequ
 
 def _fit_and_apply(model: Estimator, examples: DataFrame, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="token_vector", binary=True, vocabSize=VOCABULARY_SIZE),
+        CountVectorizer(inputCol="padded", outputCol="token_vector", binary=True, vocabSize=VOCABULARY_SIZE),
         VectorAssembler(inputCols=["token_vector", *numbers], outputCol="features"),
         model,
     ]
-    examples, rows = (frame.fillna(0, subset=list(numbers)) for frame in (examples, rows))
+    # Spark ML cannot fit a model without features, so every row gets one token in common.
+    padded = F.expr("array_append(tokens, '')")
+    examples, rows = (frame.fillna(0, subset=list(numbers)).withColumn("padded", padded) for frame in (examples, rows))
     return Pipeline(stages=stages).fit(examples).transform(rows)

@@ -156,13 +156,14 @@ def _cut_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, how: str) -> DataFrame:
     """Add `_block`, the number of the group's cuts at or before the row. An inner join keeps only the cut groups."""
-    placed = rows.join(F.broadcast(cuts), F.expr(f"{_group_hash(keys)} = _group"), how).selectExpr("*", "0 as _block")
+    placed = rows.join(F.broadcast(cuts), F.expr(f"{_group_hash(keys)} = _group"), how)
+    placed = placed.selectExpr("*", f"if(_cuts is null, null, {_position(order)}) as _position", "0 as _block")
     # A binary search with one projection per halving; a lambda would take the stage out of generated code.
     for power in reversed(range(_most_cuts(rows).bit_length())):
         step = 1 << power
-        passed = f"get(_cuts, _block + {step - 1}) <= {_position(order)}"
+        passed = f"get(_cuts, _block + {step - 1}) <= _position"
         placed = placed.withColumn("_block", F.expr(f"_block + if({passed}, {step}, 0)"))
-    return placed.drop("_cuts")
+    return placed.drop("_cuts", "_position")
 
 
 def _preceding(partition: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:

@@ -75,13 +75,11 @@ def judge_deaths(feed: DataFrame, records: DataFrame, registers: DataFrame) -> D
 
     It is refused if a service record of the patient was open at that moment, or else if the user lacks permission.
     """
-    deaths = feed.where(RECORDS_DEATH)
+    deaths = materialize(once_each(feed.where(RECORDS_DEATH)))
     periods = lookup(records, deaths.select("cd_pessoa").distinct(), "cd_pessoa", "left_semi").select(
         "cd_pessoa", "dt_entrada", F.coalesce("dt_alta", instant(datetime.max)).alias("dt_alta")
     )
-    reached = with_reach(
-        once_each(deaths), periods, ["cd_pessoa"], ("dt_alteracao", "nr_alteracao"), ("dt_entrada", "dt_alta")
-    )
+    reached = with_reach(deaths, periods, ["cd_pessoa"], ("dt_alteracao", "nr_alteracao"), ("dt_entrada", "dt_alta"))
     permitted = register(registers, "PERMISSAO_OBITO", "ds_nome as nm_usuario", "true as permitted").distinct()
     return reached.join(permitted, "nm_usuario", "left").selectExpr(
         *feed.columns,
@@ -89,18 +87,17 @@ def judge_deaths(feed: DataFrame, records: DataFrame, registers: DataFrame) -> D
     )
 
 
-def judge_all(
-    changes: DataFrame, records: DataFrame, registers: DataFrame, protected_tables: Sequence[str]
-) -> DataFrame:
-    """Distinct changes with `ds_motivo` from the first of the three guards that rejects them, or null."""
-    deaths = materialize(judge_deaths(changes, records, registers).select("nr_alteracao", "ds_motivo").dropna())
+def judge_all(feed: DataFrame, records: DataFrame, registers: DataFrame, protected_tables: Sequence[str]) -> DataFrame:
+    """The feed with `ds_motivo` from the first of the three guards that rejects a change, or null. Repeats may stay."""
+    deaths = materialize(judge_deaths(feed, records, registers))
+    changes = deaths.unionByName(feed.where(f"not ({RECORDS_DEATH})"), allowMissingColumns=True)
     sets_value = "nm_tabela = 'PESSOA' and ie_operacao in ('INSERT', 'UPDATE')"
     reason = (
         F.when(alters_protected_row(protected_tables), "IMUTAVEL")
         .when(F.expr(f"{sets_value} and ds_permitidos is not null"), "VALOR_INVALIDO")
         .otherwise(F.col("ds_motivo"))
     )
-    return with_value_check(changes, registers).join(deaths, "nr_alteracao", "left").withColumn("ds_motivo", reason)
+    return with_value_check(changes, registers).withColumn("ds_motivo", reason)
 
 
 def quarantine(warehouse: Warehouse, rejected: DataFrame, reasons: Sequence[str], job: str, now: datetime) -> None:
@@ -116,9 +113,8 @@ def quarantine_invalid_values(warehouse: Warehouse, checked: DataFrame, job: str
     quarantine(warehouse, invalid, ["VALOR_INVALIDO"], job, now)
 
 
-def follow_up_deaths(warehouse: Warehouse, judged: DataFrame, now: datetime) -> None:
-    """Queue the deaths that stand, for the staff who close a patient's affairs."""
-    deaths = judged.where(f"ds_motivo is null and {RECORDS_DEATH}")
+def follow_up_deaths(warehouse: Warehouse, deaths: DataFrame, now: datetime) -> None:
+    """Queue distinct accepted deaths, for the staff who close a patient's affairs."""
     details = {"dt_obito": F.col("depois.dt_obito"), "dt_registro": instant(now)}
     warehouse.append_new(DEATH_FOLLOW_UPS, deaths.withColumns(details))
 
@@ -174,7 +170,7 @@ def validate_death_date(
     deaths = materialize(judge_deaths(feed, records, registers))
     refused = deaths.where("ds_motivo is not null")
     warehouse.together(
-        lambda: follow_up_deaths(warehouse, deaths, now),
+        lambda: follow_up_deaths(warehouse, deaths.where("ds_motivo is null"), now),
         lambda: quarantine(warehouse, refused, ["FICHA_ABERTA", "SEM_PERMISSAO"], "validate_death_date", now),
     )
     other_updates = (

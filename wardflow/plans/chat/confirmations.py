@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.defaults import TRAINING_CUTOFF
+from wardflow.functions.json import string_of
 from wardflow.functions.text import flag
 from wardflow.functions.times import day_of
 from wardflow.operators.keyed import lookup
 from wardflow.operators.learning import predict_probability
-from wardflow.plans.chat.documents import CONFIRMATION_REQUEST, RECEIVED, content_string, read_fields, top_string, words
+from wardflow.plans.chat.documents import CONFIRMATION_REQUEST, RECEIVED, read_fields, words
 from wardflow.plans.scheduling.appointments import CANCELLED
 from wardflow.sources.extract import read_table, read_tables
 
 
 def requests(log: DataFrame) -> DataFrame:
     """The logged confirmation requests, with the message id that replies quote and the phone they went to."""
-    fields = {"id_mensagem": top_string("id"), "nr_telefone": top_string("to")}
+    fields = {"id_mensagem": string_of("document.id"), "nr_telefone": string_of("document.to")}
     sent = read_fields(log.where(CONFIRMATION_REQUEST), "nr_sequencia", "dt_registro", "nr_seq_whatsapp", **fields)
     return sent.where("id_mensagem is not null")
 
@@ -25,7 +26,7 @@ def requests(log: DataFrame) -> DataFrame:
 def replies(log: DataFrame, **paths: str) -> DataFrame:
     """The received messages that quote a message id and have a string at each of `paths` within the message."""
     paths = {"id_mensagem": "context.id"} | paths
-    fields = {name: content_string(f"messages[0].{path}") for name, path in paths.items()}
+    fields = {name: string_of(f"message.{path}") for name, path in paths.items()}
     return read_fields(log.where(RECEIVED), "nr_sequencia", "dt_registro", **fields).dropna(subset=list(fields))
 
 
@@ -52,7 +53,7 @@ def delivery_funnel(log: DataFrame) -> DataFrame:
     receipts = read_fields(
         log.where(f"{RECEIVED} and nr_seq_whatsapp is not null"),
         "nr_seq_whatsapp",
-        status=content_string("statuses[0].status"),
+        status=string_of("get(content.statuses, 0).status"),
     )
     per_request = (
         log.where(CONFIRMATION_REQUEST)
@@ -84,17 +85,18 @@ def cancellation_intent(log: DataFrame, appointments: DataFrame, cutoff: date) -
 
     Earlier replies are the examples: one cancels if an appointment of the request it answers ended up cancelled.
     """
-    typed = replies(log, text="text.body").withColumn("words", words("text"))
+    pairs = "zip_with(array_prepend(words, '^'), words, (first, second) -> concat_ws(' ', first, second))"
+
+    def typed_replies(part: DataFrame) -> DataFrame:
+        typed = replies(part, text="text.body").withColumn("words", words("text"))
+        return typed.selectExpr("nr_sequencia", "id_mensagem", f"concat(words, {pairs}) as tokens")
+
     fates = appointments.groupBy("nr_seq_whatsapp").agg(F.expr(f"any({CANCELLED}) as label"))
-    labels = lookup(requests(log), fates, "nr_seq_whatsapp", "inner").groupBy("id_mensagem")
-    labelled = lookup(
-        typed.where(day_of("dt_registro") < cutoff), labels.agg(F.expr("any(label) as label")), "id_mensagem", "inner"
-    )
-    examples = labelled.groupBy("words", "label").agg(F.expr("count(*) as weight"))
-    later = typed.where(day_of("dt_registro") >= cutoff)
-    tokens = F.expr("concat(words, zip_with(array_prepend(words, '^'), words, (a, b) -> concat_ws(' ', a, b)))")
-    scored = predict_probability(*(rows.withColumn("tokens", tokens) for rows in (examples, later)), "pr_cancelamento")
-    return scored.select("nr_sequencia", "pr_cancelamento")
+    labels = lookup(requests(log), fates, "nr_seq_whatsapp", "inner")
+    labels = labels.groupBy("id_mensagem").agg(F.expr("any(label) as label"))
+    examples = lookup(typed_replies(log.where(day_of("dt_registro") < cutoff)), labels, "id_mensagem", "inner")
+    later = typed_replies(log.where(day_of("dt_registro") >= cutoff))
+    return predict_probability(examples, later, "pr_cancelamento").select("nr_sequencia", "pr_cancelamento")
 
 
 def confirmation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

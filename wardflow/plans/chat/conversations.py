@@ -12,7 +12,8 @@ from wardflow.sources.extract import read_table
 def traffic(log: DataFrame) -> DataFrame:
     """Phone, direction and time of every dated document, without the gateway's retries."""
     fields = {"nr_telefone": patient_phone(), "digest": digest()}
-    rows = read_fields(log.where("dt_registro is not null"), "nr_sequencia", "dt_registro", "ie_envio_retorno", **fields)
+    dated = log.where("dt_registro is not null")
+    rows = read_fields(dated, "nr_sequencia", "dt_registro", "ie_envio_retorno", **fields)
     return earliest(rows.where("nr_telefone is not null"), ["digest"], ["nr_sequencia"])
 
 

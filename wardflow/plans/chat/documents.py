@@ -1,57 +1,63 @@
 """The layout of the gateway's documents.
 
-A sent document ('E') is flat. A received one ('R') is a webhook call whose content lies at `CONTENT_PATH`, and which
-the gateway sometimes wraps in a top-level `body` object.
+A sent document ('E') is flat. A received one ('R') is a webhook call with a list of entries, which the gateway
+sometimes wraps in a top-level `body` object. The first change of the first entry holds the document's content.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import ColumnOrName
 from wardflow.functions.identifiers import ACCENTED_LETTERS, PLAIN_LETTERS
-from wardflow.functions.json import DOCUMENT, JsonValue, with_document
-from wardflow.functions.text import non_empty
-
-CONTENT_PATH = "entry[0].changes[0].value"
+from wardflow.functions.json import string_of, with_document
 
 SENT = "ie_envio_retorno = 'E'"
 RECEIVED = "ie_envio_retorno = 'R'"
 CONFIRMATION_REQUEST = f"{SENT} and nr_seq_whatsapp is not null"
 
+_ENTRIES = """
+    entry array<struct<changes array<struct<value struct<
+        contacts array<struct<wa_id variant>>,
+        statuses array<struct<status variant>>,
+        messages array<struct<
+            id variant, from variant, type variant, timestamp variant,
+            text struct<body variant>, button struct<payload variant>, context struct<id variant>
+        >>
+    >>>>>"""
+LAYOUT = f"struct<id variant, to variant, {_ENTRIES}, body struct<{_ENTRIES}>>"
 
-def read_fields(log: DataFrame, *columns: str, **fields: Column) -> DataFrame:
-    """Some of the log's `columns`, and `fields` read from each row's document, which is parsed once."""
-    # The fields pass a fence like the document does, so that filtering on one does not read it a second time.
-    read = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return with_document(log, "ds_json").select(*columns, F.inline(F.array(read)))
-
-
-def unwrapped(path: str, read: Callable[[JsonValue], Column]) -> Column:
-    """Read a path of a received document, inside its `body` wrapper if it has one."""
-    body = DOCUMENT["body"]
-    return F.when(body.is_object(), read(body[path])).otherwise(read(DOCUMENT[path]))
 
+def content_of(entries: str) -> str:
+    """SQL for the content within a list of entries."""
+    return f"get(get({entries}, 0).changes, 0).value"
 
-def content(path: str, read: Callable[[JsonValue], Column]) -> Column:
-    """Read a path within a received document's content."""
-    return unwrapped(f"{CONTENT_PATH}.{path}", read)
 
+def parsed(log: DataFrame) -> DataFrame:
+    """The log with `well_formed` and `document`, and the unwrapped `entries`, `content` and first `message`."""
+    return with_document(log, "ds_json", LAYOUT).selectExpr(
+        "*",
+        "if(document.body is null, document.entry, document.body.entry) as entries",
+        f"{content_of('entries')} as content",
+        "get(content.messages, 0) as message",
+    )
 
-def content_string(path: str) -> Column:
-    """A non-empty string within a received document's content, else null."""
-    return non_empty(content(path, JsonValue.string))
 
-
-def top_string(field: str) -> Column:
-    """A non-empty string at the top of a document, else null."""
-    return non_empty(DOCUMENT[field].string())
+def read_fields(log: DataFrame, *columns: str, **fields: Column) -> DataFrame:
+    """Some of the log's `columns`, and `fields` computed from the columns of `parsed`."""
+    # The fields pass a fence like the document does, so that filtering on one does not compute it a second time.
+    read = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return parsed(log).select(*columns, F.inline(F.array(read)))
 
 
 def patient_phone() -> Column:
     """The phone at the other end of a sent or received document."""
-    return F.when(F.expr(SENT), top_string("to")).when(F.expr(RECEIVED), content_string("contacts[0].wa_id"))
+    sender = string_of("get(content.contacts, 0).wa_id")
+    return F.when(F.expr(SENT), string_of("document.to")).when(F.expr(RECEIVED), sender)
+
+
+def typed_text() -> Column:
+    """What the patient typed, in lower case and without outer spaces."""
+    return F.lower(F.trim(string_of("message.text.body")))
 
 
 def digest() -> Column:

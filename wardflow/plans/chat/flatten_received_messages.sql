@@ -7,7 +7,8 @@ with documents as (
     where ie_envio_retorno = 'R'
 ), fields as (
     select *, [if(json_type(v) in ('OBJECT', 'ARRAY'), null, nullif(v ->> '$', '')) for v in json_extract(
-                  message, ['$.id', '$.from', '$.type', '$.text.body', '$.button.payload', '$.context.id', '$.timestamp']
+                  message,
+                  ['$.id', '$.from', '$.type', '$.text.body', '$.button.payload', '$.context.id', '$.timestamp']
               )] as f
     from (select *, unnest(messages) as message, generate_subscripts(messages, 1) as place from documents)
 )

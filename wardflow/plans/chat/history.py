@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.identifiers import national_phone
-from wardflow.functions.json import DOCUMENT
+from wardflow.functions.json import scalar_of
 from wardflow.functions.times import from_epoch
 from wardflow.operators.keyed import lookup
 from wardflow.operators.ordered import numbered
-from wardflow.plans.chat.documents import CONFIRMATION_REQUEST, CONTENT_PATH, RECEIVED, SENT, read_fields
+from wardflow.plans.chat.documents import CONFIRMATION_REQUEST, RECEIVED, SENT, content_of, read_fields
 from wardflow.sources.extract import read_table, read_tables
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
@@ -33,15 +33,16 @@ def history_entries(log: DataFrame, hospital_phone: str = HOSPITAL_PHONE) -> Dat
     A patient's typed text is read from plain documents and a pressed button from wrapped ones, since that is how the
     gateway delivers each. The sender's own timestamp is preferred to the time of logging.
     """
-    plain, wrapped = DOCUMENT[CONTENT_PATH], DOCUMENT["body"][CONTENT_PATH]
-    said = F.coalesce(plain["messages[0].text.body"].scalar(), wrapped["messages[0].button.payload"].scalar())
-    sender = F.coalesce(plain["contacts[0].wa_id"].scalar(), wrapped["contacts[0].wa_id"].scalar())
+    plain, wrapped = content_of("document.entry"), content_of("document.body.entry")
+    typed, pressed = f"get({plain}.messages, 0)", f"get({wrapped}.messages, 0)"
+    said = F.coalesce(scalar_of(f"{typed}.text.body"), scalar_of(f"{pressed}.button.payload"))
+    sender = F.coalesce(*(scalar_of(f"get({content}.contacts, 0).wa_id") for content in (plain, wrapped)))
     return read_fields(
         log.where("ds_json != ''"),
         "nr_sequencia",
         "dt_registro",
         nr_telefone=F.when(F.expr(SENT), hospital_phone).otherwise(sender),
-        dt_msg=F.coalesce(from_epoch(plain["messages[0].timestamp"].scalar()), "dt_registro"),
+        dt_msg=F.coalesce(from_epoch(scalar_of(f"{typed}.timestamp")), "dt_registro"),
         ds_mensagem=F.when(F.expr(f"{RECEIVED} and nr_seq_whatsapp is null"), said)
         .when(F.expr(CONFIRMATION_REQUEST), CONFIRMATION_TEXT)
         .otherwise(AUTOMATIC_TEXT),

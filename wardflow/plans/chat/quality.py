@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.json import DOCUMENT, JsonValue
-from wardflow.plans.chat.documents import content, digest, read_fields
+from wardflow.functions.json import is_string
+from wardflow.plans.chat.documents import digest, read_fields
 from wardflow.sources.extract import read_table
 
 
@@ -16,10 +16,10 @@ def daily_profile(log: DataFrame) -> DataFrame:
     """
     kind = (
         F.when(F.expr("coalesce(ds_json, '') = ''"), "VAZIO")
-        .when(~DOCUMENT.is_object(), "INVALIDO")
-        .when(DOCUMENT["to"].string().isNotNull(), "ENVIO")
-        .when(content("messages[0]", JsonValue.is_object), "MENSAGEM")
-        .when(content("statuses[0]", JsonValue.is_object), "RECIBO")
+        .when(F.isnull("document"), "INVALIDO")
+        .when(is_string("document.to"), "ENVIO")
+        .when(F.isnotnull("message"), "MENSAGEM")
+        .when(F.expr("get(content.statuses, 0) is not null"), "RECIBO")
         .otherwise("OUTRO")
     )
     rows = read_fields(

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.json import DOCUMENT, JsonValue, with_document
+from wardflow.functions.json import scalar_of
 from wardflow.functions.times import from_epoch
 from wardflow.operators.keyed import earliest
-from wardflow.plans.chat.documents import RECEIVED, content_string, read_fields, unwrapped
+from wardflow.plans.chat.documents import RECEIVED, parsed, read_fields, typed_text
 from wardflow.sources.extract import read_table
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
@@ -28,26 +28,24 @@ _SKETCH_MERGERS = 512
 
 def deliveries(log: DataFrame) -> DataFrame:
     """One row per message in each received document, and one that keeps `ds_json` for each malformed document."""
-    entry, change, message = JsonValue("entry"), JsonValue("change"), JsonValue("message")
     return (
-        with_document(log.where(RECEIVED), "ds_json")
-        .withColumn("malformed", F.isnull(DOCUMENT.column))
-        .select("*", F.posexplode_outer(unwrapped("entry", JsonValue.elements)).alias("i", "entry"))
-        .select("*", F.posexplode_outer(entry["changes"].elements()).alias("j", "change"))
-        .select("*", F.posexplode_outer(change["value.messages"].elements()).alias("k", "message"))
-        .where("malformed or message is not null")
+        parsed(log.where(RECEIVED))
+        .selectExpr("* except (message)", "posexplode_outer(entries.changes) as (i, changes)")
+        .selectExpr("*", "posexplode_outer(changes.value.messages) as (j, messages)")
+        .selectExpr("*", "posexplode_outer(messages) as (k, message)")
+        .where("message is not null or not well_formed")
         .select(
-            message["id"].scalar().alias("id_mensagem"),
+            scalar_of("message.id").alias("id_mensagem"),
             "nr_sequencia",
             F.struct("i", "j", "k").alias("place"),
-            message["from"].scalar().alias("nr_telefone"),
-            message["type"].scalar().alias("tp_mensagem"),
-            F.coalesce(message["text.body"].scalar(), message["button.payload"].scalar()).alias("ds_mensagem"),
-            message["context.id"].scalar().alias("id_contexto"),
-            F.coalesce(from_epoch(message["timestamp"].scalar()), "dt_registro").alias("dt_msg"),
+            scalar_of("message.from").alias("nr_telefone"),
+            scalar_of("message.type").alias("tp_mensagem"),
+            F.coalesce(scalar_of("message.text.body"), scalar_of("message.button.payload")).alias("ds_mensagem"),
+            scalar_of("message.context.id").alias("id_contexto"),
+            F.coalesce(from_epoch(scalar_of("message.timestamp")), "dt_registro").alias("dt_msg"),
             "dt_registro",
-            "malformed",
-            F.expr("if(malformed, ds_json, null) as ds_json"),
+            "well_formed",
+            F.expr("if(well_formed, null, ds_json) as ds_json"),
         )
     )
 
@@ -61,7 +59,7 @@ def frequent_texts(log: DataFrame, least_share: float) -> DataFrame:
     """
     cutoff = 0.9 * least_share
     tracked = math.ceil(30 / least_share)
-    texts = read_fields(log.where(RECEIVED), text=F.lower(F.trim(content_string("messages[0].text.body"))))
+    texts = read_fields(log.where(RECEIVED), text=typed_text())
     sketches = (
         texts.where("text != ''")
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
@@ -81,11 +79,11 @@ def flatten_received_messages(spark: SparkSession, data_dir: str, warehouse_dir:
     """Turn the received documents into a table with each message once, and quarantine the malformed ones."""
     warehouse = Warehouse(spark, warehouse_dir)
     delivered = materialize(deliveries(read_table(spark, data_dir, "tbl_whatsapp_log")))
-    identified = delivered.where("id_mensagem is not null").drop("dt_registro", "malformed", "ds_json")
+    identified = delivered.where("id_mensagem is not null").drop("dt_registro", "well_formed", "ds_json")
     messages = earliest(identified, ["id_mensagem"], ["nr_sequencia", "place"], F.expr("count(*) as qt_entregas"))
     warehouse.together(
         lambda: warehouse.replace(RECEIVED_MESSAGES, messages),
-        lambda: warehouse.append_new(MALFORMED_DOCUMENTS, delivered.where("malformed")),
+        lambda: warehouse.append_new(MALFORMED_DOCUMENTS, delivered.where("not well_formed")),
     )
     return warehouse.read(RECEIVED_MESSAGES)
 

@@ -6,21 +6,26 @@ from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.json import string_of
 from wardflow.functions.times import seconds_between
 from wardflow.operators.ordered import nearest, running
-from wardflow.plans.chat.documents import RECEIVED, SENT, content_string, patient_phone, read_fields, words
+from wardflow.plans.chat.documents import RECEIVED, SENT, patient_phone, read_fields, typed_text, words
 from wardflow.sources.extract import read_table
 from wardflow.sources.scratch import materialize
 
 # Portuguese greetings, courtesies, articles and prepositions, which say nothing about a topic. Without accents.
-FILLER_WORDS = (
-    "oi ola bom boa dia tarde noite por favor agradeco obrigado obrigada a o as os um uma e de do da em no na nesse para"
-).split()
+FILLER_WORDS = """
+    oi ola bom boa dia tarde noite por favor agradeco obrigado obrigada
+    a o as os um uma e de do da em no na nesse para
+""".split()
 
 # The most frequent words that the clustering uses; with the number of topics this bounds the model.
 VOCABULARY_SIZE = 20_000
 TERMS_PER_TOPIC = 5
 
+# Bare greetings and numbers make a topic of their own.
+_WORDLESS = -1
+
 
 def typed_messages(log: DataFrame, answer_minutes: int) -> DataFrame:
     """Each text that a patient typed, once, and whether the hospital wrote back to that phone in time."""
@@ -30,8 +35,8 @@ def typed_messages(log: DataFrame, answer_minutes: int) -> DataFrame:
         "dt_registro",
         is_answer=F.expr(SENT),
         nr_telefone=patient_phone(),
-        id_mensagem=content_string("messages[0].id"),
-        text=F.lower(F.trim(content_string("messages[0].text.body"))),
+        id_mensagem=string_of("message.id"),
+        text=typed_text(),
     )
     once = (
         rows.where("is_answer or text != ''")
@@ -57,8 +62,9 @@ def assign_topics(messages: DataFrame, topics: int) -> DataFrame:
         F.expr("min(struct(length(text), text)).text as example"),
     )
     wordings = materialize(wordings)
-    if wordings.where("size(words) > 0").count() <= topics:
-        return wordings.withColumn("topic", F.xxhash64("words"))
+    worded = wordings.where("size(words) > 0")
+    if worded.isEmpty():
+        return wordings.withColumn("topic", F.lit(_WORDLESS))
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
@@ -67,9 +73,8 @@ def assign_topics(messages: DataFrame, topics: int) -> DataFrame:
             KMeans(k=topics, weightCol="messages", predictionCol="topic", maxIter=20, seed=1),
         ]
     )
-    assigned = pipeline.fit(wordings.where("size(words) > 0")).transform(wordings)
-    # Bare greetings and numbers make a topic of their own.
-    return assigned.selectExpr(*wordings.columns, "if(size(words) > 0, topic, -1) as topic")
+    assigned = pipeline.fit(worded).transform(wordings)
+    return assigned.selectExpr(*wordings.columns, f"if(size(words) > 0, topic, {_WORDLESS}) as topic")
 
 
 def describe_topics(wordings: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def describe_topics(wordings: DataFrame) -> DataFrame:
     )
 
 
-def message_topics(spark: SparkSession, data_dir: str, topics: int = 20, answer_minutes: int = 30) -> DataFrame:
-    """Group patients' typed messages into topics. A large, often unanswered topic wants an automatic answer."""
+def message_topics(spark: SparkSession, data_dir: str, topics: int = 30, answer_minutes: int = 30) -> DataFrame:
+    """Group patients' typed messages into up to `topics` topics; a large, often unanswered one wants an auto-reply."""
     messages = typed_messages(read_table(spark, data_dir, "tbl_whatsapp_log"), answer_minutes)
     return describe_topics(assign_topics(messages, topics))

@@ -32,16 +32,17 @@ def outcomes(patients: DataFrame, index: DataFrame) -> DataFrame:
 
     Several identities are an error in the index. It is marked for IT on that patient's row and affects nobody else.
     """
-    found = lookup(patients.selectExpr("cd_pessoa", _CLIENT_CODE), _identities_per_code(index), "cd_cliente")
-    return found.select(
+    per_code = _index_entries(index).groupBy("cd_cliente")
+    extremes = per_code.agg(F.expr("min(id_ident) as low"), F.expr("max(id_ident) as high"))
+    return lookup(patients.selectExpr("cd_pessoa", _CLIENT_CODE), extremes, "cd_cliente").select(
         "cd_pessoa",
-        F.expr("if(qt_identidades = 1, id_ident, null) as id_ident"),
-        flag("qt_identidades = 1").alias("id_ident_atual"),
+        F.expr("if(low = high, low, null) as id_ident"),
+        flag("low = high").alias("id_ident_atual"),
         F.when(F.isnull("cd_cliente"), NO_CODE)
-        .when(F.isnull("qt_identidades"), NOT_FOUND)
-        .when(F.col("qt_identidades") > 1, AMBIGUOUS)
+        .when(F.isnull("low"), NOT_FOUND)
+        .when(F.expr("low < high"), AMBIGUOUS)
         .alias("ds_observacao"),
-        F.expr("if(qt_identidades > 1, 'E', null) as ie_atualizacao_sistema"),
+        F.expr("if(low < high, 'E', null) as ie_atualizacao_sistema"),
     )
 
 
@@ -58,9 +59,10 @@ def apply_outcomes(patients: DataFrame, log: DataFrame) -> DataFrame:
 def conflicts(patients: DataFrame, index: DataFrame) -> DataFrame:
     """Resolved patients whose identity the index contradicts or leaves in doubt, or who share it with others."""
     resolved = patients.where(RESOLVED).selectExpr("cd_pessoa", "identificador_dw", _CLIENT_CODE)
-    confirmed = _index_entries(index).selectExpr("cd_cliente", "id_ident as identificador_dw", "true as confirmed")
+    entries = _index_entries(index).distinct()
+    confirmed = entries.selectExpr("cd_cliente", "id_ident as identificador_dw", "true as confirmed")
     holders = resolved.groupBy("identificador_dw").agg(F.expr("count(*) as holders")).where("holders > 1")
-    audited = lookup(resolved, _identities_per_code(index), "cd_cliente")
+    audited = lookup(resolved, entries.groupBy("cd_cliente").agg(F.expr("count(*) as qt_identidades")), "cd_cliente")
     audited = lookup(audited, confirmed, ["cd_cliente", "identificador_dw"])
     audited = lookup(audited, holders, "identificador_dw").select(
         "cd_pessoa",
@@ -78,9 +80,4 @@ def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index_entries(index: DataFrame) -> DataFrame:
-    return index.where("cd_cliente is not null and id_ident != 0").distinct()
-
-
-def _identities_per_code(index: DataFrame) -> DataFrame:
-    per_code = _index_entries(index).groupBy("cd_cliente")
-    return per_code.agg(F.expr("count(*) as qt_identidades"), F.expr("min(id_ident) as id_ident"))
+    return index.where("cd_cliente is not null and id_ident != 0")

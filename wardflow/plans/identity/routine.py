@@ -55,6 +55,7 @@ class IdentityRoutine:
         self.warehouse = Warehouse(spark, warehouse_dir)
         tables = read_tables(spark, data_dir, "pessoa", "agenda_cliente", "identificacao")
         self._extracted_patients, self._appointments, self._index = tables
+        self._register: DataFrame | None = None
 
     def runs(self) -> list[Run]:
         """The runs so far, finished or not."""
@@ -85,7 +86,9 @@ class IdentityRoutine:
 
     def update_register(self, run: Run) -> None:
         """Store the identities that the run found."""
-        self.warehouse.replace(PATIENTS, apply_outcomes(self._patients(), self.log(run)), run.label)
+        if run.label not in self.warehouse.labels(PATIENTS):
+            self.warehouse.replace(PATIENTS, apply_outcomes(self._patients(), self.log(run)), run.label)
+            self._register = self.warehouse.read(PATIENTS)
 
     def mail_report(self, run: Run, lines: DataFrame, recipient: str) -> None:
         """Write the run's report and queue it. A file that a stop left half written is never queued."""
@@ -110,7 +113,9 @@ class IdentityRoutine:
                 self.mail_report(run, self.lines(run), recipient)
 
     def _patients(self) -> DataFrame:
-        return stored_patients(self.warehouse, self._extracted_patients)
+        if self._register is None:
+            self._register = stored_patients(self.warehouse, self._extracted_patients)
+        return self._register
 
 
 def resolve_missing_identity(

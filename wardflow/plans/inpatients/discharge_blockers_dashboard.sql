@@ -5,7 +5,8 @@ with entries as (
     where ie_tipo = 'I' and ward is not null and since is not null
 ), stays as (
     select *, (select ward from entries e where e.nr_ficha = a.nr_ficha order by since desc, place desc limit 1) ward,
-           len([r for r in solicitacoes if r.tp_item in ('EXAME', 'CONSULTA') and r.dt_conclusao is null]) > 0 as blocked
+           len([r for r in solicitacoes if r.tp_item in ('EXAME', 'CONSULTA') and r.dt_conclusao is null]) > 0
+               as blocked
     from atendimento a
     where ie_tipo = 'I' and dt_alta is null
 )

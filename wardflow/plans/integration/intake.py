@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardflow.sources.delimited import UNREADABLE, stream_delimited
 from wardflow.sources.schemas import SCHEMAS, STAGED_BOOKING_COLUMNS
-from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
 from wardflow.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream
 
@@ -21,13 +20,14 @@ def check_layout(records: DataFrame) -> DataFrame:
     too_long = []
     for name, data_type, width in sorted(STAGED_BOOKING_COLUMNS):
         if width:
-            text = name if data_type == "string" else f"replace(string({name}), '-')"
-            too_long.append(f"if(length({text}) > {width}, '{name}', null)")
-    return records.selectExpr(
-        "*",
-        f"nullif(concat_ws(',', {', '.join(too_long)}), '') as ds_colunas_longas",
+            largest = "9" * width
+            fits = f"length({name}) <= {width}" if data_type == "string" else f"{name} between -{largest} and {largest}"
+            too_long.append(f"if(not ({fits}), '{name}', null)")
+    return records.selectExpr("*", f"array_compact(array({', '.join(too_long)})) as too_long").selectExpr(
+        "* except (too_long)",
+        "if(size(too_long) > 0, array_join(too_long, ','), null) as ds_colunas_longas",
         f"""case when {UNREADABLE} is not null then 'LINHA_ILEGIVEL'
-                 when ds_colunas_longas is not null then 'VALOR_LONGO' end as ds_motivo""",
+                 when size(too_long) > 0 then 'VALOR_LONGO' end as ds_motivo""",
     )
 
 
@@ -41,10 +41,9 @@ def take_in_booking_files(
     warehouse = Warehouse(spark, warehouse_dir)
 
     def load(batch: MicroBatch) -> None:
-        records = materialize(batch.rows)
         warehouse.together(
-            lambda: warehouse.append(STAGED_BOOKINGS, records.where("ds_motivo is null"), batch.label),
-            lambda: warehouse.append(QUARANTINED_BOOKINGS, records.where("ds_motivo is not null"), batch.label),
+            lambda: warehouse.append(STAGED_BOOKINGS, batch.rows.where("ds_motivo is null"), batch.label),
+            lambda: warehouse.append(QUARANTINED_BOOKINGS, batch.rows.where("ds_motivo is not null"), batch.label),
         )
 
     delivered = stream_delimited(spark, delivery_dir, _BOOKING, pace.files_per_batch)

@@ -47,10 +47,10 @@ def fan_out(rows: DataFrame, addresses: Column, phone: Column) -> DataFrame:
     `nr_destino` is the address's place in its list. The channels are separate branches of a union, so that the
     write to one outbox does none of the work for the others.
     """
-    emails = rows.select("*", F.lit("EMAIL").alias("ie_canal"), F.posexplode(addresses).alias("nr_destino", "ds_destino"))
+    emails = rows.select("*", F.posexplode(addresses).alias("nr_destino", "ds_destino"))
     texts = rows.withColumns({"nr_destino": F.lit(0), "ds_destino": phone}).where("ds_destino is not null")
-    sms, whatsapp = (texts.withColumn("ie_canal", F.lit(channel)) for channel in ("SMS", "WHATSAPP"))
-    return emails.unionByName(sms).unionByName(whatsapp)
+    branches = {"EMAIL": emails, "SMS": texts, "WHATSAPP": texts}
+    return reduce(DataFrame.union, (branch.withColumn("ie_canal", F.lit(name)) for name, branch in branches.items()))
 
 
 def queue_messages(warehouse: Warehouse, messages: DataFrame, now: datetime, label: str = "") -> None:
@@ -71,9 +71,17 @@ def queue_messages(warehouse: Warehouse, messages: DataFrame, now: datetime, lab
 
 def queue_document(warehouse: Warehouse, key: str, title: str, file: str, recipient: str, now: datetime) -> None:
     """Queue, once per key, an e-mail that carries a file. The row names the file, which may be of any size."""
-    texts = {"cd_chave": key, "ds_titulo": title, "ds_body_email": title, "ds_anexo": file, "ds_email_destino": recipient}
-    times = {"dt_registro": instant(now), "dt_agendamento": instant(now)}
-    email = warehouse.spark.range(1, numPartitions=1).withColumns({name: F.lit(texts[name]) for name in texts} | times)
+    email = warehouse.spark.range(1, numPartitions=1).withColumns(
+        {
+            "cd_chave": F.lit(key),
+            "ds_titulo": F.lit(title),
+            "ds_body_email": F.lit(title),
+            "ds_anexo": F.lit(file),
+            "ds_email_destino": F.lit(recipient),
+            "dt_registro": instant(now),
+            "dt_agendamento": instant(now),
+        }
+    )
     warehouse.append(EMAIL_OUTBOX, email, label=key)
 
 

@@ -46,7 +46,8 @@ def reminder_days(
 
 def reminder_messages(days: DataFrame, sender: str) -> DataFrame:
     """The reminder of each patient's day, once for each of their addresses and each channel of their phone."""
-    advice = F.when(F.isnull("dt_comparecer"), WAIT_REMOTELY).otherwise(fill(ARRIVE_BY, time=clock_text("dt_comparecer")))
+    arrive_by = fill(ARRIVE_BY, time=clock_text("dt_comparecer"))
+    advice = F.when(F.isnull("dt_comparecer"), WAIT_REMOTELY).otherwise(arrive_by)
     addresses = F.array_distinct(split_list(F.lower("ds_email")))
     return fan_out(days, addresses, digits_of_length("nr_celular", 10, 13)).withColumns(
         {

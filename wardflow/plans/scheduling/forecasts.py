@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from wardflow.defaults import TRAINING_CUTOFF
 from wardflow.functions.times import day_of
+from wardflow.operators.keyed import lookup
 from wardflow.operators.learning import category_tokens, predict_probability, scaled_days
 from wardflow.plans.scheduling.appointments import ATTENDED, STANDING
 from wardflow.sources.extract import read_table, read_tables
 from wardflow.sources.scratch import materialize
 
-# A patient's record is damped as if it held this many more appointments, so that one miss does not brand them.
-HISTORY_DAMPING = 4
+# Every patient's record starts from these misses and visits, so that a single miss does not brand them.
+PRIOR_MISSES, PRIOR_VISITS = 1, 4
 
 
 def miss_probabilities(appointments: DataFrame, patients: DataFrame, cutoff: date) -> DataFrame:
     """The probability that each standing appointment from the cutoff on is missed.
 
-    It rests on the kind, sector, weekday and lead time of the appointment, and on the patient's age and record. An
-    example's own outcome is taken out of its patient's record, or the model would learn to read the answer there.
+    It rests on the kind, weekday and lead time of the appointment, and on the patient's age and record. An example's
+    own outcome is taken out of its patient's record, or the model would learn to read the answer there.
     """
     standing = appointments.where(f"{STANDING} and dt_agenda is not null")
     earlier = standing.where(day_of("dt_agenda") < cutoff).withColumn("label", F.expr(f"not {ATTENDED}"))
@@ -34,25 +35,18 @@ def miss_probabilities(appointments: DataFrame, patients: DataFrame, cutoff: dat
     profiles = materialize(profiles)
 
     def described(rows: DataFrame) -> DataFrame:
-        others = f"(misses + visits - int(label is not null) + {HISTORY_DAMPING})"
-        return rows.join(profiles, "cd_pessoa", "left").select(
+        misses, visits = "misses - int(label <=> true)", "visits - int(label <=> false)"
+        return lookup(rows, profiles, "cd_pessoa").select(
             "nr_sequencia",
             "label",
-            category_tokens(
-                kind="tp_agenda",
-                sector="cd_setor",
-                weekday="weekday(date(dt_agenda))",
-                rescheduled="nr_seq_origem is not null",
-            ),
+            category_tokens(kind="tp_agenda", weekday="weekday(date(dt_agenda))"),
             scaled_days("dt_agendamento", "dt_agenda", longest=60).alias("lead_time"),
             scaled_days("born", "dt_agenda", longest=100 * 365).alias("age"),
-            F.expr(f"(misses - int(label <=> true)) / {others} as missed_before"),
-            F.expr(f"(visits - int(label <=> false)) / {others} as came_before"),
+            F.expr(f"log1p(({misses}) / {PRIOR_MISSES}) - log1p(({visits}) / {PRIOR_VISITS}) as record"),
         )
 
-    numbers = ["lead_time", "age", "missed_before", "came_before"]
-    examples = described(earlier).withColumn("weight", F.lit(1))
-    return predict_probability(examples, described(later), "pr_falta", numbers).select("nr_sequencia", "pr_falta")
+    scored = predict_probability(described(earlier), described(later), "pr_falta", ["lead_time", "age", "record"])
+    return scored.select("nr_sequencia", "pr_falta")
 
 
 def forecast_demand(appointments: DataFrame, cutoff: date, days: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators.graph import trace_roots
+from wardflow.operators.keyed import lookup
 from wardflow.sources.extract import read_table
 from wardflow.sources.scratch import materialize
 
@@ -11,27 +12,29 @@ def trace_reschedules(appointments: DataFrame) -> DataFrame:
     """For each replacement: the original appointment, the links to it, and the days by which care was put off.
 
     An appointment whose origin does not exist is its own original. One whose chain runs into a loop has none.
+    Only the appointments that were themselves replaced are traced, each once, however many replace it.
     """
-    existing = appointments.selectExpr("nr_sequencia as nr_seq_origem", "true as origin_exists")
-    replacements = materialize(
-        appointments.where("nr_seq_origem is not null")
-        .select("nr_sequencia", "nr_seq_origem", "dt_agenda")
-        .join(existing, "nr_seq_origem", "left")
-    )
-    links = replacements.where("origin_exists").selectExpr("nr_sequencia as node", "nr_seq_origem as parent")
-    traced = replacements.join(trace_roots(links).withColumnRenamed("node", "nr_sequencia"), "nr_sequencia", "left")
-    originals = appointments.selectExpr("nr_sequencia as nr_seq_raiz", "dt_agenda as first_planned")
-    return (
-        traced.selectExpr("*", "if(origin_exists, root, nr_sequencia) as nr_seq_raiz")
-        .join(originals, "nr_seq_raiz", "left")
-        .selectExpr(
-            "nr_sequencia",
-            "nr_seq_raiz",
-            "int(if(origin_exists, steps, 0)) as qt_remarcacoes",
-            "datediff(date(dt_agenda), date(first_planned)) as qt_dias_adiados",
-            "if(nr_seq_raiz is null, 'S', 'N') as ie_ciclo",
+    replacements = appointments.where("nr_seq_origem is not null")
+    replaced = materialize(
+        appointments.selectExpr("nr_sequencia as node", "nr_seq_origem as parent", "dt_agenda as planned").join(
+            replacements.selectExpr("nr_seq_origem as node").distinct(), "node", "left_semi"
         )
     )
+    links = materialize(replaced.join(replaced.selectExpr("node as parent"), "parent", "left_semi"))
+    unlinked = replaced.join(links, "node", "left_anti").selectExpr("node", "node as root", "0L as steps")
+    origins = (
+        trace_roots(links)
+        .unionByName(unlinked)
+        .join(replaced.selectExpr("node as root", "planned"), "root", "left")
+        .selectExpr("node as nr_seq_origem", "true as origin_exists", "root", "steps", "planned")
+    )
+    return lookup(replacements, origins, "nr_seq_origem").selectExpr(
+        "nr_sequencia",
+        "if(origin_exists, root, nr_sequencia) as nr_seq_raiz",
+        "int(if(origin_exists, steps + 1, 0)) as qt_remarcacoes",
+        "datediff(date(dt_agenda), date(if(origin_exists, planned, dt_agenda))) as qt_dias_adiados",
+        "if(nr_seq_raiz is null, 'S', 'N') as ie_ciclo",
+    )
 
 
 def reschedule_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ _DIALECT = {
     "header": True,
     "sep": ";",
     "escape": '"',
+    # Left at its default, NUL, this would swallow a NUL that stands next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -52,12 +52,13 @@ def stream_change_guards(
     records, registers = read_tables(spark, data_dir, "atendimento", "cadastro")
 
     def load(batch: MicroBatch) -> None:
-        judged = guards.judge_all(materialize(once_each(batch.rows)), records, registers, protected_tables)
-        rejected = judged.where("ds_motivo is not null")
+        judged = guards.judge_all(batch.rows, records, registers, protected_tables)
+        accepted, rejected = judged.where("ds_motivo is null"), once_each(judged.where("ds_motivo is not null"))
+        deaths = once_each(accepted.where(guards.RECORDS_DEATH))
         warehouse.together(
-            lambda: warehouse.append_new(ACCEPTED_CHANGES, judged.where("ds_motivo is null")),
+            lambda: warehouse.append_new(ACCEPTED_CHANGES, once_each(accepted)),
             lambda: guards.quarantine(warehouse, rejected, list(guards.REJECTION_MESSAGES), job, batch.time),
-            lambda: guards.follow_up_deaths(warehouse, judged, batch.time),
+            lambda: guards.follow_up_deaths(warehouse, deaths, batch.time),
         )
 
     run_stream(stream_table(spark, data_dir, "log_alteracao", pace.files_per_batch), warehouse, "guards", load, pace)

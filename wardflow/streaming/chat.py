@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.json import JsonValue
+from wardflow.functions.json import scalar_of, string_of
 from wardflow.functions.times import from_epoch
 from wardflow.operators.keyed import earliest, lookup
 from wardflow.plans.chat.confirmations import replies, requests
-from wardflow.plans.chat.documents import RECEIVED, content, content_string, read_fields
+from wardflow.plans.chat.documents import RECEIVED, read_fields
 from wardflow.plans.chat.history import HOSPITAL_PHONE, history_entries
 from wardflow.sources.extract import stream_table
 from wardflow.sources.scratch import materialize
@@ -74,9 +74,9 @@ def stream_hourly_message_volume(
 
     messages = read_fields(
         stream_table(spark, data_dir, "tbl_whatsapp_log", pace.files_per_batch).where(RECEIVED),
-        dt_msg=from_epoch(content("messages[0].timestamp", JsonValue.scalar)),
-        id_mensagem=content_string("messages[0].id"),
-        tp_mensagem=content_string("messages[0].type"),
+        dt_msg=from_epoch(scalar_of("message.timestamp")),
+        id_mensagem=string_of("message.id"),
+        tp_mensagem=string_of("message.type"),
     )
     run_stream(messages.dropna(), warehouse, "hourly-volume", load, pace)
     return warehouse.read(HOURLY_VOLUME)
