@@ -1,15 +1,19 @@
 """Building small inputs, and comparing results."""
 
+import io
+import json
 import math
 import os
 import uuid
-from datetime import datetime
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +42,29 @@ def frame(spark: SparkSession, schema: str, rows: list[dict | tuple]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(SCHEMAS.get(schema, schema)))
 
 
+def evaluate(spark: SparkSession, expression: Column, data_type: str, values: Iterable) -> list:
+    """The expression's result for each value of the column `value`, in order."""
+    rows = frame(spark, f"place int, value {data_type}", list(enumerate(values)))
+    return [row[1] for row in sorted(rows.select("place", expression).collect())]
+
+
+def change(number: int, table: str, operation: str, before: dict | None = None, after: dict | None = None, **columns):
+    """A row of the change feed."""
+    defaults = {"dt_alteracao": at("2025-03-01") + timedelta(hours=number), "antes": before, "depois": after}
+    return {"nr_alteracao": number, "nm_tabela": table, "ie_operacao": operation} | defaults | columns
+
+
+def received(number: int, time: str, phone: str = "5511900000000", **message) -> tuple:
+    """A row of the chat log with one received message. All such messages are made up for the tests."""
+    content = {"contacts": [{"wa_id": phone}], "messages": [{"id": f"in.{number}", "type": "text"} | message]}
+    return number, json.dumps({"entry": [{"changes": [{"value": content}]}]}), at(time), "R", None
+
+
+def sent(number: int, time: str, phone: str = "5511900000000", request: int | None = None) -> tuple:
+    """A row of the chat log with a sent message; with `request`, a confirmation request with the id `out.<request>`."""
+    return number, json.dumps({"id": f"out.{request or -number}", "to": phone}), at(time), "E", request
+
+
 def deliver(extract: str, **tables: list[dict | tuple] | pa.Table) -> str:
     """Add one file to each of the named tables of an extract, and return the extract."""
     for name, rows in tables.items():
@@ -67,6 +94,14 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run the plan and return it as adaptive execution left it."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, extract: str) -> int:
     """Check names, types and rows against a DuckDB statement over the extract, and return the number of rows."""
     with connect(extract) as database:
