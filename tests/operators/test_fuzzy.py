@@ -4,6 +4,7 @@ from itertools import product
 import pytest
 
 from tests.support import frame, rows_of
+from wardflow.operators import fuzzy
 from wardflow.operators.fuzzy import similar_texts
 
 
@@ -16,8 +17,9 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("limit", [0, 1, 2, 3])
-def test_the_join_finds_exactly_the_pairs_that_comparing_all_finds(spark, limit):
+@pytest.mark.parametrize(("limit", "crowd"), [(0, 1000), (1, 1000), (2, 1000), (3, 10_000), (2, 8), (2, 0), (3, 0)])
+def test_the_join_finds_exactly_the_pairs_that_comparing_all_finds(spark, monkeypatch, limit, crowd):
+    monkeypatch.setattr(fuzzy, "PROBES_PER_SIGNATURE", crowd)
     draw = random.Random(limit)
 
     def mistyped(text: str) -> str:
@@ -36,3 +38,10 @@ def test_the_join_finds_exactly_the_pairs_that_comparing_all_finds(spark, limit)
         limit,
     )
     assert rows_of(result, "probe", "known", "distance") == sorted(pair for pair in pairs if pair[2] <= limit)
+
+
+def test_a_crowd_of_placeholder_names_is_not_compared_pairwise(spark):
+    # Made-up names; pairing them all would take 400 million comparisons.
+    names = spark.range(20_000).selectExpr("1 as key", "'RECEMNASCIDO' || left(md5(string(id)), 12) as known")
+    found = similar_texts(names.selectExpr("key", "known || 'X' as probe"), names, ["key"], 1)
+    assert rows_of(found.groupBy("distance").count()) == [(1, 20_000)]

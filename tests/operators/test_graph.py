@@ -21,9 +21,15 @@ def distances(edges, sources) -> dict:
     return found
 
 
-def test_a_long_chain_takes_few_passes_and_loops_have_no_root(spark, monkeypatch):
-    passes, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: passes.append(rows) or materialize(rows))
+@pytest.fixture
+def passes(monkeypatch):
+    """The intermediate results that the operators store."""
+    stored, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    return stored
+
+
+def test_a_long_chain_takes_few_passes_and_loops_have_no_root(spark, passes):
     chain = [(node, node - 1) for node in range(1, 1001)]
     looping = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -4)]
     traced = rows_of(trace_roots(frame(spark, "node int, parent int", chain + looping)))
@@ -50,9 +56,9 @@ def test_nearest_labels_match_a_search_from_each_asker(spark, monkeypatch, pools
     monkeypatch.setattr(graph, "POOLS_PER_NODE", pools_per_node)
     draw = random.Random(5)
     edges = [(draw.randrange(80), draw.randrange(80)) for _ in range(110)] + [(99, node) for node in range(12)]
-    edges += [(99, 98), (98, 97), (200, 201)]
+    edges += [(99, 98), (98, 97), (200, 201), (201, 202), (202, 200), (98, 96), (96, 95), (95, 98)]
     labels = [(draw.randrange(14), draw.randrange(9)) for _ in range(30)]
-    nodes = [*range(80), 97, 98, 99, 200, 300]
+    nodes = [*range(80), 95, 96, 97, 98, 99, 200, 300]
     starts = {asker: {node, draw.choice([node, *nodes[60:]])} for asker, node in enumerate(nodes)}
 
     expected = []
@@ -67,3 +73,12 @@ def test_nearest_labels_match_a_search_from_each_asker(spark, monkeypatch, pools
         frame(spark, "asker int, node int", [(asker, node) for asker, own in starts.items() for node in own]),
     )
     assert rows_of(result, "asker", "distance", "labels", "label") == expected
+
+
+def test_labels_at_both_ends_of_a_long_chain_meet_in_the_middle_after_few_passes(spark, passes):
+    edges = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    labels = frame(spark, "node bigint, label int", [(0, 7), (1000, 8)])
+    result = nearest_labels(edges, labels, spark.range(1001).selectExpr("id as asker", "id as node"))
+    expected = [(n, min(n, 1000 - n), 2 if n == 500 else 1, 7 if n <= 500 else 8) for n in range(1001)]
+    assert rows_of(result, "asker", "distance", "labels", "label") == expected
+    assert len(passes) < 20

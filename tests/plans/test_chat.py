@@ -57,6 +57,12 @@ def test_a_gap_of_exactly_the_limit_does_not_end_a_conversation(spark, extract):
     assert rows_of(sessions, "qt_recebidas", "qt_enviadas", "qt_seg_resposta") == [(1, 0, None), (2, 2, 3600)]
 
 
+def test_with_fewer_wordings_than_topics_each_is_its_own(spark, awkward_extract):
+    topics = message_topics(spark, awkward_extract)
+    assert rows_of(topics, "ds_termos") == [(None,), ("ligue",), ("nao, vou, 🙏",), ("x",)]
+    assert sum(share for (share,) in rows_of(topics, "pr_mensagens")) == pytest.approx(1)
+
+
 def test_topics_gather_different_wordings_and_show_which_go_unanswered(spark, extract):
     parking = ["Onde estaciono?", "onde estaciono o carro", "Bom dia, onde estaciono a moto?", "ONDE ESTACIONO"]
     fasting = ["Preciso de jejum?", "preciso ficar em jejum", "oi, preciso de jejum hoje"]

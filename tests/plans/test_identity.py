@@ -11,6 +11,7 @@ from wardflow.plans.identity.routine import (
     identity_register_update,
     identity_run_report,
     identity_scheduled_runs,
+    resolve_missing_identity,
 )
 from wardflow.plans.outreach.outboxes import EMAIL_OUTBOX
 
@@ -87,6 +88,12 @@ def test_a_later_run_changes_nobody_twice_and_takes_in_new_patients(spark, hospi
     assert rows_of(warehouse.read(PATIENTS).where("cd_pessoa != '4'")) == before
 
 
+def test_runs_that_only_log_still_resolve_nobody_twice(spark, hospital, warehouse):
+    resolve_missing_identity(spark, hospital, warehouse.path)
+    second = resolve_missing_identity(spark, hospital, warehouse.path, at("2025-04-08"))
+    assert rows_of(second, "nr_processamento", "cd_pessoa", "id_ident_atual") == [(2, "3", "N")]
+
+
 @pytest.mark.parametrize("step", [IDENTITY_LOG, PATIENTS, EMAIL_OUTBOX], ids=lambda table: table.name)
 def test_a_stopped_run_is_resumed_without_losing_or_repeating_anything(
     spark, hospital, warehouse, stop_before_commit, step

@@ -7,7 +7,7 @@ from tests.support import at, deliver, frame, rows_of
 from wardflow.plans.integration.bookings import integrate_appointments
 from wardflow.plans.integration.cancellations import BOOKED_SLOTS, apply_cancellations
 from wardflow.plans.integration.errors import INTEGRATION_ERRORS
-from wardflow.plans.integration.intake import QUARANTINED_BOOKINGS, STAGED_BOOKINGS, take_in_booking_files
+from wardflow.plans.integration.intake import BOOKING_FILES, take_in_booking_files
 from wardflow.plans.integration.lookups import lookup_requests, send_lookups
 from wardflow.plans.integration.numbering import NUMBERED_BOOKINGS, assign_appointment_numbers
 from wardflow.plans.integration.patients import OUTSIDE_PATIENTS, integrate_patients
@@ -39,7 +39,7 @@ def test_every_value_survives_the_delivery_unchanged(spark, tmp_path, warehouse)
     delivered = frame(spark, BOOKINGS, rows)
     write_delimited(delivered, str(tmp_path / "in"))
     take_in_booking_files(spark, str(tmp_path / "in"), warehouse.path)
-    assert rows_of(warehouse.read(STAGED_BOOKINGS), *delivered.columns) == rows_of(delivered)
+    assert rows_of(warehouse.read(BOOKING_FILES.staged), *delivered.columns) == rows_of(delivered)
 
 
 def test_unfit_records_are_quarantined_and_a_file_is_taken_in_once(spark, tmp_path, warehouse):
@@ -51,8 +51,8 @@ def test_unfit_records_are_quarantined_and_a_file_is_taken_in_once(spark, tmp_pa
     take_in_booking_files(spark, str(folder), warehouse.path)
     (folder / "b.csv").write_text(f"{HEADER}\n5{';' * 57}\n")
     take_in_booking_files(spark, str(folder), warehouse.path)
-    assert rows_of(warehouse.read(STAGED_BOOKINGS), "nr_sequencia", "nm_arquivo") == [(1, "a.csv"), (5, "b.csv")]
-    quarantined = rows_of(warehouse.read(QUARANTINED_BOOKINGS), "ds_motivo", "ds_colunas_longas", UNREADABLE)
+    assert rows_of(warehouse.read(BOOKING_FILES.staged), "nr_sequencia", "nm_arquivo") == [(1, "a.csv"), (5, "b.csv")]
+    quarantined = rows_of(warehouse.read(BOOKING_FILES.quarantined), "ds_motivo", "ds_colunas_longas", UNREADABLE)
     assert [(reason, columns, text and text.strip()) for reason, columns, text in quarantined] == [
         ("LINHA_ILEGIVEL", None, lines[2]),
         ("LINHA_ILEGIVEL", None, lines[1]),

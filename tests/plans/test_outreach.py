@@ -34,9 +34,9 @@ def test_each_outbox_gets_its_rows_once_with_unique_keys_and_its_gateways_codes(
 
 def test_one_project_can_be_sent_one_text_after_another(spark, rules, warehouse):
     for text in ("Primeiro", "Segundo"):
-        queued = route_messages(spark, rules, warehouse.path, project=2, text=text)
+        queued = route_messages(spark, rules, warehouse.path, project=2, text=text, patient="7", record=8)
         assert rows_of(queued, "nr_seq_projeto", "ds_mensagem") == [(2, text)] * 4
-    assert queued_messages(warehouse).count() == 8
+    assert rows_of(queued_messages(warehouse), "cd_pessoa", "nr_ficha") == [("7", 8)] * 8
 
 
 def test_an_unknown_project_is_an_error(spark, rules):

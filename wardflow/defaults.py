@@ -1,7 +1,7 @@
 """Default dates of the jobs.
 
-No job reads the clock: "now" and "today" are arguments, so that a run can be repeated or replayed with the same
-result. The defaults describe the standard extract; a scheduler passes its own.
+No result depends on the clock: "now" and "today" are arguments, so that a run can be repeated or replayed. The
+defaults describe the standard extract; a scheduler passes its own.
 """
 
 from datetime import date, datetime

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from wardflow.plans.changes.blood import blood_stock_by_day, classify_blood_components, load_blood_components
-from wardflow.plans.changes.feed import changed_fields_audit, latest_change_per_row
+from wardflow.plans.changes.feed import change_feed_gaps, changed_fields_audit, latest_change_per_row
 from wardflow.plans.changes.guards import guard_immutable_rows, validate_allowed_values, validate_death_date
 from wardflow.plans.changes.persons import apply_person_changes
 from wardflow.plans.changes.phones import clean_and_load_phones
@@ -29,6 +29,7 @@ from wardflow.plans.inpatients.backlog import pending_request_backlog
 from wardflow.plans.inpatients.consistency import service_record_inconsistencies
 from wardflow.plans.inpatients.discharge import (
     discharge_blockers_dashboard,
+    discharge_delay_causes,
     inpatient_discharge_view,
     length_of_stay_forecast,
 )
@@ -36,7 +37,7 @@ from wardflow.plans.inpatients.readmissions import readmissions_within_30_days
 from wardflow.plans.inpatients.wards import daily_ward_census, ward_transfer_flows
 from wardflow.plans.integration.bookings import integrate_appointments, integration_error_log
 from wardflow.plans.integration.cancellations import apply_cancellations, rebooking_after_cancellation
-from wardflow.plans.integration.intake import take_in_booking_files
+from wardflow.plans.integration.intake import take_in_booking_files, take_in_cancellation_files
 from wardflow.plans.integration.lookups import lookup_requests, send_lookups
 from wardflow.plans.integration.matching import match_patients_by_name
 from wardflow.plans.integration.numbering import assign_appointment_numbers
@@ -86,6 +87,7 @@ JOBS: dict[str, Job] = {
         blood_stock_by_day,
         latest_change_per_row,
         changed_fields_audit,
+        change_feed_gaps,
         guard_immutable_rows,
         validate_allowed_values,
         validate_death_date,
@@ -113,6 +115,7 @@ JOBS: dict[str, Job] = {
         service_record_inconsistencies,
         inpatient_discharge_view,
         discharge_blockers_dashboard,
+        discharge_delay_causes,
         length_of_stay_forecast,
         readmissions_within_30_days,
         daily_ward_census,
@@ -122,6 +125,7 @@ JOBS: dict[str, Job] = {
         apply_cancellations,
         rebooking_after_cancellation,
         take_in_booking_files,
+        take_in_cancellation_files,
         lookup_requests,
         send_lookups,
         match_patients_by_name,
@@ -174,6 +178,5 @@ JOBS: dict[str, Job] = {
 
 def plain_sql(job: Job) -> str | None:
     """The DuckDB statement of a job's result under its default arguments, if one lies beside its module."""
-    job = integrate_appointments if job is stream_integrate_appointments else job
     file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.exists() else None

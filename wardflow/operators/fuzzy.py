@@ -3,6 +3,9 @@
 Cut a text into segments. Each edit spoils at most one of them, so a text within k edits contains all but k of the
 segments unchanged, each moved by at most k places (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Texts meet
 only if they agree on a hash of such surviving segments, and the edit distance is computed for those alone.
+
+Many different texts can share a hash, as placeholder names with a long common beginning do. Those meet by a costlier
+but sharp rule instead: deleting at most k characters from each must make them equal.
 """
 
 from collections.abc import Sequence
@@ -11,6 +14,12 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.keyed import lookup
+from wardflow.sources.scratch import materialize
+
+# The most probes that a known text is compared with on the strength of one pair of segments.
+PROBES_PER_SIGNATURE = 32
+
 
 def similar_texts(probes: DataFrame, known: DataFrame, keys: Sequence[str], max_distance: int) -> DataFrame:
     """All pairs of a `probe` and a `known` text with equal keys and a Levenshtein `distance` within the limit.
@@ -23,13 +32,39 @@ def similar_texts(probes: DataFrame, known: DataFrame, keys: Sequence[str], max_
     survivors = list(combinations(range(segments), 2))
     unedited = [(first, second, 0, 0, 0) for first, second in survivors]
     edited = [(*pair, *moves) for pair in survivors for moves in _possible_moves(*pair, segments, max_distance)]
-    candidates = _signed(probes, "probe", edited, segments).join(
-        _signed(known, "known", unedited, segments), [*keys, "_signature"]
-    )
+    bucket = [*keys, "_signature"]
+    signed_probes = materialize(_signed(probes, "probe", edited, segments))
+    signed_known = _signed(known, "known", unedited, segments)
+
+    crowded = materialize(signed_probes.groupBy(*bucket).count().where(F.col("count") > PROBES_PER_SIGNATURE))
+    if crowded.isEmpty():
+        candidates = signed_known.join(signed_probes, bucket)
+    else:
+        crowded_probes, crowded_known = (
+            materialize(lookup(signed, crowded, bucket, "left_semi").drop("_signature").distinct())
+            for signed in (signed_probes, signed_known)
+        )
+        sharp = _shortened(crowded_known, "known", max_distance).join(
+            _shortened(crowded_probes, "probe", max_distance).hint("merge"), bucket
+        )
+        candidates = signed_known.join(lookup(signed_probes, crowded, bucket, "left_anti"), bucket).unionByName(sharp)
     measured = candidates.withColumn("distance", F.levenshtein("probe", "known", max_distance))
     return measured.where("distance >= 0").drop("_signature").distinct()
 
 
+def _shortened(rows: DataFrame, text: str, deletions: int) -> DataFrame:
+    """One row per way to delete up to so many characters from the text, with the hash of what is left."""
+    variants = rows.repartition(text).selectExpr("*", f"{text} as _left", f"length({text}) as _place")
+    for _ in range(deletions):
+        # Deleting from right to left counts each set of places once; place 0 stands for deleting no more.
+        variants = variants.withColumn("_place", F.expr("explode(sequence(0, _place))")).selectExpr(
+            *rows.columns,
+            "if(_place = 0, _left, overlay(_left placing '' from _place for 1)) as _left",
+            "greatest(_place - 1, 0) as _place",
+        )
+    return variants.selectExpr(*rows.columns, "xxhash64(_left) as _signature")
+
+
 def _possible_moves(first: int, second: int, segments: int, max_distance: int) -> list[tuple[int, int, int]]:
     """How far the two surviving segments and the end of the text can have moved, given edits only around them."""
     spoiled_runs = (first, second - first - 1, segments - second - 1)

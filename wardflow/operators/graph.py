@@ -64,40 +64,76 @@ def nearest_labels(edges: DataFrame, labels: DataFrame, starts: DataFrame) -> Da
     Returns, for each asker that reaches a label: `distance`, the fewest edges from one of its nodes to a labelled
     node; `labels`, the number of distinct labels at that distance; and `label`, the smallest of them.
 
-    The search spreads from all labelled nodes at once, one edge per pass. What spreads is the name of a pool of
-    labels, not the labels, so a node with many labels and many neighbours does not multiply the two.
+    Corridors, the chains of nodes with two neighbours, are crossed in one step whatever their length, so the search
+    proper visits only the junctions. What it spreads is the name of a pool of labels, not the labels, so a node with
+    many labels and many neighbours does not multiply the two.
     """
-    arcs = edges.selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
     pools = materialize(labels.selectExpr("node as pool", "label").distinct())
-    frontier = pools.selectExpr("pool as node", "pool", "0 as distance").distinct()
-    levels = [frontier]
-    while True:
-        # A neighbour of the frontier is either new or on one of the last two levels.
-        step = lookup(arcs, frontier, "node", "inner").selectExpr("neighbour as node", "pool").distinct()
-        step = materialize(step.join(_union(levels[-2:]), "node", "left_anti"))
-        if step.isEmpty():
-            break
-        step, pools = _merge_crowded_pools(step, pools)
-        frontier = step.withColumn("distance", F.lit(len(levels)))
-        levels.append(frontier)
-
-    reached = lookup(starts, _union(levels), "node", "inner").groupBy("asker")
+    labelled = pools.selectExpr("pool as node", "pool", "0L as distance").distinct()
+    exits = _corridor_exits(edges, labelled)
+    reached, pools = _search_junctions(exits.where("is_junction"), labelled, pools)
+
+    along_corridors = lookup(starts, exits.where("not is_junction"), "node", "inner").select("asker", "exit", "length")
+    entrances = starts.selectExpr("asker", "node", "0L as length").union(along_corridors)
     askers = materialize(
-        reached.agg(F.min("distance").alias("distance"), F.expr("collect_set(struct(distance, pool)) as near"))
-        .withColumn("pools", F.expr("sort_array(filter(near, n -> n.distance = distance).pool)"))
-        .drop("near")
+        lookup(entrances, reached, "node", "inner")
+        .withColumn("distance", F.expr("distance + length"))
+        .groupBy("asker")
+        .agg(F.min("distance").alias("distance"), F.expr("collect_set(struct(distance, pool)) as near"))
+        .selectExpr("asker", "distance", "sort_array(filter(near, n -> n.distance = distance).pool) as pools")
     )
     return lookup(askers, _count_labels(askers.select("pools").distinct(), pools), "pools").drop("pools")
 
 
-def _merge_crowded_pools(step: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _corridor_exits(edges: DataFrame, labelled: DataFrame) -> DataFrame:
+    """For each edge out of an unlabelled node, the `exit` at which its corridor ends, and the `length` to there.
+
+    `is_junction` marks the nodes with more than two neighbours.
+    """
+
+    def arc(tail: str, head: str) -> str:
+        return f"struct({tail} as tail, {head} as head)"
+
+    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
+    arcs = materialize(lookup(both_ways, labelled, "node", "left_anti").distinct())
+    nodes = arcs.groupBy("node").agg(*map(F.expr, ["count(*) degree", "min(neighbour) one", "max(neighbour) other"]))
+    # Who enters a corridor node from one side leaves it by the other.
+    turns = arc("one", "node"), arc("node", "other"), arc("other", "node"), arc("node", "one")
+    links = materialize(nodes.where("degree = 2").selectExpr(f"stack(2, {', '.join(turns)}) as (node, parent)"))
+    walked = trace_roots(links).withColumnRenamed("node", "arc")
+    return materialize(
+        lookup(arcs, nodes, "node")
+        .join(walked, F.expr(f"arc = {arc('node', 'neighbour')}"), "left")
+        .selectExpr(
+            "node", "degree > 2 as is_junction", "nvl(root.head, neighbour) as exit", "nvl(steps, 0) + 1 as length"
+        )
+    )
+
+
+def _search_junctions(exits: DataFrame, labelled: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distance and nearest pools of the labelled nodes and of the junctions that they reach, nearest first."""
+    frontier, offers, distance = labelled, labelled.limit(0), 0
+    while True:
+        new = lookup(exits, frontier.withColumnRenamed("node", "exit"), "exit", "inner")
+        settled = offers.where(F.col("distance") <= distance)
+        waiting = offers.unionByName(new.selectExpr("node", "pool", "distance + length as distance")).distinct()
+        offers = materialize(settled.unionByName(waiting.join(settled, "node", "left_anti")))
+        distance = offers.where(F.col("distance") > distance).agg(F.min("distance")).first()[0]
+        if distance is None:
+            return labelled.unionByName(offers), pools
+        frontier, pools = _merge_crowded_pools(offers.where(F.col("distance") == distance), pools)
+        offers = offers.where(F.col("distance") != distance).unionByName(frontier)
+
+
+def _merge_crowded_pools(frontier: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give a node where many pools meet one pool, named after it, so that it hands on a single name."""
-    crowded = step.groupBy("node").count().where(f"count > {POOLS_PER_NODE}").select("node")
+    crowded = frontier.groupBy("node", "distance").count().where(f"count > {POOLS_PER_NODE}")
     if crowded.isEmpty():
-        return step, pools
-    merged = lookup(step, crowded, "node", "left_semi").join(pools, "pool").selectExpr("node as pool", "label")
-    step = lookup(step, crowded, "node", "left_anti").unionByName(crowded.selectExpr("node", "node as pool"))
-    return materialize(step), pools.unionByName(materialize(merged.distinct()))
+        return frontier, pools
+    merged = lookup(frontier, crowded, "node", "left_semi").join(pools, "pool").selectExpr("node as pool", "label")
+    renamed = crowded.selectExpr("node", "node as pool", "distance")
+    frontier = lookup(frontier, crowded, "node", "left_anti").unionByName(renamed)
+    return materialize(frontier), pools.unionByName(materialize(merged.distinct()))
 
 
 def _count_labels(pool_sets: DataFrame, pools: DataFrame) -> DataFrame:

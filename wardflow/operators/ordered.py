@@ -2,10 +2,10 @@
 
 A window or `collect_list` hands each group to one task, which fails once a group holds a large share of the rows.
 Here a sample of fixed size finds the groups that are too large and picks positions at which to cut each into blocks
-of about equal size. Blocks are processed side by side and stitched together from one summary row each. A group of
-ordinary size is a single block, and costs what the plain operator would.
+of about equal size. Blocks are processed side by side and stitched together from one summary row each. If no group
+needs cutting, the plain window or aggregate is used.
 
-The sample is chosen by hash, so a task that is run again places its rows in the same blocks.
+The cuts are stored before they are used, so a task that is run again places its rows in the same blocks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardflow.functions import ColumnOrName, as_column
+from wardflow.sources.scratch import materialize
 
 # One row in this many is a candidate for the sample.
 SAMPLING_INTERVAL = 1024
@@ -63,12 +64,19 @@ def running(
     """
     measures = [(name, measure, False) for name, measure in (before or {}).items()]
     measures += [(name, measure, True) for name, measure in (after or {}).items()]
+
+    def measured(rows: DataFrame, partition: Sequence[ColumnOrName]) -> DataFrame:
+        windows = {back: _preceding(partition, order, back) for back in {back for _, _, back in measures}}
+        return rows.withColumns({name: m.fold(m.value).over(windows[back]) for name, m, back in measures})
+
     cuts = _cut_positions(rows, keys, order)
-    block = [*keys, "_block"]
+    if keys and cuts.isEmpty():
+        nothing = F.lit(None)
+        return measured(rows, keys).withColumns({name: m.combine(F.col(name), nothing) for name, m, _ in measures})
 
-    within_blocks = _in_blocks(rows, keys, order, cuts, "left").withColumns(
-        {name: measure.fold(measure.value).over(_preceding(block, order, back)) for name, measure, back in measures}
-    )
+    block = [*keys, "_block"]
+    # Spark sorts fastest by a leading column that is a well-spread number.
+    within_blocks = measured(_in_blocks(rows, keys, order, cuts, "left"), [F.xxhash64(*block), *block])
     summaries = (
         _in_blocks(rows, keys, order, cuts, "inner")
         .groupBy("_group", *block)
@@ -119,11 +127,14 @@ def concat_in_order(
         pieces = F.collect_list(F.when(text.isNotNull(), F.struct(*by, text.alias("_text"))))
         return F.when(F.size(pieces) > 0, F.array_join(F.sort_array(pieces, not descending)["_text"], separator))
 
-    blocks = _in_blocks(rows, keys, order, _cut_positions(rows, keys, order), "left")
-    pieces = blocks.groupBy(*keys, "_block").agg(
+    cuts = _cut_positions(rows, keys, order)
+    in_one_step = [
         *(joined(text, order).alias(name) for name, text in texts.items()),
         *(function(argument).alias(name) for name, (function, argument) in aggregates.items()),
-    )
+    ]
+    if cuts.isEmpty():
+        return rows.groupBy(*keys).agg(*in_one_step)
+    pieces = _in_blocks(rows, keys, order, cuts, "left").groupBy(*keys, "_block").agg(*in_one_step)
     return pieces.groupBy(*keys).agg(
         *(joined(F.col(name), ["_block"]).alias(name) for name in texts),
         *(function(name).alias(name) for name, (function, _) in aggregates.items()),
@@ -143,7 +154,7 @@ def _position(order: Sequence[str]) -> str:
 
 
 def _cut_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per large group, with the sorted positions at which its blocks start."""
+    """One row per large group, with the sorted positions at which its blocks start: `_most_cuts` in all, at most."""
     candidates = rows.selectExpr(
         f"{_group_hash(keys)} as _group", f"{_position(order)} as _position", "xxhash64(_group, _position) as _draw"
     ).where(f"_draw % {SAMPLING_INTERVAL} = 0")
@@ -151,7 +162,7 @@ def _cut_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     seat = F.expr(f"pmod(xxhash64(_draw), {SAMPLES_PER_BLOCK * _most_cuts(rows)})")
     sample = candidates.groupBy(seat).agg(F.expr("min(struct(_draw, _group, _position)) as winner"))
     every_nth = f"filter(sort_array(collect_list(winner._position)), (p, i) -> (i + 1) % {SAMPLES_PER_BLOCK} = 0)"
-    return sample.groupBy("winner._group").agg(F.expr(f"{every_nth} as _cuts")).where("size(_cuts) > 0")
+    return materialize(sample.groupBy("winner._group").agg(F.expr(f"{every_nth} as _cuts")).where("size(_cuts) > 0"))
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, how: str) -> DataFrame:
@@ -166,7 +177,7 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts:
     return placed.drop("_cuts", "_position")
 
 
-def _preceding(partition: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
+def _preceding(partition: Sequence[ColumnOrName], order: Sequence[str], backwards: bool) -> WindowSpec:
     # Looking ahead is looking back in reverse order: Spark rescans a frame that runs to the partition's end per row.
     ordering = [F.desc(name) for name in order] if backwards else order
     return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.keyed import latest
+from wardflow.operators.ordered import nearest, running
 from wardflow.sources.extract import read_table
 from wardflow.sources.schemas import IMAGE_FIELDS, SCHEMAS
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
 
 ROW_KEYS = ("cd_pessoa", "nr_seq_marca", "cd_equipamento", "nr_seq_registro")
+SOURCE_ROW = ("nm_tabela", *ROW_KEYS)
+
+_FULL_PRECISION = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 COMPACTED_FEED = Table(
     "compacted_feed",
     f"{SCHEMAS['log_alteracao']}, qt_alteracoes bigint, qt_entregas bigint",
-    key=("nm_tabela", *ROW_KEYS),
+    key=SOURCE_ROW,
 )
 
 
@@ -35,7 +40,7 @@ def once_each(changes: DataFrame) -> DataFrame:
 def compact(feed: DataFrame) -> DataFrame:
     """The last change of every source row, with the number of its changes and of their deliveries."""
     counts = F.expr("count(distinct nr_alteracao) as qt_alteracoes"), F.expr("count(*) as qt_entregas")
-    return latest(feed.dropna("all", subset=ROW_KEYS), COMPACTED_FEED.key, ["nr_alteracao"], *counts)
+    return latest(feed.dropna("all", subset=ROW_KEYS), SOURCE_ROW, ["nr_alteracao"], *counts)
 
 
 def changed_fields(feed: DataFrame) -> DataFrame:
@@ -57,6 +62,26 @@ def changed_fields(feed: DataFrame) -> DataFrame:
     return changed.select("nr_alteracao", "nm_campo", "nm_tabela", "nm_usuario", "ds_antes", "ds_depois").distinct()
 
 
+def gaps(feed: DataFrame) -> DataFrame:
+    """The changes that do not follow from the previous change of their source row, and what must lie between them.
+
+    Row images are compared by digest, so that long reports are not shuffled.
+    """
+    digests = (f"sha2(to_json({image}, {_FULL_PRECISION}), 256) as {image}" for image in ("antes", "depois"))
+    keyed = feed.dropna("all", subset=ROW_KEYS)
+    changes = materialize(keyed.selectExpr(*SOURCE_ROW, "nr_alteracao", "ie_operacao", *digests).distinct())
+    previous = nearest(F.expr("struct(nr_alteracao, ie_operacao = 'DELETE' as deleted, depois)"))
+    gap = """case when previous.deleted then if(ie_operacao = 'INSERT', null, 'INSERCAO_PERDIDA')
+                  when previous is null then null
+                  when ie_operacao = 'INSERT' then 'EXCLUSAO_PERDIDA'
+                  when not antes <=> previous.depois then 'ALTERACAO_PERDIDA' end"""
+    return (
+        running(changes, SOURCE_ROW, ["nr_alteracao"], before={"previous": previous})
+        .selectExpr("nr_alteracao", "nm_tabela", "previous.nr_alteracao as nr_alteracao_anterior", f"{gap} ds_lacuna")
+        .where("ds_lacuna is not null")
+    )
+
+
 def latest_change_per_row(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compact the feed to the last change of every source row, so that a new consumer need not replay it all.
 
@@ -65,10 +90,15 @@ def latest_change_per_row(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.replace(COMPACTED_FEED, compact(read_table(spark, data_dir, "log_alteracao")))
     return warehouse.read(COMPACTED_FEED).select(
-        *COMPACTED_FEED.key, "nr_alteracao", "ie_operacao", "dt_alteracao", "qt_alteracoes", "qt_entregas"
+        *SOURCE_ROW, "nr_alteracao", "ie_operacao", "dt_alteracao", "qt_alteracoes", "qt_entregas"
     )
 
 
 def changed_fields_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who changed which field from what to what, for every update in the feed."""
     return changed_fields(read_table(spark, data_dir, "log_alteracao"))
+
+
+def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where the feed has lost a change, since every table kept from it is wrong for that row."""
+    return gaps(read_table(spark, data_dir, "log_alteracao"))

@@ -36,7 +36,8 @@ RECORDS_DEATH = (
 
 REJECTED_CHANGES = Table(
     "rejected_changes",
-    f"{SCHEMAS['log_alteracao']}, nm_rotina string, ds_motivo string, ds_mensagem string, dt_registro timestamp_ntz",
+    f"""{SCHEMAS["log_alteracao"]}, nm_rotina string, ds_motivo string, ds_permitidos string, ds_mensagem string,
+    dt_registro timestamp_ntz""",
     key=("nr_alteracao", "nm_rotina"),
 )
 VALID_PERSON_CHANGES = Table("valid_person_changes", SCHEMAS["log_alteracao"], key=("nr_alteracao",))
@@ -62,12 +63,11 @@ def with_value_check(
     changes: DataFrame, registers: DataFrame, field: str = "ie_sexo", register_name: str = "SEXO"
 ) -> DataFrame:
     """Add `ds_valor`, the field's new value, and `ds_permitidos`: the allowed values if it is not one, else null."""
-    allowed = register(registers, register_name, "ds_nome as ds_valor").where("ds_valor != ''").distinct()
-    listing = allowed.agg(F.expr("array_join(sort_array(collect_list(ds_valor)), ', ')")).scalar()
-    checked = changes.withColumn("ds_valor", F.col(f"depois.{field}")).join(
-        allowed.selectExpr("ds_valor", "true as allowed"), "ds_valor", "left"
-    )
-    return checked.withColumn("ds_permitidos", F.when(F.isnull("allowed"), listing)).drop("allowed")
+    values = register(registers, register_name, "ds_nome").where("ds_nome != ''")
+    allowed = values.agg(F.sort_array(F.collect_set("ds_nome"))).scalar()
+    listing = "if(array_contains(allowed, ds_valor), null, array_join(allowed, ', ')) as ds_permitidos"
+    checked = changes.withColumns({"ds_valor": F.col(f"depois.{field}"), "allowed": allowed})
+    return checked.selectExpr("* except (allowed)", listing)
 
 
 def judge_deaths(feed: DataFrame, records: DataFrame, registers: DataFrame) -> DataFrame:
@@ -147,15 +147,17 @@ def validate_allowed_values(
 ) -> DataFrame:
     """Reject patient changes whose sex is not in the register, telling the user which values are."""
     warehouse = Warehouse(spark, warehouse_dir)
+    job = "validate_allowed_values"
     feed, registers = read_tables(spark, data_dir, "log_alteracao", "cadastro")
     checked = with_value_check(changes_of(feed, "PESSOA", "INSERT", "UPDATE"), registers)
     warehouse.together(
         lambda: warehouse.append_new(VALID_PERSON_CHANGES, once_each(checked.where("ds_permitidos is null"))),
-        lambda: quarantine_invalid_values(warehouse, checked, "validate_allowed_values", now),
+        lambda: quarantine_invalid_values(warehouse, checked, job, now),
     )
-    return checked.select(
-        "nr_alteracao", "cd_pessoa", "ds_valor", flag("ds_permitidos is null").alias("ie_aceito"), "ds_permitidos"
-    ).distinct()
+    rejected = warehouse.read(REJECTED_CHANGES).where(F.col("nm_rotina") == job)
+    verdicts = warehouse.read(VALID_PERSON_CHANGES).unionByName(rejected, allowMissingColumns=True)
+    accepted = flag("ds_permitidos is null").alias("ie_aceito")
+    return verdicts.select("nr_alteracao", "cd_pessoa", F.expr("depois.ie_sexo as ds_valor"), accepted, "ds_permitidos")
 
 
 def validate_death_date(

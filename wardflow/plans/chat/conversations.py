@@ -5,57 +5,58 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import seconds_between
 from wardflow.operators.keyed import earliest
-from wardflow.plans.chat.documents import RECEIVED, SENT, digest, patient_phone, read_fields
+from wardflow.operators.ordered import nearest, running
+from wardflow.plans.chat.documents import SENT, digest, patient_phone, read_fields
 from wardflow.sources.extract import read_table
+from wardflow.sources.scratch import materialize
 
 
 def traffic(log: DataFrame) -> DataFrame:
     """Phone, direction and time of every dated document, without the gateway's retries."""
-    fields = {"nr_telefone": patient_phone(), "digest": digest()}
-    dated = log.where("dt_registro is not null")
-    rows = read_fields(dated, "nr_sequencia", "dt_registro", "ie_envio_retorno", **fields)
-    return earliest(rows.where("nr_telefone is not null"), ["digest"], ["nr_sequencia"])
+    fields = {"nr_telefone": patient_phone(), "is_sent": F.expr(SENT), "digest": digest()}
+    rows = read_fields(log.where("dt_registro is not null"), "nr_sequencia", "dt_registro", **fields)
+    return earliest(rows.where("nr_telefone is not null"), ["digest"], ["nr_sequencia"]).drop("digest")
 
 
 def sessions(messages: DataFrame, gap_minutes: int) -> DataFrame:
     """One row per conversation, with the seconds from the patient's first message to the first one sent after it.
 
-    Time is cut into slots as long as the gap. No conversation can break inside a slot, so each slot is summarised on
-    its own, and the window over a phone, however busy, holds one row per slot of the calendar.
+    Time is cut into slots as long as the gap. No conversation can break inside a slot, so each slot is reduced to one
+    row first, and the window over a phone, however busy, holds at most one row per slot of the calendar.
     """
-    slot = f"bigint(dt_registro - timestamp_ntz '0001-01-01 00:00:00') div {gap_minutes * 60}"
-    asked = F.expr(f"min(if({RECEIVED}, dt_registro, null))").over(Window.partitionBy("nr_telefone", "slot"))
-    slots = (
-        messages.withColumn("slot", F.expr(slot))
-        .withColumn("asked", asked)
-        .groupBy("nr_telefone", "slot", "asked")
-        .agg(
-            F.expr("min(dt_registro) as dt_inicio"),
-            F.expr("max(dt_registro) as dt_fim"),
-            F.expr(f"count_if({RECEIVED}) as received"),
-            F.expr(f"count_if({SENT}) as sent"),
-            F.expr(f"min(if({SENT}, dt_registro, null)) as first_sent"),
-            F.expr(f"min(if({SENT} and dt_registro >= asked, dt_registro, null)) as sent_after_asked"),
-        )
-    )
+    # At the same instant the patient's message comes first, so one sent then answers it.
+    next_sent = {"answered": nearest(F.expr("if(is_sent, dt_registro, null)"))}
+    swept = running(messages, ["nr_telefone"], ["dt_registro", "is_sent", "nr_sequencia"], after=next_sent)
+    totals = [
+        F.expr("min(dt_inicio) as dt_inicio"),
+        F.expr("max(dt_fim) as dt_fim"),
+        F.expr("sum(qt_recebidas) as qt_recebidas"),
+        F.expr("sum(qt_enviadas) as qt_enviadas"),
+        F.expr("min(asked) as asked"),
+        F.expr("min(answered) as answered"),
+    ]
+    slots = swept.selectExpr(
+        "nr_telefone",
+        f"bigint(dt_registro - timestamp_ntz '0001-01-01 00:00:00') div {gap_minutes * 60} as slot",
+        "dt_registro as dt_inicio",
+        "dt_registro as dt_fim",
+        "int(not is_sent) as qt_recebidas",
+        "int(is_sent) as qt_enviadas",
+        "if(is_sent, null, dt_registro) as asked",
+        "if(is_sent, null, answered) as answered",
+    ).groupBy("nr_telefone", "slot")
     by_phone = Window.partitionBy("nr_telefone").orderBy("slot")
     silence = seconds_between(F.lag("dt_fim").over(by_phone), "dt_inicio")
-    answer = "case when asked = first_asked then sent_after_asked when dt_inicio > first_asked then first_sent end"
     return (
-        slots.withColumn("session", F.count_if(silence > gap_minutes * 60).over(by_phone))
-        .withColumn("first_asked", F.min("asked").over(Window.partitionBy("nr_telefone", "session")))
+        slots.agg(*totals)
+        .withColumn("session", F.count_if(silence > gap_minutes * 60).over(by_phone))
         .groupBy("nr_telefone", "session")
-        .agg(
-            F.expr("min(dt_inicio) as dt_inicio"),
-            F.expr("max(dt_fim) as dt_fim"),
-            F.expr("sum(received) as qt_recebidas"),
-            F.expr("sum(sent) as qt_enviadas"),
-            F.expr(f"bigint(min({answer}) - min(asked)) as qt_seg_resposta"),
-        )
-        .drop("session")
+        .agg(*totals)
+        .withColumn("qt_seg_resposta", F.expr("if(answered <= dt_fim, bigint(answered - asked), null)"))
+        .drop("session", "asked", "answered")
     )
 
 
 def conversation_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Split each phone's traffic into conversations, and measure how fast the hospital answered in each."""
-    return sessions(traffic(read_table(spark, data_dir, "tbl_whatsapp_log")), gap_minutes)
+    return sessions(materialize(traffic(read_table(spark, data_dir, "tbl_whatsapp_log"))), gap_minutes)

@@ -56,7 +56,7 @@ def mentions_by_patient(patients: DataFrame, log: DataFrame) -> DataFrame:
     are joined to the numbers by equality.
     """
     windows = "transform(sequence(1, length(run) - 10), i -> bigint(substring(run, i, 11)))"
-    numbers = f"flatten(transform(regexp_extract_all(ds_json, '[0-9]{{11,}}', 0), run -> {windows}))"
+    numbers = f"flatten(transform(array_distinct(regexp_extract_all(ds_json, '[0-9]{{11,}}', 0)), run -> {windows}))"
     mentions = (
         log.selectExpr("dt_registro", f"explode(array_distinct({numbers})) as number")
         .groupBy("number")

@@ -66,9 +66,10 @@ def frequent_texts(log: DataFrame, least_share: float) -> DataFrame:
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(text, {tracked}) as sketch"), F.expr("count(*) as messages"))
     )
+    # Grouped by a constant, because Spark cannot combine an empty set of sketches.
     return (
-        sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"), F.expr("sum(messages) as messages"))
-        .where("messages > 0")
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"), F.expr("sum(messages) as messages"))
         .selectExpr("messages", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cutoff)}))")
         .where(F.col("count") >= cutoff * F.col("messages"))
         .selectExpr("item as ds_texto", "count as qt_estimada")

@@ -70,7 +70,8 @@ def assign_topics(messages: DataFrame, topics: int) -> DataFrame:
             CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=topics, weightCol="messages", predictionCol="topic", maxIter=20, seed=1),
+            # The block solver fails when there are fewer wordings than topics.
+            KMeans(k=topics, weightCol="messages", predictionCol="topic", maxIter=20, seed=1, solver="row"),
         ]
     )
     assigned = pipeline.fit(worded).transform(wordings)

@@ -32,11 +32,11 @@ def inherited_identities(patients: DataFrame) -> DataFrame:
     """
     holdings = materialize(_shared_holdings(patients).drop("first_holder"))
     starts = holdings.where(UNRESOLVED).selectExpr("cd_pessoa as asker", "number as node")
-    edges = starts.groupBy("asker").agg(F.expr("min(node) as a"), F.expr("max(node) as b")).where("a != b")
+    edges = starts.groupBy("asker").agg(F.expr("min(node) as a"), F.expr("max(node) as b"))
     labels = holdings.where(RESOLVED).selectExpr("number as node", "identificador_dw as label")
-    return nearest_labels(materialize(edges.select("a", "b")), labels, starts).selectExpr(
+    return nearest_labels(edges, labels, starts).selectExpr(
         "asker as cd_pessoa",
-        "distance + 1 as qt_passos",
+        "int(distance + 1) as qt_passos",
         "labels as qt_identidades",
         "if(labels = 1, label, null) as id_ident",
     )

@@ -71,10 +71,15 @@ class IdentityRoutine:
         return report_lines(self.log(run), self._patients())
 
     def resolve(self, now: datetime, ignore_later_bookings: bool = False) -> Run:
-        """Draw the next number and log every candidate's outcome, unless there is a run for that time already."""
+        """Draw the next number and log every candidate's outcome, unless there is a run for that time already.
+
+        What the previous run found is stored first, so that nobody is resolved twice.
+        """
         runs = {run.time: run for run in self.runs()}
         if now in runs:
             return runs[now]
+        if runs:
+            self.update_register(list(runs.values())[-1])
         run = Run(len(runs) + 1, now)
         appointments = self._appointments
         if ignore_later_bookings:
@@ -105,11 +110,10 @@ class IdentityRoutine:
         return run
 
     def _finish_open_runs(self, recipient: str) -> None:
-        updated, reported = set(self.warehouse.labels(PATIENTS)), set(self.warehouse.labels(EMAIL_OUTBOX))
+        reported = set(self.warehouse.labels(EMAIL_OUTBOX))
         for run in self.runs():
-            if run.label not in updated:
-                self.update_register(run)
             if run.label not in reported:
+                self.update_register(run)
                 self.mail_report(run, self.lines(run), recipient)
 
     def _patients(self) -> DataFrame:
@@ -121,7 +125,10 @@ class IdentityRoutine:
 def resolve_missing_identity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Look up the master identity of patients who are due to come and lack one, and give the run's log."""
+    """Look up the master identity of patients who are due to come and lack one, and give the run's log.
+
+    This is a run's first step. The register is updated when the run is taken further, or else by the next run.
+    """
     routine = IdentityRoutine(spark, data_dir, warehouse_dir)
     return routine.log(routine.resolve(now)).drop("dt_atualizacao")
 
@@ -145,9 +152,10 @@ def identity_run_report(
     now: datetime = EXTRACT_TIME,
     recipient: str = DEFAULT_RECIPIENT,
 ) -> DataFrame:
-    """Write and queue the HTML report of a run, and give its lines with their place in it."""
+    """Take a run as far as its queued HTML report, and give the report's lines with their place in it."""
     routine = IdentityRoutine(spark, data_dir, warehouse_dir)
     run = routine.resolve(now)
+    routine.update_register(run)
     lines = materialize(routine.lines(run))
     routine.mail_report(run, lines, recipient)
     placed = numbered(lines, ["section"], ["cd_pessoa"], "nr_linha", descending=True)

@@ -59,6 +59,23 @@ def blockers_by_ward(stays: DataFrame) -> DataFrame:
     )
 
 
+def delays_by_cause(records: DataFrame) -> DataFrame:
+    """The hours that finished stays spent between discharge order and discharge, per clinic and cause.
+
+    The cause, `tp_item`, is the kind of the request that was concluded last, or never, among those outstanding in
+    that time; null if there were none.
+    """
+    outstanding = """filter(solicitacoes, r -> r.tp_item is not null and r.dt_solicitacao <= dt_alta
+                                               and (r.dt_conclusao is null or r.dt_conclusao > dt_pedido_alta))"""
+    cause = f"array_max(transform({outstanding}, r -> struct(r.dt_conclusao is null, r.dt_conclusao, r.tp_item)))"
+    hours = seconds_between("dt_pedido_alta", "dt_alta").cast("double") / 3600
+    return (
+        records.where(f"{INPATIENT} and dt_alta >= dt_pedido_alta")
+        .groupBy("ds_clinica", F.expr(f"{cause}.tp_item as tp_item"))
+        .agg(F.expr("count(*) as qt_altas"), F.sum(hours).alias("qt_horas"), F.avg(hours).alias("qt_media_horas"))
+    )
+
+
 def predicted_lengths(records: DataFrame, patients: DataFrame, cutoff: date) -> DataFrame:
     """The predicted days of each stay that begins from the cutoff on, from what is known at admission.
 
@@ -95,6 +112,11 @@ def discharge_blockers_dashboard(spark: SparkSession, data_dir: str, today: date
     return blockers_by_ward(current_stays(read_table(spark, data_dir, "atendimento"), today))
 
 
+def discharge_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many bed hours each clinic lost after discharge orders, and to which kind of request."""
+    return delays_by_cause(read_table(spark, data_dir, "atendimento"))
+
+
 def length_of_stay_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Predict at admission how many days each inpatient will stay, to plan discharges."""
     return predicted_lengths(*read_tables(spark, data_dir, "atendimento", "pessoa"), cutoff)

@@ -1,55 +1,87 @@
-"""Taking the scheduler's booking files into staging."""
+"""Taking the scheduler's files into staging."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.sources.delimited import UNREADABLE, stream_delimited
-from wardflow.sources.schemas import SCHEMAS, STAGED_BOOKING_COLUMNS
+from wardflow.sources.schemas import STAGED_BOOKING_COLUMNS, STAGED_CANCELLATION_COLUMNS, Layout, schema_of
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
 from wardflow.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream
 
-_BOOKING = SCHEMAS["tbl_agendamento_consulta"]
-STAGED_BOOKINGS = Table("staged_bookings", f"{_BOOKING}, nm_arquivo string")
-QUARANTINED_BOOKINGS = Table(
-    "quarantined_bookings", f"{STAGED_BOOKINGS.schema}, ds_motivo string, ds_colunas_longas string, {UNREADABLE} string"
-)
+
+@dataclass(frozen=True)
+class Delivery:
+    """A kind of file that the scheduler delivers, and the two tables that its records go to."""
+
+    name: str
+    layout: Layout
+
+    @property
+    def staged(self) -> Table:
+        """The records that fit the layout."""
+        return Table(f"staged_{self.name}", f"{schema_of(self.layout)}, nm_arquivo string")
+
+    @property
+    def quarantined(self) -> Table:
+        """The other records, with the reason."""
+        reason = f"ds_motivo string, ds_colunas_longas string, {UNREADABLE} string"
+        return Table(f"quarantined_{self.name}", f"{self.staged.schema}, {reason}")
 
 
-def check_layout(records: DataFrame) -> DataFrame:
+BOOKING_FILES = Delivery("bookings", STAGED_BOOKING_COLUMNS)
+CANCELLATION_FILES = Delivery("cancellations", STAGED_CANCELLATION_COLUMNS)
+
+
+def check_layout(records: DataFrame, layout: Layout) -> DataFrame:
     """Add `ds_colunas_longas`, the columns that exceed their width, and `ds_motivo`, null if the record is fit."""
     too_long = []
-    for name, data_type, width in sorted(STAGED_BOOKING_COLUMNS):
+    for name, data_type, width in sorted(layout):
         if width:
-            largest = "9" * width
-            fits = f"length({name}) <= {width}" if data_type == "string" else f"{name} between -{largest} and {largest}"
-            too_long.append(f"if(not ({fits}), '{name}', null)")
-    return records.selectExpr("*", f"array_compact(array({', '.join(too_long)})) as too_long").selectExpr(
+            limit = "9" * width
+            exceeds = f"length({name}) > {width}" if data_type == "string" else f"{name} > {limit} or {name} < -{limit}"
+            too_long.append(f"if({exceeds}, '{name}', null)")
+    return records.selectExpr("*", f"concat_ws(',', {', '.join(too_long)}) as too_long").selectExpr(
         "* except (too_long)",
-        "if(size(too_long) > 0, array_join(too_long, ','), null) as ds_colunas_longas",
+        "nullif(too_long, '') as ds_colunas_longas",
         f"""case when {UNREADABLE} is not null then 'LINHA_ILEGIVEL'
-                 when size(too_long) > 0 then 'VALOR_LONGO' end as ds_motivo""",
+                 when too_long != '' then 'VALOR_LONGO' end as ds_motivo""",
     )
 
 
-def take_in_booking_files(
-    spark: SparkSession, delivery_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Stage the fit records of new booking files, quarantine the others, and give the verdict on every record.
+def take_in(warehouse: Warehouse, delivery: Delivery, folder: str, pace: Pace) -> DataFrame:
+    """Stage the fit records of a folder's new files, quarantine the others, and give all records with `ie_aceito`.
 
     The stream's checkpoint remembers the files, so one that was taken in is not loaded again.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
 
     def load(batch: MicroBatch) -> None:
+        records = materialize(batch.rows)
         warehouse.together(
-            lambda: warehouse.append(STAGED_BOOKINGS, batch.rows.where("ds_motivo is null"), batch.label),
-            lambda: warehouse.append(QUARANTINED_BOOKINGS, batch.rows.where("ds_motivo is not null"), batch.label),
+            lambda: warehouse.append(delivery.staged, records.where("ds_motivo is null"), batch.label),
+            lambda: warehouse.append(delivery.quarantined, records.where("ds_motivo is not null"), batch.label),
         )
 
-    delivered = stream_delimited(spark, delivery_dir, _BOOKING, pace.files_per_batch)
-    run_stream(check_layout(delivered), warehouse, "booking-files", load, pace)
-    staged = warehouse.read(STAGED_BOOKINGS).withColumn("ie_aceito", F.lit("S"))
-    quarantined = warehouse.read(QUARANTINED_BOOKINGS).withColumn("ie_aceito", F.lit("N"))
-    return staged.unionByName(quarantined, allowMissingColumns=True).select(
-        "nr_sequencia", "ie_aceito", "ds_colunas_longas", "nm_cliente", "ds_endereco", "nr_cep"
-    )
+    delivered = stream_delimited(warehouse.spark, folder, schema_of(delivery.layout), pace.files_per_batch)
+    run_stream(check_layout(delivered, delivery.layout), warehouse, f"{delivery.name}-files", load, pace)
+    staged = warehouse.read(delivery.staged).withColumn("ie_aceito", F.lit("S"))
+    quarantined = warehouse.read(delivery.quarantined).withColumn("ie_aceito", F.lit("N"))
+    return staged.unionByName(quarantined, allowMissingColumns=True)
+
+
+def take_in_booking_files(
+    spark: SparkSession, delivery_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Take the scheduler's new booking files into staging, and give the verdict on every record."""
+    records = take_in(Warehouse(spark, warehouse_dir), BOOKING_FILES, delivery_dir, pace)
+    return records.select("nr_sequencia", "ie_aceito", "ds_colunas_longas", "nm_cliente", "ds_endereco", "nr_cep")
+
+
+def take_in_cancellation_files(
+    spark: SparkSession, delivery_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Take the scheduler's new cancellation files into staging, and give the verdict on every record."""
+    records = take_in(Warehouse(spark, warehouse_dir), CANCELLATION_FILES, delivery_dir, pace)
+    return records.select("nr_sequencia", "ie_aceito", "ds_colunas_longas", "id_age_consulta_hor", "id_motivo")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wardflow.functions.times import instant
 from wardflow.sources.warehouse import Table, Warehouse
 
-_COMMON = "cd_chave string, dt_registro timestamp_ntz, nr_seq_projeto bigint, nr_seq_regra bigint, cd_pessoa string"
+_COMMON = """cd_chave string, dt_registro timestamp_ntz, nr_seq_projeto bigint, nr_seq_regra bigint, cd_pessoa string,
+    nr_ficha bigint"""
 
 EMAIL_OUTBOX = Table(
     "email_outbox",

@@ -11,7 +11,7 @@ from wardflow.functions.text import fill, split_list
 from wardflow.functions.times import add_minutes, clock_text, day_of
 from wardflow.operators.ordered import concat_in_order
 from wardflow.plans.outreach.outboxes import fan_out, queue_messages
-from wardflow.plans.scheduling.guidance import classification_rules
+from wardflow.plans.scheduling.guidance import with_arrival_rules
 from wardflow.sources.extract import read_tables
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
@@ -27,18 +27,14 @@ def reminder_days(
 ) -> DataFrame:
     """One row per living patient and day with unconfirmed appointments: their times, when to arrive, and contacts."""
     arrival = add_minutes("dt_agenda", -F.zeroifnull("nr_min_antecedencia"))
-    booked = (
-        appointments.where(F.expr("ie_status_agenda = 'N'") & day_of("dt_agenda").between(first_day, last_day))
-        .join(classification_rules(registers), "cd_classificacao", "left")
-        .withColumn("day", day_of("dt_agenda"))
-    )
+    booked = appointments.where(F.expr("ie_status_agenda = 'N'") & day_of("dt_agenda").between(first_day, last_day))
     days = concat_in_order(
-        booked,
+        with_arrival_rules(booked, registers).withColumn("day", day_of("dt_agenda")),
         ["cd_pessoa", "day"],
         ["dt_agenda", "nr_sequencia"],
         {"ds_horarios": clock_text("dt_agenda")},
         separator=", ",
-        aggregates={"dt_comparecer": (F.min, F.when(F.expr("not remote <=> true"), arrival))},
+        aggregates={"dt_comparecer": (F.min, F.when(~F.col("remote"), arrival))},
     )
     living = patients.where("dt_obito is null").select("cd_pessoa", "ds_email", "nr_celular")
     return days.withColumnRenamed("day", "dt_agenda").join(living, "cd_pessoa")

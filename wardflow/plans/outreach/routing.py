@@ -74,12 +74,14 @@ def route_messages(
     warehouse_dir: str | None = None,
     project: int | None = None,
     text: str | None = None,
+    patient: str | None = None,
+    record: int | None = None,
     now: datetime = EXTRACT_TIME,
 ) -> DataFrame:
     """Queue every project's message for its recipients by e-mail, SMS and WhatsApp, and give what was queued.
 
-    `project` limits the run to one project, which must exist, and `text` replaces the registered message. Repeating
-    a run with the same arguments queues nothing twice.
+    `project` limits the run to one project, which must exist, and `text` replaces the registered message. `patient`
+    and `record` note on the queued rows whom it concerns. Repeating a run with the same arguments queues nothing twice.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     rules, registers = read_tables(spark, data_dir, "regra_envio", "cadastro")
@@ -90,8 +92,9 @@ def route_messages(
             raise ValueError(f"Unknown project: {project}")
     if text is not None:
         projects = projects.withColumn("ds_mensagem", F.lit(text))
+    projects = projects.withColumns({"cd_pessoa": F.lit(patient), "nr_ficha": F.lit(record)})
 
-    dispatch = "route-" + hashlib.sha256(repr((now, project, text)).encode()).hexdigest()[:16]
+    dispatch = "route-" + hashlib.sha256(repr((now, project, text, patient, record)).encode()).hexdigest()[:16]
     queue_messages(warehouse, route(catalogued_recipients(rules, registers), projects, dispatch), now, label=dispatch)
     queued = queued_messages(warehouse).where(F.col("cd_chave").startswith(dispatch))
     return queued.select(*ROUTE_COLUMNS, "ds_titulo", "ds_nome_remetente", "ds_mensagem")

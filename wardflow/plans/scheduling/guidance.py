@@ -10,14 +10,17 @@ REMOTE_TEXT = "Atendimento remoto: aguarde o contato da equipe no horário marca
 IN_PERSON_TEXT = "Atendimento presencial: compareça {where} {when}."
 
 
-def classification_rules(registers: DataFrame) -> DataFrame:
-    """Per classification: whether its group is `remote`, and the minutes to arrive early, its own or its group's."""
+def with_arrival_rules(appointments: DataFrame, registers: DataFrame) -> DataFrame:
+    """Add whether the classification's group is `remote`, and the minutes to arrive early, its own or its group's."""
     classifications = register(
         registers, "CLASSIFICACAO", "nr_sequencia as cd_classificacao", "cd_grupo", "nr_min_antecedencia as own"
     )
     groups = register(registers, "GRUPO", "nr_sequencia as cd_grupo", "ie_remoto", "nr_min_antecedencia as inherited")
-    return classifications.join(groups, "cd_grupo", "left").selectExpr(
-        "cd_classificacao", "ie_remoto = 'S' as remote", "coalesce(own, inherited) as nr_min_antecedencia"
+    # Joined one by one: Spark knows the size of a register up front, but not that of two joined together.
+    return (
+        appointments.join(classifications, "cd_classificacao", "left")
+        .join(groups, "cd_grupo", "left")
+        .selectExpr(*appointments.columns, "ie_remoto <=> 'S' as remote", "nvl(own, inherited) as nr_min_antecedencia")
     )
 
 
@@ -31,7 +34,7 @@ def guidance(appointments: DataFrame, registers: DataFrame) -> DataFrame:
         when=F.expr("coalesce('com ' || nr_min_antecedencia || ' minutos de antecedência', 'no horário marcado')"),
     )
     return (
-        appointments.join(classification_rules(registers), "cd_classificacao", "left")
+        with_arrival_rules(appointments, registers)
         .join(sectors, "cd_setor", "left")
         .select(
             "nr_sequencia",

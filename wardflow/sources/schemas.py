@@ -1,7 +1,16 @@
 """Declared schemas of the extract's tables. Nothing is inferred when they are read."""
 
-# The outside scheduler's booking layout: column, type, and declared width in characters or digits.
-STAGED_BOOKING_COLUMNS = (
+# Each column's name, type, and declared width in characters or digits.
+Layout = tuple[tuple[str, str, int | None], ...]
+
+
+def schema_of(layout: Layout) -> str:
+    """A layout without its widths."""
+    return ", ".join(f"{name} {data_type}" for name, data_type, _ in layout)
+
+
+# The layouts of the outside scheduler's bookings and cancellations.
+STAGED_BOOKING_COLUMNS: Layout = (
     ("nr_sequencia", "bigint", None),
     ("tp_consulta", "string", 100),
     ("cd_unidade_executante", "bigint", 11),
@@ -61,6 +70,21 @@ STAGED_BOOKING_COLUMNS = (
     ("nr_seq_agend_sis", "bigint", 10),
     ("cd_pessoa_sis", "string", 10),
 )
+STAGED_CANCELLATION_COLUMNS: Layout = (
+    ("nr_sequencia", "bigint", None),
+    ("tp_consulta", "string", 100),
+    ("cd_unidade_executante", "bigint", 11),
+    ("id_age_consulta_hor", "bigint", 11),
+    ("cd_cliente", "bigint", 11),
+    ("tp_evento", "string", 1),
+    ("id_motivo", "int", 2),
+    ("cd_unidade_solicitante", "bigint", 11),
+    ("nm_unidade_solicitante", "string", 200),
+    ("cnes_unidade_solicitante", "string", 100),
+    ("nm_usuario_solicitante", "string", 100),
+    ("dt_ultima_atualiz", "string", 20),
+    ("dt_atualizacao", "timestamp_ntz", None),
+)
 
 # The fields of the row images (before and after) that the change feed carries.
 IMAGE_FIELDS = {
@@ -106,12 +130,8 @@ SCHEMAS = {
         nr_sequencia bigint, ds_json string, dt_registro timestamp_ntz, ie_envio_retorno string,
         nr_seq_whatsapp bigint""",
     # Bookings and cancellations staged by the outside scheduler.
-    "tbl_agendamento_consulta": ", ".join(f"{name} {data_type}" for name, data_type, _ in STAGED_BOOKING_COLUMNS),
-    "tbl_cancel_consulta": """
-        nr_sequencia bigint, tp_consulta string, cd_unidade_executante bigint, id_age_consulta_hor bigint,
-        cd_cliente bigint, tp_evento string, id_motivo int, cd_unidade_solicitante bigint,
-        nm_unidade_solicitante string, cnes_unidade_solicitante string, nm_usuario_solicitante string,
-        dt_ultima_atualiz string, dt_atualizacao timestamp_ntz""",
+    "tbl_agendamento_consulta": schema_of(STAGED_BOOKING_COLUMNS),
+    "tbl_cancel_consulta": schema_of(STAGED_CANCELLATION_COLUMNS),
     # Purchase order items, with their order header and planned deliveries.
     "oc_item": """
         nr_pedido bigint, nr_item_oci int, cd_equipamento bigint, nr_seq_marca bigint, vl_item decimal(12,2),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.sources.files import make_temporary_folder
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -25,7 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own scratch folder, which is removed when the application ends."""
-    return f"{_application_folder(spark.sparkContext.applicationId, shared_folder(spark))}/{uuid.uuid4().hex}"
+    owner = spark.sparkContext.applicationId, shared_folder(spark)
+    if owner not in _application_folders:
+        folder = f"{shared_folder(spark)}/wardflow-scratch-{uuid.uuid4().hex}"
+        make_temporary_folder(spark, folder)
+        _application_folders[owner] = folder
+    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,13 +43,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _application_folder(application_id: str, shared: str) -> str:
-    folder = f"{shared}/wardflow-scratch-{application_id}-{uuid.uuid4().hex[:8]}"
-    make_temporary_folder(SparkSession.active(), folder)
-    return folder
-
-
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="wardflow-")
