@@ -3,8 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from wardflow.sources.files import make_temporary_folder
-from wardflow.sources.scratch import materialize, shared_folder
+from wardflow.sources.scratch import materialize, shared_folder, short_lived_scratch
 
 
 def unconfigured_session(master: str) -> SimpleNamespace:
@@ -27,6 +26,11 @@ def test_a_local_session_needs_no_setting():
     assert Path(shared_folder(unconfigured_session("local[2]"))).is_dir()
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        make_temporary_folder(spark, str(tmp_path))
+def test_a_step_removes_its_own_intermediate_rows_and_nothing_else(spark):
+    shared = Path(shared_folder(spark))
+    lasting = materialize(spark.range(3))
+    before = set(shared.rglob("*"))
+    with short_lived_scratch(spark):
+        assert materialize(lasting.where("id > 0")).count() == 2
+        assert set(shared.rglob("*")) > before
+    assert set(shared.rglob("*")) == before

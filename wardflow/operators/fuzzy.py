@@ -37,24 +37,24 @@ def similar_texts(probes: DataFrame, known: DataFrame, keys: Sequence[str], max_
     signed_known = _signed(known, "known", unedited, segments)
 
     crowded = materialize(signed_probes.groupBy(*bucket).count().where(F.col("count") > PROBES_PER_SIGNATURE))
-    if crowded.isEmpty():
-        candidates = signed_known.join(signed_probes, bucket)
-    else:
-        crowded_probes, crowded_known = (
-            materialize(lookup(signed, crowded, bucket, "left_semi").drop("_signature").distinct())
-            for signed in (signed_probes, signed_known)
-        )
-        sharp = _shortened(crowded_known, "known", max_distance).join(
-            _shortened(crowded_probes, "probe", max_distance).hint("merge"), bucket
-        )
-        candidates = signed_known.join(lookup(signed_probes, crowded, bucket, "left_anti"), bucket).unionByName(sharp)
+    if not crowded.isEmpty():
+
+        def sharpened(signed: DataFrame, text: str) -> DataFrame:
+            in_crowd = materialize(lookup(signed, crowded, bucket, "left_semi").drop("_signature").distinct())
+            return lookup(signed, crowded, bucket, "left_anti").unionByName(_shortened(in_crowd, text, max_distance))
+
+        signed_probes, signed_known = sharpened(signed_probes, "probe"), sharpened(signed_known, "known")
+
+    # Spark's size estimate misses that each text has many signatures, so it must not choose to broadcast them.
+    candidates = signed_known.hint("merge").join(signed_probes, bucket)
     measured = candidates.withColumn("distance", F.levenshtein("probe", "known", max_distance))
     return measured.where("distance >= 0").drop("_signature").distinct()
 
 
 def _shortened(rows: DataFrame, text: str, deletions: int) -> DataFrame:
     """One row per way to delete up to so many characters from the text, with the hash of what is left."""
-    variants = rows.repartition(text).selectExpr("*", f"{text} as _left", f"length({text}) as _place")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = rows.repartition(tasks, text).selectExpr("*", f"{text} as _left", f"length({text}) as _place")
     for _ in range(deletions):
         # Deleting from right to left counts each set of places once; place 0 stands for deleting no more.
         variants = variants.withColumn("_place", F.expr("explode(sequence(0, _place))")).selectExpr(

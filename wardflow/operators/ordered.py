@@ -145,8 +145,9 @@ def _most_cuts(rows: DataFrame) -> int:
     return BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(['0', *keys])})"
+def _group_hash(keys: Sequence[str], order: Sequence[str]) -> str:
+    # Without keys every row is in group 0. A literal 0 would turn the hash join on it into a nested loop.
+    return f"xxhash64({', '.join(keys)})" if keys else f"xxhash64({order[0]}) % 1"
 
 
 def _position(order: Sequence[str]) -> str:
@@ -156,7 +157,9 @@ def _position(order: Sequence[str]) -> str:
 def _cut_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per large group, with the sorted positions at which its blocks start: `_most_cuts` in all, at most."""
     candidates = rows.selectExpr(
-        f"{_group_hash(keys)} as _group", f"{_position(order)} as _position", "xxhash64(_group, _position) as _draw"
+        f"{_group_hash(keys, order)} as _group",
+        f"{_position(order)} as _position",
+        "xxhash64(_group, _position) as _draw",
     ).where(f"_draw % {SAMPLING_INTERVAL} = 0")
     # The candidates compete for a fixed number of seats, which bounds the sample without counting the rows first.
     seat = F.expr(f"pmod(xxhash64(_draw), {SAMPLES_PER_BLOCK * _most_cuts(rows)})")
@@ -167,7 +170,7 @@ def _cut_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, how: str) -> DataFrame:
     """Add `_block`, the number of the group's cuts at or before the row. An inner join keeps only the cut groups."""
-    placed = rows.join(F.broadcast(cuts), F.expr(f"{_group_hash(keys)} = _group"), how)
+    placed = rows.join(F.broadcast(cuts), F.expr(f"{_group_hash(keys, order)} = _group"), how)
     placed = placed.selectExpr("*", f"if(_cuts is null, null, {_position(order)}) as _position", "0 as _block")
     # A binary search with one projection per halving; a lambda would take the stage out of generated code.
     for power in reversed(range(_most_cuts(rows).bit_length())):

@@ -60,11 +60,15 @@ def orders_by_supplier(
     An item is pending if its order is unfinished or missing, and any row of the same order line ships after today.
     """
     line = ["l_orderkey", "l_linenumber"]
-    still_to_ship = lines.where(day_of("l_shipdate") > today).select(*line).distinct()
-    per_order = (
-        lookup(lines, still_to_ship, line, "left_semi")
+    pending_lines = (
+        lines.where(day_of("l_shipdate") > today)
+        .select(*line)
+        .distinct()
         .join(orders, F.expr("l_orderkey = o_orderkey"), "left")
         .where("not o_orderstatus <=> 'F'")
+    )
+    per_order = (
+        lookup(lines, pending_lines, line, "inner")
         .join(parts, F.expr("l_partkey = p_partkey"))
         .groupBy(F.col("l_suppkey").alias("s_suppkey"), "p_brand", "o_orderkey")
         .agg(F.expr("count(*) as items"))

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on whichever file system a path names."""
 
+import uuid
 from collections.abc import Iterable
 from contextlib import closing
 
@@ -36,13 +37,22 @@ def assemble(spark: SparkSession, pieces: Iterable[bytes | str], file: str) -> N
                     source.transferTo(target)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. One that exists already is never taken over."""
-    file_system, path = _locate(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+class TemporaryFolder:
+    """A new folder with a name of its own inside `parent`, removed when the application ends at the latest.
+
+    Such folders are the only thing that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/wardflow-scratch-{uuid.uuid4().hex}"
+        self._file_system, self._created = _locate(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)
 
 
 def _locate(spark: SparkSession, location: str):

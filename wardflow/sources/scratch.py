@@ -6,13 +6,17 @@ columns they need, and it has a true size, so Spark can tell whether it is safe
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.sources.files import make_temporary_folder
+from wardflow.sources.files import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,13 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own scratch folder, which is removed when the application ends."""
-    owner = spark.sparkContext.applicationId, shared_folder(spark)
-    if owner not in _application_folders:
-        folder = f"{shared_folder(spark)}/wardflow-scratch-{uuid.uuid4().hex}"
-        make_temporary_folder(spark, folder)
-        _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
+    """An unused path that lasts until the enclosing `short_lived_scratch`, or else the application, ends."""
+    folder = _step_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a step when it ends, so that an endless stream does not pile them up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    owner = spark.sparkContext.applicationId, shared_folder(spark)
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(spark, shared_folder(spark))
+    return _application_folders[owner]
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="wardflow-")

@@ -2,5 +2,6 @@
 
 A row counts however late it comes, so no stream has a watermark. What a stream must remember about single rows lives
 in warehouse tables, of which a micro-batch reads only the range it touches, rather than in state that would grow
-without end. Every entry point resumes from its checkpoint and returns its table once the stream ends.
+without end. Every entry point resumes from its checkpoint and returns its table once the stream ends. Tables that
+a stream only looks things up in are read as they were when it started.
 """

@@ -94,16 +94,12 @@ def stream_rejected_brand_alerts(
 
 def stock_changes(feed: DataFrame) -> DataFrame:
     """Each blood unit change with whether it leaves the unit in stock, and the error to log if it has one."""
-    return changes_of(feed, "HEMOCOMPONENTE").selectExpr(
-        "nr_seq_registro",
-        "nr_alteracao",
-        "dt_alteracao",
-        "ie_operacao",
-        "depois.ds_hemocomponente",
-        "depois.nr_seq_reserva",
-        "depois.nr_seq_reserva_item",
+    image = (f"depois.{field}" for field in ("ds_hemocomponente", "nr_seq_reserva", "nr_seq_reserva_item"))
+    units = changes_of(feed, "HEMOCOMPONENTE")
+    return units.select("nr_seq_registro", "nr_alteracao", "dt_alteracao", "ie_operacao", *image).selectExpr(
+        "*",
         f"""case when nr_seq_registro is null then 'REGISTRO'
-                 when ie_operacao != 'DELETE' and {component_type("depois.ds_hemocomponente")} is null then 'TIPO'
+                 when ie_operacao != 'DELETE' and {component_type("ds_hemocomponente")} is null then 'TIPO'
             end as ds_erro""",
         "if(ds_erro is null, 'S', 'E') as ie_tipo",
         "if(ds_erro is null and ie_operacao != 'DELETE', 'S', 'N') as ie_em_estoque",

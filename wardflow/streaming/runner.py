@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardflow.sources.extract import FILES_PER_BATCH
+from wardflow.sources.scratch import short_lived_scratch
 from wardflow.sources.warehouse import Warehouse
 
 
@@ -42,7 +43,8 @@ def run_stream(
     """Hand each micro-batch to `load`. One that was cut short is replayed, so `load` must be safe to repeat."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        load(MicroBatch(rows, datetime.now(), f"{name}-{number}"))
+        with short_lived_scratch(warehouse.spark):
+            load(MicroBatch(rows, datetime.now(), f"{name}-{number}"))
 
     run_writer(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), warehouse, name, pace)
 
