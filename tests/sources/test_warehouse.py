@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame, rows_of
@@ -55,6 +56,20 @@ def test_a_stopped_write_leaves_no_trace_in_the_table(spark, warehouse, stop_bef
     assert rows_of(warehouse.read(LOG)) == [(2, 2)]
 
 
+def test_a_write_that_was_overtaken_fails_instead_of_hiding_the_other(spark, warehouse, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def overtaken(writer, path: str) -> None:
+        monkeypatch.undo()
+        warehouse.append(LOG, frame(spark, SCHEMA, [(2, 2)]))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="Another job"):
+        warehouse.append(LOG, frame(spark, SCHEMA, [(1, 1)]))
+    assert rows_of(warehouse.read(LOG)) == [(2, 2)]
+
+
 def test_many_writes_are_compacted_without_changing_the_rows(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "COMPACTION_FACTOR", 2)
     for number in range(1, 7):

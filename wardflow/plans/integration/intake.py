@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.sources.delimited import UNREADABLE, stream_delimited
+from wardflow.sources.delimited import UNREADABLE, check_headers, stream_delimited
 from wardflow.sources.schemas import STAGED_BOOKING_COLUMNS, STAGED_CANCELLATION_COLUMNS, Layout, schema_of
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
@@ -58,7 +58,9 @@ def take_in(warehouse: Warehouse, delivery: Delivery, folder: str, pace: Pace) -
     """
 
     def load(batch: MicroBatch) -> None:
-        records = materialize(batch.rows)
+        records = check_headers(materialize(batch.rows), [name for name, _, _ in delivery.layout])
+        # Under a wrong header any value could be in the wrong column, so none of the file's records is staged.
+        records = records.withColumn("ds_motivo", F.expr("if(has_header, ds_motivo, 'CABECALHO_INVALIDO')"))
         warehouse.together(
             lambda: warehouse.append(delivery.staged, records.where("ds_motivo is null"), batch.label),
             lambda: warehouse.append(delivery.quarantined, records.where("ds_motivo is not null"), batch.label),

@@ -5,16 +5,18 @@ values may hold anything, line breaks included. Nothing between two separators i
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.sources.extract import FILES_PER_BATCH
+from wardflow.sources.scratch import materialize
 
 # Holds the raw text of a record that does not fit the schema.
 UNREADABLE = "ds_linha_ilegivel"
 
 _DIALECT = {
-    "header": True,
     "sep": ";",
     "escape": '"',
     # Left at its default, NUL, this would swallow a NUL that stands next to a quote.
@@ -28,7 +30,7 @@ _DIALECT = {
 
 def write_delimited(rows: DataFrame, folder: str) -> None:
     """Add the rows to a folder of delimited files."""
-    rows.write.options(**_DIALECT).mode("append").csv(folder)
+    rows.write.options(**_DIALECT, header=True).mode("append").csv(folder)
 
 
 def stream_delimited(
@@ -36,10 +38,20 @@ def stream_delimited(
 ) -> DataFrame:
     """The records of the files that arrive in a folder, with `UNREADABLE` and the file's name as `nm_arquivo`.
 
-    A header that disagrees with the schema stops the stream, since every value under it could be misplaced.
+    Spark either ignores a header or fails on a wrong one, which would block the stream for good. Headers are
+    therefore read as records, unreadable as long as the schema has a number, and left to `check_headers`.
     """
     # Spark turns any value equal to `nullValue` into null, quoted or not. One that cannot occur keeps `""` empty.
-    options = _DIALECT | {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False}
+    options = _DIALECT | {"nullValue": uuid.uuid4().hex, "multiLine": True}
     reader = spark.readStream.schema(f"{schema}, {UNREADABLE} string").options(**options)
     records = reader.options(columnNameOfCorruptRecord=UNREADABLE, maxFilesPerTrigger=files_per_batch).csv(folder)
     return records.selectExpr("*", "_metadata.file_name as nm_arquivo")
+
+
+def check_headers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records without the header lines, and with `has_header`: whether their file names exactly these columns."""
+    line = F.btrim(UNREADABLE, F.lit("\n\N{ZERO WIDTH NO-BREAK SPACE}"))
+    is_header = line.eqNullSafe(_DIALECT["sep"].join(columns))
+    # Stored, so that Spark sees how small it is (a row per file) and does not shuffle the records.
+    headed = materialize(records.where(is_header).selectExpr("nm_arquivo", "true as has_header").distinct())
+    return records.where(~is_header).join(headed, "nm_arquivo", "left").fillna({"has_header": False})

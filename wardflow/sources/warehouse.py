@@ -2,7 +2,8 @@
 
 Every write goes to a new folder of its table, and counts only once an empty marker of the same name exists in the
 table's `_commits` folder. Readers therefore see all of a write or none of it, a job can rebuild a table from its own
-rows, and nothing is ever overwritten or removed. A table takes one writer at a time.
+rows, and nothing is ever overwritten or removed. A table takes one writer at a time: a write that finds it was
+overtaken fails.
 """
 
 import uuid
@@ -129,6 +130,8 @@ class Warehouse:
             rows = table.merge(rows) if table.merge else rows
         folder = f"{first:010d}.{number:010d}.{uuid.uuid4().hex[:8]}.{label}".rstrip(".")
         rows.write.parquet(f"{self.path}/{table.name}/{folder}")
+        if self._commits(table) != commits:
+            raise RuntimeError(f"Another job wrote to {table.name} meanwhile. Nothing was added; run this one again.")
         touch(self.spark, f"{self.path}/{table.name}/_commits/{folder}")
 
     def _commits(self, table: Table) -> list[_Commit]:
