@@ -66,8 +66,8 @@ def test_a_file_with_the_wrong_header_is_quarantined_whole_and_blocks_no_other(s
     headers = ["\ufeff" + HEADER + "\n", HEADER.replace("rg;cpf", "cpf;rg") + "\n", ""]
     for number, header in enumerate(headers):
         (folder / f"{number}.csv").write_text(f"{header}{number}{';' * 57}\n", encoding="utf-8")
-    verdicts = take_in_booking_files(spark, str(folder), warehouse.path)
-    assert rows_of(verdicts, "nr_sequencia", "ie_aceito") == [(None, "N"), (0, "S"), (1, "N"), (2, "N")]
+    decisions = take_in_booking_files(spark, str(folder), warehouse.path)
+    assert rows_of(decisions, "nr_sequencia", "ie_aceito") == [(None, "N"), (0, "S"), (1, "N"), (2, "N")]
     assert rows_of(warehouse.read(BOOKING_FILES.quarantined), "ds_motivo") == [("CABECALHO_INVALIDO",)] * 3
 
 

@@ -6,7 +6,7 @@ with numbers as (
     from log_alteracao
     where nm_tabela = 'PESSOA' and ie_operacao in ('INSERT', 'UPDATE')
       and depois.nr_celular <> '' and depois.nr_celular is distinct from antes.nr_celular
-), judged as (
+), checked as (
     select *, case when cd_pessoa is null then 'PESSOA'
                    when ie_operacao = 'UPDATE' and cd_pessoa not in (select cd_pessoa from pessoa) then 'PESSOA'
                    when length(number) not in (10, 11) then 'FORMATO' end as ds_erro
@@ -14,4 +14,4 @@ with numbers as (
 )
 select nr_alteracao, cd_pessoa, if(ds_erro is null, number[:2], null) as nr_ddd,
        if(ds_erro is null, number[3:], null) as nr_telefone, ds_erro
-from judged
+from checked

@@ -1,7 +1,7 @@
 """Guards that decide whether a change may be applied.
 
-Spark cannot stop a write in the source system, so a guard judges the feed instead: what passes goes on, and what
-does not is quarantined with a message for the user who made it. Every change is judged alone.
+Spark cannot stop a write in the source system, so a guard checks the feed instead: what passes goes on, and what
+does not is quarantined with a message for the user who made it. Every change is checked alone.
 """
 
 from collections.abc import Sequence
@@ -70,7 +70,7 @@ def with_value_check(
     return checked.selectExpr("* except (allowed)", listing)
 
 
-def judge_deaths(feed: DataFrame, records: DataFrame, registers: DataFrame) -> DataFrame:
+def check_deaths(feed: DataFrame, records: DataFrame, registers: DataFrame) -> DataFrame:
     """Each change that records a death, once, with `ds_motivo`: why it is refused, or null if it stands.
 
     It is refused if a service record of the patient was open at that moment, or else if the user lacks permission.
@@ -87,9 +87,11 @@ def judge_deaths(feed: DataFrame, records: DataFrame, registers: DataFrame) -> D
     )
 
 
-def judge_all(feed: DataFrame, records: DataFrame, registers: DataFrame, protected_tables: Sequence[str]) -> DataFrame:
+def apply_guards(
+    feed: DataFrame, records: DataFrame, registers: DataFrame, protected_tables: Sequence[str]
+) -> DataFrame:
     """The feed with `ds_motivo` from the first of the three guards that rejects a change, or null. Repeats may stay."""
-    deaths = materialize(judge_deaths(feed, records, registers))
+    deaths = materialize(check_deaths(feed, records, registers))
     changes = deaths.unionByName(feed.where(f"not ({RECORDS_DEATH})"), allowMissingColumns=True)
     sets_value = "nm_tabela = 'PESSOA' and ie_operacao in ('INSERT', 'UPDATE')"
     reason = (
@@ -126,20 +128,20 @@ def guard_immutable_rows(
     protected_tables: Sequence[str] = PROTECTED_TABLES,
     now: datetime = EXTRACT_TIME,
 ) -> DataFrame:
-    """Keep protected tables, such as signed reports, append-only, and give the verdict on every change."""
+    """Keep protected tables, such as signed reports, append-only, and give the decision on every change."""
     warehouse = Warehouse(spark, warehouse_dir)
     reason = F.when(alters_protected_row(protected_tables), "IMUTAVEL")
-    judged = read_table(spark, data_dir, "log_alteracao").withColumn("ds_motivo", reason)
-    guarded = judged.where(F.col("nm_tabela").isin(*protected_tables))
+    checked = read_table(spark, data_dir, "log_alteracao").withColumn("ds_motivo", reason)
+    guarded = checked.where(F.col("nm_tabela").isin(*protected_tables))
     inserts = once_each(guarded.where("ie_operacao = 'INSERT'")).select("*", "depois.*")
     rejected = once_each(guarded.where("ds_motivo is not null"))
     warehouse.together(
         lambda: warehouse.append_new(PROTECTED_ROWS, inserts),
         lambda: quarantine(warehouse, rejected, ["IMUTAVEL"], "guard_immutable_rows", now),
     )
-    verdicts = judged.select("nr_alteracao", "nm_tabela", "ie_operacao", flag("ds_motivo is null").alias("ie_aceito"))
+    decisions = checked.select("nr_alteracao", "nm_tabela", "ie_operacao", flag("ds_motivo is null").alias("ie_aceito"))
     message = F.when(F.col("ie_aceito") == "N", fill(REJECTION_MESSAGES["IMUTAVEL"]))
-    return verdicts.distinct().withColumn("ds_mensagem", message)
+    return decisions.distinct().withColumn("ds_mensagem", message)
 
 
 def validate_allowed_values(
@@ -155,9 +157,9 @@ def validate_allowed_values(
         lambda: quarantine_invalid_values(warehouse, checked, job, now),
     )
     rejected = warehouse.read(REJECTED_CHANGES).where(F.col("nm_rotina") == job)
-    verdicts = warehouse.read(VALID_PERSON_CHANGES).unionByName(rejected, allowMissingColumns=True)
-    accepted = flag("ds_permitidos is null").alias("ie_aceito")
-    return verdicts.select("nr_alteracao", "cd_pessoa", F.expr("depois.ie_sexo as ds_valor"), accepted, "ds_permitidos")
+    decisions = warehouse.read(VALID_PERSON_CHANGES).unionByName(rejected, allowMissingColumns=True)
+    value, accepted = F.expr("depois.ie_sexo as ds_valor"), flag("ds_permitidos is null").alias("ie_aceito")
+    return decisions.select("nr_alteracao", "cd_pessoa", value, accepted, "ds_permitidos")
 
 
 def validate_death_date(
@@ -169,7 +171,7 @@ def validate_death_date(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     feed, records, registers = read_tables(spark, data_dir, "log_alteracao", "atendimento", "cadastro")
-    deaths = materialize(judge_deaths(feed, records, registers))
+    deaths = materialize(check_deaths(feed, records, registers))
     refused = deaths.where("ds_motivo is not null")
     warehouse.together(
         lambda: follow_up_deaths(warehouse, deaths.where("ds_motivo is null"), now),

@@ -1,5 +1,5 @@
 -- The load's log: success or the first error of every blood unit insert and update.
-with judged as (
+with checked as (
     select *, replace(depois.qt_volume, ' ', '') as volume,
            try_cast(regexp_extract(volume, '^[0-9]+') as integer) as millilitres,
            case when nr_seq_registro is null then 'REGISTRO'
@@ -12,4 +12,4 @@ with judged as (
 select distinct nr_alteracao, nr_seq_registro, if(ds_erro is null, 'S', 'E') as ie_tipo, ds_erro,
        if(ds_erro is null, millilitres, null) as qt_volume_ml,
        depois.nr_seq_emprestimo, depois.nr_seq_producao, depois.nr_seq_reserva, depois.nr_seq_reserva_item
-from judged
+from checked

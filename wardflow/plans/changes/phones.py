@@ -38,7 +38,7 @@ def cleaned_phones(feed: DataFrame) -> DataFrame:
     )
 
 
-def judge_new_phones(feed: DataFrame, patients: DataFrame) -> DataFrame:
+def check_new_phones(feed: DataFrame, patients: DataFrame) -> DataFrame:
     """Each change that brings a new number, once, with `ds_erro` if its patient is unknown or it is malformed."""
     new_numbers = feed.where("depois.nr_celular != '' and not depois.nr_celular <=> antes.nr_celular")
     error = """case when cd_pessoa is null or (ie_operacao = 'UPDATE' and registered is null) then 'PESSOA'
@@ -63,11 +63,11 @@ def clean_and_load_phones(
 ) -> DataFrame:
     """Load changed phone numbers into the contact table and its history, logging those that fail."""
     warehouse = Warehouse(spark, warehouse_dir)
-    judged = materialize(judge_new_phones(*read_tables(spark, data_dir, "log_alteracao", "pessoa")))
-    good = judged.where("ds_erro is null")
+    checked = materialize(check_new_phones(*read_tables(spark, data_dir, "log_alteracao", "pessoa")))
+    good = checked.where("ds_erro is null")
     warehouse.together(
         lambda: warehouse.upsert(CONTACTS, good),
         lambda: warehouse.append_new(CONTACT_HISTORY, good),
-        lambda: log_phone_errors(warehouse, judged.where("ds_erro is not null"), now),
+        lambda: log_phone_errors(warehouse, checked.where("ds_erro is not null"), now),
     )
-    return judged.select("nr_alteracao", "cd_pessoa", "nr_ddd", "nr_telefone", "ds_erro")
+    return checked.select("nr_alteracao", "cd_pessoa", "nr_ddd", "nr_telefone", "ds_erro")

@@ -1,5 +1,5 @@
 -- The outcome of every patient update under the rules for recording a death.
-with judged as (
+with checked as (
     select distinct nr_alteracao, cd_pessoa, depois.dt_obito as dt_obito,
            case when depois.dt_obito is null or antes.dt_obito is not null then 'SEM_OBITO'
                 when exists (from atendimento a
@@ -11,4 +11,4 @@ with judged as (
     where nm_tabela = 'PESSOA' and ie_operacao = 'UPDATE'
 )
 select nr_alteracao, cd_pessoa, ds_resultado, if(ds_resultado in ('SEM_OBITO', 'REGISTRADO'), dt_obito, null) dt_obito
-from judged
+from checked

@@ -81,7 +81,7 @@ def delivery_funnel(log: DataFrame) -> DataFrame:
 
 
 def cancellation_intent(log: DataFrame, appointments: DataFrame, cutoff: date) -> DataFrame:
-    """For each typed reply from the cutoff on, the probability that it cancels, judged by its words and word pairs.
+    """For each typed reply from the cutoff on, the probability that it cancels, checked by its words and word pairs.
 
     Earlier replies are the examples: one cancels if an appointment of the request it answers ended up cancelled.
     """

@@ -76,7 +76,7 @@ def take_in(warehouse: Warehouse, delivery: Delivery, folder: str, pace: Pace) -
 def take_in_booking_files(
     spark: SparkSession, delivery_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Take the scheduler's new booking files into staging, and give the verdict on every record."""
+    """Take the scheduler's new booking files into staging, and give the decision on every record."""
     records = take_in(Warehouse(spark, warehouse_dir), BOOKING_FILES, delivery_dir, pace)
     return records.select("nr_sequencia", "ie_aceito", "ds_colunas_longas", "nm_cliente", "ds_endereco", "nr_cep")
 
@@ -84,6 +84,6 @@ def take_in_booking_files(
 def take_in_cancellation_files(
     spark: SparkSession, delivery_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Take the scheduler's new cancellation files into staging, and give the verdict on every record."""
+    """Take the scheduler's new cancellation files into staging, and give the decision on every record."""
     records = take_in(Warehouse(spark, warehouse_dir), CANCELLATION_FILES, delivery_dir, pace)
     return records.select("nr_sequencia", "ie_aceito", "ds_colunas_longas", "id_age_consulta_hor", "id_motivo")

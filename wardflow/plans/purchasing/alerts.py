@@ -37,7 +37,7 @@ ALERT_EMAIL_QUEUE = Table(
 
 
 def rejections(feed: DataFrame) -> DataFrame:
-    """Updates that leave an evaluation rejected; `ie_repeticao` tells whether it was so before."""
+    """Updates that leave an evaluation rejected; `ie_repeticao` tells whether it was so before. Repeats stay."""
     updates = changes_of(feed, "MAT_MARCA", "UPDATE").where(f"depois.nr_seq_status_aval = {REJECTED}")
     repeated = flag(f"antes.nr_seq_status_aval = {REJECTED}").alias("ie_repeticao")
     return updates.select("nr_alteracao", *PAIR, "antes.cd_referencia", repeated)
@@ -46,7 +46,7 @@ def rejections(feed: DataFrame) -> DataFrame:
 def compose_alerts(
     rejected: DataFrame, pending: DataFrame, registers: DataFrame, distinct_orders: bool = False
 ) -> DataFrame:
-    """One alert per rejection whose brand and equipment have pending items.
+    """One alert for each of the distinct rejections whose brand and equipment have pending items.
 
     It lists one order number per item, or per order with `distinct_orders`, newest first. An order without a header
     shows as an empty entry at the end.
@@ -66,7 +66,7 @@ def compose_alerts(
         descending=True,
         aggregates={"qt_itens": (F.sum, "count")},
     ).withColumn("ds_pedidos", fill("{ds_pedidos} "))
-    alerts = lookup(with_names(rejected.distinct(), registers), lists, PAIR, "inner")
+    alerts = lookup(with_names(rejected, registers), lists, PAIR, "inner")
     return alerts.withColumns({"ds_titulo": F.lit(ALERT_TITLE), "ds_body_email": fill(ALERT_BODY)})
 
 
@@ -93,7 +93,7 @@ def rejected_brand_alerts(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     feed, items, registers = read_tables(spark, data_dir, "log_alteracao", "oc_item", "cadastro")
-    rejected = warehouse.unseen(ALERT_EMAIL_QUEUE, rejections(feed))
+    rejected = warehouse.unseen(ALERT_EMAIL_QUEUE, rejections(feed).distinct())
     if on_transition_only:
         rejected = rejected.where("ie_repeticao = 'N'")
     alerts = compose_alerts(rejected, pending_items(items, now.date()), registers, distinct_orders)

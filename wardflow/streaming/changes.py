@@ -46,14 +46,14 @@ def stream_change_guards(
     protected_tables: Sequence[str] = guards.PROTECTED_TABLES,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Split the live feed into accepted and rejected changes by all three guards, and give every verdict."""
+    """Split the live feed into accepted and rejected changes by all three guards, and give every decision."""
     warehouse = Warehouse(spark, warehouse_dir)
     job = "stream_change_guards"
     records, registers = read_tables(spark, data_dir, "atendimento", "cadastro")
 
     def load(batch: MicroBatch) -> None:
-        judged = guards.judge_all(batch.rows, records, registers, protected_tables)
-        accepted, rejected = judged.where("ds_motivo is null"), once_each(judged.where("ds_motivo is not null"))
+        checked = guards.apply_guards(batch.rows, records, registers, protected_tables)
+        accepted, rejected = checked.where("ds_motivo is null"), once_each(checked.where("ds_motivo is not null"))
         deaths = once_each(accepted.where(guards.RECORDS_DEATH))
         warehouse.together(
             lambda: warehouse.append_new(ACCEPTED_CHANGES, once_each(accepted)),
@@ -64,8 +64,8 @@ def stream_change_guards(
     run_stream(stream_table(spark, data_dir, "log_alteracao", pace.files_per_batch), warehouse, "guards", load, pace)
     accepted = warehouse.read(ACCEPTED_CHANGES).withColumn("ie_aceito", F.lit("S"))
     rejected = warehouse.read(guards.REJECTED_CHANGES).where(F.col("nm_rotina") == job)
-    verdicts = accepted.unionByName(rejected.withColumn("ie_aceito", F.lit("N")), allowMissingColumns=True)
-    return verdicts.select("nr_alteracao", "nm_tabela", "ie_aceito", "ds_motivo")
+    decisions = accepted.unionByName(rejected.withColumn("ie_aceito", F.lit("N")), allowMissingColumns=True)
+    return decisions.select("nr_alteracao", "nm_tabela", "ie_aceito", "ds_motivo")
 
 
 def stream_rejected_brand_alerts(
@@ -83,7 +83,8 @@ def stream_rejected_brand_alerts(
     pending = materialize(pending_items(items, today))
 
     def load(batch: MicroBatch) -> None:
-        composed = alerts.compose_alerts(warehouse.unseen(alerts.ALERT_EMAIL_QUEUE, batch.rows), pending, registers)
+        rejected = warehouse.unseen(alerts.ALERT_EMAIL_QUEUE, batch.rows.distinct())
+        composed = alerts.compose_alerts(rejected, pending, registers)
         alerts.queue_alerts(warehouse, composed, batch.time, sender, recipient)
 
     feed = stream_table(spark, data_dir, "log_alteracao", pace.files_per_batch)

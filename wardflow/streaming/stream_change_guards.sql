@@ -1,5 +1,5 @@
--- The verdict of all three guards on every change.
-with judged as (
+-- The decision of all three guards on every change.
+with checked as (
     select distinct nr_alteracao, nm_tabela,
            case when nm_tabela = 'LAUDO' and ie_operacao in ('UPDATE', 'DELETE') then 'IMUTAVEL'
                 when nm_tabela <> 'PESSOA' or ie_operacao not in ('INSERT', 'UPDATE') then null
@@ -14,4 +14,4 @@ with judged as (
                     then 'SEM_PERMISSAO' end as ds_motivo
     from log_alteracao c
 )
-select nr_alteracao, nm_tabela, if(ds_motivo is null, 'S', 'N') as ie_aceito, ds_motivo from judged
+select nr_alteracao, nm_tabela, if(ds_motivo is null, 'S', 'N') as ie_aceito, ds_motivo from checked
