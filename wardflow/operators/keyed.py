@@ -34,6 +34,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the others. If those are few, the rows are only scanned, not shuffled."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def _extreme(pick, rows, keys, order, aggregates) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     reduced = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"), *aggregates)

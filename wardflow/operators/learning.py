@@ -4,12 +4,12 @@ Rows describe themselves by `tokens`, an array of texts such as words or "column
 scale of about one. Unseen tokens and null numbers are simply absent, so every row gets a prediction.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from wardflow.sources.scratch import materialize
 
 # The most frequent tokens that a model knows. This bounds the model, which is sent to every executor.
-VOCABULARY_SIZE = 1 << 18
+VOCABULARY_SIZE = 1 << 16
+EXAMPLES_PER_TASK = 50_000
 
 
 def category_tokens(**categories: str) -> Column:
@@ -41,12 +42,14 @@ def predict_probability(examples: DataFrame, rows: DataFrame, name: str, numbers
     quarters = (F.expr(f"rint(4 * {number}) / 4 as {number}") for number in numbers)
     examples = materialize(examples.groupBy("tokens", *quarters, "label").agg(F.expr("count(*) as weight")))
     totals = (f"coalesce(sum(weight) filter (where {outcome}), 0)" for outcome in ("label", "not label"))
-    true, false = examples.selectExpr(*totals).first()
+    merged, true, false = examples.selectExpr("count(*)", *totals).first()
     if not true or not false:
         return rows.withColumn(name, F.lit((true + 1) / (true + false + 2)))
     model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=20, tol=1e-4)
-    predicted = _fit_and_apply(model, examples.withColumn("label", F.expr("double(label)")), rows, numbers)
-    return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    # Merged examples compress so well that Spark, going by file size, would leave a million of them to one task.
+    examples = examples.repartition(math.ceil(merged / EXAMPLES_PER_TASK), "tokens", *numbers)
+    scored = _fit_and_score(model, examples.withColumn("label", F.expr("double(label)")), rows, name, numbers)
+    return scored.withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
 
 def predict_value(examples: DataFrame, rows: DataFrame, name: str, numbers: Sequence[str] = ()) -> DataFrame:
@@ -57,16 +60,26 @@ def predict_value(examples: DataFrame, rows: DataFrame, name: str, numbers: Sequ
         return rows.withColumn(name, F.lit(0.0))
     # The penalty weighs as much as one example, which reins in rare tokens and leaves common ones alone.
     model = LinearRegression(regParam=1 / count, standardization=False)
-    return _fit_and_apply(model, examples, rows, numbers).select(*rows.columns, F.col("prediction").alias(name))
+    return _fit_and_score(model, examples, rows, name, numbers)
 
 
-def _fit_and_apply(model: Estimator, examples: DataFrame, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    stages = [
-        CountVectorizer(inputCol="padded", outputCol="token_vector", binary=True, vocabSize=VOCABULARY_SIZE),
-        VectorAssembler(inputCols=["token_vector", *numbers], outputCol="features"),
-        model,
-    ]
+def _fit_and_score(
+    model: Estimator, examples: DataFrame, rows: DataFrame, name: str, numbers: Sequence[str]
+) -> DataFrame:
+    """Add the fitted model's linear score, as column arithmetic that spares each row the model's vector steps."""
     # Spark ML cannot fit a model without features, so every row gets one token in common.
     padded = F.expr("array_append(tokens, '')")
-    examples, rows = (frame.fillna(0, subset=list(numbers)).withColumn("padded", padded) for frame in (examples, rows))
-    return Pipeline(stages=stages).fit(examples).transform(rows)
+    examples = examples.fillna(0, subset=list(numbers)).withColumn("padded", padded)
+    counter = CountVectorizer(inputCol="padded", outputCol="known", binary=True, vocabSize=VOCABULARY_SIZE)
+    vocabulary = counter.fit(examples)
+    assembler = VectorAssembler(inputCols=[*numbers, "known"], outputCol="features")
+    fitted = model.fit(assembler.transform(vocabulary.transform(examples)))
+
+    coefficients = fitted.coefficients.toArray().tolist()
+    slopes, token_weights = coefficients[: len(numbers)], coefficients[len(numbers) :]
+    weights = F.split(F.lit(",".join(map(repr, token_weights))), ",").cast("array<double>")
+    indices = F.unwrap_udt("known")["indices"]
+    from_tokens = F.aggregate(indices, F.lit(fitted.intercept), lambda score, index: score + weights[index])
+    from_numbers = (F.zeroifnull(number) * slope for number, slope in zip(numbers, slopes, strict=True))
+    known = vocabulary.transform(rows.withColumn("padded", padded))
+    return known.select(*rows.columns, sum(from_numbers, from_tokens).alias(name))

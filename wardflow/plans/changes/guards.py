@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardflow.defaults import EXTRACT_TIME
 from wardflow.functions.text import fill, flag
 from wardflow.functions.times import instant
-from wardflow.operators.keyed import lookup
+from wardflow.operators.keyed import with_keys_of
 from wardflow.operators.temporal import with_reach
 from wardflow.plans.changes.feed import changes_of, once_each
 from wardflow.sources.extract import read_table, read_tables, register
@@ -76,7 +76,7 @@ def check_deaths(feed: DataFrame, records: DataFrame, registers: DataFrame) -> D
     It is refused if a service record of the patient was open at that moment, or else if the user lacks permission.
     """
     deaths = materialize(once_each(feed.where(RECORDS_DEATH)))
-    periods = lookup(records, deaths.select("cd_pessoa").distinct(), "cd_pessoa", "left_semi").select(
+    periods = with_keys_of(records, deaths, ["cd_pessoa"]).select(
         "cd_pessoa", "dt_entrada", F.coalesce("dt_alta", instant(datetime.max)).alias("dt_alta")
     )
     reached = with_reach(deaths, periods, ["cd_pessoa"], ("dt_alteracao", "nr_alteracao"), ("dt_entrada", "dt_alta"))

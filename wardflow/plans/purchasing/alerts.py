@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.defaults import EXTRACT_TIME
 from wardflow.functions.text import fill, flag
 from wardflow.functions.times import instant
-from wardflow.operators.keyed import lookup
+from wardflow.operators.keyed import lookup, with_keys_of
 from wardflow.operators.ordered import concat_in_order
 from wardflow.plans.changes.feed import changes_of
 from wardflow.plans.purchasing.evaluations import REJECTED
@@ -51,7 +51,7 @@ def compose_alerts(
     It lists one order number per item, or per order with `distinct_orders`, newest first. An order without a header
     shows as an empty entry at the end.
     """
-    affected = lookup(pending, rejected.select(*PAIR).distinct(), PAIR, "left_semi")
+    affected = with_keys_of(pending, rejected, PAIR)
     order = ["has_header", "nr_pedido"]
     if distinct_orders:
         entries = affected.groupBy(*PAIR, *order).count()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.json import scalar_of, string_of
 from wardflow.functions.times import from_epoch
-from wardflow.operators.keyed import earliest, lookup
+from wardflow.operators.keyed import earliest, lookup, with_keys_of
 from wardflow.plans.chat.confirmations import replies, requests
 from wardflow.plans.chat.documents import RECEIVED, read_fields
 from wardflow.plans.chat.history import HOSPITAL_PHONE, history_entries
@@ -110,7 +110,7 @@ def stream_unanswered_confirmations(
             low, high = value_range(new, "dt_registro")
             reach = F.expr(f"interval {reply_hours} hours")
             near = warehouse.read(CONFIRMATION_EVENTS).where(F.col("dt_registro").between(low - reach, high + reach))
-            events = new.unionByName(lookup(near, new.select("id_mensagem").distinct(), "id_mensagem", "left_semi"))
+            events = new.unionByName(with_keys_of(near, new, ["id_mensagem"]))
         warehouse.together(
             lambda: warehouse.upsert(CALL_LIST, request_states(events, reply_hours), batch.label),
             lambda: warehouse.append(CONFIRMATION_EVENTS, new, batch.label),

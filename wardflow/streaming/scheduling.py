@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.keyed import latest
+from wardflow.functions.identifiers import document_keys
+from wardflow.operators.keyed import latest, with_keys_of
 from wardflow.plans.integration import bookings
 from wardflow.plans.integration.errors import log_failures
 from wardflow.plans.integration.matching import document_holders
@@ -31,7 +32,9 @@ def stream_integrate_appointments(
     holders = materialize(document_holders(read_table(spark, data_dir, "pessoa")))
 
     def load(batch: MicroBatch) -> None:
-        validated = materialize(bookings.validate(batch.rows.where("nr_sequencia is not null"), holders))
+        new = batch.rows.where("nr_sequencia is not null")
+        documents = new.select(F.explode(F.array(*document_keys())).alias("document"))
+        validated = materialize(bookings.validate(new, with_keys_of(holders, documents, ["document"])))
         cancellations = batch.rows.where("nr_seq_cancelamento is not null")
         failed = validated.where("ds_fase is not null")
         warehouse.together(
@@ -60,10 +63,11 @@ def stream_place_occupancy(
     capacity = materialize(shifts.groupBy(*PLACE_DAY).agg(F.sum("qt_min_turno").alias("qt_min_turno")))
 
     def load(batch: MicroBatch) -> None:
-        days = batch.rows.join(capacity, PLACE_DAY, "left").fillna({"qt_min_turno": 0})
+        # Read in full even on a replay that writes nothing, or Spark would not store the micro-batch's state.
+        changed = materialize(batch.rows)
+        days = changed.join(with_keys_of(capacity, changed, PLACE_DAY), PLACE_DAY, "left").fillna({"qt_min_turno": 0})
         vacant = F.expr("greatest(qt_min_turno - qt_min_ocupados, 0)")
-        # Not labelled: a replayed micro-batch must run in full, or Spark would not store its state.
-        warehouse.upsert(PLACE_OCCUPANCY, days.withColumn("qt_min_vagos", vacant))
+        warehouse.upsert(PLACE_OCCUPANCY, days.withColumn("qt_min_vagos", vacant), batch.label)
 
     booked = (
         on_place_days(stream_table(spark, data_dir, "agenda_cliente", pace.files_per_batch).where(STANDING))
