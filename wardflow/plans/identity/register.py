@@ -17,5 +17,8 @@ RESOLVED = "identificador_dw != 0"
 
 
 def stored_patients(warehouse: Warehouse, extracted: DataFrame) -> DataFrame:
-    """The stored register, removed patients included, and the extract's patients that it does not hold yet."""
+    """The stored register, removed patients included, and the extract's patients that it does not hold yet.
+
+    A later extract only adds patients. It never overwrites a stored one, which would undo the jobs' updates.
+    """
     return warehouse.read(PATIENTS).unionByName(PATIENTS.conform(warehouse.unseen(PATIENTS, extracted)))

@@ -28,7 +28,10 @@ _PAGE_END = "<footer><hr>Fim da execução {number}</footer>\n</body>\n</html>\n
 
 
 def report_lines(log: DataFrame, patients: DataFrame) -> DataFrame:
-    """The line of each patient in one run's log, and `section`, the index into `SECTIONS` under which it stands."""
+    """The line of each patient in one run's log, and `section`, the index into `SECTIONS` under which it stands.
+
+    Names appear exactly as registered; markup in one is not escaped.
+    """
     born = F.date_format(day_of("dt_nascimento"), "dd/MM/yyyy")
     reason = F.when(F.col("ie_atualizacao_sistema") == "E", ERROR_REASON).otherwise(F.col("ds_observacao"))
     updated = F.col("id_ident_atual") == "S"

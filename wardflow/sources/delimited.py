@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.sources.extract import FILES_PER_BATCH
+from wardflow.sources.extract import FILES_PER_BATCH, file_stream
 from wardflow.sources.scratch import materialize
 
 # Holds the raw text of a record that does not fit the schema.
@@ -42,9 +42,9 @@ def stream_delimited(
     therefore read as records, unreadable as long as the schema has a number, and left to `check_headers`.
     """
     # Spark turns any value equal to `nullValue` into null, quoted or not. One that cannot occur keeps `""` empty.
-    options = _DIALECT | {"nullValue": uuid.uuid4().hex, "multiLine": True}
-    reader = spark.readStream.schema(f"{schema}, {UNREADABLE} string").options(**options)
-    records = reader.options(columnNameOfCorruptRecord=UNREADABLE, maxFilesPerTrigger=files_per_batch).csv(folder)
+    reading = {"nullValue": uuid.uuid4().hex, "multiLine": True, "columnNameOfCorruptRecord": UNREADABLE}
+    reader = file_stream(spark, f"{schema}, {UNREADABLE} string", files_per_batch)
+    records = reader.options(**_DIALECT, **reading).csv(folder)
     return records.selectExpr("*", "_metadata.file_name as nm_arquivo")
 
 
