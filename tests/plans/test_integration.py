@@ -7,7 +7,7 @@ from tests.support import at, deliver, frame, rows_of
 from wardflow.plans.integration.bookings import integrate_appointments
 from wardflow.plans.integration.cancellations import BOOKED_SLOTS, apply_cancellations
 from wardflow.plans.integration.errors import INTEGRATION_ERRORS
-from wardflow.plans.integration.intake import BOOKING_FILES, take_in_booking_files
+from wardflow.plans.integration.intake import BOOKING_FILES, take_in_booking_files, take_in_cancellation_files
 from wardflow.plans.integration.lookups import lookup_requests, send_lookups
 from wardflow.plans.integration.numbering import NUMBERED_BOOKINGS, assign_appointment_numbers
 from wardflow.plans.integration.patients import OUTSIDE_PATIENTS, integrate_patients
@@ -71,6 +71,25 @@ def test_a_file_with_the_wrong_header_is_quarantined_whole_and_blocks_no_other(s
     assert rows_of(warehouse.read(BOOKING_FILES.quarantined), "ds_motivo") == [("CABECALHO_INVALIDO",)] * 3
 
 
+def test_the_lines_after_an_unclosed_quote_are_kept_in_quarantine(spark, tmp_path, warehouse):
+    folder = Path(tmp_path, "in")
+    folder.mkdir()
+    # The second line is corrupted on purpose.
+    lines = ["1" + ";" * 57, '2;"aberta' + ";" * 56, "3" + ";" * 57]
+    (folder / "a.csv").write_text("\n".join([HEADER, *lines, ""]))
+    take_in_booking_files(spark, str(folder), warehouse.path)
+    ((kept,),) = rows_of(warehouse.read(BOOKING_FILES.quarantined), UNREADABLE)
+    assert kept.split() == lines[1:]
+    assert rows_of(warehouse.read(BOOKING_FILES.staged), "nr_sequencia") == [(1,)]
+
+
+def test_cancellation_files_have_widths_of_their_own(spark, tmp_path):
+    rows = [cancellation(1, 1, reason=-99), cancellation(2, 10**11, reason=100)]
+    write_delimited(frame(spark, "tbl_cancel_consulta", rows), str(tmp_path / "in"))
+    decisions = take_in_cancellation_files(spark, str(tmp_path / "in"))
+    assert rows_of(decisions, "ie_aceito", "ds_colunas_longas") == [("N", "id_age_consulta_hor,id_motivo"), ("S", None)]
+
+
 def test_a_resumed_or_repeated_load_leaves_the_same_tables(spark, extract, warehouse, stop_before_commit):
     deliver(
         extract,

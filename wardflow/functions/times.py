@@ -46,11 +46,6 @@ def whole_minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("interval minute").cast("bigint")
 
 
-def timestamp_text(time: ColumnOrName) -> Column:
-    """A time as yyyy-mm-dd hh:mm:ss."""
-    return F.substring(as_column(time).cast("string"), 1, 19)
-
-
 def clock_text(time: ColumnOrName) -> Column:
     """A time as hh:mm on the 24-hour clock."""
     return F.substring(as_column(time).cast("string"), 12, 5)

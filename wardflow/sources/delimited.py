@@ -2,6 +2,7 @@
 
 The dialect is RFC 4180 with ';' between values and a line feed between records. A header names the columns. Quoted
 values may hold anything, line breaks included. Nothing between two separators is null, and `""` is empty text.
+A quote that is never closed therefore takes the following lines with it into one unreadable record.
 """
 
 import uuid
