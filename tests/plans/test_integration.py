@@ -11,6 +11,7 @@ from wardflow.plans.integration.intake import BOOKING_FILES, take_in_booking_fil
 from wardflow.plans.integration.lookups import lookup_requests, send_lookups
 from wardflow.plans.integration.numbering import NUMBERED_BOOKINGS, assign_appointment_numbers
 from wardflow.plans.integration.patients import OUTSIDE_PATIENTS, integrate_patients
+from wardflow.plans.integration.reconciliation import integration_reconciliation
 from wardflow.sources.delimited import UNREADABLE, write_delimited
 from wardflow.sources.schemas import STAGED_BOOKING_COLUMNS
 
@@ -165,3 +166,10 @@ def test_a_failed_lookup_is_recorded_and_alone_is_sent_again(spark, extract, war
     assert rows_of(first, *columns) == [("ana", "S", None), ("bia", "N", "ConnectionError: refused")]
     second = send_lookups(spark, extract, lambda key, body: 200, warehouse.path)
     assert rows_of(second, *columns) == [("bia", "S", None)]
+
+
+def test_a_row_is_late_only_after_more_than_24_hours(spark, extract):
+    arrivals = [at("2025-03-02 08:00:00"), at("2025-03-02 08:00:00.000001")]
+    rows = [booking(n, dt_ultima_atualiz="01/03/2025 08:00:00", dt_atualizacao=time) for n, time in enumerate(arrivals)]
+    totals = integration_reconciliation(spark, deliver(extract, tbl_agendamento_consulta=rows, tbl_cancel_consulta=[]))
+    assert rows_of(totals, "qt_agendamentos", "qt_reenvios", "qt_atrasados") == [(2, 1, 1)]
