@@ -1,5 +1,13 @@
 """A Spark session with the settings that the jobs run best under."""
 
+import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -21,3 +29,32 @@ def build_session(name: str = "wardflow", settings: dict[str, str] | None = None
     The jobs give the same results on any session, whatever its time zone.
     """
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+@cache
+def ship_library(context: SparkContext) -> TemporaryDirectory:
+    """Send this package to the executors' Python workers, once per application, so that they need not install it.
+
+    Spark serves the archive from the submitting process, and the cache keeps it there until that process ends.
+    """
+    package, folder = Path(__file__).parent, TemporaryDirectory()
+    if package.is_dir():
+        archive = Path(folder.name).resolve() / f"{package.name}-for-workers"
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+    return folder
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Run the enclosed actions under other SQL settings, then put the session's own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in listing.split(f"{file_system.makeQualified(path).toString()}/")[1:])
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, path = _locate(spark, file)

@@ -47,10 +47,10 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage. They are written to `path`, or else to a new scratch path."""
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
