@@ -4,9 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import bpe
+from wardflow.llm.additive_model import AdditiveModel
 from wardflow.llm.decontamination import find_contamination
+from wardflow.llm.frames import whole_text
+from wardflow.llm.labelled import in_fold
+from wardflow.llm.language_model import score_texts, train_language_model, with_unigram_baseline
+from wardflow.llm.near_duplicates import group_near_duplicates
+from wardflow.llm.neighbours import nearest_neighbours
+from wardflow.llm.quality import quality_score, train_quality
+from wardflow.llm.suffix_array import dedup_by_suffix_array
+from wardflow.llm.suffix_tree import dedup_by_suffix_tree
 from wardflow.llm.tables import read_corpus_table
 from wardflow.llm.token_counts import DEFAULT_RANKS, count_tokens
+from wardflow.llm.toxicity import toxicity_score, train_toxicity
+
+# The scores from which a document counts as good, and as toxic.
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.5
+# The number of folds and the one that each model never learns from, so that its result can be evaluated.
+QUALITY_HELD_OUT = 4, 2
+TOXICITY_HELD_OUT = 5, 0
+LANGUAGE_MODEL_HELD_OUT = 5, 1
 
 
 def sentence_token_counts(spark: SparkSession, data_dir: str, ranks_file: str = DEFAULT_RANKS) -> DataFrame:
@@ -27,6 +45,57 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, as learnt from the labels outside the held-out fold."""
+    docs, held_out = _texts(spark, data_dir), in_fold(*TOXICITY_HELD_OUT)
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs, held_out, toxicity_score(model), TOXICITY_THRESHOLD)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with an n-gram model of the corpus outside the held-out fold, beside a unigram baseline."""
+    docs = _texts(spark, data_dir).withColumn("held_out", in_fold(*LANGUAGE_MODEL_HELD_OUT))
+    model = train_language_model(docs.where("not held_out"))
+    train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
+    scored = with_unigram_baseline(score_texts(docs, model), model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
+    """The quality classifier, as learnt from the labels outside the held-out fold."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HELD_OUT))
+    return train_quality(_texts(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality."""
+    score = quality_score(quality_model(spark, data_dir))
+    return _predictions(_texts(spark, data_dir), in_fold(*QUALITY_HELD_OUT), score, QUALITY_THRESHOLD)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    return group_near_duplicates(_texts(spark, data_dir)).drop("text")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the passages of 50 words or more that an earlier one has, and what was cut."""
+    cut = dedup_by_suffix_array(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", "removed", "text")
+
+
+def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how many words of every document lie in a 50-word repeat of an earlier one, with a digest of the rest."""
+    kept = F.trim(F.regexp_replace(whole_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    cut = dedup_by_suffix_tree(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(kept).alias("kept_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:
+    """Find the `k` nearest rows, among all, of each embedding whose id is divisible by `every`."""
+    return nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % every == 0, k)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, file: str = bpe.DEFAULT_TOKENIZER) -> DataFrame:
     """Encode and decode every document, and give digests by which two runs or tokenizers can be compared."""
     return bpe.encode(_texts(spark, data_dir), file, decoded=True).select(
@@ -41,5 +110,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

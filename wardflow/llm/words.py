@@ -94,3 +94,11 @@ def shingle_hashes(words: Words, length: int) -> list[np.ndarray]:
     runs = over_runs(np.insert(words.hashes, np.repeat(words.bounds[1:], missing), 0), length)
     padded = words.lengths + missing
     return [runs[start : start + max(size - length + 1, 0)] for start, size in zip(bounds_of(padded), padded)]
+
+
+def sorted_with_common_prefixes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts a matrix's rows as byte strings, and how many symbols each then shares with the previous."""
+    rows = np.ascontiguousarray(rows)
+    order = np.argsort(rows.view(f"S{rows.shape[1] * rows.itemsize}").ravel())
+    differs = rows[order[1:]] != rows[order[:-1]]
+    return order, np.concatenate([[0], np.where(differs.any(1), differs.argmax(1), rows.shape[1])])
