@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from wardflow.llm.batches import LARGE_SLICE_BYTES, SLICE_BYTES, as_lists, bounds_of, map_slices, per_row
 from wardflow.llm.frames import KEY, KEY_SCHEMA, attach, keyed, unused_name, whole_text, with_fields, workspace
-from wardflow.llm.vocabulary import FREQUENT_WORD_BYTES, broadcast_frequent, rows_in, tokenizer_file
+from wardflow.llm.vocabulary import FREQUENT_WORD_BYTES, broadcast_frequent, tokenizer_file
 from wardflow.llm.words import Words
 from wardflow.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def encode(
         rare = keep(_rare_ids(split, table, frequent).withColumnRenamed("ids", rare_name))
 
     def assemble(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        ids = _in_position(packed, rare_ids, frequent.value)
+        ids = _in_position(packed, rare_ids, frequent.value.table)
         columns = {"token_ids": ids} | ({"decoded": model.value.decode(ids)} if decoded else {})
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -135,7 +135,7 @@ def _rare_ids(split: DataFrame, table: DataFrame, frequent: Broadcast) -> DataFr
 
     def rare_words(batch: pa.RecordBatch) -> list:
         words = Words.from_lists(batch["words"])
-        places = np.flatnonzero(rows_in(frequent.value, words) < 0)
+        places = np.flatnonzero(frequent.value.rows(words) < 0)
         owners = words.owners[places]
         spellings = words.vocabulary.take(words.codes[places])
         return [*batch.select(KEY).take(owners).columns, places - words.bounds[owners], spellings]
@@ -153,7 +153,7 @@ def _packed_rows(words: Column, frequent: Broadcast) -> Column:
 
     def pack(lists: pa.Array) -> pa.Array:
         split, compress = Words.from_lists(lists), zstandard.ZstdCompressor(level=1).compress
-        rows = rows_in(frequent.value, split).astype("<i4").view(np.uint8).reshape(-1, 4)
+        rows = frequent.value.rows(split).astype("<i4").view(np.uint8).reshape(-1, 4)
         # Bytes of equal weight are put together, because the high ones are mostly zero.
         return pa.array([compress(rows[start:end].T.tobytes()) for start, end in pairwise(split.bounds)], pa.binary())
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.batches import LARGE_SLICE_BYTES, as_lists, bounds_of, map_slices, per_row, ranges
 from wardflow.llm.bloom import LogFrequencyFilter, build_shards, by_shard, probe_shards, typical_counts
 from wardflow.llm.frames import KEY, KEY_SCHEMA, attach, keyed, whole_text, workspace
-from wardflow.llm.vocabulary import FREQUENT_WORD_BYTES, broadcast_frequent, rows_in
+from wardflow.llm.vocabulary import FREQUENT_WORD_BYTES, broadcast_frequent
 from wardflow.llm.words import GOLDEN, Words, chain
 from wardflow.sources.scratch import materialize
 
@@ -117,8 +117,8 @@ def with_unigram_baseline(
 
         def sum_frequent(batch: pa.RecordBatch) -> list:
             tokens = _with_ends(_words(batch["text"]))
-            rows = rows_in(frequent.value, tokens)
-            logs, is_rare = np.append(np.log10(frequent.value["count"].to_numpy() + 0.5), 0), rows < 0
+            rows = frequent.value.rows(tokens)
+            logs, is_rare = np.append(np.log10(frequent.value.table["count"].to_numpy() + 0.5), 0), rows < 0
             rare = as_lists(tokens.vocabulary.take(tokens.codes[is_rare]), bounds_of(is_rare)[tokens.bounds])
             return [*batch.select(KEY).columns, tokens.lengths, tokens.total(logs[rows]), rare]
 

@@ -1,6 +1,8 @@
 """Tokenizer files, and the part of a table of distinct words that is small enough to broadcast."""
 
 import os
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.words import Words
+from wardflow.llm.words import Words, string_hashes
 
 FREQUENT_WORD_BYTES = 32 << 20
 
@@ -22,8 +24,33 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
+@dataclass(frozen=True)
+class FrequentWords:
+    """Rows of (word, count, ...), most frequent first, with an index by hash that is built once for all tasks."""
+
+    table: pa.Table
+    sorted_hashes: np.ndarray
+    rows_by_hash: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Self:
+        """Sort and index the rows."""
+        table = table.sort_by([("count", "descending")]).combine_chunks()
+        hashes = string_hashes(table["word"].combine_chunks())
+        order = np.argsort(hashes).astype(np.int32)
+        return cls(table, hashes[order], order)
+
+    def rows(self, words: Words) -> np.ndarray:
+        """Each word's row in the table, or -1 for a rare word."""
+        if not len(self.table):
+            return np.full(len(words.codes), -1)
+        rows = self.rows_by_hash.take(np.searchsorted(self.sorted_hashes, string_hashes(words.vocabulary)), mode="clip")
+        found = pc.equal(self.table["word"].take(rows), words.vocabulary).to_numpy()
+        return np.where(found, rows, -1)[words.codes]
+
+
 def broadcast_frequent(table: DataFrame, row_bytes: Column, budget: int) -> Broadcast:
-    """Broadcast, as an Arrow table, the most frequent rows of `table` (word, count, ...) that fit in `budget` bytes.
+    """Broadcast, as `FrequentWords`, the most frequent rows of `table` (word, count, ...) that fit in `budget` bytes.
 
     These are the keys that would crowd a shuffle, so a join on the remaining words is both small and even. The cut is
     found from a histogram with four steps per doubling of the count, without sorting the table.
@@ -33,9 +60,4 @@ def broadcast_frequent(table: DataFrame, row_bytes: Column, budget: int) -> Broa
     totals = np.cumsum([size for _, size in histogram])
     fitting = [level for (level, _), total in zip(histogram, totals) if total <= budget]
     frequent = table.where(step >= fitting[-1]) if fitting else table.limit(0)
-    return table.sparkSession.sparkContext.broadcast(frequent.toArrow().sort_by([("count", "descending")]))
-
-
-def rows_in(frequent: pa.Table, words: Words) -> np.ndarray:
-    """Each word's row in the broadcast table, or -1 for a rare word."""
-    return pc.index_in(words.vocabulary, frequent["word"]).fill_null(-1).to_numpy()[words.codes]
+    return table.sparkSession.sparkContext.broadcast(FrequentWords.of(frequent.toArrow()))

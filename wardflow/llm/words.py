@@ -50,9 +50,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        """The hash of each word."""
+        return string_hashes(self.vocabulary)[self.codes]
 
     def run_starts(self, length: int) -> np.ndarray:
         """The positions from which `length` words stay within one text."""
@@ -63,6 +62,12 @@ class Words:
         return np.bincount(self.owners, values, len(self.lengths))
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, the same in every task."""
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = values ^ (values >> 30)
