@@ -140,12 +140,10 @@ def _rare_ids(split: DataFrame, table: DataFrame, frequent: Broadcast) -> DataFr
         spellings = words.vocabulary.take(words.codes[places])
         return [*batch.select(KEY).take(owners).columns, places - words.bounds[owners], spellings]
 
-    return (
-        map_slices(split, rare_words, f"{KEY_SCHEMA}, position int, word string", "words", LARGE_SLICE_BYTES)
-        .join(table, "word")
-        .groupBy(*KEY)
-        .agg(F.expr("sort_array(collect_set(struct(position, ids))).ids as ids"))
-    )
+    rare = map_slices(split, rare_words, f"{KEY_SCHEMA}, position int, word string", "words", LARGE_SLICE_BYTES)
+    # Stored, so that the shuffle by word is released before the one by document begins.
+    encoded = materialize(rare.join(table, "word").select(*KEY, "position", "ids"))
+    return encoded.groupBy(*KEY).agg(F.expr("sort_array(collect_set(struct(position, ids))).ids as ids"))
 
 
 def _packed_rows(words: Column, frequent: Broadcast) -> Column:
