@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
@@ -14,23 +14,23 @@ from wardflow.streaming.runner import Pace
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then store its result or print the first rows."""
-    options = vars(_build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run one of the jobs, then store its result or print the first rows."""
+    options = vars(_build_parser(jobs).parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
-    if "pace" in inspect.signature(JOBS[name]).parameters:
+    if "pace" in inspect.signature(jobs[name]).parameters:
         options["pace"] = Pace(**{field: options.pop(field) for field in inspect.signature(Pace).parameters})
-    result = JOBS[name](build_session(f"wardflow {name}"), **options)
+    result = jobs[name](build_session(f"wardflow {name}"), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=60)
 
 
-def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardflow", description="Back-office data jobs of a hospital group.")
+def _build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardflow", description="Run one data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("--output", help="a new folder for the result as Parquet")
