@@ -34,5 +34,6 @@ def test_a_short_text_is_one_shingle_whatever_follows_it():
 def test_slices_hold_whole_texts_and_lose_no_row(spark):
     rows = frame(spark, "text string", [("x" * size,) for size in (0, 3, 50, 4, 4, 4, 0)]).coalesce(1)
     sizes = per_row(lambda texts: pa.array([len(texts)] * len(texts)), "long", "text", slice_bytes=10)
-    assert [size for (size,) in rows.select(sizes).collect()] == [3, 3, 3, 2, 2, 2, 2]
+    found = rows.select(sizes, per_row(lambda texts: texts, "string", "text") == rows.text).collect()
+    assert found == [(size, True) for size in (3, 3, 3, 2, 2, 2, 2)]
     assert rows_of(map_slices(rows, lambda batch: batch.columns, "text string", slice_bytes=10)) == rows_of(rows)

@@ -32,7 +32,7 @@ def map_slices(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _releasing(batches):
             for part in _slices(batch[sized_by], slice_bytes):
                 yield pa.record_batch(list(function(batch[part])), schema=layout)
 
@@ -45,7 +45,9 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(group: pa.Table) -> pa.Table:
-        return pa.table(list(function(group)), schema=layout)
+        result = pa.table(list(function(group)), schema=layout)
+        pa.default_memory_pool().release_unused()
+        return result
 
     ship_library(rows.sparkSession.sparkContext)
     return rows.groupBy(*keys).applyInArrow(convert, schema)
@@ -56,9 +58,11 @@ def per_row(
 ) -> Column:
     """One value per row, computed from slices of the columns. The first column decides the size of a slice."""
 
-    def compute(*arrays: pa.Array) -> pa.Array:
-        parts = _slices(arrays[0], slice_bytes)
-        return pa.concat_arrays([function(*(array[part] for array in arrays)) for part in parts])
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in _releasing(batches):
+            arrays = batch if isinstance(batch, tuple) else [batch]
+            for part in _slices(arrays[0], slice_bytes):
+                yield function(*(array[part] for array in arrays))
 
     ship_library(SparkSession.active().sparkContext)
     return F.arrow_udf(compute, return_type)(*columns)
@@ -80,6 +84,13 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _releasing(batches: Iterator) -> Iterator:
+    """Hand freed memory back after each batch. Workers outlive their tasks, and would each keep their peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _slices(column: pa.Array, slice_bytes: int) -> list[slice]:
     is_list = pa.types.is_list(column.type)
     sizes = (pc.list_value_length(column) if is_list else pc.binary_length(column)).fill_null(0).to_numpy()

@@ -18,9 +18,11 @@ NO_ID = 2**63 - 1
 # The most rows of a few numbers each that are broadcast; about 50 MB as a hash table.
 BROADCAST_ROWS = 500_000
 
-_FRUGAL_WITH_DISK = {
+_FRUGAL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 
 
@@ -69,7 +71,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     Inside it, each step's shuffle files are released as soon as the step's table is written.
     """
     lasting = scratch_path(spark)
-    with changed_settings(spark, _FRUGAL_WITH_DISK), short_lived_scratch(spark):
+    with changed_settings(spark, _FRUGAL_SETTINGS), short_lived_scratch(spark):
         yield lambda rows: materialize(rows, f"{lasting}/{uuid.uuid4().hex}")
 
 
