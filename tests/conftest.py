@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, on which full compilation and large memory pages are wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -68,18 +71,18 @@ def settings(spark):
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make the next write to a table fail after its files are written but before they count."""
-    commit = warehouse_module.touch
+    commit = warehouse_module.claim
     doomed = set()
 
-    def commit_unless_doomed(spark, marker: str) -> None:
-        table = marker.split("/")[-3]
+    def commit_unless_doomed(spark, number: str, marker: str) -> bool:
+        table = number.split("/")[-3]
         if table in doomed:
             doomed.remove(table)
             raise RuntimeError("stopped by the test")
-        commit(spark, marker)
+        return commit(spark, number, marker)
 
     def doom(table: Table) -> None:
         doomed.add(table.name)
 
-    monkeypatch.setattr(warehouse_module, "touch", commit_unless_doomed)
+    monkeypatch.setattr(warehouse_module, "claim", commit_unless_doomed)
     return doom

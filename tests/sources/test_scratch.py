@@ -3,11 +3,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from wardflow.sources.scratch import materialize, shared_folder, short_lived_scratch
+from wardflow.sources.scratch import LOCAL_FOLDER_VARIABLE, materialize, shared_folder, short_lived_scratch
 
 
 def unconfigured_session(master: str) -> SimpleNamespace:
-    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://shared/"}, sparkContext=context)
 
 
 def test_intermediate_rows_go_to_the_configured_folder(spark):
@@ -17,13 +18,16 @@ def test_intermediate_rows_go_to_the_configured_folder(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(unconfigured_session(master))
+def test_a_cluster_never_falls_back_to_a_local_folder(master, monkeypatch):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/local")
+    assert shared_folder(unconfigured_session(master)) == "hdfs://shared"
 
 
-def test_a_local_session_needs_no_setting():
-    assert Path(shared_folder(unconfigured_session("local[2]"))).is_dir()
+def test_a_local_session_needs_no_setting(monkeypatch):
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    assert shared_folder(unconfigured_session("local[2]")) == "hdfs://shared"
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/local")
+    assert shared_folder(unconfigured_session("local[2]")) == "/local"
 
 
 def test_a_step_removes_its_own_intermediate_rows_and_nothing_else(spark):

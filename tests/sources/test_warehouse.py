@@ -1,3 +1,4 @@
+import threading
 from pathlib import Path
 
 import pytest
@@ -56,7 +57,7 @@ def test_a_stopped_write_leaves_no_trace_in_the_table(spark, warehouse, stop_bef
     assert rows_of(warehouse.read(LOG)) == [(2, 2)]
 
 
-def test_a_write_that_was_overtaken_fails_instead_of_hiding_the_other(spark, warehouse, monkeypatch):
+def test_a_replacement_that_was_overtaken_fails_instead_of_hiding_the_other_write(spark, warehouse, monkeypatch):
     write = DataFrameWriter.parquet
 
     def overtaken(writer, path: str) -> None:
@@ -66,10 +67,27 @@ def test_a_write_that_was_overtaken_fails_instead_of_hiding_the_other(spark, war
 
     monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
     with pytest.raises(RuntimeError, match="Another job"):
-        warehouse.append(LOG, frame(spark, SCHEMA, [(1, 1)]))
+        warehouse.replace(LOG, frame(spark, SCHEMA, [(1, 1)]))
     assert rows_of(warehouse.read(LOG)) == [(2, 2)]
 
 
+@pytest.mark.parametrize(("method", "ids"), [(Warehouse.append, [0, 0, 1, 2]), (Warehouse.append_new, [0, 1, 2])])
+def test_two_writers_that_commit_at_the_same_instant_both_land(spark, warehouse, monkeypatch, method, ids):
+    claim, both_ready = warehouse_module.claim, threading.Barrier(2, timeout=60)
+
+    def claim_together(spark, number: str, marker: str) -> bool:
+        if number.endswith("01"):
+            both_ready.wait()
+        return claim(spark, number, marker)
+
+    def writer(own: int):
+        return lambda: method(Warehouse(spark, warehouse.path), LOG, frame(spark, SCHEMA, [(0, 0), (own, 0)]))
+
+    monkeypatch.setattr(warehouse_module, "claim", claim_together)
+    warehouse.together(writer(1), writer(2))
+    assert rows_of(warehouse.read(LOG), "id") == [(number,) for number in ids]
+
+
 def test_many_writes_are_compacted_without_changing_the_rows(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "COMPACTION_FACTOR", 2)
     for number in range(1, 7):

@@ -26,6 +26,8 @@ _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMEST
 
 def sample_extract(scale: str) -> str:
     """The folder of a sample extract, such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample extracts sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.text import fill
 from wardflow.functions.times import day_of
-from wardflow.sources.files import assemble, list_names
-from wardflow.sources.scratch import scratch_path
+from wardflow.sources.files import TemporaryFolder, assemble, list_names
 
 # The report's wording, exactly as its readers know it.
 SECTIONS = ("Pacientes atualizados", "Pacientes não atualizados")
@@ -46,11 +45,12 @@ def report_lines(log: DataFrame, patients: DataFrame) -> DataFrame:
 def write_document(lines: DataFrame, number: int, day: date, file: str) -> None:
     """Write the lines as one HTML file, highest patient code first, leaving out a section that has none.
 
-    The executors sort the lines and write them as parts. Only the finished bytes are then strung together, so no
+    The executors sort the lines and write them as parts. The storage then joins these where it can, and no
     process ever holds the report in memory.
     """
     spark = lines.sparkSession
-    parts = scratch_path(spark)
+    beside = TemporaryFolder(spark, file.rpartition("/")[0])
+    parts = f"{beside.path}/lines"
     lines.orderBy("section", F.desc("cd_pessoa")).select("section", "ds_linha").write.partitionBy("section").text(parts)
 
     body = []
@@ -62,4 +62,5 @@ def write_document(lines: DataFrame, number: int, day: date, file: str) -> None:
             body += [f"<section><h2>{title}:</h2><p>\n".encode(), *files, b"</p></section>\n"]
     start = _PAGE_START.format(heading=HEADING.format(number=number), day=day)
     body = body or [f"<p><b>{NOTHING_TO_REPORT}</b></p>\n".encode()]
-    assemble(spark, [start.encode(), *body, _PAGE_END.format(number=number).encode()], file)
+    assemble(spark, [start.encode(), *body, _PAGE_END.format(number=number).encode()], beside, file)
+    beside.remove()

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on whichever file system a path names."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,12 +10,15 @@ from pyspark.sql import SparkSession
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted; none if it does not exist."""
     file_system, path = _locate(spark, folder)
+    return _relative(spark, folder, file_system.listStatus(path)) if file_system.exists(path) else []
+
+
+def list_nested_names(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder's subfolders as "subfolder/name", sorted; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    # Fetched as one text, "{folder/a,folder/b}", because every call into the JVM costs far more than listing an entry.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(entry[:-1] for entry in listing.split(f"{file_system.makeQualified(path).toString()}/")[1:])
+    return _relative(spark, folder, file_system.listStatus(_paths(spark, file_system.listStatus(path))))
 
 
 def size_of(spark: SparkSession, location: str) -> int:
@@ -24,22 +27,34 @@ def size_of(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def touch(spark: SparkSession, file: str) -> None:
-    """Create an empty file, failing if it exists."""
-    file_system, path = _locate(spark, file)
-    file_system.create(path, False).close()
+def claim(spark: SparkSession, folder: str, name: str) -> bool:
+    """Create a folder that holds the empty file `name`, unless it exists. Of rivals, exactly one succeeds.
 
+    The folder is prepared beside its place and renamed into it, so the file system must rename atomically. A rename
+    onto a folder that has content fails or lands inside it, and either way `name` does not appear in the folder.
+    """
+    attempt = f"{folder}.attempt-{uuid.uuid4().hex}"
+    file_system, marker = _locate(spark, f"{attempt}/{name}")
+    file_system.create(marker).close()
+    file_system.rename(marker.getParent(), _locate(spark, folder)[1])
+    return file_system.exists(_locate(spark, f"{folder}/{name}")[1])
+
+
+def assemble(spark: SparkSession, pieces: Sequence[bytes | str], folder: "TemporaryFolder", file: str) -> None:
+    """Create a file from pieces, each either bytes or the path of a file in `folder`, which lies on the same storage.
 
-def assemble(spark: SparkSession, pieces: Iterable[bytes | str], file: str) -> None:
-    """Create a file from pieces, each either bytes or the path of a file that is copied through a fixed buffer."""
+    Storage that can join files, as HDFS can, does so itself. Otherwise they are copied through a fixed buffer.
+    """
     file_system, path = _locate(spark, file)
+    if file_system.hasPathCapability(path, "fs.capability.paths.concat"):
+        _join_in_storage(spark, pieces, folder.path, file)
+        return
     with closing(file_system.create(path, False)) as target:
         for piece in pieces:
             if isinstance(piece, bytes):
                 target.write(piece)
             else:
-                piece_system, piece_path = _locate(spark, piece)
-                with closing(piece_system.open(piece_path)) as source:
+                with closing(file_system.open(_locate(spark, piece)[1])) as source:
                     source.transferTo(target)
 
 
@@ -61,6 +76,35 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._created)
 
 
+def _join_in_storage(spark: SparkSession, pieces: Sequence[bytes | str], folder: str, file: str) -> None:
+    file_system, path = _locate(spark, file)
+    # Only files of one folder can be joined. Some storage appends to the first and some overwrites it, so it is empty.
+    pieces = [b"", *pieces]
+    first, *others = parts = [_locate(spark, f"{folder}/piece-{place}")[1] for place in range(len(pieces))]
+    for piece, part in zip(pieces, parts, strict=True):
+        if isinstance(piece, bytes):
+            with closing(file_system.create(part)) as target:
+                target.write(piece)
+        else:
+            file_system.rename(_locate(spark, piece)[1], part)
+    rest = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(others))
+    rest[:] = others
+    file_system.concat(first, rest)
+    if not file_system.rename(first, path):
+        raise OSError(f"Could not create {file}")
+
+
+def _relative(spark: SparkSession, folder: str, statuses) -> list[str]:
+    file_system, path = _locate(spark, folder)
+    # Fetched as one text, "{folder/a,folder/b}", because every call into the JVM costs far more than listing an entry.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(_paths(spark, statuses))
+    return sorted(entry[:-1] for entry in listing.split(f"{file_system.makeQualified(path).toString()}/")[1:])
+
+
+def _paths(spark: SparkSession, statuses):
+    return spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

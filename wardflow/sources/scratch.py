@@ -4,29 +4,29 @@ What is written there outlives any executor. Unlike an RDD checkpoint it is colu
 columns they need, and it has a true size, so Spark can tell whether it is safe to broadcast.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.sources.files import TemporaryFolder
 
+# Names the folder for a local session whose settings name none.
+LOCAL_FOLDER_VARIABLE = "WARDFLOW_LOCAL_SCRATCH"
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return _local_folder()
+    """The folder that every executor can reach. Where no checkpoint folder is set, that is Spark's SQL warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -60,8 +60,3 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     if owner not in _application_folders:
         _application_folders[owner] = TemporaryFolder(spark, shared_folder(spark))
     return _application_folders[owner]
-
-
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="wardflow-")

@@ -1,13 +1,14 @@
 """The tables that the jobs write: plain Parquet, safe to stop and to repeat.
 
-Every write goes to a new folder of its table, and counts only once an empty marker of the same name exists in the
-table's `_commits` folder. Readers therefore see all of a write or none of it, a job can rebuild a table from its own
-rows, and nothing is ever overwritten or removed. A table takes one writer at a time: a write that finds it was
-overtaken fails.
+Every write goes to a new folder of its table, and counts only once it has claimed the table's next number in
+`_commits`, with a marker that names the folder. Readers therefore see all of a write or none of it, a job can rebuild
+a table from its own rows, and nothing is ever overwritten or removed. Of two writers only one gets a number; the
+other adds its rows under the next.
 """
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -16,13 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.sources.files import list_names, touch
-from wardflow.sources.scratch import shared_folder
+from wardflow.sources.files import claim, list_names, list_nested_names
+from wardflow.sources.scratch import scratch_path
 
 # Every 16th write takes in the 15 before it, every 256th the 255 before it, and so on. A table that a stream feeds
 # thus stays at a few dozen folders, while each row is rewritten only a handful of times.
 COMPACTION_FACTOR = 16
 
+# A number in `_commits` and the marker in it. The attempts of writers that lost or were stopped do not match.
+_MARKER = re.compile(r"\d+/(\d+\.\d+\..+)")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -57,9 +61,14 @@ class _Commit:
     last: int
     label: str
 
+    @classmethod
+    def named(cls, folder: str) -> "_Commit":
+        first, last, _attempt, *label = folder.split(".", 3)
+        return cls(folder, int(first), int(last), "".join(label))
+
 
 class Warehouse:
-    """A folder of stored tables. Without a path it is a new one in the session's shared folder.
+    """A folder of stored tables. Without a path it is a new one that lasts as long as the application.
 
     A write may carry a `label`, such as the number of a micro-batch. A table takes each label once, so a replayed
     step writes only what it had not got to.
@@ -67,7 +76,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = path or f"{shared_folder(spark)}/wardflow-warehouse-{uuid.uuid4().hex}"
+        self.path = path or scratch_path(spark)
+        self._known_commits: dict[str, list[_Commit]] = {}
 
     def exists(self, table: Table) -> bool:
         """Whether anything, even an empty set of rows, was written to the table."""
@@ -96,19 +106,25 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add the rows."""
-        self._write(table, rows, label, replace=False)
+        self.extend(table, lambda: rows, label)
+
+    def extend(self, table: Table, derive_rows: Callable[[], DataFrame], label: str = "") -> None:
+        """Add rows that depend on what the table holds. If another writer gets in first, they are derived again."""
+        while not self._write(table, derive_rows, label, replace=False):
+            pass
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows, which must be distinct in the key, unless the table holds their key already."""
-        self.append(table, self.unseen(table, rows))
+        self.extend(table, lambda: self.unseen(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Merge the rows in by key. Only they are written; reading merges them with what was there."""
         self.append(table, table.merge(table.conform(rows)), label)
 
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:
-        """Make the rows the whole table. They may derive from the table itself."""
-        self._write(table, rows, label, replace=True)
+        """Make the rows the whole table. They may derive from it, so this fails if another writer gets in first."""
+        if not self._write(table, lambda: rows, label, replace=True):
+            raise RuntimeError(f"Another job wrote to {table.name} meanwhile. Nothing was changed; run this one again.")
 
     def together(self, *writes: Callable[[], None]) -> None:
         """Run writes to different tables as concurrent Spark jobs, and wait for all of them."""
@@ -116,13 +132,13 @@ class Warehouse:
             for pending in [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]:
                 pending.result()
 
-    def _write(self, table: Table, rows: DataFrame, label: str, replace: bool) -> None:
+    def _write(self, table: Table, derive_rows: Callable[[], DataFrame], label: str, replace: bool) -> bool:
         commits = self._commits(table)
         if label and any(commit.label == label for commit in commits):
-            return
+            return True
         number = commits[-1].last + 1 if commits else 1
         first = 1 if replace else number
-        rows = table.conform(rows)
+        rows = table.conform(derive_rows())
         absorbed = [commit for commit in _current(commits) if commit.first > number - _compaction_span(number)]
         if absorbed and not replace:
             first = min(commit.first for commit in absorbed)
@@ -130,16 +146,19 @@ class Warehouse:
             rows = table.merge(rows) if table.merge else rows
         folder = f"{first:010d}.{number:010d}.{uuid.uuid4().hex[:8]}.{label}".rstrip(".")
         rows.write.parquet(f"{self.path}/{table.name}/{folder}")
-        if self._commits(table) != commits:
-            raise RuntimeError(f"Another job wrote to {table.name} meanwhile. Nothing was added; run this one again.")
-        touch(self.spark, f"{self.path}/{table.name}/_commits/{folder}")
+        return claim(self.spark, f"{self.path}/{table.name}/_commits/{number:010d}", folder)
 
     def _commits(self, table: Table) -> list[_Commit]:
-        commits = []
-        for folder in list_names(self.spark, f"{self.path}/{table.name}/_commits"):
-            first, last, _attempt, *label = folder.split(".", 3)
-            commits.append(_Commit(folder, int(first), int(last), "".join(label)))
-        return sorted(commits, key=lambda commit: commit.last)
+        """The table's commits in order. They never change, so after one full listing only new numbers are looked up."""
+        folder = f"{self.path}/{table.name}/_commits"
+        commits = self._known_commits.get(table.name) or _marked(list_nested_names(self.spark, folder))
+        while commits:
+            number = f"{commits[-1].last + 1:010d}"
+            if not (newer := _marked(f"{number}/{name}" for name in list_names(self.spark, f"{folder}/{number}"))):
+                break
+            commits = commits + newer
+        self._known_commits[table.name] = commits
+        return commits
 
     def _scan(self, table: Table, commits: list[_Commit]) -> DataFrame:
         folders = [f"{self.path}/{table.name}/{commit.folder}" for commit in commits]
@@ -155,6 +174,10 @@ def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return low, high
 
 
+def _marked(entries: Iterable[str]) -> list[_Commit]:
+    return [_Commit.named(marker[1]) for entry in entries if (marker := _MARKER.fullmatch(entry))]
+
+
 def _current(commits: list[_Commit]) -> list[_Commit]:
     """The commits that no later one has taken in or replaced."""
     current = []
