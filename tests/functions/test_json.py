@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame
 from wardflow.functions.json import scalar_of, string_of, with_document
@@ -39,3 +40,24 @@ def test_filters_do_not_repeat_the_parse(spark):
     parsed = with_document(spark.range(3).selectExpr("to_json(struct(id as a)) as text"), "text", LAYOUT)
     plan = final_plan(parsed.where("well_formed").select(scalar_of("document.a").alias("a")).where("a != '1'"))
     assert plan.count("parseJson") == 1
+
+
+def test_documents_beyond_sparks_parser_are_read_exactly(spark):
+    deep = "[" * 20_000 + '"]"' + "]" * 20_000
+    expected = {
+        '{"x": 1, "x": 1, "a": "kept", "a": "second"}': [True, "kept", "kept"],
+        f'{{"x": {deep}, "a": "deep"}}': [True, "deep", "deep"],
+        '{"x": 0.5, "a": true}': [True, "true", None],
+        '{"x": 0.5, "a": {"a": 1}}': [True, None, None],
+        '{"a": "ratio: 1.50 \\ud83d"}': [True, "ratio: 1.50 ?", "ratio: 1.50 ?"],
+        **{f'{{"a": {number}}}': [True, number, None] for number in ["1.50", "1e3", "-0", "1E999", "9" * 5000]},
+    }
+    # Made-up documents, corrupted on purpose.
+    broken = ['{"a": 1.}', '{"a": NaN}', '{"a": 1.5} x', '{"a": 1.5, "b": "\t"}', deep[:-1], deep.replace('"]"', "1,")]
+    columns = "well_formed", scalar_of("document.a"), string_of("document.a")
+    assert read(spark, [*expected, *broken], *columns) == expected | dict.fromkeys(broken, [False, None, None])
+
+
+def test_a_very_long_string_is_read_whole(spark):
+    texts = spark.range(1).selectExpr("""concat('{"a": "', repeat('x', 20100000), '"}') as text""")
+    assert with_document(texts, "text", LAYOUT).select(F.length(string_of("document.a"))).first()[0] == 20_100_000

@@ -1,4 +1,7 @@
-"""Column expressions shared by the jobs. All are built from Spark's own functions and stay in the JVM."""
+"""Column expressions shared by the jobs. They are built from Spark's own functions and stay in the JVM.
+
+The one exception is the second reading of JSON documents that Spark's parser cannot read exactly.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -3,43 +3,129 @@
 A document is read into a declared layout of structs and arrays whose leaves are variants. Whatever does not have the
 declared shape is null, without affecting its neighbours, and a leaf still knows whether it was a string, a number or
 a whole object. `from_json` and `get_json_object` offer neither.
+
+Spark's parser refuses some well-formed documents (a repeated key, a very long string, very deep nesting) and respells
+numbers that are not plain integers. Those rows alone get a second, exact reading in Python.
 """
 
+import json
+import re
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from wardflow.session import ship_library
 
 _END_MARK = "wardflow:end"
+# The exact reading gives every scalar as a string, and starts those that were numbers or booleans with this.
+_LITERAL_MARK = "\uffffwardflow:literal:"
+_RESPELT_NUMBER = r":\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
+# Deeper than any layout, and shallow enough for Python's recursive parser.
+_LAYER_DEPTH = 200
 
 
 def with_document(rows: DataFrame, text: str, layout: str) -> DataFrame:
     """Parse the column `text` once per row. Adds `well_formed`, and `document`, null unless the text is an object.
 
+    Of a repeated key the first counts.
+
     Spark's parser stops after the first value and would accept `{"a": 1} junk`. The text is therefore parsed as the
     head of a list whose second element is an end mark, which the parser reaches only if nothing is left over.
 
     Spark copies an expression into every filter that uses it. A generator of one row is a fence that filters cannot
     cross, and so keeps the work from being repeated.
     """
-    parsed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    well_formed = f"try_variant_get(_parsed, '$[1]', 'string') <=> '{_END_MARK}'"
-    read = f"if({well_formed}, struct(true, try_variant_get(_parsed, '$[0]', '{layout}')), struct(false, null))"
+    ship_library(rows.sparkSession.sparkContext)
+    parsed = F.expr(f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
+    is_read = f"try_variant_get(_parsed, '$[1]', 'string') <=> '{_END_MARK}'"
+    reading = f"struct<well_formed boolean, document {layout}>"
+    ordinary = f"if({is_read}, cast(struct(true, try_variant_get(_parsed, '$[0]', '{layout}')) as {reading}), null)"
+    exact = _exact_reader(reading)(F.when(F.isnull("_ordinary"), F.col(text))).cast(reading)
     return (
-        rows.selectExpr("*", f"explode(array({parsed})) as _parsed")
-        .selectExpr("*", f"inline(array({read})) as (well_formed, document)")
-        .drop("_parsed")
+        rows.withColumn("_parsed", F.explode(F.array(F.when(~F.col(text).rlike(_RESPELT_NUMBER), parsed))))
+        .selectExpr("*", f"explode(array({ordinary})) as _ordinary")
+        .select("*", F.inline(F.array(F.coalesce("_ordinary", exact))))
+        .drop("_parsed", "_ordinary")
     )
 
 
 def is_string(leaf: str) -> Column:
     """Whether a leaf, given as SQL, is a JSON string."""
-    return F.expr(f"schema_of_variant({leaf}) = 'STRING'")
+    return F.expr(f"schema_of_variant({leaf}) = 'STRING' and not startswith(string({leaf}), '{_LITERAL_MARK}')")
 
 
 def string_of(leaf: str) -> Column:
     """A leaf that is a non-empty JSON string, else null."""
-    return F.expr(f"if(schema_of_variant({leaf}) = 'STRING', nullif(string({leaf}), ''), null)")
+    return F.when(is_string(leaf), F.expr(f"nullif(string({leaf}), '')"))
 
 
 def scalar_of(leaf: str) -> Column:
-    """A string, number or boolean as text; null for the empty string, an object or an array."""
-    return F.expr(f"if(schema_of_variant({leaf}) rlike '^(OBJECT|ARRAY)', null, nullif(string({leaf}), ''))")
+    """A string, or a number or boolean as it was written; null for the empty string, an object or an array."""
+    written = f"nullif(replace(string({leaf}), '{_LITERAL_MARK}'), '')"
+    return F.expr(f"if(schema_of_variant({leaf}) rlike '^(OBJECT|ARRAY)', null, {written})")
+
+
+def _exact_reader(reading: str) -> Callable[[Column], Column]:
+    result = DataType.fromDDL(re.sub(r"\bvariant\b", "string", reading))
+    shape = to_arrow_type(result)
+
+    def read_one(text: str | None) -> dict:
+        try:
+            return {"well_formed": True, "document": _in_shape(_parse(text or ""), shape.field("document").type)}
+        except ValueError:
+            return {"well_formed": False}
+
+    def read(texts: pa.Array) -> pa.Array:
+        # Ordinary rows come as nulls, which are one distinct value.
+        distinct = texts.dictionary_encode(null_encoding="encode")
+        return pa.array(map(read_one, distinct.dictionary.to_pylist()), shape).take(distinct.indices)
+
+    return F.arrow_udf(read, result)
+
+
+def _parse(text: str) -> object:
+    """Parse strictly, at any depth: each deeper layer is checked on its own, and stands as `[]` in the one above."""
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    decode = json.JSONDecoder(
+        object_pairs_hook=lambda pairs: dict(reversed(pairs)),
+        parse_int=_LITERAL_MARK.__add__,
+        parse_float=_LITERAL_MARK.__add__,
+        parse_constant=refuse,
+    ).decode
+    layers, taken, depth = [[]], 0, 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in ("[", "{"):
+            depth += 1
+            if depth == len(layers) * _LAYER_DEPTH:
+                layers[-1] += [text[taken : token.start()], "[]"]
+                layers.append([])
+                taken = token.start()
+        elif token[0] in ("]", "}"):
+            if len(layers) > 1 and depth == (len(layers) - 1) * _LAYER_DEPTH:
+                decode("".join(layers.pop()) + text[taken : token.end()])
+                taken = token.end()
+            depth -= 1
+    if depth:
+        raise ValueError("unbalanced brackets")
+    return decode("".join(layers[0]) + text[taken:])
+
+
+def _in_shape(value: object, shape: pa.DataType) -> object:
+    if pa.types.is_struct(shape):
+        is_object = isinstance(value, dict)
+        return {field.name: _in_shape(value.get(field.name), field.type) for field in shape} if is_object else None
+    if pa.types.is_list(shape):
+        return [_in_shape(element, shape.value_type) for element in value] if isinstance(value, list) else None
+    if isinstance(value, bool):
+        return _LITERAL_MARK + json.dumps(value)
+    # Half of a surrogate pair becomes '?', as it does in the JVM.
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
