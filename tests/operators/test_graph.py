@@ -82,3 +82,12 @@ def test_labels_at_both_ends_of_a_long_chain_meet_in_the_middle_after_few_passes
     expected = [(n, min(n, 1000 - n), 2 if n == 500 else 1, 7 if n <= 500 else 8) for n in range(1001)]
     assert rows_of(result, "asker", "distance", "labels", "label") == expected
     assert len(passes) < 20
+
+
+def test_a_chain_with_a_side_branch_at_every_link_takes_few_passes(spark, passes):
+    edges = spark.range(1, 1001).selectExpr("stack(3, id - 1, id, id, id + 1000, id + 1000, id + 2000) as (a, b)")
+    labels = frame(spark, "node bigint, label int", [(0, 7)])
+    result = nearest_labels(edges, labels, spark.range(3001).selectExpr("id as asker", "id as node"))
+    expected = [(node, distance, 1, 7) for node, distance in sorted(distances(edges.collect(), [0]).items())]
+    assert rows_of(result, "asker", "distance", "labels", "label") == expected
+    assert len(passes) < 25

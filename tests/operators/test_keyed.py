@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +42,18 @@ def test_a_hot_key_is_split_between_aggregates_on_that_key(spark, settings):
 
     assert splits(lookup(rows, summary, "key"))
     assert not splits(rows.join(summary, "key", "left"))
+
+
+def test_rows_without_a_key_do_not_meet_in_one_partition(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    rows = spark.range(16_000).selectExpr("id", "if(id % 4 = 0, null, id) as key")
+    joined = lookup(rows, spark.range(16_000).selectExpr("id as key", "-id as value"), "key")
+    found = rows_of(joined.withColumn("task", F.spark_partition_id()), "id", "value", "task")
+    assert [row[:2] for row in found] == [(number, -number if number % 4 else None) for number in range(16_000)]
+    assert max(Counter(task for _, _, task in found).values()) < 1200

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.keyed import lookup
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, scratch_path
 
 # A node that is equally near to more label pools than this gets one merged pool of its own.
 POOLS_PER_NODE = 8
@@ -24,7 +24,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         onward = _union([pending, *finished]).toDF("root", "next_root", "next_steps", "next_done")
         advanced = pending
         for _ in range(3):
-            advanced = advanced.join(onward, "root", "left").selectExpr(
+            advanced = lookup(advanced, onward, "root").selectExpr(
                 "node",
                 "coalesce(next_root, root) as root",
                 "steps + coalesce(next_steps, 0) as steps",
@@ -64,20 +64,25 @@ def nearest_labels(edges: DataFrame, labels: DataFrame, starts: DataFrame) -> Da
     Returns, for each asker that reaches a label: `distance`, the fewest edges from one of its nodes to a labelled
     node; `labels`, the number of distinct labels at that distance; and `label`, the smallest of them.
 
-    Corridors, the chains of nodes with two neighbours, are crossed in one step whatever their length, so the search
-    proper visits only the junctions. What it spreads is the name of a pool of labels, not the labels, so a node with
-    many labels and many neighbours does not multiply the two.
+    Corridors, the chains of nodes with two neighbours, are crossed in one step whatever their length. Those that lead
+    to no label and no junction are peeled off, which turns junctions into corridors; each round halves the dead ends.
+    The search proper visits only the junctions that remain. What it spreads is the name of a pool of labels, not the
+    labels, so a node with many labels and many neighbours does not multiply the two.
     """
     pools = materialize(labels.selectExpr("node as pool", "label").distinct())
     labelled = pools.selectExpr("pool as node", "pool", "0L as distance").distinct()
-    exits = _corridor_exits(edges, labelled)
+    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
+    exits = _corridor_exits(lookup(both_ways, labelled, "node", "left_anti").distinct())
+    starts = starts.selectExpr("asker", "node", "0L as walked")
+    while not exits.where("is_junction and is_blind").isEmpty():
+        starts, arcs = _peel_dead_ends(starts, exits)
+        exits = _corridor_exits(arcs)
     reached, pools = _search_junctions(exits.where("is_junction"), labelled, pools)
 
-    along_corridors = lookup(starts, exits.where("not is_junction"), "node", "inner").select("asker", "exit", "length")
-    entrances = starts.selectExpr("asker", "node", "0L as length").union(along_corridors)
+    entrances = starts.union(_moved_on(starts, exits.where("not is_junction")))
     askers = materialize(
         lookup(entrances, reached, "node", "inner")
-        .withColumn("distance", F.expr("distance + length"))
+        .withColumn("distance", F.expr("distance + walked"))
         .groupBy("asker")
         .agg(F.min("distance").alias("distance"), F.expr("collect_set(struct(distance, pool)) as near"))
         .selectExpr("asker", "distance", "sort_array(filter(near, n -> n.distance = distance).pool) as pools")
@@ -85,44 +90,68 @@ def nearest_labels(edges: DataFrame, labels: DataFrame, starts: DataFrame) -> Da
     return lookup(askers, _count_labels(askers.select("pools").distinct(), pools), "pools").drop("pools")
 
 
-def _corridor_exits(edges: DataFrame, labelled: DataFrame) -> DataFrame:
-    """For each edge out of an unlabelled node, the `exit` at which its corridor ends, and the `length` to there.
+def _moved_on(starts: DataFrame, exits: DataFrame) -> DataFrame:
+    return lookup(starts, exits, "node", "inner").selectExpr("asker", "exit as node", "walked + length as walked")
+
+
+def _peel_dead_ends(starts: DataFrame, exits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move the askers out of the corridors that end blind, and give them with the arcs that are left."""
+    peeled = materialize(exits.where("is_dead_end or is_blind and not is_junction").select("node").distinct())
+    ways_out = lookup(exits.where("not is_blind"), peeled, "node", "left_semi")
+    starts = lookup(starts, peeled, "node", "left_anti").unionByName(_moved_on(starts, ways_out))
+    arcs = lookup(exits.where("not is_blind"), peeled, "node", "left_anti")
+    return materialize(starts.select("asker", "node", "walked")), arcs.select("node", "neighbour")
+
 
-    `is_junction` marks the nodes with more than two neighbours.
+def _corridor_exits(arcs: DataFrame) -> DataFrame:
+    """For each arc (node, neighbour) out of an unlabelled node, the `exit` of its corridor and the `length` to there.
+
+    `is_junction` marks the nodes with more than two neighbours, `is_dead_end` those with one, and `is_blind` the arcs
+    whose exit is a dead end.
     """
 
     def arc(tail: str, head: str) -> str:
         return f"struct({tail} as tail, {head} as head)"
 
-    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
-    arcs = materialize(lookup(both_ways, labelled, "node", "left_anti").distinct())
+    arcs = materialize(arcs)
     nodes = arcs.groupBy("node").agg(*map(F.expr, ["count(*) degree", "min(neighbour) one", "max(neighbour) other"]))
     # Who enters a corridor node from one side leaves it by the other.
     turns = arc("one", "node"), arc("node", "other"), arc("other", "node"), arc("node", "one")
     links = materialize(nodes.where("degree = 2").selectExpr(f"stack(2, {', '.join(turns)}) as (node, parent)"))
     walked = trace_roots(links).withColumnRenamed("node", "arc")
-    return materialize(
+    exits = (
         lookup(arcs, nodes, "node")
         .join(walked, F.expr(f"arc = {arc('node', 'neighbour')}"), "left")
         .selectExpr(
-            "node", "degree > 2 as is_junction", "nvl(root.head, neighbour) as exit", "nvl(steps, 0) + 1 as length"
+            "node",
+            "neighbour",
+            "degree > 2 as is_junction",
+            "degree = 1 as is_dead_end",
+            "nvl(root.head, neighbour) as exit",
+            "nvl(steps, 0) + 1 as length",
         )
     )
+    dead_ends = nodes.where("degree = 1").selectExpr("node as exit", "true as is_blind")
+    return materialize(lookup(exits, dead_ends, "exit").fillna(False, "is_blind"))
 
 
 def _search_junctions(exits: DataFrame, labelled: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distance and nearest pools of the labelled nodes and of the junctions that they reach, nearest first."""
-    frontier, offers, distance = labelled, labelled.limit(0), 0
+    """The distance and nearest pools of the labelled nodes and of the junctions that they reach, nearest first.
+
+    Each pass settles the junctions at one distance and adds them to a folder, so no pass rewrites earlier ones.
+    """
+    spark, folder = exits.sparkSession, scratch_path(exits.sparkSession)
+    frontier, settled, waiting = labelled, labelled.limit(0), labelled.limit(0)
     while True:
         new = lookup(exits, frontier.withColumnRenamed("node", "exit"), "exit", "inner")
-        settled = offers.where(F.col("distance") <= distance)
-        waiting = offers.unionByName(new.selectExpr("node", "pool", "distance + length as distance")).distinct()
-        offers = materialize(settled.unionByName(waiting.join(settled, "node", "left_anti")))
-        distance = offers.where(F.col("distance") > distance).agg(F.min("distance")).first()[0]
+        offers = waiting.unionByName(new.selectExpr("node", "pool", "distance + length as distance")).distinct()
+        waiting = materialize(offers.join(settled, "node", "left_anti"))
+        distance = waiting.agg(F.min("distance")).first()[0]
         if distance is None:
-            return labelled.unionByName(offers), pools
-        frontier, pools = _merge_crowded_pools(offers.where(F.col("distance") == distance), pools)
-        offers = offers.where(F.col("distance") != distance).unionByName(frontier)
+            return labelled.unionByName(settled), pools
+        frontier, pools = _merge_crowded_pools(waiting.where(F.col("distance") == distance), pools)
+        frontier.write.mode("append").parquet(folder)
+        settled = spark.read.schema(frontier.schema).parquet(folder)
 
 
 def _merge_crowded_pools(frontier: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -162,7 +191,7 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.selectExpr(f"node as {column}", "component as _component"), column, "left")
+    joined = lookup(rows, components.selectExpr(f"node as {column}", "component as _component"), column)
     return joined.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
 
 

@@ -25,13 +25,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts the table if it measures small enough, and otherwise splits a hot key over several tasks. But it
     splits only if the join has shuffles of its own, and it shares them with an aggregate on the same key just before
     or after the join. Joining on the key's hash as well matches the same rows and rules that sharing out.
+
+    A row with a null key matches nothing, so it need not meet the others. It is dealt out by the hash of its first
+    other integer or text column, which is usually its id.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
-    key_hash = f"hash({', '.join(keys)}) as _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    own_hash = key_hash = f"hash({', '.join(keys)})"
+    others = [name for name, kind in rows.dtypes if name not in keys and kind in ("bigint", "int", "string")]
+    if others and how in ("left", "left_anti"):
+        own_hash = f"if({' or '.join(f'{key} is null' for key in keys)}, hash(`{others[0]}`), {key_hash})"
+    hashed = rows.selectExpr("*", f"{own_hash} as _key_hash")
+    return hashed.join(table.selectExpr("*", f"{key_hash} as _key_hash"), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

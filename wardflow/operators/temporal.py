@@ -93,7 +93,8 @@ def subtract_periods(kept: DataFrame, removed: DataFrame, keys: Sequence[str], s
         removed.selectExpr(*keys, f"stack(2, {start}, 0, 1, {end}, 0, -1) as {columns}")
     )
     steps = edges.groupBy(*keys, "_time").agg(F.expr("sum(_kept) as _kept"), F.expr("sum(_removed) as _removed"))
-    swept = running(steps, keys, ["_time"], before={"_in_kept": total("_kept"), "_in_removed": total("_removed")})
+    depths = {"_in_kept": total("_kept"), "_in_removed": total("_removed")}
+    swept = running(materialize(steps), keys, ["_time"], before=depths)
     flips = swept.selectExpr(
         *keys,
         "_time",

@@ -7,6 +7,7 @@ from wardflow.functions.text import flag
 from wardflow.functions.times import add_minutes, month_of, seconds_between
 from wardflow.operators.ordered import running, total
 from wardflow.sources.extract import read_table, read_tables, register
+from wardflow.sources.scratch import materialize
 
 
 def punctuality_flags(appointments: DataFrame, tolerance_minutes: int) -> DataFrame:
@@ -24,7 +25,7 @@ def delay_statistics(appointments: DataFrame, registers: DataFrame) -> DataFrame
     group = ["cd_setor", "dt_mes"]
     delay = F.ceil(seconds_between("dt_agenda", F.array_min("dt_chegadas"))).cast("bigint")
     delays = appointments.select("cd_setor", month_of("dt_agenda").alias("dt_mes"), delay.alias("delay"))
-    histogram = delays.where("delay is not null").groupBy(*group, "delay").agg(F.expr("count(*) as n"))
+    histogram = materialize(delays.where("delay is not null").groupBy(*group, "delay").agg(F.expr("count(*) as n")))
     bars = running(histogram, group, ["delay"], before={"below": total("n")}, after={"above": total("n")})
     percentiles = (
         F.expr(f"min(if(100 * (below + n) >= {percent} * (below + n + above), delay, null)) as qt_seg_p{percent}")

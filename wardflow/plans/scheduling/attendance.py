@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wardflow.defaults import EXTRACT_DAY
 from wardflow.functions.text import escape_html, fill
 from wardflow.functions.times import clock_text, day_of
+from wardflow.operators.keyed import lookup
 from wardflow.operators.ordered import concat_in_order, running, total
 from wardflow.plans.scheduling.appointments import ATTENDED, CANCELLED, STANDING
 from wardflow.sources.extract import read_table, read_tables
+from wardflow.sources.scratch import materialize
 
 _CHRONOLOGICAL = ["dt_agenda", "nr_sequencia"]
 
@@ -18,11 +20,11 @@ _CHRONOLOGICAL = ["dt_agenda", "nr_sequencia"]
 def attendance_sheets(appointments: DataFrame, patients: DataFrame, today: date) -> DataFrame:
     """For each place and past day, the HTML lists of the registered patients who came and who did not."""
     line = fill("{time} {name}<br>", time=clock_text("dt_agenda"), name=escape_html("nm_pessoa"))
-    lines = (
-        _past(appointments, today)
-        .where(f"{STANDING} and nr_seq_local is not null")
-        .join(patients, "cd_pessoa")
+    placed = _past(appointments, today).where(f"{STANDING} and nr_seq_local is not null")
+    lines = materialize(
+        lookup(placed, patients, "cd_pessoa", "inner")
         .withColumns({"day": day_of("dt_agenda"), "came": F.expr(ATTENDED), "line": line})
+        .select("nr_seq_local", "day", *_CHRONOLOGICAL, "came", "line")
     )
     sheets = concat_in_order(
         lines,
