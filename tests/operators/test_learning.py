@@ -25,3 +25,12 @@ def test_a_linear_rule_is_recovered_and_unknown_inputs_fall_in_between(spark):
     rows = frame(spark, ROWS, [(1, ["a"], 1.0), (2, ["b"], None), (3, ["unseen"], None)])
     predicted = predict_value(frame(spark, f"{ROWS}, label double", known), rows, "value", ["size"])
     assert [value for _, value in rows_of(predicted, "id", "value")] == pytest.approx([3, 3, 2], abs=0.02)
+
+
+def test_a_much_used_token_decides_among_any_number_of_rare_ones(spark):
+    rare = "transform(sequence(1, 100), i -> concat(id div 2, '.', i)) as tokens"
+    noise = spark.range(1400).selectExpr(rare, "id % 2 = 0 as label")
+    decisive = spark.range(20_000).selectExpr("array(if(id % 2 = 0, 'yes', 'no')) as tokens", "id % 2 = 0 as label")
+    rows = frame(spark, ROWS, [(1, ["yes"], None), (2, ["no"], None)])
+    (_, yes), (_, no) = rows_of(predict_probability(noise.union(decisive), rows, "p"), "id", "p")
+    assert no < 0.05 < 0.95 < yes

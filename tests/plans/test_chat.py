@@ -1,10 +1,16 @@
+from itertools import islice, product
+
 import pytest
 
-from tests.support import at, deliver, received, rows_of, sent
+from tests.support import at, deliver, frame, received, rows_of, sample_extract, sent
+from wardflow.plans.chat.confirmations import confirmation_outcomes
 from wardflow.plans.chat.conversations import conversation_sessions
 from wardflow.plans.chat.history import ALL_HISTORIES, PHONE_HISTORY, message_history, message_history_all_phones
+from wardflow.plans.chat.quality import message_log_quality
 from wardflow.plans.chat.received import MALFORMED_DOCUMENTS, flatten_received_messages
-from wardflow.plans.chat.topics import message_topics
+from wardflow.plans.chat.topics import TOPICS, assign_topics, message_topics, typed_messages
+from wardflow.sources.extract import read_table
+from wardflow.streaming.chat import stream_hourly_message_volume
 
 # All chat messages and phone numbers in this file are made up for the tests.
 
@@ -59,7 +65,7 @@ def test_a_gap_of_exactly_the_limit_does_not_end_a_conversation(spark, extract):
 
 def test_with_fewer_wordings_than_topics_each_is_its_own(spark, awkward_extract):
     topics = message_topics(spark, awkward_extract)
-    assert rows_of(topics, "ds_termos") == [(None,), ("ligue",), ("nao, vou, 🙏",), ("x",)]
+    assert rows_of(topics, "ds_termos") == [(None,), ("ligue",), ("nao 🙏",), ("x",)]
     assert sum(share for (share,) in rows_of(topics, "pr_mensagens")) == pytest.approx(1)
 
 
@@ -73,6 +79,70 @@ def test_topics_gather_different_wordings_and_show_which_go_unanswered(spark, ex
     topics = message_topics(spark, deliver(extract, tbl_whatsapp_log=[*log, retry, *answers]), topics=2)
     assert rows_of(topics, "nr_topico", "ds_termos", "qt_mensagens", "pr_mensagens", "pr_sem_resposta") == [
         (1, "estaciono, onde, carro, moto", 4, 0.5, 1.0),
-        (2, "jejum, preciso, ficar, hoje", 3, 0.375, 0.0),
+        (2, "jejum, ficar, hoje", 3, 0.375, 0.0),
         (3, None, 1, 0.125, 1.0),
     ]
+
+
+def typed(spark, counts: dict[str, int]):
+    """Made-up messages, each as often as its count says."""
+    rows = frame(spark, "text string, times int", list(counts.items()))
+    return rows.selectExpr("text", "false as is_reply", "explode(array_repeat(true, times)) as answered")
+
+
+def test_much_sent_words_get_topics_of_their_own_among_any_number_of_rare_ones(spark):
+    rare = list(map("".join, islice(product("bcdfghjklmnpqr", repeat=4), 30_000)))
+    noise = {" ".join(rare[start : start + 200]): 1 for start in range(0, len(rare), 100)}
+    topics = assign_topics(typed(spark, noise | {"cancelar": 30_000, "jejum": 30_000}), topics=3)
+    (_, cancelling), (_, fasting) = rows_of(topics.where("messages > 1"), "example", "topic")
+    assert cancelling != fasting
+    assert topics.where(topics.topic.isin(cancelling, fasting)).count() == 2
+
+
+def test_a_negated_word_is_another_topic(spark):
+    texts = ["Confirmo", "pode confirmar", "ok, não vou faltar", "não confirmo", "Não posso confirmar"]
+    topics = dict(rows_of(assign_topics(typed(spark, dict.fromkeys(texts, 1)), topics=5), "example", "topic"))
+    assert [topics[text] for text in texts] == ["confir"] * 3 + ["nao confir"] * 2
+
+
+def test_different_confirmations_share_a_topic_at_the_defaults(spark):
+    messages = typed_messages(read_table(spark, sample_extract("sf0.01"), "tbl_whatsapp_log"), answer_minutes=30)
+    topics = dict(rows_of(assign_topics(messages, TOPICS), "example", "topic"))
+    (confirming,) = {topics[text] for text in ("confirmo", "pode confirmar", "vou sim", "combinado")}
+    assert confirming not in {topics[text] for text in ("favor cancelar", "não vou poder ir", "preciso de jejum?")}
+
+
+def test_unusual_but_well_formed_documents_are_read_as_written(spark, extract):
+    def written(number: int, old: str, new: str) -> tuple:
+        row = received(number, "2025-03-01 08:00", text={"body": "oi"}, timestamp=1740000000)
+        return row[0], row[1].replace(old, new), *row[2:]
+
+    log = [written(1, '{"entry"', '{"x":1,"x":1,"entry"'), written(2, '"oi"', "1.50")]
+    deliver(extract, tbl_whatsapp_log=[*log, written(3, "1740000000", "1740000000.0")])
+    stamped, logged = at("2025-02-19 21:20"), at("2025-03-01 08:00")
+    expected = [(1, stamped, "oi"), (2, stamped, "1.50"), (3, logged, "oi")]
+    for result in (message_history(spark, extract, phone="5511900000000"), flatten_received_messages(spark, extract)):
+        assert rows_of(result, "nr_sequencia", "dt_msg", "ds_mensagem") == expected
+    assert rows_of(message_log_quality(spark, extract), "tp_documento", "qt_linhas") == [("MENSAGEM", 3)]
+    assert rows_of(stream_hourly_message_volume(spark, extract)) == [(at("2025-02-19 21:00"), "text", 2)]
+
+
+def test_the_last_reply_to_a_request_is_held_against_the_schedule(spark, extract):
+    def pressed(number: int, request: int, payload: str) -> tuple:
+        return received(number, "2025-03-02", button={"payload": payload}, context={"id": f"out.{request}"})
+
+    log = [sent(1, "2025-03-01 09:00", request=1), *(sent(1 + n, "2025-03-01 08:00", request=n) for n in (1, 2, 3, 4))]
+    log += [pressed(11, 1, "CANCELAR"), pressed(10, 1, "CONFIRMAR"), pressed(12, 2, "CONFIRMAR")]
+    log += [pressed(13, 3, "REMARCAR"), pressed(14, 5, "CANCELAR")]
+    booked = [(1, 1, "N"), (2, 2, "C"), (3, 3, "C"), (4, 4, "N"), (5, 5, "N"), (6, None, "N"), (7, 3, None)]
+    appointments = [dict(zip(["nr_sequencia", "nr_seq_whatsapp", "ie_status_agenda"], row)) for row in booked]
+    deliver(extract, agenda_cliente=appointments, tbl_whatsapp_log=log)
+    asked = at("2025-03-01 08:00")
+    assert rows_of(confirmation_outcomes(spark, extract)) == [
+        (1, 1, asked, "CANCELAR", "S"),
+        (2, 2, asked, "CONFIRMAR", "S"),
+        (3, 3, asked, "REMARCAR", "N"),
+        (4, 4, asked, None, "N"),
+        (5, 5, None, None, "N"),
+        (7, 3, asked, "REMARCAR", "S"),
+    ]

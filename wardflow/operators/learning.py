@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wardflow.sources.scratch import materialize
 
-# The most frequent tokens that a model knows. This bounds the model, which is sent to every executor.
-VOCABULARY_SIZE = 1 << 16
+# Tokens are hashed into this many features. That bounds a model, which is sent to every executor, and drops no token.
+FEATURES = 1 << 18
 EXAMPLES_PER_TASK = 50_000
 
 
@@ -68,10 +68,10 @@ def _fit_and_score(
 ) -> DataFrame:
     """Add the fitted model's linear score, as column arithmetic that spares each row the model's vector steps."""
     # Spark ML cannot fit a model without features, so every row gets one token in common.
-    padded = F.expr("array_append(tokens, '')")
+    padded = F.expr(f"transform(array_append(tokens, ''), token -> string(pmod(xxhash64(token), {FEATURES})))")
     examples = examples.fillna(0, subset=list(numbers)).withColumn("padded", padded)
-    counter = CountVectorizer(inputCol="padded", outputCol="known", binary=True, vocabSize=VOCABULARY_SIZE)
-    vocabulary = counter.fit(examples)
+    # This numbers the features that occur, all of them, so that a model with few tokens stays small.
+    vocabulary = CountVectorizer(inputCol="padded", outputCol="known", binary=True, vocabSize=FEATURES).fit(examples)
     assembler = VectorAssembler(inputCols=[*numbers, "known"], outputCol="features")
     fitted = model.fit(assembler.transform(vocabulary.transform(examples)))
 

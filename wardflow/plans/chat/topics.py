@@ -1,30 +1,34 @@
 """What patients write about, and which of it goes unanswered."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.identifiers import ACCENTED_LETTERS, PLAIN_LETTERS
 from wardflow.functions.json import string_of
 from wardflow.functions.times import seconds_between
+from wardflow.operators.keyed import lookup
 from wardflow.operators.ordered import nearest, running
 from wardflow.plans.chat.documents import RECEIVED, SENT, patient_phone, read_fields, typed_text, words
 from wardflow.sources.extract import read_table
 from wardflow.sources.scratch import materialize
 
-# Portuguese greetings, courtesies, articles and prepositions, which say nothing about a topic. Without accents.
+# Portuguese greetings, courtesies and light verbs that Spark's stop list lacks. All lists are without accents.
 FILLER_WORDS = """
-    oi ola bom boa dia tarde noite por favor agradeco obrigado obrigada
-    a o as os um uma e de do da em no na nesse para
+    oi ola bom boa dia tarde noite favor agradeco obrigado obrigada
+    estarei gostaria pode poder posso preciso queria quero vou la nessa nesse
 """.split()
-
-# The most frequent words that the clustering uses; with the number of topics this bounds the model.
-VOCABULARY_SIZE = 20_000
+# The stop words that turn the next word's meaning around, and so form one term with it.
+NEGATIONS = ("nao", "nem", "sem")
+# Ways of saying yes, which all count as the first.
+AGREEMENTS = ("confirmo", "sim", "ok", "certo", "combinado", "👍")
+# Words that agree in this many letters are taken for forms of one word.
+STEM_LETTERS = 6
+TOPICS = 12
 TERMS_PER_TOPIC = 5
 
-# Bare greetings and numbers make a topic of their own.
-_WORDLESS = -1
+# The topic of bare greetings and numbers, and the one of all that is too rare for a topic of its own.
+_WORDLESS, _OTHER = "", "*"
 
 
 def typed_messages(log: DataFrame, answer_minutes: int) -> DataFrame:
@@ -49,33 +53,42 @@ def typed_messages(log: DataFrame, answer_minutes: int) -> DataFrame:
     return swept.where("not is_answer").select("text", in_time.eqNullSafe(True).alias("answered"))
 
 
+def terms_of(text: str) -> Column:
+    """The sorted, distinct words of a message that say something about its topic."""
+    unaccented = str.maketrans(ACCENTED_LETTERS.lower(), PLAIN_LETTERS.lower())
+    stop_words = {word.translate(unaccented) for word in StopWordsRemover.loadDefaultStopWords("portuguese")}
+    ignored = "|".join(sorted(stop_words.union(FILLER_WORDS).difference(NEGATIONS)))
+    meaningful = F.regexp_replace(F.array_join(words(text), " "), rf"(?<!\S)(?:{ignored})(?: |$)", "")
+    terms = F.regexp_extract_all(meaningful, F.lit(rf"(?:(?:{'|'.join(NEGATIONS)}) )?\S+"), 0)
+    return F.sort_array(F.array_distinct(terms))
+
+
 def assign_topics(messages: DataFrame, topics: int) -> DataFrame:
     """One row per wording, a set of meaningful `words`, with its counts, an example and its `topic`.
 
-    Wordings are clustered by k-means on unit TF-IDF vectors, each weighing as much as the messages that use it, so
-    a phrase sent a billion times is one point.
+    A wording is about that one of its stems which the most messages have. The `topics` stems that gather the most
+    messages this way are topics, and the rest is pooled. Every word is counted, by a join rather than a model with a
+    vocabulary, and wordings without a stem in common are never mixed into a named topic.
     """
-    meaningful = F.sort_array(F.array_except(words("text"), F.lit(FILLER_WORDS)))
-    wordings = messages.groupBy(meaningful.alias("words")).agg(
+    wordings = messages.groupBy(terms_of("text").alias("words")).agg(
         F.expr("count(*) as messages"),
         F.expr("count_if(not answered) as unanswered"),
         F.expr("min(struct(length(text), text)).text as example"),
     )
     wordings = materialize(wordings)
-    worded = wordings.where("size(words) > 0")
-    if worded.isEmpty():
-        return wordings.withColumn("topic", F.lit(_WORDLESS))
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            # The block solver fails when there are fewer wordings than topics.
-            KMeans(k=topics, weightCol="messages", predictionCol="topic", maxIter=20, seed=1, solver="row"),
-        ]
+    meaning = F.when(F.col("word").isin(*AGREEMENTS), AGREEMENTS[0]).otherwise(F.col("word"))
+    stem = F.regexp_extract(meaning, rf"^(?:\S+ )?\S{{1,{STEM_LETTERS}}}", 0).alias("stem")
+    stems = wordings.withColumn("word", F.explode("words")).select("words", "messages", stem).distinct()
+    about = (
+        lookup(stems, stems.groupBy("stem").agg(F.sum("messages").alias("uses")), "stem")
+        .groupBy("words", "messages")
+        .agg(F.expr("max(struct(uses, stem)).stem as topic"))
     )
-    assigned = pipeline.fit(worded).transform(wordings)
-    return assigned.selectExpr(*wordings.columns, f"if(size(words) > 0, topic, {_WORDLESS}) as topic")
+    about = materialize(about)
+    largest = about.groupBy("topic").agg(F.sum("messages").alias("size")).orderBy(F.desc("size"), "topic").limit(topics)
+    named = lookup(about, largest, "topic", "left_semi").select("words", "topic")
+    unnamed = F.when(F.size("words") > 0, _OTHER).otherwise(_WORDLESS)
+    return wordings.join(named, "words", "left").withColumn("topic", F.coalesce("topic", unnamed))
 
 
 def describe_topics(wordings: DataFrame) -> DataFrame:
@@ -113,7 +126,7 @@ def describe_topics(wordings: DataFrame) -> DataFrame:
     )
 
 
-def message_topics(spark: SparkSession, data_dir: str, topics: int = 30, answer_minutes: int = 30) -> DataFrame:
-    """Group patients' typed messages into up to `topics` topics; a large, often unanswered one wants an auto-reply."""
+def message_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS, answer_minutes: int = 30) -> DataFrame:
+    """Group patients' typed messages into `topics` topics and a rest; a large, unanswered one wants an auto-reply."""
     messages = typed_messages(read_table(spark, data_dir, "tbl_whatsapp_log"), answer_minutes)
-    return describe_topics(assign_topics(messages, topics))
+    return describe_topics(materialize(assign_topics(messages, topics)))
