@@ -287,6 +287,9 @@ class _Tables:
             for n in range(60)
         ]
 
+    def arquivo_cancelamento(self):
+        return [(number, None, text) for number, text in enumerate([None, "", "\ufeff", 'sem,"cabeçalho\n'])]
+
     def lineitem(self):
         days = ["1998-05-31", "1998-06-01", "1998-06-02"]
         return [

@@ -2,16 +2,25 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import at, deliver, frame, rows_of
 from wardflow.plans.integration.bookings import integrate_appointments
 from wardflow.plans.integration.cancellations import BOOKED_SLOTS, apply_cancellations
 from wardflow.plans.integration.errors import INTEGRATION_ERRORS
-from wardflow.plans.integration.intake import BOOKING_FILES, take_in_booking_files, take_in_cancellation_files
+from wardflow.plans.integration.intake import (
+    BOOKING_FILES,
+    STORED_CANCELLATION_FILES,
+    stored_cancellation_intake,
+    take_in_booking_files,
+    take_in_cancellation_files,
+)
 from wardflow.plans.integration.lookups import lookup_requests, send_lookups
-from wardflow.plans.integration.numbering import NUMBERED_BOOKINGS, assign_appointment_numbers
+from wardflow.plans.integration.matching import write_back_matched_patients
+from wardflow.plans.integration.numbering import assign_appointment_numbers
 from wardflow.plans.integration.patients import OUTSIDE_PATIENTS, integrate_patients
 from wardflow.plans.integration.reconciliation import integration_reconciliation
+from wardflow.plans.integration.staging import STORED_BOOKINGS
 from wardflow.sources.delimited import UNREADABLE, write_delimited
 from wardflow.sources.schemas import STAGED_BOOKING_COLUMNS
 
@@ -72,16 +81,48 @@ def test_a_file_with_the_wrong_header_is_quarantined_whole_and_blocks_no_other(s
     assert rows_of(warehouse.read(BOOKING_FILES.quarantined), "ds_motivo") == [("CABECALHO_INVALIDO",)] * 3
 
 
-def test_the_lines_after_an_unclosed_quote_are_kept_in_quarantine(spark, tmp_path, warehouse):
+def test_a_bad_line_costs_only_itself(spark, tmp_path, warehouse):
     folder = Path(tmp_path, "in")
     folder.mkdir()
-    # The second line is corrupted on purpose.
-    lines = ["1" + ";" * 57, '2;"aberta' + ";" * 56, "3" + ";" * 57]
+    # These lines are corrupted on purpose.
+    bad = {1: '1;"aberta' + ";" * 56, 300: ";" * 21_000, 600: '600;a"b' + ";" * 56, 900: '900;"sem fim'}
+    lines = [bad.get(n, f'{n};"duas\nlinhas"{";" * 56}' if n == 500 else f"{n}{';' * 57}") for n in range(1002)]
     (folder / "a.csv").write_text("\n".join([HEADER, *lines, ""]))
     take_in_booking_files(spark, str(folder), warehouse.path)
-    ((kept,),) = rows_of(warehouse.read(BOOKING_FILES.quarantined), UNREADABLE)
-    assert kept.split() == lines[1:]
-    assert rows_of(warehouse.read(BOOKING_FILES.staged), "nr_sequencia") == [(1,)]
+    quarantined = rows_of(warehouse.read(BOOKING_FILES.quarantined), "nr_registro", UNREADABLE)
+    assert quarantined == [(number + 1, line) for number, line in bad.items()]
+    assert rows_of(warehouse.read(BOOKING_FILES.staged), "nr_sequencia") == [(n,) for n in range(1002) if n not in bad]
+
+
+def test_stored_cancellation_files_are_taken_in_once_in_any_state(spark, extract, warehouse, stop_before_commit):
+    def record(slot: str, reason: str = "1", unit: str = "UBS") -> str:
+        return f"CONSULTA,1,{slot},1,C,{reason},1,{unit},,ana,"
+
+    header = ",".join(name for name, _, _ in STORED_CANCELLATION_FILES.layout)
+    # Several of these files are corrupted on purpose.
+    texts = [
+        None,
+        header,
+        f"\ufeff{header}\r\n{record('007')}\r\n\r\n" + record('"8"', "", '"a,\r\n""b"" \\"'),
+        "\n".join([header, record(" 9"), record("9" * 20), record("10", "100"), "a;b", record("11")[:-6]]),
+        record("12") + "\n",
+    ]
+    deliver(extract, arquivo_cancelamento=[(number, None, text) for number, text in enumerate(texts)])
+    stop_before_commit(STORED_CANCELLATION_FILES.quarantined)
+    with pytest.raises(StreamingQueryException):
+        stored_cancellation_intake(spark, extract, warehouse.path)
+    assert rows_of(stored_cancellation_intake(spark, extract, warehouse.path)) == [
+        (2, 1, "S", None, None, 7, 1),
+        (2, 2, "S", None, None, 8, None),
+        (3, 1, "N", "LINHA_ILEGIVEL", None, None, 1),
+        (3, 2, "N", "LINHA_ILEGIVEL", None, None, 1),
+        (3, 3, "N", "VALOR_LONGO", "id_motivo", 10, 100),
+        (3, 4, "N", "LINHA_ILEGIVEL", None, None, None),
+        (3, 5, "N", "LINHA_ILEGIVEL", None, None, None),
+        (4, 1, "N", "CABECALHO_INVALIDO", None, 12, 1),
+    ]
+    staged = warehouse.read(STORED_CANCELLATION_FILES.staged)
+    assert rows_of(staged, "nm_unidade_solicitante", "dt_ultima_atualiz") == [("UBS", None), ('a,\r\n"b" \\', None)]
 
 
 def test_cancellation_files_have_widths_of_their_own(spark, tmp_path):
@@ -136,7 +177,7 @@ def test_a_later_run_continues_the_sequence_and_renumbers_nothing(spark, extract
     deliver(extract, tbl_agendamento_consulta=[booking(1, 10), booking(2, 20)])
     numbers = assign_appointment_numbers(spark, extract, warehouse.path)
     assert rows_of(numbers) == [(1, 10, 3), (2, 20, 2), (5, 30, 1), (6, 20, 2), (7, None, None)]
-    assert rows_of(warehouse.read(NUMBERED_BOOKINGS), "hr_ini") == [("08:00",)] * 5
+    assert rows_of(warehouse.read(STORED_BOOKINGS), "hr_ini") == [("08:00",)] * 5
 
 
 def test_a_run_for_some_users_replaces_only_their_requests(spark, extract, warehouse):
@@ -173,3 +214,26 @@ def test_a_row_is_late_only_after_more_than_24_hours(spark, extract):
     rows = [booking(n, dt_ultima_atualiz="01/03/2025 08:00:00", dt_atualizacao=time) for n, time in enumerate(arrivals)]
     totals = integration_reconciliation(spark, deliver(extract, tbl_agendamento_consulta=rows, tbl_cancel_consulta=[]))
     assert rows_of(totals, "qt_agendamentos", "qt_reenvios", "qt_atrasados") == [(2, 1, 1)]
+
+
+def test_patients_and_numbers_are_written_back_side_by_side(spark, tmp_path, warehouse, stop_before_commit):
+    staged = [booking(1, cd_pessoa_sis="velho"), booking(2, 2, nr_cns=0, cpf="123.456.789-00", cd_pessoa_sis="velho")]
+    holders = [{"cd_pessoa": "9", "nr_cns": 700}, {"cd_pessoa": "10", "nr_cns": 700}]
+    first = deliver(str(tmp_path / "first"), tbl_agendamento_consulta=staged, pessoa=holders, agenda_cliente=[])
+    outcome = "nr_sequencia", "cd_pessoa_sis", "ds_criterio", "qt_candidatos"
+    matched = write_back_matched_patients(spark, first, warehouse.path)
+    assert rows_of(matched, *outcome) == [(1, "10", "CNS", 2), (2, None, None, 0)]
+    assign_appointment_numbers(spark, first, warehouse.path)
+
+    holders.append({"cd_pessoa": "1", "nr_cns": 700, "cpf": "12345678900"})
+    second = deliver(str(tmp_path / "second"), tbl_agendamento_consulta=[*staged, booking(3, None)], pessoa=holders)
+    stop_before_commit(STORED_BOOKINGS)
+    with pytest.raises(RuntimeError):
+        write_back_matched_patients(spark, second, warehouse.path)
+    for _ in range(2):
+        write_back_matched_patients(spark, second, warehouse.path)
+        assert rows_of(warehouse.read(STORED_BOOKINGS), *outcome, "nr_seq_agend_sis", "hr_ini") == [
+            (1, "10", "CNS", 2, 1, "08:00"),
+            (2, "1", "CPF", 1, 2, "08:00"),
+            (3, "1", "CNS", 3, None, "08:00"),
+        ]

@@ -5,8 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.sources.delimited import UNREADABLE, check_headers, stream_delimited
-from wardflow.sources.schemas import STAGED_BOOKING_COLUMNS, STAGED_CANCELLATION_COLUMNS, Layout, schema_of
+from wardflow.sources.delimited import SEPARATOR, UNREADABLE, records_of, stream_files
+from wardflow.sources.extract import stream_table
+from wardflow.sources.schemas import (
+    DELIVERED_CANCELLATION_COLUMNS,
+    STAGED_BOOKING_COLUMNS,
+    STAGED_CANCELLATION_COLUMNS,
+    Layout,
+    schema_of,
+)
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
 from wardflow.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream
@@ -18,11 +25,12 @@ class Delivery:
 
     name: str
     layout: Layout
+    separator: str = SEPARATOR
 
     @property
     def staged(self) -> Table:
         """The records that fit the layout."""
-        return Table(f"staged_{self.name}", f"{schema_of(self.layout)}, nm_arquivo string")
+        return Table(f"staged_{self.name}", f"{schema_of(self.layout)}, nm_arquivo string, nr_registro int")
 
     @property
     def quarantined(self) -> Table:
@@ -33,10 +41,14 @@ class Delivery:
 
 BOOKING_FILES = Delivery("bookings", STAGED_BOOKING_COLUMNS)
 CANCELLATION_FILES = Delivery("cancellations", STAGED_CANCELLATION_COLUMNS)
+STORED_CANCELLATION_FILES = Delivery("delivered_cancellations", DELIVERED_CANCELLATION_COLUMNS, ",")
 
 
 def check_layout(records: DataFrame, layout: Layout) -> DataFrame:
-    """Add `ds_colunas_longas`, the columns that exceed their width, and `ds_motivo`, null if the record is fit."""
+    """Add `ds_colunas_longas`, the columns that exceed their width, and `ds_motivo`, null if the record is fit.
+
+    Under a wrong header any value could be in the wrong column, so none of that file's records is fit.
+    """
     too_long = []
     for name, data_type, width in sorted(layout):
         if width:
@@ -46,28 +58,27 @@ def check_layout(records: DataFrame, layout: Layout) -> DataFrame:
     return records.selectExpr("*", f"concat_ws(',', {', '.join(too_long)}) as too_long").selectExpr(
         "* except (too_long)",
         "nullif(too_long, '') as ds_colunas_longas",
-        f"""case when {UNREADABLE} is not null then 'LINHA_ILEGIVEL'
+        f"""case when not has_header then 'CABECALHO_INVALIDO'
+                 when {UNREADABLE} is not null then 'LINHA_ILEGIVEL'
                  when too_long != '' then 'VALOR_LONGO' end as ds_motivo""",
     )
 
 
-def take_in(warehouse: Warehouse, delivery: Delivery, folder: str, pace: Pace) -> DataFrame:
-    """Stage the fit records of a folder's new files, quarantine the others, and give all records with `ie_aceito`.
+def take_in(warehouse: Warehouse, delivery: Delivery, files: DataFrame, pace: Pace) -> DataFrame:
+    """Stage the fit records of a stream of files, quarantine the others, and give all records with `ie_aceito`.
 
     The stream's checkpoint remembers the files, so one that was taken in is not loaded again.
     """
 
     def load(batch: MicroBatch) -> None:
-        records = check_headers(materialize(batch.rows), [name for name, _, _ in delivery.layout])
-        # Under a wrong header any value could be in the wrong column, so none of the file's records is staged.
-        records = records.withColumn("ds_motivo", F.expr("if(has_header, ds_motivo, 'CABECALHO_INVALIDO')"))
+        parsed = materialize(records_of(batch.rows, delivery.layout, delivery.separator))
+        records = check_layout(parsed, delivery.layout)
         warehouse.together(
             lambda: warehouse.append(delivery.staged, records.where("ds_motivo is null"), batch.label),
             lambda: warehouse.append(delivery.quarantined, records.where("ds_motivo is not null"), batch.label),
         )
 
-    delivered = stream_delimited(warehouse.spark, folder, schema_of(delivery.layout), pace.files_per_batch)
-    run_stream(check_layout(delivered, delivery.layout), warehouse, f"{delivery.name}-files", load, pace)
+    run_stream(files, warehouse, f"{delivery.name}-files", load, pace)
     staged = warehouse.read(delivery.staged).withColumn("ie_aceito", F.lit("S"))
     quarantined = warehouse.read(delivery.quarantined).withColumn("ie_aceito", F.lit("N"))
     return staged.unionByName(quarantined, allowMissingColumns=True)
@@ -77,7 +88,8 @@ def take_in_booking_files(
     spark: SparkSession, delivery_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Take the scheduler's new booking files into staging, and give the decision on every record."""
-    records = take_in(Warehouse(spark, warehouse_dir), BOOKING_FILES, delivery_dir, pace)
+    files = stream_files(spark, delivery_dir, pace.files_per_batch)
+    records = take_in(Warehouse(spark, warehouse_dir), BOOKING_FILES, files, pace)
     return records.select("nr_sequencia", "ie_aceito", "ds_colunas_longas", "nm_cliente", "ds_endereco", "nr_cep")
 
 
@@ -85,5 +97,23 @@ def take_in_cancellation_files(
     spark: SparkSession, delivery_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Take the scheduler's new cancellation files into staging, and give the decision on every record."""
-    records = take_in(Warehouse(spark, warehouse_dir), CANCELLATION_FILES, delivery_dir, pace)
+    files = stream_files(spark, delivery_dir, pace.files_per_batch)
+    records = take_in(Warehouse(spark, warehouse_dir), CANCELLATION_FILES, files, pace)
     return records.select("nr_sequencia", "ie_aceito", "ds_colunas_longas", "id_age_consulta_hor", "id_motivo")
+
+
+def stored_cancellation_intake(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Take the new cancellation files that the extract holds as texts into staging, and decide on every record."""
+    files = stream_table(spark, data_dir, "arquivo_cancelamento", pace.files_per_batch)
+    files = files.selectExpr("string(nr_arquivo) as nm_arquivo", "ds_conteudo")
+    return take_in(Warehouse(spark, warehouse_dir), STORED_CANCELLATION_FILES, files, pace).selectExpr(
+        "bigint(nm_arquivo) as nr_arquivo",
+        "nr_registro",
+        "ie_aceito",
+        "ds_motivo",
+        "ds_colunas_longas",
+        "id_age_consulta_hor",
+        "id_motivo",
+    )

@@ -7,23 +7,34 @@ from wardflow.functions.identifiers import document_keys, name_key
 from wardflow.functions.times import day_of, parse_date
 from wardflow.operators.fuzzy import similar_texts
 from wardflow.operators.keyed import lookup
+from wardflow.plans.integration.staging import STORED_BOOKINGS, write_back
 from wardflow.sources.extract import read_tables
 from wardflow.sources.scratch import materialize
+from wardflow.sources.warehouse import Warehouse
 
 
 def document_holders(patients: DataFrame) -> DataFrame:
-    """The smallest patient code, `holder`, for each health card and each tax number, one `document` column for both."""
-    held = patients.select("cd_pessoa", F.explode(F.array(*document_keys())).alias("document"))
-    return held.where("document is not null").groupBy("document").agg(F.min("cd_pessoa").alias("holder"))
+    """For each health card and each tax number, one `document` column for both, its smallest `holder` and how many."""
+    held = patients.select("cd_pessoa", F.explode(F.array(*document_keys())).alias("document")).dropna()
+    return held.groupBy("document").agg(F.min("cd_pessoa").alias("holder"), F.count("*").alias("holders"))
 
 
-def with_patient(bookings: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add `cd_pessoa`: of `document_holders`, that of the booking's health card, else that of its tax number."""
+def with_match(bookings: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add `cd_pessoa`, `ds_criterio` and `qt_candidatos`: by the booking's health card, or else by its tax number."""
     card, tax = document_keys()
-    rows = bookings.withColumns({"card": card, "tax": tax})
-    rows = lookup(rows, holders.toDF("card", "by_card"), "card")
-    rows = lookup(rows, holders.toDF("tax", "by_tax"), "tax")
-    return rows.selectExpr(*bookings.columns, "coalesce(by_card, by_tax) as cd_pessoa")
+    rows = lookup(bookings.withColumn("card", card), holders.toDF("card", "by_card", "card_holders"), "card")
+    rows = rows.select(*bookings.columns, "by_card", "card_holders", F.when(F.isnull("by_card"), tax).alias("tax"))
+    return lookup(rows, holders.toDF("tax", "by_tax", "tax_holders"), "tax").selectExpr(
+        *bookings.columns,
+        "coalesce(by_card, by_tax) as cd_pessoa",
+        "case when by_card is not null then 'CNS' when by_tax is not null then 'CPF' end as ds_criterio",
+        "coalesce(card_holders, tax_holders, 0) as qt_candidatos",
+    )
+
+
+def with_patient(bookings: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add only the `cd_pessoa` of `with_match`."""
+    return with_match(bookings, holders).drop("ds_criterio", "qt_candidatos")
 
 
 def suggest_patients(bookings: DataFrame, patients: DataFrame, max_distance: int) -> DataFrame:
@@ -55,3 +66,21 @@ def suggest_patients(bookings: DataFrame, patients: DataFrame, max_distance: int
 def match_patients_by_name(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Suggest a registered patient, by birth date and name, for the staged bookings that no document matches."""
     return suggest_patients(*read_tables(spark, data_dir, "tbl_agendamento_consulta", "pessoa"), max_distance)
+
+
+def write_back_matched_patients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write each staged booking's registered patient back to staging, and give every booking with how it matched.
+
+    A match stays. Bookings without one are tried again in every run, against the register as it then is.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    bookings, patients = read_tables(spark, data_dir, "tbl_agendamento_consulta", "pessoa")
+    outcome = ["cd_pessoa_sis", "ds_criterio", "qt_candidatos"]
+
+    def match(staged: DataFrame) -> DataFrame:
+        unmatched = staged.where("nvl(qt_candidatos, 0) = 0").withColumn("is_new", F.isnull("qt_candidatos"))
+        matched = with_match(unmatched.drop(*outcome), document_holders(patients))
+        return matched.where("is_new or qt_candidatos > 0").withColumnRenamed("cd_pessoa", "cd_pessoa_sis")
+
+    write_back(warehouse, bookings, match)
+    return warehouse.read(STORED_BOOKINGS).select("nr_sequencia", "id_age_consulta_hor", "cd_cliente", *outcome)

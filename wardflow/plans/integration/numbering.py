@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from wardflow.operators.keyed import lookup
 from wardflow.operators.ordered import numbered
 from wardflow.plans.integration.bookings import SLOT
+from wardflow.plans.integration.staging import STORED_BOOKINGS, write_back
 from wardflow.sources.extract import read_tables
-from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.scratch import materialize
-from wardflow.sources.warehouse import Table, Warehouse
-
-NUMBERED_BOOKINGS = Table("numbered_bookings", SCHEMAS["tbl_agendamento_consulta"], key=("nr_sequencia",))
+from wardflow.sources.warehouse import Warehouse
 
 
 def with_numbers(new: DataFrame, already_numbered: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -33,6 +31,10 @@ def assign_appointment_numbers(spark: SparkSession, data_dir: str, warehouse_dir
     """Number each newly staged slot and write the number on all of its rows. No slot is ever renumbered."""
     warehouse = Warehouse(spark, warehouse_dir)
     bookings, appointments = read_tables(spark, data_dir, "tbl_agendamento_consulta", "agenda_cliente")
-    new = warehouse.unseen(NUMBERED_BOOKINGS, bookings)
-    warehouse.append(NUMBERED_BOOKINGS, with_numbers(new, warehouse.read(NUMBERED_BOOKINGS), appointments))
-    return warehouse.read(NUMBERED_BOOKINGS).select("nr_sequencia", SLOT, "nr_seq_agend_sis")
+
+    def number(staged: DataFrame) -> DataFrame:
+        new = with_numbers(staged.where("ie_numerado is null"), staged.where("ie_numerado = 'S'"), appointments)
+        return new.withColumn("ie_numerado", F.lit("S"))
+
+    write_back(warehouse, bookings, number)
+    return warehouse.read(STORED_BOOKINGS).select("nr_sequencia", SLOT, "nr_seq_agend_sis")

@@ -1,24 +1,31 @@
 """Delimited text files, as outside systems deliver them.
 
-The dialect is RFC 4180 with ';' between values and a line feed between records. A header names the columns. Quoted
-values may hold anything, line breaks included. Nothing between two separators is null, and `""` is empty text.
-A quote that is never closed therefore takes the following lines with it into one unreadable record.
+The dialect is RFC 4180: a header names the columns, lines end with LF or CRLF, and a quoted value may hold anything,
+line breaks and doubled quotes included. Nothing between two separators is null, `""` is empty text, and empty lines
+are skipped.
+
+A record is whatever has exactly the declared number of values. Anything else is one unreadable line, and reading goes
+on with the next. Spark's CSV reader cannot do that: it stops for good at a line with too many separators, and lets
+a quote that is never closed swallow the rest of the file.
 """
 
-import uuid
-from collections.abc import Sequence
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.sources.extract import FILES_PER_BATCH, file_stream
-from wardflow.sources.scratch import materialize
+from wardflow.sources.schemas import Layout
 
-# Holds the raw text of a record that does not fit the schema.
+# Holds the raw text of a record that does not fit the layout.
 UNREADABLE = "ds_linha_ilegivel"
+SEPARATOR = ";"
+# A file is read as one text, so large deliveries are written as many.
+RECORDS_PER_FILE = 100_000
 
-_DIALECT = {
-    "sep": ";",
+_WRITING = {
+    "sep": SEPARATOR,
+    "header": True,
     "escape": '"',
     # Left at its default, NUL, this would swallow a NUL that stands next to a quote.
     "charToEscapeQuoteEscaping": '"',
@@ -26,33 +33,67 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "maxRecordsPerFile": RECORDS_PER_FILE,
+}
+# How a value that is not text must be written.
+_SPELLINGS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?",
 }
 
 
 def write_delimited(rows: DataFrame, folder: str) -> None:
     """Add the rows to a folder of delimited files."""
-    rows.write.options(**_DIALECT, header=True).mode("append").csv(folder)
+    rows.write.options(**_WRITING).mode("append").csv(folder)
+
 
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files that arrive in a folder: `nm_arquivo`, the name, and `ds_conteudo`, the whole text."""
+    files = file_stream(spark, "value string", files_per_batch).text(folder, wholetext=True)
+    return files.selectExpr("_metadata.file_name as nm_arquivo", "value as ds_conteudo")
 
-def stream_delimited(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The records of the files that arrive in a folder, with `UNREADABLE` and the file's name as `nm_arquivo`.
 
-    Spark either ignores a header or fails on a wrong one, which would block the stream for good. Headers are
-    therefore read as records, unreadable as long as the schema has a number, and left to `check_headers`.
+def records_of(files: DataFrame, layout: Layout, separator: str = SEPARATOR) -> DataFrame:
+    """The records of `files` (nm_arquivo, ds_conteudo) under the layout's columns.
+
+    Each also has `nm_arquivo`, `nr_registro` (its place in the file, from 1), `UNREADABLE`, and `has_header`: whether
+    its file starts by naming exactly the layout's columns. Such a header is no record.
     """
-    # Spark turns any value equal to `nullValue` into null, quoted or not. One that cannot occur keeps `""` empty.
-    reading = {"nullValue": uuid.uuid4().hex, "multiLine": True, "columnNameOfCorruptRecord": UNREADABLE}
-    reader = file_stream(spark, f"{schema}, {UNREADABLE} string", files_per_batch)
-    records = reader.options(**_DIALECT, **reading).csv(folder)
-    return records.selectExpr("*", "_metadata.file_name as nm_arquivo")
-
-
-def check_headers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records without the header lines, and with `has_header`: whether their file names exactly these columns."""
-    line = F.btrim(UNREADABLE, F.lit("\n\N{ZERO WIDTH NO-BREAK SPACE}"))
-    is_header = line.eqNullSafe(_DIALECT["sep"].join(columns))
-    # Stored, so that Spark sees how small it is (a row per file) and does not shuffle the records.
-    headed = materialize(records.where(is_header).selectExpr("nm_arquivo", "true as has_header").distinct())
-    return records.where(~is_header).join(headed, "nm_arquivo", "left").fillna({"has_header": False})
+    between, line_end = re.escape(separator), r"(?=\r?\n|\z)"
+    value = rf'(?:"(?:[^"]++|"")*+"|(?:[^"{between}\r\n]++|\r(?!\n))*+)'
+    record = rf"{value}(?:{between}{value}){{{len(layout) - 1}}}{line_end}"
+    header = between.join(f'(?:{name}|"{name}")' for name, _, _ in layout) + line_end
+    body = F.regexp_replace("ds_conteudo", rf"\A\x{{FEFF}}?[\r\n]*+(?:{header})?", "")
+    lines = F.regexp_extract_all(body, F.lit(rf"{record}|(?:[^\r\n]++|\r(?!\n))++"), 0)
+    pieces = F.regexp_extract_all(F.concat("line", F.lit(separator)), F.lit(f"({value}){between}"), 1)
+    unquoted = """if(startswith(p, '"'), replace(substr(p, 2, length(p) - 2), '""', '"'), nullif(p, ''))"""
+    split = (
+        files.select(
+            "nm_arquivo",
+            F.regexp_like("ds_conteudo", F.lit(rf"\A\x{{FEFF}}?[\r\n]*+{header}")).alias("has_header"),
+            lines.alias("lines"),
+        )
+        .select("nm_arquivo", "has_header", F.posexplode_outer("lines").alias("place", "line"))
+        .where("line is not null")
+        # A generator of one row keeps the split from being copied into the expression of every column.
+        .withColumn("pieces", F.when(F.regexp_like("line", F.lit(rf"\A{record}\z")), pieces))
+        .selectExpr("*", f"explode(array(transform(pieces, p -> {unquoted}))) as texts")
+    )
+    typed = {name: _typed(F.col("texts")[place], kind) for place, (name, kind, _) in enumerate(layout)}
+    misfits = (
+        typed[name].isNull() & (F.col("texts")[place] != "")
+        for place, (name, kind, _) in enumerate(layout)
+        if kind != "string"
+    )
+    return split.select(
+        *(column.alias(name) for name, column in typed.items()),
+        "nm_arquivo",
+        (F.col("place") + 1).alias("nr_registro"),
+        F.when(F.array_contains(F.array(F.isnull("texts"), *misfits), True), F.col("line")).alias(UNREADABLE),
+        "has_header",
+    )
+
+
+def _typed(text: Column, kind: str) -> Column:
+    return text if kind == "string" else F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))

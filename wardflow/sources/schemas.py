@@ -85,6 +85,8 @@ STAGED_CANCELLATION_COLUMNS: Layout = (
     ("dt_ultima_atualiz", "string", 20),
     ("dt_atualizacao", "timestamp_ntz", None),
 )
+# A delivered cancellation has neither its number in staging nor its time of arrival yet.
+DELIVERED_CANCELLATION_COLUMNS: Layout = STAGED_CANCELLATION_COLUMNS[1:-1]
 
 # The fields of the row images (before and after) that the change feed carries.
 IMAGE_FIELDS = {
@@ -132,6 +134,8 @@ SCHEMAS = {
     # Bookings and cancellations staged by the outside scheduler.
     "tbl_agendamento_consulta": schema_of(STAGED_BOOKING_COLUMNS),
     "tbl_cancel_consulta": schema_of(STAGED_CANCELLATION_COLUMNS),
+    # The scheduler's cancellation files, each as one text.
+    "arquivo_cancelamento": "nr_arquivo bigint, dt_entrega timestamp_ntz, ds_conteudo string",
     # Purchase order items, with their order header and planned deliveries.
     "oc_item": """
         nr_pedido bigint, nr_item_oci int, cd_equipamento bigint, nr_seq_marca bigint, vl_item decimal(12,2),
