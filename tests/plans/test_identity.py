@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, deliver, rows_of
+from tests.support import at, change, deliver, rows_of
+from wardflow.plans.changes.persons import apply_person_changes
+from wardflow.plans.identity import merging
 from wardflow.plans.identity.register import PATIENTS
 from wardflow.plans.identity.report import write_document
 from wardflow.plans.identity.routine import (
@@ -14,6 +16,7 @@ from wardflow.plans.identity.routine import (
     resolve_missing_identity,
 )
 from wardflow.plans.outreach.outboxes import EMAIL_OUTBOX
+from wardflow.sources import files
 
 
 def patient(code: str, name: str, client: str | None) -> dict:
@@ -37,8 +40,8 @@ def hospital(extract):
 
 
 def queued_reports(warehouse) -> list[str]:
-    files = rows_of(warehouse.read(EMAIL_OUTBOX), "cd_chave", "ds_anexo")
-    return [Path(file).read_text(encoding="utf-8") for _, file in files]
+    queued = rows_of(warehouse.read(EMAIL_OUTBOX), "cd_chave", "ds_anexo")
+    return [Path(file).read_text(encoding="utf-8") for _, file in queued]
 
 
 def test_the_report_is_one_document_with_the_updated_patients_first(spark, hospital, warehouse):
@@ -68,7 +71,21 @@ def test_a_run_without_candidates_says_so(spark, hospital, warehouse):
     assert "Pacientes" not in report
 
 
-def test_lines_from_many_tasks_stay_in_order_and_an_empty_section_is_left_out(spark, settings, tmp_path):
+@pytest.fixture(params=["copied", "joined by the storage"])
+def either_storage(request, monkeypatch):
+    """Hadoop's local file system can join files only without its checksums."""
+    locate = files._locate
+
+    def without_checksums(spark, location: str):
+        file_system, path = locate(spark, location)
+        assert file_system.getRaw().hasPathCapability(path, "fs.capability.paths.concat")
+        return file_system.getRaw(), path
+
+    if request.param != "copied":
+        monkeypatch.setattr(files, "_locate", without_checksums)
+
+
+def test_lines_from_many_tasks_stay_in_order_without_an_empty_section(spark, settings, tmp_path, either_storage):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     columns = "string(id) as cd_pessoa", "int(1 + id div 5000) as section", "'n' || id as ds_linha"
     lines = spark.range(5000).selectExpr(*columns)
@@ -77,6 +94,8 @@ def test_lines_from_many_tasks_stay_in_order_and_an_empty_section_is_left_out(sp
     written = [line for line in report.splitlines() if line.startswith("n")]
     assert written == sorted((f"n{number}" for number in range(5000)), reverse=True)
     assert "Pacientes atualizados" not in report
+    assert report.startswith("<!DOCTYPE html>") and report.endswith("</html>\n")
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["report.html"]
 
 
 def test_a_later_run_changes_nobody_twice_and_takes_in_new_patients(spark, hospital, warehouse):
@@ -107,3 +126,73 @@ def test_a_stopped_run_is_resumed_without_losing_or_repeating_anything(
     assert rows_of(warehouse.read(IDENTITY_LOG), *IDENTITY_LOG.key) == [(1, "10"), (1, "3"), (1, "9"), (2, "3")]
     assert rows_of(warehouse.read(PATIENTS), "cd_pessoa", "identificador_dw") == [("10", 100), ("3", None), ("9", 200)]
     assert ["Ana" in report for report in queued_reports(warehouse)] == [True, False]
+
+
+def test_a_later_extract_corrects_the_register_while_the_jobs_own_updates_stay(spark, tmp_path, warehouse):
+    def extract_with(name: str, patients: list[dict], changes: list[dict]) -> str:
+        return deliver(
+            str(tmp_path / name),
+            pessoa=patients,
+            agenda_cliente=[appointment(int(code), code) for code in "123"],
+            identificacao=[("1", 100), ("2", 200), ("3", 300)],
+            log_alteracao=changes,
+            cadastro=[{"nr_sequencia": 1, "nm_tabela": "SEXO", "ds_nome": "F"}],
+        )
+
+    changes = [change(n, "PESSOA", "UPDATE", after={"ie_sexo": "F"}, cd_pessoa=code) for n, code in enumerate("17")]
+    patients = [patient("1", "Ana", None), patient("2", "Bia", None), patient("3", "Eva", "3")]
+    first = extract_with("first", patients, changes)
+    identity_register_update(spark, first, warehouse.path)
+    apply_person_changes(spark, first, warehouse.path)
+
+    deceased = patient("2", "Bia", "2") | {"dt_obito": at("2025-04-03")}
+    second = extract_with("second", [patient("1", "Ana Lima", "1"), deceased, patient("3", "Eva", None)], [])
+    assert rows_of(apply_person_changes(spark, second, warehouse.path), "cd_pessoa", "nm_pessoa", "ie_sexo") == [
+        ("1", "Ana Lima", "F"),
+        ("2", "Bia", None),
+        ("3", "Eva", None),
+        ("7", None, "F"),
+    ]
+    updated = identity_register_update(spark, second, warehouse.path, at("2025-04-08"))
+    assert rows_of(updated, "cd_pessoa", "identificador_dw", "ie_atualizado") == [
+        ("1", 100, "S"),
+        ("2", None, "N"),
+        ("3", 300, "N"),
+        ("7", None, "N"),
+    ]
+
+
+def test_a_run_can_be_given_its_number_and_later_ones_go_on_from_there(spark, hospital, warehouse):
+    first = resolve_missing_identity(spark, hospital, warehouse.path, nr_processamento=40)
+    second = resolve_missing_identity(spark, hospital, warehouse.path, at("2025-04-08"))
+    assert rows_of(first.union(second), "nr_processamento") == [(40,), (40,), (40,), (41,)]
+    with pytest.raises(ValueError, match="above 41"):
+        resolve_missing_identity(spark, hospital, warehouse.path, at("2025-04-15"), nr_processamento=7)
+
+
+def test_duplicates_are_merged_unless_their_identities_conflict(spark, extract, warehouse, stop_before_commit):
+    patients = [
+        {"cd_pessoa": "10", "nm_pessoa": "", "nr_cns": 1, "identificador_dw": 0, "nr_prontuario": 5},
+        {"cd_pessoa": "2", "nm_pessoa": "Ana", "nr_cns": 1, "cpf": "123.456.789-00", "nr_pront_dv": "X"},
+        {"cd_pessoa": "3", "nm_pessoa": "Anna", "cpf": "12345678900", "identificador_dw": 7},
+        {"cd_pessoa": "4", "nr_cns": 2, "identificador_dw": 8},
+        {"cd_pessoa": "5", "nr_cns": 2, "identificador_dw": 9},
+        {"cd_pessoa": "6", "nm_pessoa": "", "identificador_dw": 0},
+    ]
+    appointments = [appointment(number, code) for number, code in enumerate(["10", "3", "5", "99", None])]
+    deliver(extract, pessoa=patients, agenda_cliente=appointments, atendimento=[{"nr_ficha": 1, "cd_pessoa": "2"}])
+    stop_before_commit(merging.MERGED_RECORDS)
+    with pytest.raises(RuntimeError):
+        merging.merge_duplicate_patients(spark, extract, warehouse.path)
+    merged = merging.merge_duplicate_patients(spark, extract, warehouse.path)
+    assert rows_of(merged.drop("dt_nascimento", "dt_obito", "nr_celular")) == [
+        ("10", "UNIFICADO", "Ana", 7, 3, 2, 1),
+        ("4", "CONFLITO", None, 8, 1, 0, 0),
+        ("5", "CONFLITO", None, 9, 1, 1, 0),
+        ("6", "UNICO", "", 0, 1, 0, 0),
+    ]
+    assert rows_of(warehouse.read(merging.MERGED_PATIENTS), "nr_prontuario", "nr_pront_dv")[-1] == (5, None)
+    assert rows_of(warehouse.read(merging.REPLACED_PATIENTS)) == [("2", "10"), ("3", "10")]
+    assert rows_of(warehouse.read(merging.PATIENTS_TO_REVIEW), "cd_pessoa") == [("4",), ("5",)]
+    moved = rows_of(warehouse.read(merging.MERGED_APPOINTMENTS), "nr_sequencia", "cd_pessoa")
+    assert moved == [(0, "10"), (1, "10"), (2, "5"), (3, "99"), (4, None)]

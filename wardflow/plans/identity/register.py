@@ -5,20 +5,41 @@ from pyspark.sql import DataFrame
 from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.warehouse import Table, Warehouse
 
-# Besides the register's columns: the run that resolved the identity, the last change applied, and the deletion mark.
+# Besides the register's columns: the run that resolved the identity, the last change applied, the deletion mark, and
+# the last change applied to the date of death.
 PATIENTS = Table(
     "patients",
-    f"{SCHEMAS['pessoa']}, nr_processamento bigint, nr_alteracao bigint, ie_excluido string",
+    f"{SCHEMAS['pessoa']}, nr_processamento bigint, nr_alteracao bigint, ie_excluido string, nr_alteracao_obito bigint",
     key=("cd_pessoa",),
 )
 NOT_REMOVED = "not ie_excluido <=> 'S'"
 UNRESOLVED = "identificador_dw is null or identificador_dw = 0"
 RESOLVED = "identificador_dw != 0"
 
+# When a job has set columns of a stored patient, and which. An identity that the source system gives comes first.
+_SET_BY_JOBS = {
+    "stored.nr_processamento is not null and nvl(fresh.identificador_dw, 0) = 0": "identificador_dw nr_processamento",
+    "stored.nr_alteracao is not null": "ie_sexo nr_celular ie_excluido nr_alteracao",
+    "stored.nr_alteracao_obito is not null": "dt_obito nr_alteracao_obito",
+}
+
 
 def stored_patients(warehouse: Warehouse, extracted: DataFrame) -> DataFrame:
-    """The stored register, removed patients included, and the extract's patients that it does not hold yet.
+    """The extract's patients as they are now, overlaid with what the jobs have set, removed patients included.
 
-    A later extract only adds patients. It never overwrites a stored one, which would undo the jobs' updates.
+    A patient whom the extract does not have stays only if the change feed brought or changed them.
     """
-    return warehouse.read(PATIENTS).unionByName(PATIENTS.conform(warehouse.unseen(PATIENTS, extracted)))
+    fresh = PATIENTS.conform(extracted)
+    if not warehouse.exists(PATIENTS):
+        return fresh
+    columns = {name: f"fresh.{name}" for name in fresh.columns} | {"cd_pessoa": "cd_pessoa"}
+    for condition, names in _SET_BY_JOBS.items():
+        columns |= {name: f"if({condition}, stored.{name}, fresh.{name}) as {name}" for name in names.split()}
+    touched = warehouse.read(PATIENTS).where("coalesce(nr_processamento, nr_alteracao, nr_alteracao_obito) is not null")
+    return (
+        fresh.selectExpr("*", "true as is_extracted")
+        .alias("fresh")
+        .join(touched.alias("stored"), "cd_pessoa", "full")
+        .where("is_extracted or stored.nr_alteracao is not null")
+        .selectExpr(*columns.values())
+    )

@@ -47,8 +47,8 @@ class Run:
 class IdentityRoutine:
     """The routine's steps. Each is one labelled write, so it happens once per run however often it is called.
 
-    The log comes first and the other steps derive from it. Its n-th write is run n and is labelled with the run's
-    time: a number is drawn exactly when the outcomes are stored.
+    The log comes first and the other steps derive from it. Each of its writes is labelled with the run's number and
+    time, so a number is drawn exactly when the outcomes are stored.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
@@ -59,8 +59,8 @@ class IdentityRoutine:
 
     def runs(self) -> list[Run]:
         """The runs so far, finished or not."""
-        times = map(datetime.fromisoformat, self.warehouse.labels(IDENTITY_LOG))
-        return [Run(number, time) for number, time in enumerate(times, start=1)]
+        labels = (label.split("-") for label in self.warehouse.labels(IDENTITY_LOG))
+        return [Run(int(number), datetime.fromisoformat(time)) for number, time in labels]
 
     def log(self, run: Run) -> DataFrame:
         """The run's log rows."""
@@ -70,23 +70,34 @@ class IdentityRoutine:
         """The run's report lines."""
         return report_lines(self.log(run), self._patients())
 
-    def resolve(self, now: datetime, ignore_later_bookings: bool = False) -> Run:
+    def resolve(self, now: datetime, number: int | None = None, ignore_later_bookings: bool = False) -> Run:
         """Draw the next number and log every candidate's outcome, unless there is a run for that time already.
 
-        What the previous run found is stored first, so that nobody is resolved twice.
+        A given `number` must be above all earlier ones. What the previous run found is stored first, so that nobody is
+        resolved twice.
         """
-        runs = {run.time: run for run in self.runs()}
-        if now in runs:
-            return runs[now]
+        runs = self.runs()
+        for run in runs:
+            if run.time == now and number in (None, run.number):
+                return run
+        last_number = runs[-1].number if runs else 0
+        if number is not None and number <= last_number:
+            raise ValueError(f"A new run's number must be above {last_number}, not {number}")
         if runs:
-            self.update_register(list(runs.values())[-1])
-        run = Run(len(runs) + 1, now)
+            self.update_register(runs[-1])
+        run = Run(number or last_number + 1, now)
         appointments = self._appointments
         if ignore_later_bookings:
             appointments = appointments.where(F.isnull("dt_agendamento") | (F.col("dt_agendamento") <= instant(now)))
         found = outcomes(candidates(self._patients().where(NOT_REMOVED), appointments, now), self._index)
         stamped = found.withColumns({"nr_processamento": F.lit(run.number), "dt_atualizacao": instant(now)})
-        self.warehouse.append(IDENTITY_LOG, stamped, label=f"{now:%Y%m%dT%H%M%S.%f}")
+
+        def unless_overtaken() -> DataFrame:
+            if self.runs() != runs:
+                raise RuntimeError("Another identity run was logged meanwhile. Nothing was added; run this one again.")
+            return stamped
+
+        self.warehouse.extend(IDENTITY_LOG, unless_overtaken, label=f"{run.number}-{now:%Y%m%dT%H%M%S.%f}")
         return run
 
     def update_register(self, run: Run) -> None:
@@ -123,14 +134,19 @@ class IdentityRoutine:
 
 
 def resolve_missing_identity(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = EXTRACT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = EXTRACT_TIME,
+    nr_processamento: int | None = None,
 ) -> DataFrame:
     """Look up the master identity of patients who are due to come and lack one, and give the run's log.
 
     This is a run's first step. The register is updated when the run is taken further, or else by the next run.
+    The run takes the number `nr_processamento`, or else the next one.
     """
     routine = IdentityRoutine(spark, data_dir, warehouse_dir)
-    return routine.log(routine.resolve(now)).drop("dt_atualizacao")
+    return routine.log(routine.resolve(now, nr_processamento)).drop("dt_atualizacao")
 
 
 def identity_register_update(
