@@ -4,7 +4,7 @@ from tests.support import arrow_table, at, deliver, rows_of
 from wardflow.plans.outreach.outboxes import EMAIL_OUTBOX, SMS_OUTBOX, WHATSAPP_OUTBOX, queued_messages
 from wardflow.plans.outreach.reminders import appointment_reminders
 from wardflow.plans.outreach.routing import route_messages
-from wardflow.plans.outreach.rule_tables import RECIPIENTS, collect_recipients
+from wardflow.plans.outreach.rule_tables import RECIPIENTS, collect_recipients, send_by_rule_tables
 
 # All addresses and phone numbers in this file are made up for the tests.
 
@@ -83,3 +83,27 @@ def test_the_next_days_run_queues_only_the_day_that_came_into_view(spark, extrac
     first = at("2025-04-01"), "Você tem atendimento em 08/04/2025 às 09:00, 14:00. Compareça até as 08:45."
     second = at("2025-04-02"), "Você tem atendimento em 09/04/2025 às 10:00. Compareça até as 09:45."
     assert rows_of(queued_messages(warehouse), "dt_registro", "ds_mensagem") == [first] * 3 + [second] * 3
+
+
+def test_each_project_sends_from_its_own_table_after_a_stop(spark, extract, tmp_path, warehouse, stop_before_commit):
+    tables = deliver(
+        str(tmp_path / "rules"),
+        Avisos=arrow_table("nr_sequencia bigint, DS_EMAIL string, ds_titulo string", [(1, " a@x.test;;a@x.test", "T")]),
+        fones=arrow_table("nr_sequencia bigint, nr_celular string, ds_titulo string", [(2, "119", "T"), (3, "", "T")]),
+        vazia=arrow_table("nr_sequencia bigint, ds_email string", []),
+        nua=arrow_table("nr_sequencia bigint", [(4,)]),
+    )
+    deliver(extract, cadastro=[project(*row) for row in enumerate(["AVISOS", "fones", "vazia", "nua", "outra", None])])
+    stop_before_commit(SMS_OUTBOX)
+    with pytest.raises(RuntimeError):
+        send_by_rule_tables(spark, extract, tables, warehouse.path)
+    assert rows_of(send_by_rule_tables(spark, extract, tables, warehouse.path)) == [
+        *[(0, "ENFILEIRADO", 1, "EMAIL", "a@x.test", "T", None, "Aviso")] * 2,
+        (1, "ENFILEIRADO", 2, "SMS", "119", None, None, "Aviso"),
+        (1, "ENFILEIRADO", 2, "WHATSAPP", "119", None, None, "Aviso"),
+        *((n, f"SEM_{why}", *[None] * 6) for n, why in enumerate(["DESTINO", "COLUNA", "TABELA", "TABELA"], 2)),
+    ]
+    urgent = send_by_rule_tables(spark, extract, tables, warehouse.path, project=1, text="Urgente")
+    assert rows_of(urgent, "ie_canal", "ds_mensagem") == [("SMS", "Urgente"), ("WHATSAPP", "Urgente")]
+    with pytest.raises(ValueError, match="Unknown project"):
+        send_by_rule_tables(spark, extract, tables, project=99)

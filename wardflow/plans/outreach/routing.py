@@ -1,6 +1,7 @@
 """Sending each project's message to the recipients in its rule table."""
 
 import hashlib
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,39 @@ def route(recipients: DataFrame, projects: DataFrame, dispatch: str) -> DataFram
     return messages.withColumn("cd_chave", key)
 
 
+@dataclass(frozen=True)
+class Sending:
+    """One sending of the projects' messages. Repeating it with the same values queues nothing twice.
+
+    `project` limits it to one project, which must exist, and `text` replaces the registered message. `patient` and
+    `record` note on the queued rows whom it concerns.
+    """
+
+    now: datetime
+    project: int | None = None
+    text: str | None = None
+    patient: str | None = None
+    record: int | None = None
+
+    def projects(self, registers: DataFrame) -> DataFrame:
+        """The projects that send, each with its message."""
+        projects = projects_of(registers)
+        if self.project is not None:
+            projects = projects.where(F.col("nr_seq_projeto") == self.project)
+            if projects.isEmpty():
+                raise ValueError(f"Unknown project: {self.project}")
+        if self.text is not None:
+            projects = projects.withColumn("ds_mensagem", F.lit(self.text))
+        return projects.withColumns({"cd_pessoa": F.lit(self.patient), "nr_ficha": F.lit(self.record)})
+
+    def queue(self, warehouse: Warehouse, recipients: DataFrame, projects: DataFrame, job: str) -> DataFrame:
+        """Queue the messages, and give them as the outboxes hold them."""
+        dispatch = f"{job}-{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]}"
+        queue_messages(warehouse, route(recipients, projects, dispatch), self.now, label=dispatch)
+        queued = queued_messages(warehouse).where(F.col("cd_chave").startswith(dispatch))
+        return queued.select(*ROUTE_COLUMNS, "ds_titulo", "ds_nome_remetente", "ds_mensagem")
+
+
 def address_directory(rules: DataFrame) -> DataFrame:
     """Every address in the rules' lists, how often and from which rule tables it is mailed, and whether it is valid."""
     addresses = rules.select(
@@ -80,24 +114,12 @@ def route_messages(
 ) -> DataFrame:
     """Queue every project's message for its recipients by e-mail, SMS and WhatsApp, and give what was queued.
 
-    `project` limits the run to one project, which must exist, and `text` replaces the registered message. `patient`
-    and `record` note on the queued rows whom it concerns. Repeating a run with the same arguments queues nothing twice.
+    The recipients come from the combined rules. `Sending` explains the options.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     rules, registers = read_tables(spark, data_dir, "regra_envio", "cadastro")
-    projects = projects_of(registers)
-    if project is not None:
-        projects = projects.where(F.col("nr_seq_projeto") == project)
-        if projects.isEmpty():
-            raise ValueError(f"Unknown project: {project}")
-    if text is not None:
-        projects = projects.withColumn("ds_mensagem", F.lit(text))
-    projects = projects.withColumns({"cd_pessoa": F.lit(patient), "nr_ficha": F.lit(record)})
-
-    dispatch = "route-" + hashlib.sha256(repr((now, project, text, patient, record)).encode()).hexdigest()[:16]
-    queue_messages(warehouse, route(catalogued_recipients(rules, registers), projects, dispatch), now, label=dispatch)
-    queued = queued_messages(warehouse).where(F.col("cd_chave").startswith(dispatch))
-    return queued.select(*ROUTE_COLUMNS, "ds_titulo", "ds_nome_remetente", "ds_mensagem")
+    sending = Sending(now, project, text, patient, record)
+    return sending.queue(warehouse, catalogued_recipients(rules, registers), sending.projects(registers), "route")
 
 
 def email_address_directory(spark: SparkSession, data_dir: str) -> DataFrame:

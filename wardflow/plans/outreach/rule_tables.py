@@ -1,12 +1,14 @@
 """Reading recipients from rule tables that are stored one by one, each with whichever columns it has."""
 
+from datetime import datetime
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.plans.outreach.routing import projects_of
+from wardflow.defaults import EXTRACT_TIME
+from wardflow.plans.outreach.routing import Sending, projects_of
 from wardflow.sources.extract import read_table
 from wardflow.sources.files import list_names
 from wardflow.sources.warehouse import Table, Warehouse
@@ -36,6 +38,15 @@ def open_rule_tables(projects: DataFrame, rule_tables_dir: str) -> dict[str, Dat
     return {name: table.toDF(*map(str.lower, table.columns)) for name, table in tables.items()}
 
 
+def recipients_in(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """The rules of all the tables under the columns of `RECIPIENTS`; those that a table lacks are null."""
+    recipients = (
+        RECIPIENTS.conform(table.withColumns({"rule_table": F.lit(name), "nr_seq_regra": F.col("nr_sequencia")}))
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.union, recipients, RECIPIENTS.conform(spark.range(1).limit(0)))
+
+
 def collect_recipients(
     spark: SparkSession, data_dir: str, rule_tables_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -43,11 +54,7 @@ def collect_recipients(
     warehouse = Warehouse(spark, warehouse_dir)
     projects = projects_of(read_table(spark, data_dir, "cadastro"))
     tables = open_rule_tables(projects, rule_tables_dir)
-    recipients = (
-        RECIPIENTS.conform(table.withColumns({"rule_table": F.lit(name), "nr_seq_regra": F.col("nr_sequencia")}))
-        for name, table in tables.items()
-    )
-    warehouse.replace(RECIPIENTS, reduce(DataFrame.union, recipients, RECIPIENTS.conform(projects.limit(0))))
+    warehouse.replace(RECIPIENTS, recipients_in(spark, tables))
 
     counts = (
         warehouse.read(RECIPIENTS)
@@ -58,10 +65,40 @@ def collect_recipients(
             F.expr("count_if(nr_celular != '') as qt_celular"),
         )
     )
+    described = projects.join(counts, "rule_table", "left").withColumn("ds_origem", _origin(tables))
+    return described.select("nr_seq_projeto", "ds_origem", "qt_regras", "qt_email", "qt_celular").fillna(0)
+
+
+def send_by_rule_tables(
+    spark: SparkSession,
+    data_dir: str,
+    rule_tables_dir: str,
+    warehouse_dir: str | None = None,
+    project: int | None = None,
+    text: str | None = None,
+    now: datetime = EXTRACT_TIME,
+) -> DataFrame:
+    """Queue each project's message for the contacts in its own rule table, and give what was queued, or why nothing.
+
+    `project` limits the run to one project, which must exist, and `text` replaces the registered message.
+    """
+    sending = Sending(now, project, text)
+    projects = sending.projects(read_table(spark, data_dir, "cadastro"))
+    tables = open_rule_tables(projects, rule_tables_dir)
+    queued = sending.queue(Warehouse(spark, warehouse_dir), recipients_in(spark, tables), projects, "rule-tables")
+    reason = "case origin when 'SEM_TABELA' then origin when 'NENHUM' then 'SEM_COLUNA' else 'SEM_DESTINO' end"
+    silent = (
+        projects.join(queued.select("nr_seq_projeto").distinct(), "nr_seq_projeto", "left_anti")
+        .withColumn("origin", _origin(tables))
+        .selectExpr("nr_seq_projeto", f"{reason} as ds_resultado")
+    )
+    return silent.unionByName(queued.withColumn("ds_resultado", F.lit("ENFILEIRADO")), allowMissingColumns=True)
+
+
+def _origin(tables: dict[str, DataFrame]) -> Column:
+    """Which contact columns a project's `rule_table` offers."""
     origins = (
         F.when(F.col("rule_table") == name, _ORIGINS["ds_email" in table.columns, "nr_celular" in table.columns])
         for name, table in tables.items()
     )
-    origin = F.coalesce(*origins, F.lit("SEM_TABELA")).alias("ds_origem")
-    described = projects.join(counts, "rule_table", "left")
-    return described.select("nr_seq_projeto", origin, "qt_regras", "qt_email", "qt_celular").fillna(0)
+    return F.coalesce(*origins, F.lit("SEM_TABELA"))
