@@ -1,5 +1,11 @@
+from datetime import date
+
+import pytest
+
 from tests.support import at, change, deliver, rows_of
 from wardflow.plans.changes import blood, feed, guards, persons, phones
+from wardflow.plans.changes.deaths import SCHEDULE, register_deaths
+from wardflow.plans.changes.field_rules import CHANGES_WITHIN_RULES, FieldRule, guard_fields_by_rules
 from wardflow.plans.identity.register import PATIENTS
 
 # All patients, users and phone numbers in this file are made up for the tests.
@@ -110,3 +116,104 @@ def test_the_component_rule_can_be_called_from_sql(spark):
     texts = "values (1, 'hemacia'), (2, 'Hemácia'), (3, null) as texts(n, text)"
     flags = spark.sql(f"select n, is_loadable_component(text) from {texts}")
     assert rows_of(flags) == [(1, "S"), (2, "N"), (3, "N")]
+
+
+def test_deaths_are_replayed_in_order_and_release_coming_appointments(spark, extract, warehouse, stop_before_commit):
+    first, second = at("2025-02-01"), at("2025-02-02")
+
+    def dated(number: int, code: str, old, new, user: str | None) -> dict:
+        return change(number, "PESSOA", "UPDATE", {"dt_obito": old}, {"dt_obito": new}, cd_pessoa=code, nm_usuario=user)
+
+    corrected = [dated(2, "1", first, second, None), *[dated(1, "1", None, first, "ana")] * 2]
+    never_allowed = [dated(3, "2", None, first, "ANA"), dated(4, "2", first, second, "bia")]
+    revived = [dated(5, "3", first, None, None), dated(6, "3", None, second, "bia")]
+    in_hospital, unknown = dated(7, "4", None, first, "ana"), dated(8, "99", None, first, "ana")
+    booked = [("1", "2025-04-01 12:00", None), ("1", "2025-04-01 11:59", "N"), ("1", "2025-04-09", "C")]
+    deliver(
+        extract,
+        log_alteracao=[*corrected, *never_allowed, *revived, in_hospital, unknown],
+        pessoa=[{"cd_pessoa": code, "nm_pessoa": "N", "dt_obito": first if code in "35" else None} for code in "12345"],
+        atendimento=[{"nr_ficha": 1, "cd_pessoa": "4", "dt_entrada": at("2025-03-01 07:00")}],
+        cadastro=[{"nr_sequencia": 1, "nm_tabela": "PERMISSAO_OBITO", "ds_nome": "ana"}],
+        agenda_cliente=[
+            {"nr_sequencia": number, "cd_pessoa": code, "dt_agenda": at(time), "ie_status_agenda": status}
+            for number, (code, time, status) in enumerate([*booked, ("3", "2025-04-09", "N"), ("5", "2025-04-09", "c")])
+        ],
+    )
+    stop_before_commit(SCHEDULE)
+    with pytest.raises(RuntimeError):
+        register_deaths(spark, extract, warehouse.path)
+    expected = [("1", second, 2, 0, 1), ("2", None, None, 2, 0), ("3", None, 5, 1, 0), ("4", None, None, 1, 0)]
+    expected.append(("5", first, None, 0, 1))
+    assert rows_of(register_deaths(spark, extract, warehouse.path)) == expected
+    assert rows_of(warehouse.read(PATIENTS), "cd_pessoa", "dt_obito", "nm_pessoa") == [(*r[:2], "N") for r in expected]
+    assert rows_of(warehouse.read(guards.DEATH_FOLLOW_UPS), "nr_alteracao") == [(1,)]
+    assert rows_of(warehouse.read(guards.REJECTED_CHANGES), "nr_alteracao") == [(3,), (4,), (6,), (7,)]
+    assert rows_of(warehouse.read(SCHEDULE), "nr_sequencia", "ie_status_agenda") == list(enumerate("CNCNC"))
+
+
+def test_a_rejection_names_every_field_that_breaks_a_rule(spark, extract, warehouse):
+    rows = [
+        change(1, "MAT_MARCA", "INSERT", after={"cd_referencia": "R1"}, nr_seq_marca=5),
+        *[change(2, "MAT_MARCA", "UPDATE", after={"cd_referencia": "r1"}, nr_seq_marca=6)] * 2,
+        change(3, "MAT_MARCA", "DELETE"),
+        change(4, "LAUDO", "INSERT"),
+    ]
+    registers = [{"nr_sequencia": 5, "nm_tabela": "MARCA"}, {"nr_sequencia": 6, "nm_tabela": "SETOR"}]
+    deliver(extract, log_alteracao=rows, cadastro=registers)
+    rules = ["MAT_MARCA.nr_seq_marca=@MARCA.nr_sequencia", FieldRule("MAT_MARCA", "cd_referencia", ("R1", "R2", "R1"))]
+    for _ in range(2):
+        decisions = guard_fields_by_rules(spark, extract, warehouse.path, rules * 2)
+    assert rows_of(decisions.drop("nm_tabela")) == [
+        (1, "S", None),
+        (2, "N", "cd_referencia,nr_seq_marca"),
+        (3, "S", None),
+        (4, "S", None),
+    ]
+    assert rows_of(warehouse.read(CHANGES_WITHIN_RULES), "nr_alteracao") == [(1,), (3,), (4,)]
+    ((message,),) = rows_of(warehouse.read(guards.REJECTED_CHANGES), "ds_mensagem")
+    assert message == (
+        "Alteração recusada. Campo cd_referencia: valor 'r1' inválido. Informe um destes valores: R1, R2."
+        " Campo nr_seq_marca: valor '6' inválido. Informe um valor do cadastro MARCA."
+    )
+    assert rows_of(guard_fields_by_rules(spark, extract, rules=[]), "ie_aceito") == [("S",)] * 4
+
+
+@pytest.mark.parametrize("rule", ["PESSOA.altura=1", "PESSOA.ie_sexo", "PESSOA.ie_sexo=@SEXO"])
+def test_a_rule_that_is_malformed_or_names_an_unknown_field_is_an_error(spark, extract, rule):
+    with pytest.raises(ValueError):
+        guard_fields_by_rules(spark, extract, rules=[rule])
+
+
+def test_the_stock_of_a_day_follows_each_units_highest_change_so_far(spark, extract):
+    def unit(number: int, key: int, day: str, kind: str | None, reservation: int | None = None) -> dict:
+        image = kind and {"ds_hemocomponente": kind, "nr_seq_reserva": reservation}
+        operation = "UPDATE" if kind else "DELETE"
+        return change(number, "HEMOCOMPONENTE", operation, after=image, nr_seq_registro=key, dt_alteracao=at(day))
+
+    rows = [unit(1, 1, "2024-12-01", "plaquetas"), unit(2, 1, "2025-01-02 23:59", "plaquetas", 7)]
+    rows += [unit(3, 1, "2025-01-03", None), unit(5, 2, "2025-01-02", "Hemacia"), unit(4, 2, "2025-01-03", None)]
+    deliver(extract, log_alteracao=[*rows, rows[0], unit(6, 3, "2025-01-01", "Hemácia")])
+    stock = rows_of(blood.blood_stock_by_day(spark, extract, last_day=date(2025, 1, 3)))
+    assert [(day.day, *rest) for day, *rest in stock] == [
+        (1, "HEMACIA", 0, 0),
+        (1, "PLAQUETA", 1, 0),
+        (2, "HEMACIA", 1, 0),
+        (2, "PLAQUETA", 1, 1),
+        (3, "HEMACIA", 1, 0),
+        (3, "PLAQUETA", 0, 0),
+    ]
+
+
+def test_each_kind_of_lost_change_is_found(spark, extract):
+    steps = [("UPDATE", "a", "b"), ("UPDATE", "b", "c"), ("UPDATE", "x", "d"), ("INSERT", None, "e")]
+    steps += [("DELETE", "e", None), ("UPDATE", "f", "g"), ("DELETE", "g", None), ("INSERT", None, "h")]
+    rows = [
+        change(number, "LAUDO", operation, old and {"ds_laudo": old}, new and {"ds_laudo": new}, nr_seq_registro=1)
+        for number, (operation, old, new) in enumerate(steps, 1)
+    ]
+    assert rows_of(feed.change_feed_gaps(spark, deliver(extract, log_alteracao=[*reversed(rows), rows[1]]))) == [
+        (3, "LAUDO", 2, "ALTERACAO_PERDIDA"),
+        (4, "LAUDO", 3, "EXCLUSAO_PERDIDA"),
+        (6, "LAUDO", 5, "INSERCAO_PERDIDA"),
+    ]

@@ -1,8 +1,9 @@
 import pytest
 
-from tests.support import at, change, deliver, rows_of
-from wardflow.plans.purchasing.alerts import ALERT_EMAIL_QUEUE, rejected_brand_alerts
+from tests.support import at, change, deliver, final_plan, rows_of
+from wardflow.plans.purchasing.alerts import ALERT_EMAIL_QUEUE, ALERT_ORDER_LISTS, queued_alerts, rejected_brand_alerts
 from wardflow.plans.purchasing.evaluations import BRAND_STATUS_HISTORY, brand_status_history
+from wardflow.plans.purchasing.pending import pending_orders_by_supplier
 
 
 def evaluation(number: int, status: int, was: int = 1, brand: int = 1) -> dict:
@@ -32,7 +33,7 @@ def test_an_alert_is_queued_once_with_the_known_wording(spark, purchases, wareho
         "\nPrezados!\n Foi REPROVADA a marca: Acme (referência: R-9)  do equipamento: 2 - Bomba\n"
         " Há no sistema as seguintes OC(s) pendentes de entrega, para deste equipamento: 10; 10; 9;  "
     )
-    queued = rows_of(warehouse.read(ALERT_EMAIL_QUEUE), *columns)
+    queued = rows_of(queued_alerts(warehouse), *columns)
     assert queued == [(at("2025-04-01 08:00"), "Remetente", "a@x.test", body)]
 
 
@@ -58,3 +59,32 @@ def test_a_late_change_splits_a_stored_period_even_after_a_stop(spark, tmp_path,
         (3, 1, None),
         (4, 3, None),
     ]
+
+
+def test_a_long_list_is_stored_once_in_parts_and_not_shuffled_whole(
+    spark, purchases, warehouse, tiny_blocks, stop_before_commit
+):
+    items = [(order, 1, 2, 1, None, {}, [at("2025-04-02")]) for order in range(100, 400)]
+    deliver(purchases, oc_item=items, log_alteracao=[evaluation(2, 2), evaluation(3, 2)])
+    stop_before_commit(ALERT_ORDER_LISTS)
+    with pytest.raises(RuntimeError):
+        rejected_brand_alerts(spark, purchases, warehouse.path)
+    alerts = rejected_brand_alerts(spark, purchases, warehouse.path)
+    whole = "; ".join(map(str, range(399, 99, -1))) + "; 10; 10; 9;  "
+    assert rows_of(alerts, "qt_itens", "ds_pedidos") == [(304, whole)] * 3
+    parts = [len(part) for (part,) in rows_of(warehouse.read(ALERT_ORDER_LISTS), "ds_pedidos")]
+    assert 3 * max(parts) < sum(parts) < len(whole)
+    assert "399; 398" not in str(warehouse.read(ALERT_EMAIL_QUEUE).collect())
+    assert "Exchange" not in final_plan(alerts).partition("collect_list")[0]
+
+
+def test_an_item_is_pending_while_its_order_is_open_and_some_copy_of_it_ships_later(spark, extract):
+    early, late = at("1998-06-01 23:59"), at("1998-06-02")
+    items = [(9, 1, 1, 1, early), (9, 1, 1, 1, late), (9, 1, 1, 2, early), (10, 1, 1, 1, late), (11, 1, 1, 1, late)]
+    items += [(12, 2, 1, 1, late), (10, 3, 1, 2, late), (10, 1, 1, None, late)]
+    orders = [(9, "O"), (10, None), (11, "F")]
+    deliver(extract, lineitem=items, orders=orders, part=[(1, "A"), (2, None)], supplier=[(1, "Fornecedor")])
+    assert rows_of(pending_orders_by_supplier(spark, extract)) == [
+        (1, None, "Fornecedor", 1, 1, None),
+        (1, "A", "Fornecedor", 3, 0, "10; 9"),
+    ]

@@ -114,33 +114,42 @@ def concat_in_order(
     separator: str = "",
     descending: bool = False,
     aggregates: Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]] | None = None,
+    part: str | None = None,
 ) -> DataFrame:
     """One row per group, with each of `texts` joined in order. Nulls are skipped, and a list of nothing is null.
 
     Blocks are sorted and joined side by side, so the task that emits a large group's text only glues finished
     pieces. `aggregates` are computed along: pairs of a function that can be applied in stages (sum, min, max) and
     its argument.
+
+    With `part`, the pieces are not glued but returned, numbered in that column, for `glued` to finish when a text is
+    needed whole.
     """
     aggregates = aggregates or {}
-
-    def joined(text: Column, by: Sequence[str]) -> Column:
-        pieces = F.collect_list(F.when(text.isNotNull(), F.struct(*by, text.alias("_text"))))
-        return F.when(F.size(pieces) > 0, F.array_join(F.sort_array(pieces, not descending)["_text"], separator))
-
     cuts = _cut_positions(rows, keys, order)
     in_one_step = [
-        *(joined(text, order).alias(name) for name, text in texts.items()),
+        *(glued(text, order, separator, descending).alias(name) for name, text in texts.items()),
         *(function(argument).alias(name) for name, (function, argument) in aggregates.items()),
     ]
     if cuts.isEmpty():
-        return rows.groupBy(*keys).agg(*in_one_step)
+        whole = rows.groupBy(*keys).agg(*in_one_step)
+        return whole.withColumn(part, F.lit(0)) if part else whole
     pieces = _in_blocks(rows, keys, order, cuts, "left").groupBy(*keys, "_block").agg(*in_one_step)
+    if part:
+        return pieces.withColumn(part, F.col("_block") * (-1 if descending else 1)).drop("_block")
     return pieces.groupBy(*keys).agg(
-        *(joined(F.col(name), ["_block"]).alias(name) for name in texts),
+        *(glued(name, ["_block"], separator, descending).alias(name) for name in texts),
         *(function(name).alias(name) for name, (function, _) in aggregates.items()),
     )
 
 
+def glued(text: ColumnOrName, order: Sequence[str], separator: str, descending: bool = False) -> Column:
+    """The aggregate that joins a group's texts in order, in one task."""
+    text = as_column(text)
+    pieces = F.collect_list(F.when(text.isNotNull(), F.struct(*order, text.alias("_text"))))
+    return F.when(F.size(pieces) > 0, F.array_join(F.sort_array(pieces, not descending)["_text"], separator))
+
+
 def _most_cuts(rows: DataFrame) -> int:
     return BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -10,6 +10,7 @@ from wardflow.functions.times import day_of, instant
 from wardflow.operators.calendar import days_by_kind
 from wardflow.plans.changes.feed import changes_of
 from wardflow.sources.extract import read_table
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
 
 # Words that mark a description as platelets or red cells. The first that occurs decides; accents matter.
@@ -67,6 +68,15 @@ def transform_units(feed: DataFrame) -> DataFrame:
     )
 
 
+def load_units(warehouse: Warehouse, feed: DataFrame, now: datetime) -> None:
+    """Add the feed's good units to the target table and every outcome to the log, each change at most once."""
+    units = materialize(transform_units(feed))
+    warehouse.together(
+        lambda: warehouse.append_new(BLOOD_COMPONENTS, units.where("ie_tipo = 'S'")),
+        lambda: warehouse.append_new(BLOOD_LOAD_LOG, units.withColumn("dt_log", instant(now))),
+    )
+
+
 def stock_by_day(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Units in stock and reserved at the end of each day, per type.
 
@@ -119,11 +129,7 @@ def load_blood_components(
 ) -> DataFrame:
     """Load platelet and red-cell units from the feed, and give the log of every change's success or error."""
     warehouse = Warehouse(spark, warehouse_dir)
-    units = transform_units(read_table(spark, data_dir, "log_alteracao"))
-    warehouse.together(
-        lambda: warehouse.append_new(BLOOD_COMPONENTS, units.where("ie_tipo = 'S'")),
-        lambda: warehouse.append_new(BLOOD_LOAD_LOG, units.withColumn("dt_log", instant(now))),
-    )
+    load_units(warehouse, read_table(spark, data_dir, "log_alteracao"), now)
     return warehouse.read(BLOOD_LOAD_LOG).drop("dt_log")
 
 

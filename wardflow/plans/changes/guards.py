@@ -26,6 +26,7 @@ PROTECTED_TABLES = ("LAUDO",)
 REJECTION_MESSAGES = {
     "IMUTAVEL": "Registros de {nm_tabela} não podem ser alterados nem excluídos.",
     "VALOR_INVALIDO": "Valor '{ds_valor}' inválido. Informe um destes valores: {ds_permitidos}.",
+    "CAMPOS_INVALIDOS": "Alteração recusada. {ds_problemas}",
     "FICHA_ABERTA": "Óbito não registrado: encerre antes os atendimentos em aberto do paciente.",
     "SEM_PERMISSAO": "Óbito não registrado: o usuário '{nm_usuario}' não tem permissão para registrá-lo.",
 }
@@ -71,11 +72,13 @@ def with_value_check(
 
 
 def check_deaths(feed: DataFrame, records: DataFrame, registers: DataFrame) -> DataFrame:
-    """Each change that records a death, once, with `ds_motivo`: why it is refused, or null if it stands.
+    """Each of the changes, taken as recording a death, once, with `ds_motivo`: why it is refused, or else null.
 
     It is refused if a service record of the patient was open at that moment, or else if the user lacks permission.
     """
-    deaths = materialize(once_each(feed.where(RECORDS_DEATH)))
+    deaths = materialize(once_each(feed))
+    if deaths.isEmpty():
+        return deaths.withColumn("ds_motivo", F.lit(None).cast("string"))
     periods = with_keys_of(records, deaths, ["cd_pessoa"]).select(
         "cd_pessoa", "dt_entrada", F.coalesce("dt_alta", instant(datetime.max)).alias("dt_alta")
     )
@@ -91,7 +94,7 @@ def apply_guards(
     feed: DataFrame, records: DataFrame, registers: DataFrame, protected_tables: Sequence[str]
 ) -> DataFrame:
     """The feed with `ds_motivo` from the first of the three guards that rejects a change, or null. Repeats may stay."""
-    deaths = materialize(check_deaths(feed, records, registers))
+    deaths = materialize(check_deaths(feed.where(RECORDS_DEATH), records, registers))
     changes = deaths.unionByName(feed.where(f"not ({RECORDS_DEATH})"), allowMissingColumns=True)
     sets_value = "nm_tabela = 'PESSOA' and ie_operacao in ('INSERT', 'UPDATE')"
     reason = (
@@ -171,7 +174,7 @@ def validate_death_date(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     feed, records, registers = read_tables(spark, data_dir, "log_alteracao", "atendimento", "cadastro")
-    deaths = materialize(check_deaths(feed, records, registers))
+    deaths = materialize(check_deaths(feed.where(RECORDS_DEATH), records, registers))
     refused = deaths.where("ds_motivo is not null")
     warehouse.together(
         lambda: follow_up_deaths(warehouse, deaths.where("ds_motivo is null"), now),

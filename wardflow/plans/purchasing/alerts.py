@@ -1,5 +1,6 @@
 """Warning purchasing when a brand is rejected while orders for it are still on their way."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,29 +10,39 @@ from wardflow.defaults import EXTRACT_TIME
 from wardflow.functions.text import fill, flag
 from wardflow.functions.times import instant
 from wardflow.operators.keyed import lookup, with_keys_of
-from wardflow.operators.ordered import concat_in_order
+from wardflow.operators.ordered import concat_in_order, glued
 from wardflow.plans.changes.feed import changes_of
 from wardflow.plans.purchasing.evaluations import REJECTED
 from wardflow.plans.purchasing.pending import PAIR, pending_items, with_names
 from wardflow.sources.extract import read_tables
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
 
 # The alert's wording, exactly as its recipients know it.
 ALERT_TITLE = "Alerta: MARCA REPROVADA!"
-ALERT_BODY = (
+ALERT_OPENING = (
     "\nPrezados!"
     "\n Foi REPROVADA a marca: {ds_marca} (referência: {cd_referencia})"
     "  do equipamento: {cd_equipamento} - {ds_equipamento}"
-    "\n Há no sistema as seguintes OC(s) pendentes de entrega, para deste equipamento: {ds_pedidos}"
+    "\n Há no sistema as seguintes OC(s) pendentes de entrega, para deste equipamento: "
 )
+ORDER_SEPARATOR = "; "
 DEFAULT_SENDER = "Remetente"
 DEFAULT_RECIPIENT = "compras@hospital.example"
 
+# A list of orders can be very long and serve many alerts. It is stored once per lot of alerts, in ordered parts, and
+# becomes one text only when `queued_alerts` reads it.
+_LIST = ("cd_lote", *PAIR)
+ALERT_ORDER_LISTS = Table(
+    "alert_order_lists",
+    "cd_lote string, nr_seq_marca bigint, cd_equipamento bigint, nr_parte int, qt_itens bigint, ds_pedidos string",
+    key=(*_LIST, "nr_parte"),
+)
 ALERT_EMAIL_QUEUE = Table(
     "alert_email_queue",
     """nr_alteracao bigint, dt_registro timestamp_ntz, ds_titulo string, ds_nome_remetente string,
-    ds_email_destino string, ds_body_email string, nr_seq_marca bigint, cd_equipamento bigint, qt_itens bigint,
-    ds_pedidos string, ie_repeticao string""",
+    ds_email_destino string, ds_abertura string, cd_lote string, nr_seq_marca bigint, cd_equipamento bigint,
+    qt_itens bigint, ie_repeticao string""",
     key=("nr_alteracao",),
 )
 
@@ -43,37 +54,59 @@ def rejections(feed: DataFrame) -> DataFrame:
     return updates.select("nr_alteracao", *PAIR, "antes.cd_referencia", repeated)
 
 
-def compose_alerts(
-    rejected: DataFrame, pending: DataFrame, registers: DataFrame, distinct_orders: bool = False
-) -> DataFrame:
-    """One alert for each of the distinct rejections whose brand and equipment have pending items.
+def order_list_parts(pending: DataFrame, distinct_orders: bool) -> DataFrame:
+    """Each brand and equipment's list of pending orders, in parts.
 
-    It lists one order number per item, or per order with `distinct_orders`, newest first. An order without a header
+    It has one order number per item, or per order with `distinct_orders`, newest first. An order without a header
     shows as an empty entry at the end.
     """
-    affected = with_keys_of(pending, rejected, PAIR)
     order = ["has_header", "nr_pedido"]
     if distinct_orders:
-        entries = affected.groupBy(*PAIR, *order).count()
+        entries = pending.groupBy(*PAIR, *order).count()
     else:
-        entries, order = affected.withColumn("count", F.lit(1)), [*order, "nr_item_oci"]
-    lists = concat_in_order(
+        entries, order = pending.withColumn("count", F.lit(1)), [*order, "nr_item_oci"]
+    return concat_in_order(
         entries,
         PAIR,
         order,
         {"ds_pedidos": F.expr("if(has_header, string(nr_pedido), '')")},
-        separator="; ",
+        separator=ORDER_SEPARATOR,
         descending=True,
         aggregates={"qt_itens": (F.sum, "count")},
-    ).withColumn("ds_pedidos", fill("{ds_pedidos} "))
-    alerts = lookup(with_names(rejected, registers), lists, PAIR, "inner")
-    return alerts.withColumns({"ds_titulo": F.lit(ALERT_TITLE), "ds_body_email": fill(ALERT_BODY)})
+        part="nr_parte",
+    )
 
 
-def queue_alerts(warehouse: Warehouse, alerts: DataFrame, now: datetime, sender: str, recipient: str) -> None:
-    """Address the alerts and add them to the e-mail queue."""
+def queue_alerts(
+    warehouse: Warehouse,
+    rejected: DataFrame,
+    pending: DataFrame,
+    now: datetime,
+    sender: str,
+    recipient: str,
+    distinct_orders: bool = False,
+) -> None:
+    """Queue an alert for each of the distinct, named rejections that has pending items and no alert yet."""
+    rejected = materialize(warehouse.unseen(ALERT_EMAIL_QUEUE, rejected))
+    lot = uuid.uuid4().hex
+    parts = order_list_parts(with_keys_of(pending, rejected, PAIR), distinct_orders)
+    warehouse.append(ALERT_ORDER_LISTS, parts.withColumn("cd_lote", F.lit(lot)))
+    lists = warehouse.read(ALERT_ORDER_LISTS).where(F.col("cd_lote") == lot)
+    alerts = lookup(rejected, lists.groupBy(*_LIST).agg(F.sum("qt_itens").alias("qt_itens")), PAIR, "inner")
+    wording = {"ds_titulo": F.lit(ALERT_TITLE), "ds_abertura": fill(ALERT_OPENING)}
     envelope = {"dt_registro": instant(now), "ds_nome_remetente": F.lit(sender), "ds_email_destino": F.lit(recipient)}
-    warehouse.append(ALERT_EMAIL_QUEUE, alerts.withColumns(envelope))
+    warehouse.append_new(ALERT_EMAIL_QUEUE, alerts.withColumns(wording | envelope))
+
+
+def queued_alerts(warehouse: Warehouse) -> DataFrame:
+    """The queue as it is mailed, with each alert's whole list `ds_pedidos` and its text `ds_body_email`.
+
+    The join shares the partitioning in which the lists are glued, so a finished list is not shuffled.
+    """
+    orders = F.concat(glued("ds_pedidos", ["nr_parte"], ORDER_SEPARATOR), F.lit(" "))
+    lists = warehouse.read(ALERT_ORDER_LISTS).groupBy(*_LIST).agg(orders.alias("ds_pedidos"))
+    alerts = lists.join(warehouse.read(ALERT_EMAIL_QUEUE).hint("merge"), list(_LIST))
+    return alerts.withColumn("ds_body_email", F.concat("ds_abertura", "ds_pedidos"))
 
 
 def rejected_brand_alerts(
@@ -93,10 +126,8 @@ def rejected_brand_alerts(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     feed, items, registers = read_tables(spark, data_dir, "log_alteracao", "oc_item", "cadastro")
-    rejected = warehouse.unseen(ALERT_EMAIL_QUEUE, rejections(feed).distinct())
+    rejected = with_names(rejections(feed).distinct(), registers)
     if on_transition_only:
         rejected = rejected.where("ie_repeticao = 'N'")
-    alerts = compose_alerts(rejected, pending_items(items, now.date()), registers, distinct_orders)
-    queue_alerts(warehouse, alerts, now, sender, recipient)
-    queue = warehouse.read(ALERT_EMAIL_QUEUE)
-    return queue.select("nr_alteracao", *PAIR, "qt_itens", "ds_pedidos", "ds_titulo", "ds_body_email")
+    queue_alerts(warehouse, rejected, pending_items(items, now.date()), now, sender, recipient, distinct_orders)
+    return queued_alerts(warehouse).select("nr_alteracao", *PAIR, "qt_itens", "ds_pedidos", "ds_titulo", "ds_body_email")

@@ -10,11 +10,11 @@ from wardflow.defaults import EXTRACT_DAY
 from wardflow.functions.times import instant
 from wardflow.operators.keyed import latest
 from wardflow.plans.changes import guards
-from wardflow.plans.changes.blood import component_type
+from wardflow.plans.changes.blood import BLOOD_LOAD_LOG, component_type, load_units
 from wardflow.plans.changes.feed import changes_of, once_each
 from wardflow.plans.changes.phones import CONTACTS, cleaned_phones, log_phone_errors
 from wardflow.plans.purchasing import alerts
-from wardflow.plans.purchasing.pending import PAIR, pending_items
+from wardflow.plans.purchasing.pending import PAIR, pending_items, with_names
 from wardflow.sources.extract import read_tables, stream_table
 from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.scratch import materialize
@@ -52,11 +52,11 @@ def stream_change_guards(
     records, registers = read_tables(spark, data_dir, "atendimento", "cadastro")
 
     def load(batch: MicroBatch) -> None:
-        checked = guards.apply_guards(batch.rows, records, registers, protected_tables)
-        accepted, rejected = checked.where("ds_motivo is null"), once_each(checked.where("ds_motivo is not null"))
-        deaths = once_each(accepted.where(guards.RECORDS_DEATH))
+        checked = materialize(once_each(guards.apply_guards(batch.rows, records, registers, protected_tables)))
+        accepted, rejected = checked.where("ds_motivo is null"), checked.where("ds_motivo is not null")
+        deaths = accepted.where(guards.RECORDS_DEATH)
         warehouse.together(
-            lambda: warehouse.append_new(ACCEPTED_CHANGES, once_each(accepted)),
+            lambda: warehouse.append_new(ACCEPTED_CHANGES, accepted),
             lambda: guards.quarantine(warehouse, rejected, list(guards.REJECTION_MESSAGES), job, batch.time),
             lambda: guards.follow_up_deaths(warehouse, deaths, batch.time),
         )
@@ -83,14 +83,22 @@ def stream_rejected_brand_alerts(
     pending = materialize(pending_items(items, today))
 
     def load(batch: MicroBatch) -> None:
-        rejected = warehouse.unseen(alerts.ALERT_EMAIL_QUEUE, batch.rows.distinct())
-        composed = alerts.compose_alerts(rejected, pending, registers)
-        alerts.queue_alerts(warehouse, composed, batch.time, sender, recipient)
+        rejected = with_names(batch.rows.distinct(), registers)
+        alerts.queue_alerts(warehouse, rejected, pending, batch.time, sender, recipient)
 
     feed = stream_table(spark, data_dir, "log_alteracao", pace.files_per_batch)
     run_stream(alerts.rejections(feed), warehouse, "brand-alerts", load, pace)
-    queue = warehouse.read(alerts.ALERT_EMAIL_QUEUE)
-    return queue.select("nr_alteracao", *PAIR, "qt_itens", "ds_pedidos", "ie_repeticao")
+    return alerts.queued_alerts(warehouse).select("nr_alteracao", *PAIR, "qt_itens", "ds_pedidos", "ie_repeticao")
+
+
+def stream_load_blood_components(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load platelet and red-cell units as their changes arrive, and give the log of each one's success or error."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    feed = changes_of(stream_table(spark, data_dir, "log_alteracao", pace.files_per_batch), "HEMOCOMPONENTE")
+    run_stream(feed, warehouse, "blood-load", lambda batch: load_units(warehouse, batch.rows, batch.time), pace)
+    return warehouse.read(BLOOD_LOAD_LOG).drop("dt_log")
 
 
 def stock_changes(feed: DataFrame) -> DataFrame:
