@@ -1,6 +1,7 @@
 from tests.support import at, deliver, rows_of
 from wardflow.plans.inpatients.discharge import discharge_delay_causes
 from wardflow.plans.inpatients.readmissions import readmissions_within_30_days
+from wardflow.plans.inpatients.wards import daily_ward_census
 
 
 def stay(number: int, start: str, end: str, **columns) -> dict:
@@ -29,3 +30,19 @@ def test_a_delay_is_put_down_to_the_request_that_was_outstanding_last(spark, ext
     ]
     causes = discharge_delay_causes(spark, deliver(extract, atendimento=stays))
     assert rows_of(causes, "tp_item", "qt_horas") == [(None, 1.0), ("EXAME", 4.5)]
+
+
+def test_the_census_counts_who_is_in_which_ward_at_the_stroke_of_midnight(spark, extract):
+    def admitted(number: int, start: str, end: str, *moves: tuple, kind: str = "I") -> dict:
+        entries = [{"ds_setor": ward, "dt_entrada_setor": at(f"2025-03-{time}")} for ward, time in moves]
+        period = {"dt_entrada": at(f"2025-03-{start}"), "dt_alta": at(f"2025-03-{end}")}
+        return {"nr_ficha": number, "ie_tipo": kind, "movimentos": entries} | period
+
+    records = [
+        admitted(1, "01", "04", ("UTI", "03"), ("A", "01 10:00"), ("B", "01 10:00"), (None, "01 11:00")),
+        admitted(2, "02 23:59", "03 00:01", ("UTI", "02 23:59")),
+        admitted(3, "02 00:01", "02 23:59", ("A", "02 00:01")),
+        admitted(4, "01", "04", ("A", "01"), kind="i"),
+    ]
+    census = rows_of(daily_ward_census(spark, deliver(extract, atendimento=records)))
+    assert [(day.day, ward, count) for day, ward, count in census] == [(1, None, 1), (2, "B", 1), (3, "UTI", 2)]

@@ -1,7 +1,9 @@
 import pytest
 
-from tests.support import deliver, final_plan, rows_of, sample_extract
+from tests.support import at, deliver, final_plan, rows_of, sample_extract
 from wardflow.plans.inpatients.discharge import inpatient_discharge_view
+from wardflow.plans.scheduling.arrivals import punctuality
+from wardflow.plans.scheduling.guidance import attendance_guidance
 from wardflow.plans.scheduling.methods import appointment_methods
 from wardflow.plans.scheduling.occupancy import schedule_occupancy
 
@@ -33,3 +35,47 @@ def test_a_view_can_be_queried_by_name_and_its_filter_reaches_the_scan(spark, se
     queried = spark.sql(f"select * from {job.__name__} where {key} = {value}")
     assert f"EqualTo({key},{value})" in final_plan(queried)
     assert rows_of(queried) == [row for row in rows_of(result) if row[result.columns.index(key)] == value]
+
+
+@pytest.mark.parametrize(("tolerance", "flags"), [(0, "SNNNNNN"), (10, "SSSNNNN")])
+def test_arriving_at_the_very_limit_is_punctual(spark, extract, tolerance, flags):
+    start, limit = at("2025-03-01 08:00"), at("2025-03-01 08:10")
+    just_after = [time.replace(microsecond=1) for time in (start, limit)]
+    arrivals = [[limit, None, start], just_after, [limit], just_after[1:], [None], None]
+    appointments = [{"nr_sequencia": n, "dt_agenda": start, "dt_chegadas": times} for n, times in enumerate(arrivals)]
+    deliver(extract, agenda_cliente=[*appointments, {"nr_sequencia": 6, "dt_chegadas": [start]}])
+    earliest = [start, just_after[0], limit, just_after[1], None, None, start]
+    assert rows_of(punctuality(spark, extract, tolerance)) == list(zip(range(7), earliest, flags, strict=True))
+
+
+def test_guidance_prefers_the_classifications_minutes_and_the_treatment_address(spark, extract):
+    def entry(code: int, register: str, **columns) -> dict:
+        return {"nr_sequencia": code, "nm_tabela": register} | columns
+
+    registers = [
+        entry(1, "GRUPO", ie_remoto="s", nr_min_antecedencia=45),
+        entry(2, "GRUPO", ie_remoto="S", nr_min_antecedencia=45),
+        entry(3, "CLASSIFICACAO", cd_grupo=1, nr_min_antecedencia=0),
+        entry(4, "CLASSIFICACAO", cd_grupo=1),
+        entry(5, "CLASSIFICACAO", cd_grupo=2, nr_min_antecedencia=5),
+        entry(6, "SETOR", ds_endereco="Rua A", ds_endereco_tratamento="Rua B"),
+        entry(7, "SETOR", ds_endereco="Rua C"),
+    ]
+    booked = [(1, 3, 6, "TRATAMENTO"), (2, 4, 6, "EXAME"), (3, 4, 7, "TRATAMENTO"), (4, 5, 6, "EXAME"), (5, 1, 3, None)]
+    appointments = [dict(zip(["nr_sequencia", "cd_classificacao", "cd_setor", "tp_agenda"], row)) for row in booked]
+    guidance = rows_of(attendance_guidance(spark, deliver(extract, agenda_cliente=appointments, cadastro=registers)))
+    assert [row[1:4] for row in guidance] == [
+        ("N", 0, "Rua B"),
+        ("N", 45, "Rua A"),
+        ("N", 45, "Rua C"),
+        ("S", None, None),
+        ("N", None, None),
+    ]
+    assert all(str(value) in row[4] for row in guidance for value in row[2:4] if value is not None)
+    assert guidance[3][4] != guidance[4][4] != ""
+
+
+def test_the_methods_of_one_record_are_those_that_the_whole_list_gives_it(spark):
+    extract = sample_extract("sf0.001")
+    row = rows_of(appointment_methods(spark, extract))[0]
+    assert rows_of(appointment_methods(spark, extract, record=row[0])) == [row]

@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from wardflow.plans.changes.blood import blood_stock_by_day, classify_blood_components, load_blood_components
+from wardflow.plans.changes.deaths import register_deaths
 from wardflow.plans.changes.feed import change_feed_gaps, changed_fields_audit, latest_change_per_row
+from wardflow.plans.changes.field_rules import guard_fields_by_rules
 from wardflow.plans.changes.guards import guard_immutable_rows, validate_allowed_values, validate_death_date
 from wardflow.plans.changes.persons import apply_person_changes
 from wardflow.plans.changes.phones import clean_and_load_phones
@@ -18,6 +20,7 @@ from wardflow.plans.chat.quality import message_log_quality
 from wardflow.plans.chat.received import approx_frequent_texts, flatten_received_messages
 from wardflow.plans.chat.topics import message_topics
 from wardflow.plans.identity.duplicates import duplicate_patient_clusters, inherit_identity_from_duplicates
+from wardflow.plans.identity.merging import merge_duplicate_patients
 from wardflow.plans.identity.resolution import identity_conflicts
 from wardflow.plans.identity.routine import (
     identity_register_update,
@@ -37,15 +40,19 @@ from wardflow.plans.inpatients.readmissions import readmissions_within_30_days
 from wardflow.plans.inpatients.wards import daily_ward_census, ward_transfer_flows
 from wardflow.plans.integration.bookings import integrate_appointments, integration_error_log
 from wardflow.plans.integration.cancellations import apply_cancellations, rebooking_after_cancellation
-from wardflow.plans.integration.intake import take_in_booking_files, take_in_cancellation_files
+from wardflow.plans.integration.intake import (
+    stored_cancellation_intake,
+    take_in_booking_files,
+    take_in_cancellation_files,
+)
 from wardflow.plans.integration.lookups import lookup_requests, send_lookups
-from wardflow.plans.integration.matching import match_patients_by_name
+from wardflow.plans.integration.matching import match_patients_by_name, write_back_matched_patients
 from wardflow.plans.integration.numbering import assign_appointment_numbers
 from wardflow.plans.integration.patients import integrate_patients
 from wardflow.plans.integration.reconciliation import integration_reconciliation
 from wardflow.plans.outreach.reminders import appointment_reminders
 from wardflow.plans.outreach.routing import email_address_directory, route_messages
-from wardflow.plans.outreach.rule_tables import collect_recipients
+from wardflow.plans.outreach.rule_tables import collect_recipients, send_by_rule_tables
 from wardflow.plans.purchasing.alerts import rejected_brand_alerts
 from wardflow.plans.purchasing.evaluations import (
     brand_status_history,
@@ -66,6 +73,7 @@ from wardflow.plans.scheduling.reschedules import reschedule_chains
 from wardflow.streaming.changes import (
     stream_blood_stock,
     stream_change_guards,
+    stream_load_blood_components,
     stream_phone_directory,
     stream_rejected_brand_alerts,
 )
@@ -90,7 +98,9 @@ JOBS: dict[str, Job] = {
         change_feed_gaps,
         guard_immutable_rows,
         validate_allowed_values,
+        guard_fields_by_rules,
         validate_death_date,
+        register_deaths,
         apply_person_changes,
         clean_and_load_phones,
         confirmation_outcomes,
@@ -106,6 +116,7 @@ JOBS: dict[str, Job] = {
         message_topics,
         duplicate_patient_clusters,
         inherit_identity_from_duplicates,
+        merge_duplicate_patients,
         identity_conflicts,
         resolve_missing_identity,
         identity_register_update,
@@ -126,9 +137,11 @@ JOBS: dict[str, Job] = {
         rebooking_after_cancellation,
         take_in_booking_files,
         take_in_cancellation_files,
+        stored_cancellation_intake,
         lookup_requests,
         send_lookups,
         match_patients_by_name,
+        write_back_matched_patients,
         assign_appointment_numbers,
         integrate_patients,
         integration_reconciliation,
@@ -136,6 +149,7 @@ JOBS: dict[str, Job] = {
         route_messages,
         email_address_directory,
         collect_recipients,
+        send_by_rule_tables,
         rejected_brand_alerts,
         brand_status_history,
         orders_placed_while_rejected,
@@ -165,6 +179,7 @@ JOBS: dict[str, Job] = {
         stream_change_guards,
         stream_rejected_brand_alerts,
         stream_blood_stock,
+        stream_load_blood_components,
         stream_phone_directory,
         stream_message_history,
         stream_hourly_message_volume,

@@ -57,11 +57,17 @@ def most_booked(appointments: DataFrame, registers: DataFrame, top: int) -> Data
     ).where(F.col("nr_posicao") <= top)
 
 
-def appointment_methods(spark: SparkSession, data_dir: str, option: str | None = None) -> DataFrame:
-    """List each service record's exam methods as readable text: all three lists, or the one that `option` names."""
+def appointment_methods(
+    spark: SparkSession, data_dir: str, option: str | None = None, record: int | None = None
+) -> DataFrame:
+    """List each service record's exam methods as readable text: all three lists, or the one that `option` names.
+
+    With `record`, only that service record's appointments are read.
+    """
     if option is not None and option not in OPTIONS:
         raise ValueError("Opção inválida!")
-    lists = method_lists(*read_tables(spark, data_dir, "agenda_cliente", "cadastro"))
+    appointments, registers = read_tables(spark, data_dir, "agenda_cliente", "cadastro")
+    lists = method_lists(appointments if record is None else appointments.where(F.col("nr_ficha") == record), registers)
     return lists.select("nr_ficha", OPTIONS[option]) if option else lists
 
 
