@@ -65,7 +65,8 @@ def test_hits_match_a_plain_search(spark, benchmark, monkeypatch, settings, broa
 
 def test_only_clean_rows_are_kept(spark, benchmark):
     kept = results(drop_contaminated(documents(spark, ROWS), benchmark))
-    assert in_order((row["doc_id"], row["text"]) for row in kept) == in_order(r for r in ROWS if not plain_search(r[1])[1])
+    clean = [row for row in ROWS if not plain_search(row[1])[1]]
+    assert in_order((row["doc_id"], row["text"]) for row in kept) == in_order(clean)
 
 
 def test_empty_tables(spark, benchmark):

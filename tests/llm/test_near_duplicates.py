@@ -79,7 +79,7 @@ def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
     texts = [replaced(n, 1) for n in range(700)] + [replaced(n, 5) for n in range(700, 1000)]
     texts += [text(prose(2, 80), prose(1000 + n, 20)) for n in range(500)]
     compared, verify = [], near_duplicates._verified
-    monkeypatch.setattr(near_duplicates, "_verified", lambda *given: compared.append(given[0].count()) or verify(*given))
+    monkeypatch.setattr(near_duplicates, "_verified", lambda *args: compared.append(args[0].count()) or verify(*args))
     found = results(group_near_duplicates(documents(spark, list(enumerate(texts)))))
     assert Counter(row["class_size"] for row in found) == {700: 700, 1: 800}
     assert sum(compared) < 20 * len(texts)

@@ -19,8 +19,8 @@ def assert_matches_plain_search(found: list[dict], rows: list, length: int) -> N
     first_seen = {window: id_order(doc_id) for doc_id, content in latest_first for window in windows(content)}
     assert len(found) == len(rows)
     for row in found:
-        words = words_of(row["original"])
-        starts = [at for at, window in enumerate(windows(row["original"])) if first_seen[window] < id_order(row["doc_id"])]
+        words, own_id = words_of(row["original"]), id_order(row["doc_id"])
+        starts = [at for at, window in enumerate(windows(row["original"])) if first_seen[window] < own_id]
         removed = {at for start in starts for at in range(start, start + length)}
         assert (row["n_words"], row["n_removed"]) == (len(words), len(removed))
         assert [at for span in row["removed"] for at in range(span["start"], span["end"])] == sorted(removed)

@@ -3,7 +3,8 @@ with texts as (
     select is_item, id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') as words
-    from (select false as is_item, doc_id as id, text from documents union all select true, item_id, text from benchmark)
+    from (select false as is_item, doc_id as id, text from documents
+          union all select true, item_id, text from benchmark)
 ), item_windows as (
     select id as item_id, least(len(words), 10) as width,
            unnest([array_to_string(words[i:i + 9], ' ') for i in range(1, greatest(len(words) - 8, 2))]) as passage

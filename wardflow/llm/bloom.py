@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.batches import as_lists, bounds_of, ranges
 from wardflow.llm.words import GOLDEN, mix
+from wardflow.session import ship_library
 
 # All bits of an event lie in one 64-bit word, so a probe is one memory access. About 1% of absent events seem present.
 BITS_PER_EVENT = 12
@@ -95,6 +96,7 @@ def build_shards(partial_counts: DataFrame) -> DataFrame:
         words = LogFrequencyFilter.of(keys, counts).words
         yield pa.record_batch({"shard": [group[0].as_py()], "size": [len(words)], "words": [words.tobytes()]})
 
+    ship_library(partial_counts.sparkSession.sparkContext)
     return partial_counts.groupBy("shard").applyInArrow(build, "shard long, size long, words binary")
 
 
@@ -107,7 +109,8 @@ def probe_shards(shards: DataFrame, requests: DataFrame) -> DataFrame:
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = {}
         for batch in batches:
-            for number, start, size in zip(*np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)):
+            runs = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
+            for number, start, size in zip(*runs):
                 rows = batch.slice(start, size)
                 if rows["words"][0].is_valid:
                     words, rows = np.frombuffer(rows["words"][0].as_py(), np.uint64), rows.slice(1)
@@ -117,6 +120,7 @@ def probe_shards(shards: DataFrame, requests: DataFrame) -> DataFrame:
                 levels = as_lists(levels, bounds_of(rows["keys"].value_lengths().to_numpy()))
                 yield pa.record_batch({"asker": rows["asker"], "keys": rows["keys"], "levels": levels})
 
+    ship_library(shards.sparkSession.sparkContext)
     queue = shards.drop("size").unionByName(requests, allowMissingColumns=True)
     queue = queue.repartition("shard").sortWithinPartitions("shard", F.isnull("words"))
     return queue.mapInArrow(answer, "asker long, keys array<long>, levels array<byte>")

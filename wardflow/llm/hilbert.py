@@ -26,8 +26,8 @@ class Curve:
         directions = np.linalg.qr(centred.T @ random.standard_normal((len(sample), AXES)))[0]
         grid = np.arange(1, 2**BITS) / 2**BITS * (1 + LARGEST_SHIFT)
         shifts = random.uniform(0, LARGEST_SHIFT, directions.shape[1])
-        borders = [np.quantile(axis, np.clip(grid - shift, 0, 1)) for axis, shift in zip((sample @ directions).T, shifts)]
-        return cls(directions, np.stack(borders))
+        borders = map(np.quantile, (sample @ directions).T, np.clip(grid - shifts[:, None], 0, 1))
+        return cls(directions, np.stack(list(borders)))
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """Where along the curve each vector's cell lies."""

@@ -26,5 +26,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int)
     # Thinning first keeps the task that takes the smallest draws from reading `size` rows of every partition.
     thinned = known.where(draw < 2 * size / max(known.count(), 1))
     picked = materialize(thinned.orderBy(draw, "doc_id").limit(size))
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).join(broadcast_if_few(picked), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    return texts.join(broadcast_if_few(picked), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))

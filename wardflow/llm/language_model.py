@@ -129,13 +129,13 @@ def with_unigram_baseline(
             sums.select("row", F.explode("rare").alias("word"))
             .join(model.word_counts, "word", "left")
             .groupBy("row")
-            .agg(F.expr("sum(log10(nvl(count, 0) + 0.5D)) as rare_logs"), F.expr("count_if(count is null) as n_unknown"))
+            .agg(F.expr("sum(log10(nvl(count, 0) + 0.5D)) as rare_logs"), F.expr("count_if(count is null) as unseen"))
         )
         logs = F.col("frequent_logs") + F.zeroifnull("rare_logs")
         facts = sums.join(rare_sums, "row", "left").select(
             *KEY,
             "n_tokens",
-            F.expr("n_tokens - nvl(n_unknown, 0) as n_known"),
+            F.expr("n_tokens - nvl(unseen, 0) as n_known"),
             (logs - F.col("n_tokens") * float(np.log10(model.smoothing.unigram_mass))).alias("base_score"),
         )
         return attach(docs, keep(facts.dropDuplicates(KEY)))
@@ -175,7 +175,8 @@ def _words(texts: pa.Array) -> Words:
 def _with_ends(words: Words) -> Words:
     """Close each text with the end token, spelt as a space because no word can be."""
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([" "], words.vocabulary.type)])
-    return Words(vocabulary, np.insert(words.codes, words.bounds[1:], len(vocabulary) - 1), bounds_of(words.lengths + 1))
+    codes = np.insert(words.codes, words.bounds[1:], len(vocabulary) - 1)
+    return Words(vocabulary, codes, bounds_of(words.lengths + 1))
 
 
 def _count_words(batch: pa.RecordBatch) -> list:

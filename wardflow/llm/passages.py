@@ -4,6 +4,7 @@ A window is `min_words` consecutive words. Its anchor is its minimiser: the shor
 hash. Equal windows have equal anchors, wherever they stand, so a window whose anchor occurs in one document only
 cannot repeat in another and needs no index. Consecutive windows with the same anchor form a segment. Copies yield
 equal segments, and each distinct segment is indexed once, on behalf of the first document that has it.
+Segments count as equal if two 64-bit hashes agree, one of their anchor and one of all their words.
 """
 
 import re
@@ -102,7 +103,8 @@ def _spelled(docs: DataFrame, segments: DataFrame, shape: WindowShape) -> DataFr
         starts, *described, windows = batch["wanted"].flatten().flatten()
         lengths = windows.to_numpy() + shape.words - 1
         picked = words.vocabulary.take(words.codes[ranges(words.bounds[owners] + starts.to_numpy(), lengths)])
-        return [batch["id"].take(owners), *described, windows, pc.binary_join(as_lists(picked, bounds_of(lengths)), " ")]
+        texts = pc.binary_join(as_lists(picked, bounds_of(lengths)), " ")
+        return [batch["id"].take(owners), *described, windows, texts]
 
     wanted = segments.groupBy(*KEY).agg(F.expr("collect_list(struct(start, segment, anchor, lead, windows)) as wanted"))
     sources = keyed(docs).join(wanted, KEY).dropDuplicates(KEY)

@@ -74,7 +74,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     has_letter = pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)[words.codes]
     pairs, phrases = words.run_starts(2), words.run_starts(_PHRASE_WORDS)
     distinct, commonest = _variety(words.owners, words.codes, len(texts))
-    phrase_hashes = over_runs(words.hashes, _PHRASE_WORDS)[phrases] >> 32
+    phrase_hashes = over_runs(words.hashes, _PHRASE_WORDS)[phrases]
+    distinct_phrases, _ = _variety(words.owners[phrases], phrase_hashes >> 32, len(texts))
     per_word = [
         words.total(characters),
         words.total(characters <= 3),
@@ -83,7 +84,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         distinct,
         commonest,
         np.bincount(words.owners[pairs], words.codes[pairs] == words.codes[pairs + 1], len(texts)),
-        np.maximum(words.lengths - _PHRASE_WORDS + 1, 0) - _variety(words.owners[phrases], phrase_hashes, len(texts))[0],
+        np.maximum(words.lengths - _PHRASE_WORDS + 1, 0) - distinct_phrases,
     ]
     return np.column_stack([*per_byte, words.lengths, *(values / np.maximum(words.lengths, 1) for values in per_word)])
 

@@ -48,7 +48,7 @@ def _find_repeats(segments: DataFrame, shape: WindowShape) -> DataFrame:
     bundled = placed.join(crowded, "prefix", "left_anti").select(
         F.xxhash64("trunk", bundle).alias("bundle"), *suffixes.columns
     )
-    found = map_groups(bundled, ["bundle"], lambda leaves: _later_leaves(leaves, full_depth), "segment long, offset int")
+    found = map_groups(bundled, ["bundle"], lambda group: _later_leaves(group, full_depth), "segment long, offset int")
     if crowded.isEmpty():
         return found
     # A prefix that is still crowded at full depth is itself a deep node, and its leaves need not meet.
