@@ -67,7 +67,7 @@ def merge_duplicate_patients(spark: SparkSession, data_dir: str, warehouse_dir:
     warehouse = Warehouse(spark, warehouse_dir)
     patients, appointments, records = read_tables(spark, data_dir, "pessoa", "agenda_cliente", "atendimento")
     judged = materialize(judge_clusters(patients))
-    replacements = REPLACED_PATIENTS.conform(judged.where("ds_situacao = 'UNIFICADO' and cd_pessoa != cd_pessoa_mestre"))
+    replacements = REPLACED_PATIENTS.conform(judged.where("ds_situacao = 'UNIFICADO' and cd_pessoa > cd_pessoa_mestre"))
     warehouse.together(
         lambda: warehouse.replace(MERGED_PATIENTS, merged_register(judged)),
         lambda: warehouse.replace(REPLACED_PATIENTS, replacements),

@@ -130,4 +130,5 @@ def rejected_brand_alerts(
     if on_transition_only:
         rejected = rejected.where("ie_repeticao = 'N'")
     queue_alerts(warehouse, rejected, pending_items(items, now.date()), now, sender, recipient, distinct_orders)
-    return queued_alerts(warehouse).select("nr_alteracao", *PAIR, "qt_itens", "ds_pedidos", "ds_titulo", "ds_body_email")
+    queue = queued_alerts(warehouse)
+    return queue.select("nr_alteracao", *PAIR, "qt_itens", "ds_pedidos", "ds_titulo", "ds_body_email")

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     ),
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of long texts on its way to Python is held several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.ui.enabled": "false",
 }
 
