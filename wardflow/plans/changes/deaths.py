@@ -10,7 +10,7 @@ from wardflow.functions.times import instant
 from wardflow.operators.keyed import lookup
 from wardflow.operators.ordered import nearest, running
 from wardflow.plans.changes.feed import changes_of
-from wardflow.plans.changes.guards import check_deaths, follow_up_deaths, quarantine
+from wardflow.plans.changes.guards import DEATH_REFUSALS, check_deaths, follow_up_deaths, quarantine
 from wardflow.plans.identity.register import PATIENTS, stored_patients
 from wardflow.sources.extract import read_tables
 from wardflow.sources.schemas import SCHEMAS
@@ -79,7 +79,7 @@ def register_deaths(
         lambda: warehouse.replace(PATIENTS, updated),
         lambda: warehouse.replace(SCHEDULE, schedule),
         lambda: follow_up_deaths(warehouse, changes.where("records_death and ds_motivo is null"), now),
-        lambda: quarantine(warehouse, rejected, ["FICHA_ABERTA", "SEM_PERMISSAO"], "register_deaths", now),
+        lambda: quarantine(warehouse, rejected, DEATH_REFUSALS, "register_deaths", now),
     )
     released = warehouse.read(SCHEDULE).where("ie_liberado = 'S'").groupBy("cd_pessoa").count()
     return outcomes.join(released, "cd_pessoa", "left").selectExpr(*outcomes.columns, "nvl(count, 0) as qt_liberados")

@@ -30,6 +30,9 @@ REJECTION_MESSAGES = {
     "FICHA_ABERTA": "Óbito não registrado: encerre antes os atendimentos em aberto do paciente.",
     "SEM_PERMISSAO": "Óbito não registrado: o usuário '{nm_usuario}' não tem permissão para registrá-lo.",
 }
+DEATH_REFUSALS = ("FICHA_ABERTA", "SEM_PERMISSAO")
+# The reasons that `apply_guards` can give.
+GUARD_REASONS = ("IMUTAVEL", "VALOR_INVALIDO", *DEATH_REFUSALS)
 
 RECORDS_DEATH = (
     "nm_tabela = 'PESSOA' and ie_operacao = 'UPDATE' and depois.dt_obito is not null and antes.dt_obito is null"
@@ -178,7 +181,7 @@ def validate_death_date(
     refused = deaths.where("ds_motivo is not null")
     warehouse.together(
         lambda: follow_up_deaths(warehouse, deaths.where("ds_motivo is null"), now),
-        lambda: quarantine(warehouse, refused, ["FICHA_ABERTA", "SEM_PERMISSAO"], "validate_death_date", now),
+        lambda: quarantine(warehouse, refused, DEATH_REFUSALS, "validate_death_date", now),
     )
     other_updates = (
         changes_of(feed, "PESSOA", "UPDATE")

@@ -57,7 +57,7 @@ def stream_change_guards(
         deaths = accepted.where(guards.RECORDS_DEATH)
         warehouse.together(
             lambda: warehouse.append_new(ACCEPTED_CHANGES, accepted),
-            lambda: guards.quarantine(warehouse, rejected, list(guards.REJECTION_MESSAGES), job, batch.time),
+            lambda: guards.quarantine(warehouse, rejected, guards.GUARD_REASONS, job, batch.time),
             lambda: guards.follow_up_deaths(warehouse, deaths, batch.time),
         )
 
