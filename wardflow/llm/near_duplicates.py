@@ -79,24 +79,24 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The keys in classes of several rows, with class_id, class_size, is_first and the key's number of `copies`."""
     with workspace(docs.sparkSession) as keep:
         signed = materialize(_signed(docs, similarity))
-        nodes = materialize(earliest(signed, ["digest"], KEY).withColumn("node", F.monotonically_increasing_id()))
+        nodes = earliest(signed, ["digest"], KEY, F.count("*").alias("rows"))
+        nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
         members = materialize(_shared_buckets(nodes))
-        candidates = materialize(nodes.join(members.select("node").distinct(), "node").select(*KEY, "node"))
-        texts = materialize(keyed(docs).join(broadcast_if_few(candidates), KEY).select("node", "text").distinct())
+        candidates = broadcast_if_few(members.where("is_first_bucket").select(*KEY, "node"))
+        texts = materialize(keyed(docs).join(candidates, KEY).select("node", "text").distinct())
 
         links = materialize(_verified(_pairs_with_centres(members), texts, similarity))
         components = _components(links)
-        undecided = _in_components(_undecided_nodes(members, components), components).join(texts, "node")
-        pairs = _pairs_by_prefix(materialize(_prefixes(undecided, similarity)), similarity.threshold)
-        further_links = materialize(_verified(pairs, texts, similarity))
+        prefixes = materialize(_prefixes(_undecided_nodes(members, components).join(texts, "node"), similarity))
+        further_links = materialize(_verified(_pairs_by_prefix(prefixes, similarity.threshold), texts, similarity))
         if not further_links.isEmpty():
             components = _components(links.union(further_links))
 
-        labelled = _in_components(nodes.select("digest", "node"), components)
-        rows = materialize(lookup(signed.groupBy(*KEY, "digest").count(), labelled, "digest").drop("digest", "node"))
-        summaries = rows.groupBy("component").agg(F.min(F.struct(*KEY)).alias("head"), F.sum("count").alias("size"))
+        labelled = _in_components(nodes, components)
+        sizes = labelled.groupBy("component").agg(F.min(F.struct(*KEY)).alias("head"), F.sum("rows").alias("size"))
+        classes = lookup(labelled.select("digest", "component"), sizes.where("size > 1"), "component", "inner")
         return keep(
-            lookup(rows, summaries.where("size > 1"), "component", "inner").selectExpr(
+            lookup(signed.groupBy(*KEY, "digest").count(), classes, "digest", "inner").selectExpr(
                 *KEY,
                 f"nullif(head.id, {NO_ID}) as class_id",
                 "size as class_size",
@@ -123,16 +123,21 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The (bucket, node, size) of buckets with several nodes."""
+    """The members of buckets with several nodes: bucket, size, node, its key, and its `mates` over all its buckets."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return lookup(members, sizes, "bucket", "inner")
+    own = Window.partitionBy("node")
+    return (
+        lookup(members, sizes, "bucket", "inner")
+        .withColumn("mates", F.sum("size").over(own))
+        .withColumn("is_first_bucket", F.col("bucket") == F.min("bucket").over(own))
+        .join(nodes.select("node", *KEY), "node")
+    )
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Pair each node with its buckets' centres. The original of many edited copies has the most bucket mates."""
-    mates = members.groupBy("node").agg(F.sum("size").alias("mates"))
-    centres = members.join(mates, "node").groupBy("bucket").agg(F.expr("max(struct(mates, node)).node as centre"))
+    centres = members.groupBy("bucket").agg(F.expr("max(struct(mates, node)).node as centre"))
     return lookup(members, centres, "bucket").where("node != centre").selectExpr("centre as a", "node as b").distinct()
 
 
@@ -149,28 +154,32 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 def _undecided_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
     """The nodes of buckets that have unverified pairs and hold several classes."""
-    labelled = materialize(_in_components(members.where("size > 2"), components))
+    labelled = _in_components(members.where("size > 2"), components)
     mixed = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) as mixed")).where("mixed")
-    return lookup(labelled, mixed, "bucket", "left_semi").select("node").distinct()
+    return lookup(labelled, mixed, "bucket", "left_semi").select("node", "component", "mates").distinct()
 
 
 def _prefixes(undecided: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the rarest one that a node shares with a similar node of another class.
 
     Each comes with the number (`remaining`) and the weight (`rest`) of the node's shingles that are no rarer, which is
-    all that the two could then share, and with the node's `total` weight.
+    all that the two could then share, and with the node's `total` weight. `is_outsider` marks the nodes outside the
+    class of the shingle's most central holder, which is its largest class or close to it.
     """
 
     def unfold(batch: pa.RecordBatch) -> list:
         shingles, weights = zip(*similarity.weighted_shingles(batch["text"]))
         owners = np.repeat(np.arange(len(batch)), list(map(len, shingles)))
-        nodes, totals = batch.select(["node", "component"]).take(owners), np.array(list(map(np.sum, weights)))
+        nodes, totals = batch.drop_columns("text").take(owners), np.array(list(map(np.sum, weights)))
         return [*nodes.columns, totals[owners], np.concatenate(shingles).view(np.int64), np.concatenate(weights)]
 
-    schema = "node long, component long, total long, shingle long, weight long"
+    schema = "node long, component long, mates long, total long, shingle long, weight long"
     shingles = materialize(map_slices(undecided, unfold, schema))
     spread = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.expr("min(component) < max(component) as mixed")
+        F.count("*").alias("holders"),
+        F.expr("min(component) < max(component) as mixed"),
+        # One number rather than a struct breaks the ties, so that Spark can aggregate without sorting.
+        F.expr(f"max_by(component, cast(mates as decimal(17)) * {2**63} + component) as main"),
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     commonest_first = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -178,7 +187,7 @@ def _prefixes(undecided: DataFrame, similarity: Similarity) -> DataFrame:
         lookup(shingles, spread.where("holders > 1"), "shingle", "inner")
         .withColumns({"remaining": F.count("*").over(commonest_first), "rest": F.sum("weight").over(commonest_first)})
         .where(F.col("mixed") & (F.col("rest") >= (similarity.threshold - _ROUNDING) * F.col("total")))
-        .select("node", "component", "shingle", "remaining", "rest", "total")
+        .selectExpr("node", "component", "shingle", "remaining", "rest", "total", "component != main as is_outsider")
     )
 
 
@@ -186,23 +195,20 @@ def _pairs_by_prefix(prefixes: DataFrame, threshold: float) -> DataFrame:
     """The pairs from different classes that share a prefix shingle and may reach the threshold.
 
     If the shared shingles are the parts X and Y of two texts' weights, the similarity is at most 1 / (1/X + 1/Y - 1).
-    That bound needs only each side's three numbers, so it is tested between the distinct triples of a shingle, which
-    stay few however many nodes have them. A shingle's largest class is never paired with itself.
+    That bound needs only each side's three numbers, so it is tested against the distinct triples of a shingle, which
+    stay few however many nodes have them. One node of every pair is an outsider, so no large class meets itself.
     """
     profile = ["shingle", "remaining", "rest", "total"]
     other_profile = ["shingle", *(f"other_{name}" for name in profile[1:])]
     others = prefixes.select("node", "component", *profile).toDF("other_node", "other_component", *other_profile)
-    largest = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
-    largest = largest.agg(F.expr("max(struct(count, component)).component as largest"))
-    outsiders = materialize(lookup(prefixes, largest, "shingle").where("component != largest"))
 
     def inverse_share(side: str) -> str:
         return f"{side}total / ({side}rest - {side}remaining + least(remaining, other_remaining))"
 
     within_reach = F.expr(f"{inverse_share('')} + {inverse_share('other_')} - 1") <= 1 / (threshold - _ROUNDING)
-    matching = outsiders.select(*profile).distinct().join(others.select(*other_profile).distinct(), "shingle")
+    matching = prefixes.where("is_outsider").join(others.select(*other_profile).distinct(), "shingle")
     return (
-        lookup(lookup(outsiders, matching.where(within_reach), profile, "inner"), others, other_profile, "inner")
+        lookup(matching.where(within_reach), others, other_profile, "inner")
         .where("component != other_component")
         .selectExpr("least(node, other_node) as a", "greatest(node, other_node) as b")
         .distinct()
@@ -214,7 +220,7 @@ def _components(links: DataFrame) -> DataFrame:
     parts = links.count() // LINKS_PER_TASK + 1
     dealt = links.withColumn("part", F.pmod(F.xxhash64("a", "b"), F.lit(parts)))
     stars = materialize(map_groups(dealt, ["part"], _stars, "node long, component long"))
-    return stars if parts == 1 else materialize(connected_components(stars.toDF("a", "b")))
+    return broadcast_if_few(stars if parts == 1 else materialize(connected_components(stars.toDF("a", "b"))))
 
 
 def _stars(links: pa.Table) -> list[np.ndarray]:
