@@ -31,8 +31,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document has, keep `n_chars` true, and drop a text that loses every word."""
     cut = dedup_by_suffix_array(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("others")))
-    kept = cut.where("n_removed = 0 or n_removed < n_words").select("others.*", "text").to(docs.schema.toNullable())
-    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("others.n_chars"))
+        cut = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
+    return cut.where("n_removed = 0 or n_removed < n_words").select("others.*", "text").to(docs.schema.toNullable())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
