@@ -115,14 +115,14 @@ def _spans(occurrences: DataFrame, segments: DataFrame, repeats: DataFrame, shap
     """Per document, what repeats: all of a segment that an earlier document has, else the windows that were found."""
     # Any two windows of a segment overlap, so those found cover one stretch.
     found = repeats.groupBy("segment").agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest"))
-    verdicts = segments.selectExpr(*_SEGMENT, "segment", "id as first").join(found, "segment", "left")
+    judged = segments.selectExpr(*_SEGMENT, "segment", "id as first").join(found, "segment", "left")
 
     def span(first: str, last: str) -> str:
         return f"named_struct('start', start + {first}, 'end', start + {last} + {shape.words})"
 
     repeated = f"if(id > first, {span('0', 'windows - 1')}, {span('lowest', 'highest')})"
     return (
-        lookup(occurrences, verdicts, _SEGMENT, "inner")
+        lookup(occurrences, judged, _SEGMENT, "inner")
         .where("id > first or lowest is not null")
         .groupBy(*KEY)
         .agg(F.expr(f"sort_array(collect_set({repeated})) as removed"))
