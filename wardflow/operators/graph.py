@@ -65,7 +65,7 @@ def nearest_labels(edges: DataFrame, labels: DataFrame, starts: DataFrame) -> Da
     node; `labels`, the number of distinct labels at that distance; and `label`, the smallest of them.
 
     Corridors, the chains of nodes with two neighbours, are crossed in one step whatever their length. Those that lead
-    to no label and no junction are peeled off, which turns junctions into corridors; each round halves the dead ends.
+    to no label and no junction are peeled off, which turns junctions into corridors; each pass halves the dead ends.
     The search proper visits only the junctions that remain. What it spreads is the name of a pool of labels, not the
     labels, so a node with many labels and many neighbours does not multiply the two.
     """

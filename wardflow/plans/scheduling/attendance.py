@@ -17,17 +17,21 @@ from wardflow.sources.scratch import materialize
 _CHRONOLOGICAL = ["dt_agenda", "nr_sequencia"]
 
 
-def attendance_sheets(appointments: DataFrame, patients: DataFrame, today: date) -> DataFrame:
-    """For each place and past day, the HTML lists of the registered patients who came and who did not."""
+def sheet_lines(appointments: DataFrame, patients: DataFrame, today: date) -> DataFrame:
+    """The HTML line of each past appointment of a registered patient, and whether they came."""
     line = fill("{time} {name}<br>", time=clock_text("dt_agenda"), name=escape_html("nm_pessoa"))
     placed = _past(appointments, today).where(f"{STANDING} and nr_seq_local is not null")
-    lines = materialize(
+    return (
         lookup(placed, patients, "cd_pessoa", "inner")
         .withColumns({"day": day_of("dt_agenda"), "came": F.expr(ATTENDED), "line": line})
         .select("nr_seq_local", "day", *_CHRONOLOGICAL, "came", "line")
     )
+
+
+def attendance_sheets(appointments: DataFrame, patients: DataFrame, today: date) -> DataFrame:
+    """For each place and past day, the HTML lists of the registered patients who came and who did not."""
     sheets = concat_in_order(
-        lines,
+        materialize(sheet_lines(appointments, patients, today)),
         ["nr_seq_local", "day"],
         _CHRONOLOGICAL,
         {"ds_presentes": F.expr("if(came, line, null)"), "ds_ausentes": F.expr("if(came, null, line)")},
