@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs run best under."""
 
 import shutil
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -41,7 +42,7 @@ def ship_library(context: SparkContext) -> TemporaryDirectory:
     """
     package, folder = Path(__file__).parent, TemporaryDirectory()
     if package.is_dir():
-        archive = Path(folder.name).resolve() / f"{package.name}-for-workers"
+        archive = Path(folder.name).resolve() / f"{package.name}-{uuid.uuid4().hex}"
         context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
     return folder
 
