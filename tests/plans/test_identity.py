@@ -10,6 +10,7 @@ from wardflow.plans.identity.register import PATIENTS
 from wardflow.plans.identity.report import write_document
 from wardflow.plans.identity.routine import (
     IDENTITY_LOG,
+    IdentityRoutine,
     identity_register_update,
     identity_run_report,
     identity_scheduled_runs,
@@ -170,6 +171,26 @@ def test_a_run_can_be_given_its_number_and_later_ones_go_on_from_there(spark, ho
         resolve_missing_identity(spark, hospital, warehouse.path, at("2025-04-15"), nr_processamento=7)
 
 
+def test_the_totals_of_a_run_stand_under_the_number_that_it_was_given(spark, hospital, warehouse):
+    times = [at("2025-04-01"), at("2025-04-08")]
+    resolve_missing_identity(spark, hospital, warehouse.path, times[0], nr_processamento=40)
+    totals = identity_scheduled_runs(spark, hospital, warehouse.path, times)
+    assert rows_of(totals) == [(40, times[0], 2, 1), (41, times[1], 0, 1)]
+
+
+def test_a_change_applied_in_the_middle_of_a_run_is_not_undone_by_it(spark, hospital, warehouse):
+    deliver(
+        hospital,
+        log_alteracao=[change(1, "PESSOA", "UPDATE", after={"ie_sexo": "F"}, cd_pessoa="10")],
+        cadastro=[{"nr_sequencia": 1, "nm_tabela": "SEXO", "ds_nome": "F"}],
+    )
+    routine = IdentityRoutine(spark, hospital, warehouse.path)
+    run = routine.resolve(at("2025-04-01"))
+    apply_person_changes(spark, hospital, warehouse.path)
+    routine.update_register(run)
+    assert rows_of(warehouse.read(PATIENTS).where("cd_pessoa = '10'"), "identificador_dw", "ie_sexo") == [(100, "F")]
+
+
 def test_duplicates_are_merged_unless_their_identities_conflict(spark, extract, warehouse, stop_before_commit):
     patients = [
         {"cd_pessoa": "10", "nm_pessoa": "", "nr_cns": 1, "identificador_dw": 0, "nr_prontuario": 5},

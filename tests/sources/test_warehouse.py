@@ -71,6 +71,17 @@ def test_a_replacement_that_was_overtaken_fails_instead_of_hiding_the_other_writ
     assert rows_of(warehouse.read(LOG)) == [(2, 2)]
 
 
+def test_a_rebuild_that_was_overtaken_starts_again_from_the_other_write(spark, warehouse):
+    def doubled():
+        rows = warehouse.read(LOG).selectExpr("id", "2 * amount as amount")
+        Warehouse(spark, warehouse.path).append(LOG, frame(spark, SCHEMA, [(2, 2)]), "rival")
+        return rows
+
+    warehouse.append(LOG, frame(spark, SCHEMA, [(1, 1)]))
+    warehouse.rebuild(LOG, doubled)
+    assert rows_of(warehouse.read(LOG)) == [(1, 2), (2, 4)]
+
+
 @pytest.mark.parametrize(("method", "ids"), [(Warehouse.append, [0, 0, 1, 2]), (Warehouse.append_new, [0, 1, 2])])
 def test_two_writers_that_commit_at_the_same_instant_both_land(spark, warehouse, monkeypatch, method, ids):
     claim, both_ready = warehouse_module.claim, threading.Barrier(2, timeout=60)

@@ -73,10 +73,13 @@ def register_deaths(
         )
     )
     dates = outcomes.selectExpr("cd_pessoa", "dt_obito", "nr_alteracao as nr_alteracao_obito")
-    updated = stored_patients(warehouse, patients).drop(*dates.columns[1:]).join(dates, "cd_pessoa", "left")
+
+    def updated() -> DataFrame:
+        return stored_patients(warehouse, patients).drop(*dates.columns[1:]).join(dates, "cd_pessoa", "left")
+
     schedule = release_appointments(appointments, outcomes.where("dt_obito is not null"), now)
     warehouse.together(
-        lambda: warehouse.replace(PATIENTS, updated),
+        lambda: warehouse.rebuild(PATIENTS, updated),
         lambda: warehouse.replace(SCHEDULE, schedule),
         lambda: follow_up_deaths(warehouse, changes.where("records_death and ds_motivo is null"), now),
         lambda: quarantine(warehouse, rejected, DEATH_REFUSALS, "register_deaths", now),

@@ -41,7 +41,7 @@ def apply_person_changes(
     accepted = checked.where("ie_operacao = 'DELETE' or ds_permitidos is null")
     with_values = checked.where("ie_operacao != 'DELETE'")
     warehouse.together(
-        lambda: warehouse.replace(PATIENTS, merge_changes(stored_patients(warehouse, patients), accepted)),
+        lambda: warehouse.rebuild(PATIENTS, lambda: merge_changes(stored_patients(warehouse, patients), accepted)),
         lambda: quarantine_invalid_values(warehouse, with_values, "apply_person_changes", now),
     )
     remaining = warehouse.read(PATIENTS).where(NOT_REMOVED)

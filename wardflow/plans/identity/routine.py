@@ -101,9 +101,13 @@ class IdentityRoutine:
         return run
 
     def update_register(self, run: Run) -> None:
-        """Store the identities that the run found."""
+        """Store the identities that the run found, on top of whatever other jobs have stored since it began."""
+
+        def updated() -> DataFrame:
+            return apply_outcomes(stored_patients(self.warehouse, self._extracted_patients), self.log(run))
+
         if run.label not in self.warehouse.labels(PATIENTS):
-            self.warehouse.replace(PATIENTS, apply_outcomes(self._patients(), self.log(run)), run.label)
+            self.warehouse.rebuild(PATIENTS, updated, run.label)
             self._register = self.warehouse.read(PATIENTS)
 
     def mail_report(self, run: Run, lines: DataFrame, recipient: str) -> None:
@@ -189,8 +193,8 @@ def identity_scheduled_runs(
     routine = IdentityRoutine(spark, data_dir, warehouse_dir)
     for time in sorted(schedule):
         routine.run(time, recipient)
-    times = F.array(*(instant(run.time) for run in routine.runs()))
-    runs = spark.tvf.posexplode(times).selectExpr("pos + 1L as nr_processamento", "col as dt_execucao")
+    runs = F.array(*(F.struct(F.lit(run.number), instant(run.time)) for run in routine.runs()))
+    runs = spark.tvf.inline(runs.cast("array<struct<nr_processamento: bigint, dt_execucao: timestamp_ntz>>"))
     totals = (
         routine.warehouse.read(IDENTITY_LOG)
         .groupBy("nr_processamento")

@@ -122,10 +122,15 @@ class Warehouse:
         self.append(table, table.merge(table.conform(rows)), label)
 
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:
-        """Make the rows the whole table. They may derive from it, so this fails if another writer gets in first."""
+        """Make the rows the whole table. Rather than hide a write that gets in first, this fails."""
         if not self._write(table, lambda: rows, label, replace=True):
             raise RuntimeError(f"Another job wrote to {table.name} meanwhile. Nothing was changed; run this one again.")
 
+    def rebuild(self, table: Table, derive_rows: Callable[[], DataFrame], label: str = "") -> None:
+        """Replace the table by rows that depend on it. If another writer gets in first, they are derived again."""
+        while not self._write(table, derive_rows, label, replace=True):
+            pass
+
     def together(self, *writes: Callable[[], None]) -> None:
         """Run writes to different tables as concurrent Spark jobs, and wait for all of them."""
         with ThreadPoolExecutor(len(writes)) as pool:
