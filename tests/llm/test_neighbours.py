@@ -37,6 +37,23 @@ def test_recall_against_brute_force_with_windows_no_wider_than_the_data_needs(sp
     assert reaches[0] <= widest_reach
 
 
+def test_a_block_that_many_queries_reach_is_searched_in_bounded_groups(spark, monkeypatch):
+    for name, value in {"LEAST_REACH": 300, "RANKS_PER_BLOCK": 50, "QUERIES_PER_GROUP": 40}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    sizes, map_groups = [], neighbours.map_groups
+
+    def measured(rows, keys, *given):
+        sizes.extend(row["count"] for row in rows.groupBy(keys).count().collect())
+        return map_groups(rows, keys, *given)
+
+    monkeypatch.setattr(neighbours, "map_groups", measured)
+    points = np.random.default_rng(1).normal(size=(300, 8))
+    found = nearest_neighbours(frame(spark, VECTORS, list(enumerate(points.tolist()))), F.lit(True), 3, curves=2)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert [row[2] for row in rows_of(found)] == np.argsort(-units @ units.T)[:, 1:4].ravel().tolist()
+    assert max(sizes) <= 50 + 1.5 * 40
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), *((n, [1.0, 0.0]) for n in range(10, 60))]

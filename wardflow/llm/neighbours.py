@@ -26,6 +26,10 @@ CALIBRATION_QUERIES = 256
 # The ranks on either side of a query that are always searched.
 LEAST_REACH = 128
 RANKS_PER_BLOCK = 8192
+# A block that more queries can reach is searched in several groups, each of about this many of them at most.
+QUERIES_PER_GROUP = 16_384
+_QUERIES_PER_PRODUCT = 64
+_ROUNDING = 1e-12
 
 _SCORED = "asker long, entry long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -133,29 +137,40 @@ def _calibrated_reach(entries: DataFrame, ranks: DataFrame, width: int, k: int,
 
 
 def _search_windows(entries: DataFrame, ranks: DataFrame, size: int, width: int, reach: int, k: int) -> DataFrame:
-    """Send each query to the blocks of ranks that its window touches, and give its best k + 1 entries in each."""
-
-    def search(rows: pa.Table) -> list:
-        rows = rows.sort_by("position")
-        numbers, positions = rows["entry"].to_numpy(), rows["position"].to_numpy()
-        units, start = _unit_rows(rows["vector"], width), rows["block"][0].as_py() * RANKS_PER_BLOCK
-        found = [(numbers[:0], numbers[:0], np.empty(0))]
-        for query in np.flatnonzero(rows["asked"].to_numpy()):
-            window = np.clip([positions[query] - reach, positions[query] + reach + 1], start, start + RANKS_PER_BLOCK)
-            near = slice(*np.searchsorted(positions, window))
-            # Unlike a matrix product, this gives a pair the very same score in whichever window it is found.
-            scores = np.einsum("ij,j->i", units[near], units[query])
-            best = np.flatnonzero(scores >= np.sort(scores)[-k - 1 :][0])
-            best = best[np.lexsort((numbers[near][best], -scores[best]))[: k + 1]]
-            found.append((np.full(len(best), numbers[query]), numbers[near][best], scores[best]))
-        return [np.concatenate(column) for column in zip(*found)]
+    """Send each query to the blocks of ranks that its window touches, and give its best k + 1 entries in each.
 
-    def block(step: int) -> str:
-        return f"least(greatest(position + if(asked, {step}, 0), 0), {size - 1}) div {RANKS_PER_BLOCK}"
+    The wider the windows, the more queries reach a block. They are dealt into shares, each with a copy of the block.
+    """
+    shares = min(entries.where("asked").count(), RANKS_PER_BLOCK + 2 * reach) // QUERIES_PER_GROUP + 1
 
-    visits = ranks.join(entries.drop("ids"), "entry")
-    visits = visits.selectExpr("*", f"explode(sequence({block(-reach)}, {block(reach)})) as block")
-    return map_groups(visits, ["curve", "block"], search, _SCORED)
+    def block(step: int) -> str:
+        return f"least(greatest(position + {step}, 0), {size - 1}) div {RANKS_PER_BLOCK}"
+
+    copies = f"transform(sequence(0, {shares - 1}), n -> struct({block(0)} as block, n as share, false as asks))"
+    reached = f"if(asked, sequence({block(-reach)}, {block(reach)}), array())"
+    visits = f"transform({reached}, n -> struct(n as block, pmod(hash(entry), {shares}) as share, true as asks))"
+    dealt = ranks.join(entries, "entry").selectExpr(*ranks.columns, "vector", f"inline({copies} || {visits})")
+    return map_groups(dealt, ["curve", "block", "share"], lambda rows: _rerank(rows, width, reach, k + 1), _SCORED)
+
+
+def _rerank(rows: pa.Table, width: int, reach: int, count: int) -> list[np.ndarray]:
+    """For each row that `asks`, the `count` most similar of the block's entries that lie within its window."""
+    rows = rows.sort_by([("asks", "ascending"), ("position", "ascending")])
+    numbers, positions, asks = (rows[name].to_numpy() for name in ("entry", "position", "asks"))
+    units, first_query = _unit_rows(rows["vector"], width), np.count_nonzero(~asks)
+    starts, ends = np.searchsorted(positions[:first_query], [positions - reach, positions + reach + 1])
+    found = [(numbers[:0], numbers[:0], np.empty(0))]
+    for first in range(first_query, len(rows), _QUERIES_PER_PRODUCT):
+        queries, origin = slice(first, first + _QUERIES_PER_PRODUCT), starts[first]
+        for query, products in enumerate(units[queries] @ units[origin : ends[queries][-1]].T, first):
+            window = products[starts[query] - origin : ends[query] - origin]
+            cut = max(len(window) - count, 0)
+            near = starts[query] + np.flatnonzero(window >= np.partition(window, cut)[cut] - _ROUNDING)
+            # Unlike the matrix product, this gives a pair the very same score in whichever window it is found.
+            scores = np.einsum("ij,j->i", units[near], units[query])
+            best = np.lexsort((numbers[near], -scores))[:count]
+            found.append((np.full(len(best), numbers[query]), numbers[near[best]], scores[best]))
+    return [np.concatenate(column) for column in zip(*found)]
 
 
 def _best(scored: DataFrame, asker: str, candidate: str, count: int) -> DataFrame:
