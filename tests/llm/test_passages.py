@@ -3,7 +3,8 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, id_order, prose, results, text, words_of
-from wardflow.llm import suffix_array, suffix_tree
+from tests.support import final_plan
+from wardflow.llm import frames, suffix_array, suffix_tree
 from wardflow.llm.suffix_array import dedup_by_suffix_array
 from wardflow.llm.suffix_tree import dedup_by_suffix_tree
 
@@ -66,6 +67,18 @@ def test_texts_of_two_words_repeat_in_every_way_and_crowd_every_group(spark, mon
     assert sum(0 < row["n_removed"] < row["n_words"] for row in found) > 20
 
 
+def test_spans_too_many_to_broadcast_are_shuffled_and_a_filter_does_not_cut_twice(spark, monkeypatch, settings):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 2)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    one, two, three = (prose(seed, 50) for seed in range(3))
+    rows = [(1, text(one)), (2, text(two)), (3, text(three)), (4, text(one, two, ["kept"], three)), (5, text(two))]
+    left = dedup_by_suffix_array(documents(spark, rows)).where("n_removed > 0 and n_removed < n_words")
+    left = left.select("doc_id", "text", "removed")
+    plan = final_plan(left)
+    assert (plan.count("ArrowEvalPython"), plan.count("Broadcast")) == (1, 0)
+    assert left.collect() == [(4, "kept ", [(0, 100), (101, 151)])]
+
+
 @both_indexes
 def test_an_empty_table(spark, dedup):
     assert cut(spark, dedup, []) == []

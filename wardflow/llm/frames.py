@@ -59,9 +59,13 @@ def unused_name(rows: DataFrame, name: str = "_passing") -> str:
     return name
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark stored rows of a fixed width for broadcast if they are few enough. More of them are joined by shuffle."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def broadcast_if_few(rows: DataFrame, listed: str | None = None) -> DataFrame:
+    """Mark stored rows for broadcast if they are few enough. More of them are joined by shuffle.
+
+    The rows have a fixed width, apart from the list column `listed`, each of whose elements counts as one more row.
+    """
+    size = rows.agg(F.zeroifnull(F.sum(F.size(listed) + 1))).first()[0] if listed else rows.count()
+    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows
 
 
 @contextmanager

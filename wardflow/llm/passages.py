@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import as_lists, bounds_of, map_slices, per_row, ranges
-from wardflow.llm.frames import KEY, KEY_SCHEMA, attach, keyed, with_fields, workspace
+from wardflow.llm.frames import KEY, KEY_SCHEMA, attach, broadcast_if_few, keyed, whole_text, workspace
 from wardflow.llm.words import Words, chain, over_runs
 from wardflow.operators.keyed import earliest, lookup
 from wardflow.sources.scratch import materialize
@@ -26,8 +26,8 @@ from wardflow.sources.scratch import materialize
 MIN_WORDS = 50
 
 _SEGMENT = ["anchor", "digest"]
+_WORD = r"[^ \t-\r]+"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,16 @@ def remove_passages(docs: DataFrame, min_words: int, find_repeats: RepeatFinder)
         segments = materialize(segments.withColumn("segment", F.monotonically_increasing_id()))
         repeats = materialize(find_repeats(_spelled(docs, segments, shape), shape))
         spans = keep(_spans(occurrences, segments, repeats, shape))
-    result = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
-    return with_fields(attach(docs, spans), per_row(_cut, result, F.col("text").cast("string"), "removed"))
+    text = F.col("text").cast("string")
+    # Only the texts that lose words travel to Python, and a filter on the counts does not need the cut at all.
+    cut = per_row(_cut, "string", F.when(F.isnotnull("removed"), text), "removed")
+    results = {
+        "text": F.coalesce(cut, text),
+        "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
+        "n_removed": F.expr("nvl(aggregate(removed, 0L, (total, span) -> total + span.end - span.start), 0)"),
+        "removed": F.coalesce("removed", F.array()),
+    }
+    return attach(docs, broadcast_if_few(spans, "removed")).withColumns(results)
 
 
 def _shared_segments(docs: DataFrame, shape: WindowShape) -> DataFrame:
@@ -125,31 +133,25 @@ def _spans(occurrences: DataFrame, segments: DataFrame, repeats: DataFrame, shap
         lookup(occurrences, judged, _SEGMENT, "inner")
         .where("id > first or lowest is not null")
         .groupBy(*KEY)
-        .agg(F.expr(f"sort_array(collect_set({repeated})) as removed"))
+        .agg(F.expr(f"sort_array(collect_set({repeated})) as spans"))
+        .select(*KEY, _merged("spans").alias("removed"))
     )
 
 
-def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    kept, n_words, merged = [], [], [_merged(found or []) for found in spans.to_pylist()]
-    for text, stretches in zip(texts.cast(pa.binary()).to_pylist(), merged):
-        n_words.append(len(text.split()) if text else 0)
-        if stretches:
-            words = _WORD_AND_SPACE.findall(text)
-            for start, end in reversed(stretches):
-                del words[start:end]
-            text = text[: len(text) - len(text.lstrip())] + b"".join(words)
-        kept.append(text)
-    n_removed = [sum(end - start for start, end in stretches) for stretches in merged]
-    columns = [pa.array(kept, pa.binary()).view(pa.string()), n_words, n_removed, pa.array(merged, _SPANS)]
-    return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed", "removed"])
-
-
-def _merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """Join sorted spans that overlap or touch."""
-    merged = []
-    for span in spans:
-        if merged and span["start"] <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], span["end"])
-        else:
-            merged.append((span["start"], span["end"]))
-    return merged
+def _merged(spans: str) -> Column:
+    """Join the spans that overlap or touch. Both their starts and their ends rise, so only neighbours are compared."""
+    starts = f"filter({spans}, (span, i) -> nvl(get({spans}, i - 1).end < span.start, true)).start"
+    ends = f"filter({spans}, (span, i) -> nvl(span.end < get({spans}, i + 1).start, true)).end"
+    return F.expr(f"zip_with({starts}, {ends}, (first, last) -> named_struct('start', first, 'end', last))")
+
+
+def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    def without(text: bytes | None, stretches: list[dict] | None) -> bytes | None:
+        if not stretches:
+            return text
+        words = _WORD_AND_SPACE.findall(text)
+        for stretch in reversed(stretches):
+            del words[stretch["start"] : stretch["end"]]
+        return text[: len(text) - len(text.lstrip())] + b"".join(words)
+
+    return pa.array(map(without, texts.cast(pa.binary()).to_pylist(), spans.to_pylist()), pa.binary()).view(pa.string())
