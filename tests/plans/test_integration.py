@@ -15,7 +15,7 @@ from wardflow.plans.integration.intake import (
     take_in_booking_files,
     take_in_cancellation_files,
 )
-from wardflow.plans.integration.lookups import lookup_requests, send_lookups
+from wardflow.plans.integration.lookups import lookup_requests, request_lookup, send_lookups
 from wardflow.plans.integration.matching import write_back_matched_patients
 from wardflow.plans.integration.numbering import assign_appointment_numbers
 from wardflow.plans.integration.patients import OUTSIDE_PATIENTS, integrate_patients
@@ -209,6 +209,27 @@ def test_a_failed_lookup_is_recorded_and_alone_is_sent_again(spark, extract, war
     assert rows_of(second, *columns) == [("bia", "S", None)]
 
 
+def test_a_lookup_asked_by_hand_replaces_that_users_and_is_sent_once(spark, extract, warehouse):
+    def send() -> list:
+        return rows_of(send_lookups(spark, extract, lambda key, body: 200, warehouse.path), "nm_usuario")
+
+    def queued() -> dict:
+        outbox = rows_of(lookup_requests(spark, extract, warehouse.path), "nm_usuario", "payload")
+        return {user: json.loads(payload)["cpf"] for user, payload in outbox}
+
+    # The logins and tax numbers are made up.
+    rows = [booking(n, nm_usuario_solicitante=user, cpf="1") for n, user in enumerate(["ana", "bia"])]
+    deliver(extract, tbl_agendamento_consulta=rows)
+    assert send() == [("ana",), ("bia",)]
+    request_lookup(spark, warehouse.path, "bia", "2")
+    request_lookup(spark, warehouse.path, "eva", None)
+    assert queued() == {"ana": "1", "bia": "2", "eva": ""}
+    assert send() == [("bia",), ("eva",)]
+    deliver(extract, tbl_agendamento_consulta=[booking(2, nm_usuario_solicitante="bia", cpf="3")])
+    assert send() == [("bia",)]
+    assert queued() == {"ana": "1", "bia": "3", "eva": ""}
+
+
 def test_a_row_is_late_only_after_more_than_24_hours(spark, extract):
     arrivals = [at("2025-03-02 08:00:00"), at("2025-03-02 08:00:00.000001")]
     rows = [booking(n, dt_ultima_atualiz="01/03/2025 08:00:00", dt_atualizacao=time) for n, time in enumerate(arrivals)]

@@ -14,17 +14,24 @@ from wardflow.sources.extract import read_table
 from wardflow.sources.warehouse import Table, Warehouse
 from wardflow.sources.web import JsonEndpoint, Transport, post_rows
 
+# A request is known by its staged row's number. One made by hand has the newest such number and a call number too.
+_REQUEST_KEY = "concat_ws('.', nr_sequencia, nr_chamada) as request"
+_BODY = (
+    "to_json(struct(nm_usuario as nm_login, coalesce(cpf, '') as cpf)) as payload",
+    "length(payload) as content_length",
+)
+
 LOOKUP_OUTBOX = Table(
     "lookup_outbox",
-    "nm_usuario string, nr_sequencia bigint, payload string, content_length int",
+    "nm_usuario string, nr_sequencia bigint, nr_chamada int, payload string, content_length int",
     key=("nm_usuario",),
-    merge=lambda rows: latest(rows, ["nm_usuario"], ["nr_sequencia"]),
+    merge=lambda rows: latest(rows, ["nm_usuario"], ["nr_sequencia", "nr_chamada"]),
 )
 LOOKUP_RESULTS = Table(
     "lookup_results",
-    """nr_envio int, nm_usuario string, nr_sequencia bigint, ie_enviado string, nr_status int, qt_tentativas int,
-    ds_erro string, dt_envio timestamp_ntz""",
-    key=("nr_envio", "nr_sequencia"),
+    """nr_envio int, nm_usuario string, nr_sequencia bigint, nr_chamada int, ie_enviado string, nr_status int,
+    qt_tentativas int, ds_erro string, dt_envio timestamp_ntz""",
+    key=("nr_envio", "nm_usuario"),
 )
 
 
@@ -33,12 +40,24 @@ def requests(bookings: DataFrame) -> DataFrame:
     asked = bookings.where("nm_usuario_solicitante != ''").selectExpr(
         "nm_usuario_solicitante as nm_usuario", "nr_sequencia", "cpf"
     )
-    return latest(asked, ["nm_usuario"], ["nr_sequencia"]).selectExpr(
-        "nm_usuario",
-        "nr_sequencia",
-        "to_json(struct(nm_usuario as nm_login, coalesce(cpf, '') as cpf)) as payload",
-        "length(payload) as content_length",
-    )
+    return latest(asked, ["nm_usuario"], ["nr_sequencia"]).selectExpr("nm_usuario", "nr_sequencia", *_BODY)
+
+
+def request_lookup(spark: SparkSession, warehouse_dir: str, login: str, cpf: str | None) -> None:
+    """Queue one user's lookup of one tax number in place of their earlier one, for `send_lookups` to post.
+
+    It stands until that user asks again, or until a booking of theirs is queued that is newer than all so far.
+    """
+    if not login:
+        raise ValueError("A lookup needs the login of the user who asks")
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def numbered() -> DataFrame:
+        numbers = "nvl(max(nr_sequencia), 0) as nr_sequencia", "nvl(max(nr_chamada), 0) + 1 as nr_chamada"
+        asked = {"nm_usuario": F.lit(login), "cpf": F.lit(cpf)}
+        return warehouse.read(LOOKUP_OUTBOX).selectExpr(*numbers).withColumns(asked).selectExpr("*", *_BODY)
+
+    warehouse.extend(LOOKUP_OUTBOX, numbered)
 
 
 def lookup_requests(
@@ -53,7 +72,7 @@ def lookup_requests(
     if users is not None:
         bookings = bookings.where(F.col("nm_usuario_solicitante").isin(*users))
     warehouse.upsert(LOOKUP_OUTBOX, requests(bookings))
-    return warehouse.read(LOOKUP_OUTBOX)
+    return warehouse.read(LOOKUP_OUTBOX).drop("nr_chamada")
 
 
 def send_lookups(
@@ -71,10 +90,11 @@ def send_lookups(
     A failure is recorded and stops nothing. The next run posts only what has not yet been accepted.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    accepted = warehouse.read(LOOKUP_RESULTS).where("ie_enviado = 'S'")
-    due = lookup_requests(spark, data_dir, warehouse.path).join(accepted, "nr_sequencia", "left_anti")
+    lookup_requests(spark, data_dir, warehouse.path)
+    accepted = warehouse.read(LOOKUP_RESULTS).where("ie_enviado = 'S'").selectExpr(_REQUEST_KEY)
+    due = warehouse.read(LOOKUP_OUTBOX).selectExpr("*", _REQUEST_KEY).join(accepted, "request", "left_anti")
     transport = JsonEndpoint(service) if isinstance(service, str) else service
-    posted = post_rows(due, "nr_sequencia", "payload", transport, tasks, attempts, pause_seconds)
+    posted = post_rows(due, "request", "payload", transport, tasks, attempts, pause_seconds)
     run = len(warehouse.labels(LOOKUP_RESULTS)) + 1
     details = {"nr_envio": F.lit(run), "ie_enviado": flag("ds_erro is null"), "dt_envio": instant(now)}
     warehouse.append(LOOKUP_RESULTS, posted.withColumns(details), label=str(run))
