@@ -10,7 +10,9 @@ from wardflow.llm import jobs
 from wardflow.llm.__main__ import run_corpus_job
 
 
-@pytest.mark.parametrize("job", [jobs.benchmark_contamination, jobs.repeated_substring_report])
+@pytest.mark.parametrize(
+    "job", [jobs.benchmark_contamination, jobs.repeated_substring_report, jobs.infilling_round_trip]
+)
 def test_reports_match_their_sql(spark, job):
     extract = sample_extract("sf0.001")
     assert assert_matches_sql(job(spark, extract), plain_sql(job), extract) > 0

@@ -16,6 +16,9 @@ CORPUS_JOBS = (
     jobs.repeated_substring_report,
     jobs.similar_embeddings,
     jobs.bpe_round_trip,
+    jobs.infilling_round_trip,
+    jobs.repaired_conversations,
+    jobs.token_file_checksums,
 )
 
 

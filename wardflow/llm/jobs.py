@@ -1,11 +1,17 @@
 """The corpus jobs: each applies one operator, with production settings, to a whole table of an extract."""
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import bpe
+from wardflow.llm import bpe, token_files
 from wardflow.llm.additive_model import AdditiveModel
+from wardflow.llm.batches import per_row
+from wardflow.llm.conversation_repair import repair_conversations
 from wardflow.llm.decontamination import find_contamination
+from wardflow.llm.fill_in_middle import Infilling, round_trip
 from wardflow.llm.frames import whole_text
 from wardflow.llm.labelled import in_fold
 from wardflow.llm.language_model import score_texts, train_language_model, with_unigram_baseline
@@ -17,6 +23,7 @@ from wardflow.llm.suffix_tree import dedup_by_suffix_tree
 from wardflow.llm.tables import read_corpus_table
 from wardflow.llm.token_counts import DEFAULT_RANKS, count_tokens
 from wardflow.llm.toxicity import toxicity_score, train_toxicity
+from wardflow.sources.scratch import scratch_path
 
 # The scores from which a document counts as good, and as toxic.
 QUALITY_THRESHOLD = 0.7
@@ -106,6 +113,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, file: str = bpe.DEFAULT_T
     )
 
 
+def infilling_round_trip(spark: SparkSession, data_dir: str, seed: int = 7, keep_texts: bool = False) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and give digests of the output and of its inverse."""
+    return round_trip(_texts(spark, data_dir), Infilling(seed), keep_texts)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the turns of every conversation after the cheapest edits that make user and assistant alternate."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations")).turns
+
+
+def token_file_checksums(
+    spark: SparkSession, data_dir: str, tokens_dir: str | None = None, file: str = token_files.DEFAULT_TOKENIZER
+) -> DataFrame:
+    """Store every document's token ids in the new folder `tokens_dir`, and give its place and checksum as read back."""
+    stored = token_files.write_token_files(_texts(spark, data_dir), tokens_dir or scratch_path(spark), file)
+    checksum = per_row(_crc32_of_ids, "long", "token_ids")
+    return stored.documents().select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -117,3 +143,7 @@ def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: fl
 
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
+
+
+def _crc32_of_ids(lists: pa.ListArray) -> pa.Array:
+    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
