@@ -6,9 +6,9 @@ import pytest
 from wardflow.sources.scratch import LOCAL_FOLDER_VARIABLE, materialize, shared_folder, short_lived_scratch
 
 
-def unconfigured_session(master: str) -> SimpleNamespace:
+def unconfigured_session(master: str, warehouse_dir: str = "hdfs://shared/") -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://shared/"}, sparkContext=context)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse_dir}, sparkContext=context)
 
 
 def test_intermediate_rows_go_to_the_configured_folder(spark):
@@ -21,6 +21,8 @@ def test_intermediate_rows_go_to_the_configured_folder(spark):
 def test_a_cluster_never_falls_back_to_a_local_folder(master, monkeypatch):
     monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/local")
     assert shared_folder(unconfigured_session(master)) == "hdfs://shared"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured_session(master, "file:/home/someone/spark-warehouse"))
 
 
 def test_a_local_session_needs_no_setting(monkeypatch):

@@ -22,11 +22,18 @@ _step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", def
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Where no checkpoint folder is set, that is Spark's SQL warehouse."""
+    """The folder that every executor can reach.
+
+    Where no checkpoint folder is set, that is Spark's SQL warehouse, unless a cluster has that on a local disk.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.partition("[")[0] == "local":
-        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
-    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if spark.sparkContext.master.partition("[")[0] == "local":
+            folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or folder
+        elif folder.startswith("file:"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession) -> str:
