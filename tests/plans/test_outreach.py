@@ -1,10 +1,11 @@
 import pytest
 
-from tests.support import arrow_table, at, deliver, rows_of
-from wardflow.plans.outreach.outboxes import EMAIL_OUTBOX, SMS_OUTBOX, WHATSAPP_OUTBOX, queued_messages
+from tests.support import arrow_table, at, deliver, frame, rows_of
+from wardflow.plans.outreach.outboxes import EMAIL_OUTBOX, SMS_OUTBOX, WHATSAPP_OUTBOX, queue_messages, queued_messages
 from wardflow.plans.outreach.reminders import appointment_reminders
 from wardflow.plans.outreach.routing import route_messages
 from wardflow.plans.outreach.rule_tables import RECIPIENTS, collect_recipients, send_by_rule_tables
+from wardflow.sources import warehouse as warehouse_module
 
 # All addresses and phone numbers in this file are made up for the tests.
 
@@ -107,3 +108,19 @@ def test_each_project_sends_from_its_own_table_after_a_stop(spark, extract, tmp_
     assert rows_of(urgent, "ie_canal", "ds_mensagem") == [("SMS", "Urgente"), ("WHATSAPP", "Urgente")]
     with pytest.raises(ValueError, match="Unknown project"):
         send_by_rule_tables(spark, extract, tables, project=99)
+
+
+def test_overlapping_runs_queue_a_key_once(spark, warehouse, monkeypatch):
+    def reminders(*keys: str):
+        return frame(spark, "cd_chave string, ie_canal string", [(key, "SMS") for key in keys])
+
+    commit, rivals = warehouse_module.claim, [lambda: warehouse.append(SMS_OUTBOX, reminders("a"))]
+
+    def commit_after_the_rival(spark, number: str, marker: str) -> bool:
+        if SMS_OUTBOX.name in number and rivals:
+            rivals.pop()()
+        return commit(spark, number, marker)
+
+    monkeypatch.setattr(warehouse_module, "claim", commit_after_the_rival)
+    queue_messages(warehouse, reminders("a", "b"), at("2025-04-01"))
+    assert rows_of(warehouse.read(SMS_OUTBOX), "cd_chave") == [("a",), ("b",)]

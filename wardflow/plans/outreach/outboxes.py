@@ -65,7 +65,10 @@ def queue_messages(warehouse: Warehouse, messages: DataFrame, now: datetime, lab
         outbox, destination, text = _CHANNELS[channel]
         rows = stamped.where(F.col("ie_canal") == channel)
         rows = rows.withColumnsRenamed({"ds_destino": destination, "ds_mensagem": text})
-        warehouse.append(outbox, rows if label else warehouse.unseen(outbox, rows), label)
+        if label:
+            warehouse.append(outbox, rows, label)
+        else:
+            warehouse.append_new(outbox, rows)
 
     warehouse.together(*(partial(queue, channel) for channel in _CHANNELS))
 
