@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame
+from wardflow.functions import json as reader
 from wardflow.functions.json import scalar_of, string_of, with_document
 
 LAYOUT = "struct<a variant, list array<struct<b variant>>>"
@@ -58,6 +59,19 @@ def test_documents_beyond_sparks_parser_are_read_exactly(spark):
     assert read(spark, [*expected, *broken], *columns) == expected | dict.fromkeys(broken, [False, None, None])
 
 
+def test_fractions_are_read_as_written_without_python(spark, monkeypatch):
+    monkeypatch.setattr(reader, "_exact_reader", lambda reading: lambda text: F.lit(None))
+    expected = {
+        '{"x": 1.5, "a": 1740000000}': [True, "1740000000", None],
+        '{"x": [1.5, {"y": -2e3}], "a": "at: 1.50 \\": 2.0"}': [True, 'at: 1.50 ": 2.0', 'at: 1.50 ": 2.0'],
+        '{"x": "' + "\\\\" * 50_000 + '", "a":\n1.50}': [True, "1.50", None],
+    }
+    # Made-up documents, corrupted on purpose. With the second reading switched off, nothing decides on them.
+    refused = ['{"x": 1.5, "a": 01}', '{"a": 1.5.2}', '{"x": 1.5, 2.5: 1}', '{"a": 1.e3}', '{"x": 1.5, "a": -}']
+    columns = "well_formed", scalar_of("document.a"), string_of("document.a")
+    assert read(spark, [*expected, *refused], *columns) == expected | dict.fromkeys(refused, [None] * 3)
+
+
 def test_a_very_long_string_is_read_whole(spark):
     texts = spark.range(1).selectExpr("""concat('{"a": "', repeat('x', 20100000), '"}') as text""")
     assert with_document(texts, "text", LAYOUT).select(F.length(string_of("document.a"))).first()[0] == 20_100_000

@@ -4,8 +4,9 @@ A document is read into a declared layout of structs and arrays whose leaves are
 declared shape is null, without affecting its neighbours, and a leaf still knows whether it was a string, a number or
 a whole object. `from_json` and `get_json_object` offer neither.
 
-Spark's parser refuses some well-formed documents (a repeated key, a very long string, very deep nesting) and respells
-numbers that are not plain integers. Those rows alone get a second, exact reading in Python.
+Spark's parser respells numbers that are not plain integers, so a document with such a number has its numbers put in
+quotes first. It also refuses some well-formed documents (a repeated key, a very long string, very deep nesting). The
+rows that it refuses, and no others, get a second reading in Python.
 """
 
 import json
@@ -21,9 +22,13 @@ from pyspark.sql.types import DataType
 from wardflow.session import ship_library
 
 _END_MARK = "wardflow:end"
-# The exact reading gives every scalar as a string, and starts those that were numbers or booleans with this.
+# A number or boolean that is kept as a string, in its own spelling, starts with this.
 _LITERAL_MARK = "\uffffwardflow:literal:"
 _RESPELT_NUMBER = r":\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+# From the previous match, past whole strings, up to the next field whose value is a number; and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?\d))*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+)
 
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
 # Deeper than any layout, and shallow enough for Python's recursive parser.
@@ -42,13 +47,15 @@ def with_document(rows: DataFrame, text: str, layout: str) -> DataFrame:
     cross, and so keeps the work from being repeated.
     """
     ship_library(rows.sparkSession.sparkContext)
-    parsed = F.expr(f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_LITERAL_MARK}$2"')
+    as_written = F.when(F.col(text).rlike(_RESPELT_NUMBER), quoted).otherwise(F.col(text))
+    parsed = F.try_parse_json(F.concat(F.lit("["), as_written, F.lit(f',"{_END_MARK}"]')))
     is_read = f"try_variant_get(_parsed, '$[1]', 'string') <=> '{_END_MARK}'"
     reading = f"struct<well_formed boolean, document {layout}>"
     ordinary = f"if({is_read}, cast(struct(true, try_variant_get(_parsed, '$[0]', '{layout}')) as {reading}), null)"
     exact = _exact_reader(reading)(F.when(F.isnull("_ordinary"), F.col(text))).cast(reading)
     return (
-        rows.withColumn("_parsed", F.explode(F.array(F.when(~F.col(text).rlike(_RESPELT_NUMBER), parsed))))
+        rows.withColumn("_parsed", F.explode(F.array(parsed)))
         .selectExpr("*", f"explode(array({ordinary})) as _ordinary")
         .select("*", F.inline(F.array(F.coalesce("_ordinary", exact))))
         .drop("_parsed", "_ordinary")
