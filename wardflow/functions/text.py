@@ -32,6 +32,11 @@ def fill(template: str, **values: Column) -> Column:
     return F.concat_ws("", *parts)
 
 
+def sql_literal(text: str) -> str:
+    """A Python text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def digits(text: ColumnOrName) -> Column:
     """The ASCII digits of a text, with everything else removed."""
     return F.regexp_replace(text, "[^0-9]+", "")

@@ -1,11 +1,13 @@
 """Blood units: the target system takes platelets and red cells only."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.defaults import EXTRACT_DAY, EXTRACT_TIME, FIRST_DAY
+from wardflow.functions.text import sql_literal
 from wardflow.functions.times import day_of, instant
 from wardflow.operators.calendar import days_by_kind
 from wardflow.plans.changes.feed import changes_of
@@ -33,28 +35,29 @@ BLOOD_LOAD_LOG = Table(
 )
 
 
-def component_type(description: str) -> str:
-    """SQL for which of `COMPONENT_TYPES` the SQL expression `description` names, or null."""
-    cases = " ".join(f"when contains(upper({description}), '{word}') then '{word}'" for word in COMPONENT_TYPES)
-    return f"case {cases} end"
+def component_type(description: str, terms: Sequence[str] = COMPONENT_TYPES) -> str:
+    """SQL for the first of the terms that the SQL expression `description` holds, both in upper case; or null."""
+    words = [f"upper({sql_literal(term)})" for term in terms]
+    found = "".join(f"if(contains(upper({description}), {word}), {word}, null), " for word in words)
+    return f"coalesce({found}string(null))"
 
 
-def register_component_rule(spark: SparkSession) -> None:
+def register_component_rule(spark: SparkSession, terms: Sequence[str] = COMPONENT_TYPES) -> None:
     """Offer `is_loadable_component(description)`, 'S' or 'N', to SQL queries. Spark inlines it; it is no UDF."""
     spark.sql(
         "create or replace temporary function is_loadable_component(description string) returns string "
-        f"return if({component_type('description')} is null, 'N', 'S')"
+        f"return if({component_type('description', terms)} is null, 'N', 'S')"
     )
 
 
-def transform_units(feed: DataFrame) -> DataFrame:
+def transform_units(feed: DataFrame, terms: Sequence[str] = COMPONENT_TYPES) -> DataFrame:
     """Each insert or update of a unit, once, with its volume in millilitres or else the first check it fails."""
     volume = r"regexp_extract(replace(depois.qt_volume, ' ', ''), r'\A([0-9]{1,4})(?i:ml)?\z', 1)"
     units = changes_of(feed, "HEMOCOMPONENTE", "INSERT", "UPDATE").selectExpr(
         "nr_alteracao",
         "nr_seq_registro",
         "depois.ds_hemocomponente",
-        f"{component_type('depois.ds_hemocomponente')} as ds_tipo",
+        f"{component_type('depois.ds_hemocomponente', terms)} as ds_tipo",
         f"try_cast({volume} as int) as volume",
         *(f"depois.{name}" for name in _LINKS),
     )
@@ -68,9 +71,9 @@ def transform_units(feed: DataFrame) -> DataFrame:
     )
 
 
-def load_units(warehouse: Warehouse, feed: DataFrame, now: datetime) -> None:
+def load_units(warehouse: Warehouse, feed: DataFrame, now: datetime, terms: Sequence[str] = COMPONENT_TYPES) -> None:
     """Add the feed's good units to the target table and every outcome to the log, each change at most once."""
-    units = materialize(transform_units(feed))
+    units = materialize(transform_units(feed, terms))
     warehouse.together(
         lambda: warehouse.append_new(BLOOD_COMPONENTS, units.where("ie_tipo = 'S'")),
         lambda: warehouse.append_new(BLOOD_LOAD_LOG, units.withColumn("dt_log", instant(now))),
@@ -114,9 +117,9 @@ def stock_by_day(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def classify_blood_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_blood_components(spark: SparkSession, data_dir: str, terms: Sequence[str] = COMPONENT_TYPES) -> DataFrame:
     """Show every spelling of a component in the feed, how often it occurs and whether the load accepts it."""
-    register_component_rule(spark)
+    register_component_rule(spark, terms)
     units = changes_of(read_table(spark, data_dir, "log_alteracao"), "HEMOCOMPONENTE").where("ie_operacao != 'DELETE'")
     spellings = units.groupBy("depois.ds_hemocomponente").agg(F.count_distinct("nr_alteracao").alias("qt_alteracoes"))
     return spellings.selectExpr(
@@ -125,11 +128,15 @@ def classify_blood_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_blood_components(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = EXTRACT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = EXTRACT_TIME,
+    terms: Sequence[str] = COMPONENT_TYPES,
 ) -> DataFrame:
     """Load platelet and red-cell units from the feed, and give the log of every change's success or error."""
     warehouse = Warehouse(spark, warehouse_dir)
-    load_units(warehouse, read_table(spark, data_dir, "log_alteracao"), now)
+    load_units(warehouse, read_table(spark, data_dir, "log_alteracao"), now, terms)
     return warehouse.read(BLOOD_LOAD_LOG).drop("dt_log")
 
 
