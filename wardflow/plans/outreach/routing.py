@@ -47,7 +47,12 @@ def catalogued_recipients(rules: DataFrame, registers: DataFrame) -> DataFrame:
 
 def route(recipients: DataFrame, projects: DataFrame, dispatch: str) -> DataFrame:
     """One message per project, rule and destination. `dispatch` names this sending and starts every key."""
-    messages = fan_out(recipients.join(projects, "rule_table"), split_list("ds_email"), non_empty("nr_celular"))
+    return addressed(recipients.join(projects, "rule_table"), dispatch)
+
+
+def addressed(rules: DataFrame, dispatch: str) -> DataFrame:
+    """`route` for rules that have their project and its message already."""
+    messages = fan_out(rules, split_list("ds_email"), non_empty("nr_celular"))
     key = fill("{dispatch}/{nr_seq_projeto}/{nr_seq_regra}/{nr_destino}", dispatch=F.lit(dispatch))
     return messages.withColumn("cd_chave", key)
 

@@ -1,5 +1,6 @@
 """Reading recipients from rule tables that are stored one by one, each with whichever columns it has."""
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import reduce
 from urllib.parse import unquote
@@ -33,18 +34,37 @@ def open_rule_tables(projects: DataFrame, rule_tables_dir: str) -> dict[str, Dat
     spark = projects.sparkSession
     entries = (entry for entry in list_names(spark, rule_tables_dir) if entry.endswith(".parquet"))
     stored = {unquote(entry.removesuffix(".parquet")).lower(): entry for entry in entries}
+    return named_by(projects, stored, lambda entry: spark.read.parquet(f"{rule_tables_dir}/{entry}"))
+
+
+def named_by(projects: DataFrame, stored: Mapping[str, str], read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """Read those rule tables that some project names. `stored` says under which name each existing one is kept."""
     named = projects.select("rule_table").where(F.col("rule_table").isin(*stored)).distinct().collect()
-    tables = {name: spark.read.parquet(f"{rule_tables_dir}/{stored[name]}") for (name,) in named}
+    tables = {name: read(stored[name]) for (name,) in named}
     return {name: table.toDF(*map(str.lower, table.columns)) for name, table in tables.items()}
 
 
 def recipients_in(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """The rules of all the tables under the columns of `RECIPIENTS`; those that a table lacks are null."""
-    recipients = (
-        RECIPIENTS.conform(table.withColumns({"rule_table": F.lit(name), "nr_seq_regra": F.col("nr_sequencia")}))
+    """The rules of all the tables under the columns of `RECIPIENTS`.
+
+    A column that a table lacks is null, except that rules without a number are given one.
+    """
+
+    def recipients(name: str, table: DataFrame) -> DataFrame:
+        number = F.col("nr_sequencia") if "nr_sequencia" in table.columns else F.monotonically_increasing_id()
+        return RECIPIENTS.conform(table.withColumns({"rule_table": F.lit(name), "nr_seq_regra": number}))
+
+    nobody = RECIPIENTS.conform(spark.range(1).limit(0))
+    return reduce(DataFrame.union, map(recipients, tables, tables.values()), nobody)
+
+
+def origin_of(tables: dict[str, DataFrame]) -> Column:
+    """Which contact columns a project's `rule_table` offers."""
+    origins = (
+        F.when(F.col("rule_table") == name, _ORIGINS["ds_email" in table.columns, "nr_celular" in table.columns])
         for name, table in tables.items()
     )
-    return reduce(DataFrame.union, recipients, RECIPIENTS.conform(spark.range(1).limit(0)))
+    return F.coalesce(*origins, F.lit("SEM_TABELA"))
 
 
 def collect_recipients(
@@ -65,7 +85,7 @@ def collect_recipients(
             F.expr("count_if(nr_celular != '') as qt_celular"),
         )
     )
-    described = projects.join(counts, "rule_table", "left").withColumn("ds_origem", _origin(tables))
+    described = projects.join(counts, "rule_table", "left").withColumn("ds_origem", origin_of(tables))
     return described.select("nr_seq_projeto", "ds_origem", "qt_regras", "qt_email", "qt_celular").fillna(0)
 
 
@@ -89,16 +109,7 @@ def send_by_rule_tables(
     reason = "case origin when 'SEM_TABELA' then origin when 'NENHUM' then 'SEM_COLUNA' else 'SEM_DESTINO' end"
     silent = (
         projects.join(queued.select("nr_seq_projeto").distinct(), "nr_seq_projeto", "left_anti")
-        .withColumn("origin", _origin(tables))
+        .withColumn("origin", origin_of(tables))
         .selectExpr("nr_seq_projeto", f"{reason} as ds_resultado")
     )
     return silent.unionByName(queued.withColumn("ds_resultado", F.lit("ENFILEIRADO")), allowMissingColumns=True)
-
-
-def _origin(tables: dict[str, DataFrame]) -> Column:
-    """Which contact columns a project's `rule_table` offers."""
-    origins = (
-        F.when(F.col("rule_table") == name, _ORIGINS["ds_email" in table.columns, "nr_celular" in table.columns])
-        for name, table in tables.items()
-    )
-    return F.coalesce(*origins, F.lit("SEM_TABELA"))

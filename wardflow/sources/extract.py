@@ -1,17 +1,29 @@
-"""The extract: a folder with one `<table>.parquet` per source table, each a file or a folder of files."""
+"""The extract, which holds the source tables.
+
+A `data_dir` is either a folder with one `<table>.parquet` per table, each a file or a folder of files, or
+`catalog:<database>` for the tables of a database in the session's catalog.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from wardflow.sources.files import qualified
 from wardflow.sources.schemas import SCHEMAS
 
+CATALOG = "catalog:"
+
 # Bounds a micro-batch, so that a stream works off a large backlog in steps that it can resume from.
 FILES_PER_BATCH = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One source table under its declared schema."""
+    """One source table under its declared schema. A column that it lacks is null."""
+    if data_dir.startswith(CATALOG):
+        return catalog_table(spark, data_dir.removeprefix(CATALOG), name).to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -27,10 +39,48 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataS
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A source table as a stream of the files that arrive in it."""
+    if data_dir.startswith(CATALOG):
+        raise ValueError("A live job reads the files that arrive in a folder, not the tables of a catalog")
     # The file source takes a plain path for a folder. The braces make it a glob, which matches a single file too.
     return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def offer_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Offer source tables to SQL as temporary views of their names. Each query reads them as they are at that time."""
+    for name in names:
+        if data_dir.startswith(CATALOG):
+            source = _quoted(*data_dir.removeprefix(CATALOG).split("."), name)
+        else:
+            source = _quoted("parquet", qualified(spark, f"{data_dir}/{name}.parquet"))
+        # A view that is made from a DataFrame would keep the list of files that the table had then.
+        spark.sql(f"create or replace temporary view {name} as select * from {source}")
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A word that stays the same only while a source table does. For a table of the catalog it is new each time."""
+    if data_dir.startswith(CATALOG):
+        return uuid.uuid4().hex
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
+
+
+def catalog_table_names(spark: SparkSession, database: str) -> list[str]:
+    """The tables and views that a database has now. The session's temporary views are not among them."""
+    listed = spark.sql(f"show tables in {_quoted(*database.split('.'))}")
+    return [table.tableName for table in listed.collect() if not table.isTemporary]
+
+
+def catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table of the catalog with the columns and the files that it has now, whatever the session remembers of it."""
+    full_name = _quoted(*database.split("."), name)
+    spark.catalog.refreshTable(full_name)
+    return spark.table(full_name)
+
+
 def register(registers: DataFrame, name: str, *columns: str) -> DataFrame:
     """Columns (SQL expressions) of one of the small registers in `cadastro`. A code is known only in its own."""
     return registers.where(F.col("nm_tabela") == name).selectExpr(*columns)
+
+
+def _quoted(*names: str) -> str:
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)

@@ -1,10 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on whichever file system a path names."""
 
+import re
 import uuid
 from collections.abc import Sequence
-from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -21,6 +21,12 @@ def list_nested_names(spark: SparkSession, folder: str) -> list[str]:
     return _relative(spark, folder, file_system.listStatus(_paths(spark, file_system.listStatus(path))))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, path = _locate(spark, location)
@@ -40,22 +46,24 @@ def claim(spark: SparkSession, folder: str, name: str) -> bool:
     return file_system.exists(_locate(spark, f"{folder}/{name}")[1])
 
 
-def assemble(spark: SparkSession, pieces: Sequence[bytes | str], folder: "TemporaryFolder", file: str) -> None:
-    """Create a file from pieces, each either bytes or the path of a file in `folder`, which lies on the same storage.
+def publish_files(lines: DataFrame, number: str, order: Sequence[Column | str], folder: str, name: str) -> None:
+    """Write the column `line` to one text file per value of the integer column `number`, in a single Spark job.
 
-    Storage that can join files, as HDFS can, does so itself. Otherwise they are copied through a fixed buffer.
+    A file is called `name` with its number in place of `{}`. It is sorted and written by one task, which spills to disk
+    if it must, and then renamed into `folder`, so it appears whole or not at all. One that exists stays as it is.
     """
-    file_system, path = _locate(spark, file)
-    if file_system.hasPathCapability(path, "fs.capability.paths.concat"):
-        _join_in_storage(spark, pieces, folder.path, file)
-        return
-    with closing(file_system.create(path, False)) as target:
-        for piece in pieces:
-            if isinstance(piece, bytes):
-                target.write(piece)
-            else:
-                with closing(file_system.open(_locate(spark, piece)[1])) as source:
-                    source.transferTo(target)
+    spark = lines.sparkSession
+    beside = TemporaryFolder(spark, folder)
+    written = f"{beside.path}/files"
+    in_order = lines.repartition(number).sortWithinPartitions(number, *order).select(number, "line")
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy(number).text(written, compression="none")
+    for entry in list_nested_names(spark, written):
+        if part := re.fullmatch(rf"{number}=(-?[0-9]+)/part-.*", entry):
+            file_system, target = _locate(spark, f"{folder}/{name.format(part[1])}")
+            source = _locate(spark, f"{written}/{entry}")[1]
+            if not (file_system.exists(target) or file_system.rename(source, target)):
+                raise OSError(f"Could not create {target.toString()}")
+    beside.remove()
 
 
 class TemporaryFolder:
@@ -76,29 +84,10 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._created)
 
 
-def _join_in_storage(spark: SparkSession, pieces: Sequence[bytes | str], folder: str, file: str) -> None:
-    file_system, path = _locate(spark, file)
-    # Only files of one folder can be joined. Some storage appends to the first and some overwrites it, so it is empty.
-    pieces = [b"", *pieces]
-    first, *others = parts = [_locate(spark, f"{folder}/piece-{place}")[1] for place in range(len(pieces))]
-    for piece, part in zip(pieces, parts, strict=True):
-        if isinstance(piece, bytes):
-            with closing(file_system.create(part)) as target:
-                target.write(piece)
-        else:
-            file_system.rename(_locate(spark, piece)[1], part)
-    rest = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(others))
-    rest[:] = others
-    file_system.concat(first, rest)
-    if not file_system.rename(first, path):
-        raise OSError(f"Could not create {file}")
-
-
 def _relative(spark: SparkSession, folder: str, statuses) -> list[str]:
-    file_system, path = _locate(spark, folder)
     # Fetched as one text, "{folder/a,folder/b}", because every call into the JVM costs far more than listing an entry.
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(_paths(spark, statuses))
-    return sorted(entry[:-1] for entry in listing.split(f"{file_system.makeQualified(path).toString()}/")[1:])
+    return sorted(entry[:-1] for entry in listing.split(f"{qualified(spark, folder)}/")[1:])
 
 
 def _paths(spark: SparkSession, statuses):
