@@ -7,6 +7,7 @@ from wardflow.plans.changes import blood, feed, guards, persons, phones
 from wardflow.plans.changes.deaths import SCHEDULE, register_deaths
 from wardflow.plans.changes.field_rules import CHANGES_WITHIN_RULES, FieldRule, guard_fields_by_rules
 from wardflow.plans.identity.register import PATIENTS
+from wardflow.sources.warehouse import Warehouse
 
 # All patients, users and phone numbers in this file are made up for the tests.
 
@@ -152,6 +153,43 @@ def test_deaths_are_replayed_in_order_and_release_coming_appointments(spark, ext
     assert rows_of(warehouse.read(SCHEDULE), "nr_sequencia", "ie_status_agenda") == list(enumerate("CNCNC"))
 
 
+def test_a_late_change_withdraws_the_decisions_that_it_overturns(spark, extract, warehouse, tmp_path):
+    def death(number: int, code: str, user: str) -> dict:
+        after = {"dt_obito": at(f"2025-02-{number:02}")}
+        return change(number, "PESSOA", "UPDATE", {}, after, cd_pessoa=code, nm_usuario=user)
+
+    def stored(target: Warehouse) -> list[list[tuple]]:
+        register_deaths(spark, extract, target.path)
+        return [rows_of(target.read(table)) for table in (guards.REJECTED_CHANGES, guards.DEATH_FOLLOW_UPS)]
+
+    deliver(
+        extract,
+        log_alteracao=[death(5, "1", "bia"), death(7, "2", "ana"), death(8, "3", "bia")],
+        pessoa=[{"cd_pessoa": code} for code in "123"],
+        cadastro=[{"nr_sequencia": 1, "nm_tabela": "PERMISSAO_OBITO", "ds_nome": "ana"}],
+        atendimento=[],
+        agenda_cliente=[],
+    )
+    assert [[row[0] for row in rows] for rows in stored(warehouse)] == [[5, 8], [7]]
+    deliver(extract, log_alteracao=[death(4, "1", "ana"), death(6, "2", "ana")])
+    out_of_order = stored(warehouse)
+    assert [[row[0] for row in rows] for rows in out_of_order] == [[8], [4, 6]]
+    assert out_of_order == stored(Warehouse(spark, str(tmp_path / "in-order")))
+
+
+def test_other_terms_make_other_components_loadable(spark, extract):
+    units = [
+        change(n, "HEMOCOMPONENTE", "INSERT", after={"ds_hemocomponente": kind, "qt_volume": "9"}, nr_seq_registro=1)
+        for n, kind in enumerate(["Plasma fresco", "Plaquetas", "d'água\\"])
+    ]
+    deliver(extract, log_alteracao=units)
+    terms = ["plasma", "'ÁGUA\\"]
+    classified = rows_of(blood.classify_blood_components(spark, extract, terms), "ds_hemocomponente", "ie_valido")
+    assert classified == [("Plaquetas", "N"), ("Plasma fresco", "S"), ("d'água\\", "S")]
+    log = blood.load_blood_components(spark, extract, terms=terms)
+    assert rows_of(log, "nr_alteracao", "ds_erro") == [(0, None), (1, "TIPO"), (2, None)]
+
+
 def test_a_rejection_names_every_field_that_breaks_a_rule(spark, extract, warehouse):
     rows = [
         change(1, "MAT_MARCA", "INSERT", after={"cd_referencia": "R1"}, nr_seq_marca=5),

@@ -1,23 +1,26 @@
-from datetime import date
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, change, deliver, rows_of
+from tests.support import at, change, deliver, final_plan, frame, rows_of
+from wardflow.plans.changes.deaths import register_deaths
 from wardflow.plans.changes.persons import apply_person_changes
 from wardflow.plans.identity import merging
-from wardflow.plans.identity.register import PATIENTS
-from wardflow.plans.identity.report import write_document
+from wardflow.plans.identity.register import PATIENTS, UNBUCKETED_PATIENTS, Register
+from wardflow.plans.identity.report import write_documents
+from wardflow.plans.identity.resolution import apply_outcomes
 from wardflow.plans.identity.routine import (
     IDENTITY_LOG,
     IdentityRoutine,
     identity_register_update,
+    identity_report_archive,
     identity_run_report,
     identity_scheduled_runs,
     resolve_missing_identity,
 )
 from wardflow.plans.outreach.outboxes import EMAIL_OUTBOX
-from wardflow.sources import files
+from wardflow.sources.warehouse import Warehouse
 
 
 def patient(code: str, name: str, client: str | None) -> dict:
@@ -72,31 +75,89 @@ def test_a_run_without_candidates_says_so(spark, hospital, warehouse):
     assert "Pacientes" not in report
 
 
-@pytest.fixture(params=["copied", "joined by the storage"])
-def either_storage(request, monkeypatch):
-    """Hadoop's local file system can join files only without its checksums."""
-    locate = files._locate
+@pytest.mark.parametrize("numbers", [[1], [1, 2, 30]], ids=["one run", "three runs"])
+def test_lines_from_many_tasks_stay_in_order_without_an_empty_section(spark, settings, tmp_path, numbers):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "100"})
+    run = "1L" if numbers == [1] else "explode(array(1L, 2L, 30L, 31L))"
+    columns = f"{run} as nr_processamento", "string(id) as cd_pessoa", "1 as section", "'n' || id as ds_linha"
+    runs = frame(spark, "nr_processamento bigint, dt_execucao timestamp_ntz", [(n, at("2025-04-01")) for n in numbers])
+    write_documents(runs, spark.range(5000).selectExpr(*columns), str(tmp_path))
+    reports = {path.name: path.read_text(encoding="utf-8") for path in tmp_path.glob("[!.]*")}
+    assert set(reports) == {f"identity-run-{number}.html" for number in numbers}
+    for report in reports.values():
+        written = [line for line in report.splitlines() if line.startswith("n")]
+        assert written == sorted((f"n{number}" for number in range(5000)), reverse=True)
+        assert "Pacientes atualizados" not in report
+        assert report.startswith("<!DOCTYPE html>") and report.endswith("</html>\n")
+
+
+def published_reports(warehouse) -> dict[str, str]:
+    return {path.name: path.read_text(encoding="utf-8") for path in Path(warehouse.path).glob("reports/*.html")}
+
+
+def test_catching_up_leaves_what_the_runs_would_have_left_one_by_one(spark, awkward_extract, warehouse, tmp_path):
+    times = [at("2025-03-01 08:00") + timedelta(days=24 * place) for place in range(3)]
+    one_by_one = Warehouse(spark, str(tmp_path / "one-by-one"))
+    identity_scheduled_runs(spark, awkward_extract, one_by_one.path, times)
+    lines = identity_report_archive(spark, awkward_extract, warehouse.path, times[0], runs=3, every_days=24)
+    for table in (IDENTITY_LOG, PATIENTS):
+        assert rows_of(warehouse.read(table)) == rows_of(one_by_one.read(table))
+    reports = published_reports(warehouse)
+    assert reports == published_reports(one_by_one)
+    assert all(text in reports["identity-run-3.html"] for text in ("Sem atualizações", "Data: 18/04/2025"))
+    written = [line for line in reports["identity-run-2.html"].splitlines() if line.endswith("<br>")]
+    assert written == [line for _, line in rows_of(lines.where("nr_processamento = 2"), "nr_linha", "ds_linha")] != []
+
+
+def test_a_stopped_or_extended_archive_repeats_nothing(spark, hospital, warehouse, stop_before_commit):
+    stop_before_commit(PATIENTS)
+    with pytest.raises(RuntimeError):
+        identity_report_archive(spark, hospital, warehouse.path, runs=2)
+    expected = [(1, "10", 100, 2), (1, "3", None, 3), (1, "9", 200, 1), (2, "3", None, 1), (3, "3", None, 1)]
+    assert rows_of(identity_report_archive(spark, hospital, warehouse.path, runs=3).drop("ds_linha")) == expected
+    stamps = {path: path.stat().st_mtime_ns for path in Path(warehouse.path).rglob("*")}
+    assert rows_of(identity_report_archive(spark, hospital, warehouse.path, runs=3).drop("ds_linha")) == expected
+    assert {path: path.stat().st_mtime_ns for path in Path(warehouse.path).rglob("*")} == stamps
+    assert len(published_reports(warehouse)) == 3
+
+
+def test_an_update_writes_only_its_patients_and_does_not_shuffle_the_register(spark, hospital, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    identity_register_update(spark, hospital, warehouse.path)
+    copy, update = sorted(Path(warehouse.path, PATIENTS.name).glob("0*"))
+    assert [len(rows_of(spark.read.parquet(str(folder)))) for folder in (copy, update)] == [3, 2]
+
+    settings({"spark.sql.shuffle.partitions": "7"})
+    patients = Register(warehouse, hospital).patients()
+    assert "Exchange" not in final_plan(patients)
+    plan = final_plan(apply_outcomes(patients, warehouse.read(IDENTITY_LOG)))
+    assert plan.count("Exchange") == 1 and plan.index("SelectedBucketsCount") < plan.index("Exchange")
+    assert "SelectedBucketsCount: 1 out of 4" in final_plan(patients.where("cd_pessoa = '9'"))
 
-    def without_checksums(spark, location: str):
-        file_system, path = locate(spark, location)
-        assert file_system.getRaw().hasPathCapability(path, "fs.capability.paths.concat")
-        return file_system.getRaw(), path
 
-    if request.param != "copied":
-        monkeypatch.setattr(files, "_locate", without_checksums)
+def test_a_register_from_before_the_buckets_is_taken_over(spark, hospital, warehouse):
+    resolved = {"cd_pessoa": "3", "identificador_dw": 300, "nr_processamento": 1}
+    warehouse.replace(UNBUCKETED_PATIENTS, frame(spark, PATIENTS.schema, [resolved]))
+    updated = identity_register_update(spark, hospital, warehouse.path)
+    assert rows_of(updated, "cd_pessoa", "identificador_dw") == [("10", 100), ("3", 300), ("9", 200)]
 
 
-def test_lines_from_many_tasks_stay_in_order_without_an_empty_section(spark, settings, tmp_path, either_storage):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    columns = "string(id) as cd_pessoa", "int(1 + id div 5000) as section", "'n' || id as ds_linha"
-    lines = spark.range(5000).selectExpr(*columns)
-    write_document(lines, 1, date(2025, 4, 1), str(tmp_path / "report.html"))
-    report = (tmp_path / "report.html").read_text(encoding="utf-8")
-    written = [line for line in report.splitlines() if line.startswith("n")]
-    assert written == sorted((f"n{number}" for number in range(5000)), reverse=True)
-    assert "Pacientes atualizados" not in report
-    assert report.startswith("<!DOCTYPE html>") and report.endswith("</html>\n")
-    assert [path.name for path in tmp_path.glob("[!.]*")] == ["report.html"]
+@pytest.mark.parametrize("first_date", [at("2025-03-01"), None], ids=["mistake still there", "mistake gone"])
+def test_a_cleared_date_of_death_does_not_hide_a_later_one(spark, tmp_path, warehouse, first_date):
+    def extract_with(name: str, death) -> str:
+        return deliver(
+            str(tmp_path / name),
+            pessoa=[patient("1", "Ana", "1") | {"dt_obito": death}],
+            log_alteracao=[change(1, "PESSOA", "UPDATE", {"dt_obito": at("2025-03-01")}, {}, cd_pessoa="1")],
+            agenda_cliente=[appointment(1, "1")],
+            identificacao=[("1", 100)],
+            atendimento=[],
+            cadastro=[],
+        )
+
+    register_deaths(spark, extract_with("first", first_date), warehouse.path)
+    assert rows_of(Register(warehouse, extract_with("same again", first_date)).patients(), "dt_obito") == [(None,)]
+    assert rows_of(resolve_missing_identity(spark, extract_with("second", at("2025-03-30")), warehouse.path)) == []
 
 
 def test_a_later_run_changes_nobody_twice_and_takes_in_new_patients(spark, hospital, warehouse):

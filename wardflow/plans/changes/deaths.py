@@ -9,9 +9,9 @@ from wardflow.defaults import EXTRACT_TIME
 from wardflow.functions.times import instant
 from wardflow.operators.keyed import lookup
 from wardflow.operators.ordered import nearest, running
+from wardflow.plans.changes import guards
 from wardflow.plans.changes.feed import changes_of
-from wardflow.plans.changes.guards import DEATH_REFUSALS, check_deaths, follow_up_deaths, quarantine
-from wardflow.plans.identity.register import PATIENTS, stored_patients
+from wardflow.plans.identity.register import Register
 from wardflow.sources.extract import read_tables
 from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.scratch import materialize
@@ -30,7 +30,7 @@ def replay_deaths(feed: DataFrame, patients: DataFrame, records: DataFrame, regi
     """
     changes = changes_of(feed, "PESSOA", "UPDATE").where("not antes.dt_obito <=> depois.dt_obito")
     registered = patients.selectExpr("cd_pessoa", "dt_obito is not null as registered_dead")
-    checked = materialize(check_deaths(lookup(changes, registered, "cd_pessoa", "inner"), records, registers))
+    checked = materialize(guards.check_deaths(lookup(changes, registered, "cd_pessoa", "inner"), records, registers))
     leaves_dead = F.expr("case when depois.dt_obito is null then false when ds_motivo is null then true end")
     return (
         running(checked, ["cd_pessoa"], ["nr_alteracao"], before={"was_dead": nearest(leaves_dead)})
@@ -47,14 +47,24 @@ def release_appointments(appointments: DataFrame, deceased: DataFrame, now: date
     return marked.withColumns({"ie_status_agenda": status, "ie_liberado": F.when(is_released, "S")})
 
 
+def with_new_dates(patients: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The stored patients whose date of death, or the change behind it, the replay alters, as it leaves them."""
+    names = "dt_obito", "dt_obito_extraido", "nr_alteracao_obito"
+    dates = outcomes.withColumnRenamed("nr_alteracao", names[-1]).select("cd_pessoa", F.struct(*names).alias("new"))
+    altered = patients.join(dates, "cd_pessoa").where(F.struct(*names) != F.col("new"))
+    return altered.withColumns({name: F.col(f"new.{name}") for name in names})
+
+
 def register_deaths(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Replay the feed's dates of death into the register, release the deceased's appointments, and give each patient.
 
     The replay starts from the extract's dates every time, so a change that arrives late takes its proper place.
+    If that makes a later one a mere correction of the date, the rejection or follow-up of that one is withdrawn.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, job = Warehouse(spark, warehouse_dir), "register_deaths"
+    register = Register(warehouse, data_dir)
     feed, patients, records, registers, appointments = read_tables(
         spark, data_dir, "log_alteracao", "pessoa", "atendimento", "cadastro", "agenda_cliente"
     )
@@ -68,21 +78,28 @@ def register_deaths(
         patients.join(summaries, "cd_pessoa", "left").selectExpr(
             "cd_pessoa",
             "if(last is null, dt_obito, last.dt_obito) as dt_obito",
+            "if(last is null, null, dt_obito) as dt_obito_extraido",
             "last.nr_alteracao",
             "nvl(rejections, 0) as qt_rejeitadas",
         )
     )
-    dates = outcomes.selectExpr("cd_pessoa", "dt_obito", "nr_alteracao as nr_alteracao_obito")
+    corrections = changes.where("was_dead")
+
+    def settle_follow_ups() -> None:
+        guards.withdraw(warehouse, guards.DEATH_FOLLOW_UPS, corrections, job)
+        guards.follow_up_deaths(warehouse, changes.where("records_death and ds_motivo is null"), job, now)
 
-    def updated() -> DataFrame:
-        return stored_patients(warehouse, patients).drop(*dates.columns[1:]).join(dates, "cd_pessoa", "left")
+    def settle_quarantine() -> None:
+        guards.withdraw(warehouse, guards.REJECTED_CHANGES, corrections, job)
+        guards.quarantine(warehouse, rejected, guards.DEATH_REFUSALS, job, now)
 
     schedule = release_appointments(appointments, outcomes.where("dt_obito is not null"), now)
     warehouse.together(
-        lambda: warehouse.rebuild(PATIENTS, updated),
+        lambda: register.update(lambda stored: with_new_dates(stored, outcomes)),
         lambda: warehouse.replace(SCHEDULE, schedule),
-        lambda: follow_up_deaths(warehouse, changes.where("records_death and ds_motivo is null"), now),
-        lambda: quarantine(warehouse, rejected, DEATH_REFUSALS, "register_deaths", now),
+        settle_follow_ups,
+        settle_quarantine,
     )
     released = warehouse.read(SCHEDULE).where("ie_liberado = 'S'").groupBy("cd_pessoa").count()
-    return outcomes.join(released, "cd_pessoa", "left").selectExpr(*outcomes.columns, "nvl(count, 0) as qt_liberados")
+    result = outcomes.drop("dt_obito_extraido")
+    return result.join(released, "cd_pessoa", "left").selectExpr(*result.columns, "nvl(count, 0) as qt_liberados")

@@ -53,7 +53,8 @@ PROTECTED_ROWS = Table(
 )
 DEATH_FOLLOW_UPS = Table(
     "death_follow_ups",
-    "nr_alteracao bigint, cd_pessoa string, dt_obito timestamp_ntz, nm_usuario string, dt_registro timestamp_ntz",
+    """nr_alteracao bigint, cd_pessoa string, dt_obito timestamp_ntz, nm_usuario string, nm_rotina string,
+    dt_registro timestamp_ntz""",
     key=("nr_alteracao",),
 )
 
@@ -121,12 +122,19 @@ def quarantine_invalid_values(warehouse: Warehouse, checked: DataFrame, job: str
     quarantine(warehouse, invalid, ["VALOR_INVALIDO"], job, now)
 
 
-def follow_up_deaths(warehouse: Warehouse, deaths: DataFrame, now: datetime) -> None:
+def follow_up_deaths(warehouse: Warehouse, deaths: DataFrame, job: str, now: datetime) -> None:
     """Queue distinct accepted deaths, for the staff who close a patient's affairs."""
-    details = {"dt_obito": F.col("depois.dt_obito"), "dt_registro": instant(now)}
+    details = {"dt_obito": F.col("depois.dt_obito"), "nm_rotina": F.lit(job), "dt_registro": instant(now)}
     warehouse.append_new(DEATH_FOLLOW_UPS, deaths.withColumns(details))
 
 
+def withdraw(warehouse: Warehouse, table: Table, changes: DataFrame, job: str) -> None:
+    """Take out of a table what a job stored about the changes. The table is rewritten only if it holds any of that."""
+    stale = changes.select("nr_alteracao", F.lit(job).alias("nm_rotina"))
+    if warehouse.exists(table) and not warehouse.read(table).join(stale, stale.columns, "left_semi").isEmpty():
+        warehouse.rebuild(table, lambda: warehouse.read(table).join(stale, stale.columns, "left_anti"))
+
+
 def guard_immutable_rows(
     spark: SparkSession,
     data_dir: str,
@@ -180,7 +188,7 @@ def validate_death_date(
     deaths = materialize(check_deaths(feed.where(RECORDS_DEATH), records, registers))
     refused = deaths.where("ds_motivo is not null")
     warehouse.together(
-        lambda: follow_up_deaths(warehouse, deaths.where("ds_motivo is null"), now),
+        lambda: follow_up_deaths(warehouse, deaths.where("ds_motivo is null"), "validate_death_date", now),
         lambda: quarantine(warehouse, refused, DEATH_REFUSALS, "validate_death_date", now),
     )
     other_updates = (

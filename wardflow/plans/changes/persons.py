@@ -10,7 +10,7 @@ from wardflow.functions.text import flag
 from wardflow.operators.keyed import latest
 from wardflow.plans.changes.feed import changes_of
 from wardflow.plans.changes.guards import quarantine_invalid_values, with_value_check
-from wardflow.plans.identity.register import NOT_REMOVED, PATIENTS, stored_patients
+from wardflow.plans.identity.register import NOT_REMOVED, Register
 from wardflow.sources.extract import read_tables
 from wardflow.sources.warehouse import Warehouse
 
@@ -18,17 +18,16 @@ _CHANGED_COLUMNS = ("nr_alteracao", "ie_sexo", "nr_celular", "ie_excluido")
 
 
 def merge_changes(patients: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The stored register after each patient's newest accepted change, unless it holds a newer one already.
+    """The patients whose newest accepted change is newer than the one that is stored, as it leaves them.
 
     A deleted patient stays as a marked row, so that an older change that arrives late cannot bring them back.
     """
     deleted = flag("ie_operacao = 'DELETE'").alias("ie_excluido")
     changes = accepted.select("cd_pessoa", "nr_alteracao", "depois.ie_sexo", "depois.nr_celular", deleted)
     deciding = latest(changes, ["cd_pessoa"], ["nr_alteracao"])
-    joined = patients.join(deciding.select("cd_pessoa", F.struct(*_CHANGED_COLUMNS).alias("new")), "cd_pessoa", "full")
-    is_newer = "new is not null and (nr_alteracao is null or new.nr_alteracao > nr_alteracao)"
-    updates = {name: F.expr(f"if({is_newer}, new.{name}, {name})") for name in _CHANGED_COLUMNS}
-    return joined.withColumns(updates).drop("new")
+    joined = patients.join(deciding.select("cd_pessoa", F.struct(*_CHANGED_COLUMNS).alias("new")), "cd_pessoa", "right")
+    overtaken = joined.where("nr_alteracao is null or new.nr_alteracao > nr_alteracao")
+    return overtaken.withColumns({name: F.col(f"new.{name}") for name in _CHANGED_COLUMNS}).drop("new")
 
 
 def apply_person_changes(
@@ -36,13 +35,14 @@ def apply_person_changes(
 ) -> DataFrame:
     """Merge valid inserts and updates, and all deletes, into the register, and give the patients that remain."""
     warehouse = Warehouse(spark, warehouse_dir)
-    patients, feed, registers = read_tables(spark, data_dir, "pessoa", "log_alteracao", "cadastro")
+    register = Register(warehouse, data_dir)
+    feed, registers = read_tables(spark, data_dir, "log_alteracao", "cadastro")
     checked = with_value_check(changes_of(feed, "PESSOA").where("cd_pessoa is not null"), registers)
     accepted = checked.where("ie_operacao = 'DELETE' or ds_permitidos is null")
     with_values = checked.where("ie_operacao != 'DELETE'")
     warehouse.together(
-        lambda: warehouse.rebuild(PATIENTS, lambda: merge_changes(stored_patients(warehouse, patients), accepted)),
+        lambda: register.update(lambda patients: merge_changes(patients, accepted)),
         lambda: quarantine_invalid_values(warehouse, with_values, "apply_person_changes", now),
     )
-    remaining = warehouse.read(PATIENTS).where(NOT_REMOVED)
+    remaining = register.patients().where(NOT_REMOVED)
     return remaining.select("cd_pessoa", "nm_pessoa", "ie_sexo", "nr_celular", "nr_alteracao")

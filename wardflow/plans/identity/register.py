@@ -1,45 +1,104 @@
-"""The warehouse's copy of the patient register, which the identity routine and the change feed both update."""
+"""The warehouse's copy of the patient register, which several jobs update by key.
 
-from pyspark.sql import DataFrame
+It is copied from each extract once, into buckets by patient code. An update then stores only the patients that it
+changes, as newer versions in the same buckets, so neither updating nor reading the register shuffles it.
+"""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardflow.sources.extract import read_table, table_version
 from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.warehouse import Table, Warehouse
 
-# Besides the register's columns: the run that resolved the identity, the last change applied, the deletion mark, and
-# the last change applied to the date of death.
+
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    # A patient has few versions, and unlike an aggregate over whole rows a window lets Spark skip unused columns.
+    age = F.row_number().over(Window.partitionBy("cd_pessoa").orderBy(F.desc_nulls_last("nr_versao")))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+# Besides the register's columns: the run that resolved the identity, the last change applied, the deletion mark, the
+# last change applied to the date of death with the extract's date that it replaced, the mark of a patient who was
+# enrolled from an outside booking, and how often the row was updated.
 PATIENTS = Table(
-    "patients",
-    f"{SCHEMAS['pessoa']}, nr_processamento bigint, nr_alteracao bigint, ie_excluido string, nr_alteracao_obito bigint",
+    "patient_register",
+    f"""{SCHEMAS["pessoa"]}, nr_processamento bigint, nr_alteracao bigint, ie_excluido string,
+    nr_alteracao_obito bigint, dt_obito_extraido timestamp_ntz, ie_encaminhado string, nr_versao int""",
     key=("cd_pessoa",),
+    merge=_newest_versions,
+    bucketed=True,
 )
+# Where warehouses from before version 0.3 keep the register. It is read once, for the first copy in buckets.
+UNBUCKETED_PATIENTS = Table("patients", PATIENTS.schema, PATIENTS.key)
+
 NOT_REMOVED = "not ie_excluido <=> 'S'"
 UNRESOLVED = "identificador_dw is null or identificador_dw = 0"
 RESOLVED = "identificador_dw != 0"
 
-# When a job has set columns of a stored patient, and which. An identity that the source system gives comes first.
+# The columns that jobs set, and for how long they stand against a new extract. An identity that the source system gives
+# comes first, and so does any date of death that it has changed since.
 _SET_BY_JOBS = {
-    "stored.nr_processamento is not null and nvl(fresh.identificador_dw, 0) = 0": "identificador_dw nr_processamento",
-    "stored.nr_alteracao is not null": "ie_sexo nr_celular ie_excluido nr_alteracao",
-    "stored.nr_alteracao_obito is not null": "dt_obito nr_alteracao_obito",
+    "identificador_dw nr_processamento": "stored.nr_processamento is not null and nvl(fresh.identificador_dw, 0) = 0",
+    "ie_sexo nr_celular ie_excluido nr_alteracao": "stored.nr_alteracao is not null",
+    "dt_obito nr_alteracao_obito dt_obito_extraido": (
+        "stored.nr_alteracao_obito is not null and stored.dt_obito_extraido <=> fresh.dt_obito"
+    ),
+    "nr_versao": "true",
 }
+_ONLY_ENROLLED = "is_extracted is null and stored.ie_encaminhado = 'S'"
+_COPY_LABEL = "extract-"
+
+
+class Register:
+    """The stored register as it stands with one extract."""
+
+    def __init__(self, warehouse: Warehouse, data_dir: str):
+        self._warehouse = warehouse
+        # Asked for first, so that a file that arrives in between leads to a new copy next time and is not missed.
+        self._version = table_version(warehouse.spark, data_dir, "pessoa")
+        self._extracted = read_table(warehouse.spark, data_dir, "pessoa")
+
+    def patients(self) -> DataFrame:
+        """The extract's patients overlaid with what the jobs have set, removed patients included.
+
+        A patient whom the extract does not have stays only if they were enrolled here, or the change feed has them.
+        """
+        return self._warehouse.read(PATIENTS) if self._is_copied() else self._overlaid()
+
+    def update(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+        """Hand `change` the stored patients, and store those that it gives back, changed or new, once per label."""
+
+        def next_versions() -> DataFrame:
+            changed = PATIENTS.conform(change(self._warehouse.read(PATIENTS)))
+            return changed.withColumn("nr_versao", F.zeroifnull("nr_versao") + 1)
+
+        if not self._is_copied():
+            self._warehouse.rebuild(PATIENTS, self._overlaid, f"{_COPY_LABEL}{len(self._copies())}-{self._version}")
+        self._warehouse.extend(PATIENTS, next_versions, label)
+
+    def _copies(self) -> list[str]:
+        return [label for label in self._warehouse.labels(PATIENTS) if label.startswith(_COPY_LABEL)]
 
+    def _is_copied(self) -> bool:
+        return any(label.endswith(f"-{self._version}") for label in self._copies()[-1:])
 
-def stored_patients(warehouse: Warehouse, extracted: DataFrame) -> DataFrame:
-    """The extract's patients as they are now, overlaid with what the jobs have set, removed patients included.
-
-    A patient whom the extract does not have stays only if the change feed brought or changed them.
-    """
-    fresh = PATIENTS.conform(extracted)
-    if not warehouse.exists(PATIENTS):
-        return fresh
-    columns = {name: f"fresh.{name}" for name in fresh.columns} | {"cd_pessoa": "cd_pessoa"}
-    for condition, names in _SET_BY_JOBS.items():
-        columns |= {name: f"if({condition}, stored.{name}, fresh.{name}) as {name}" for name in names.split()}
-    touched = warehouse.read(PATIENTS).where("coalesce(nr_processamento, nr_alteracao, nr_alteracao_obito) is not null")
-    return (
-        fresh.selectExpr("*", "true as is_extracted")
-        .alias("fresh")
-        .join(touched.alias("stored"), "cd_pessoa", "full")
-        .where("is_extracted or stored.nr_alteracao is not null")
-        .selectExpr(*columns.values())
-    )
+    def _overlaid(self) -> DataFrame:
+        fresh = PATIENTS.conform(self._extracted)
+        table = next(filter(self._warehouse.exists, (PATIENTS, UNBUCKETED_PATIENTS)), None)
+        if table is None:
+            return fresh
+        stands = {name: _ONLY_ENROLLED for name in fresh.columns if name != "cd_pessoa"}
+        for names, condition in _SET_BY_JOBS.items():
+            stands |= dict.fromkeys(names.split(), condition)
+        is_touched = "coalesce(nr_processamento, nr_alteracao, nr_alteracao_obito) is not null or ie_encaminhado = 'S'"
+        columns = (f"if({condition}, stored.{name}, fresh.{name}) as {name}" for name, condition in stands.items())
+        return (
+            fresh.selectExpr("*", "true as is_extracted")
+            .alias("fresh")
+            .join(self._warehouse.read(table).where(is_touched).alias("stored"), "cd_pessoa", "full")
+            .where(f"is_extracted or stored.nr_alteracao is not null or {_ONLY_ENROLLED}")
+            .selectExpr("cd_pessoa", *columns)
+        )

@@ -1,13 +1,11 @@
-"""The HTML report of an identity run."""
+"""The HTML reports of identity runs."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import fill
 from wardflow.functions.times import day_of
-from wardflow.sources.files import TemporaryFolder, assemble, list_names
+from wardflow.sources.files import publish_files
 
 # The report's wording, exactly as its readers know it.
 SECTIONS = ("Pacientes atualizados", "Pacientes não atualizados")
@@ -17,50 +15,60 @@ ERROR_REASON = "Erro Oracle - TI observar logs."
 HEADING = "{number} - EXECUÇÃO ROTINA ATUALIZACAO IDENTIFICACAO"
 NOTHING_TO_REPORT = "Sem atualizações"
 
+FILE_NAME = "identity-run-{}.html"
+
 _PAGE_START = """<!DOCTYPE html>
 <html lang="pt-BR">
 <head><meta charset="UTF-8"><title>{heading}</title></head>
 <body style="font-family: sans-serif">
-<header><h1>{heading}</h1><p>Data: {day:%d/%m/%Y}</p></header>
-"""
-_PAGE_END = "<footer><hr>Fim da execução {number}</footer>\n</body>\n</html>\n"
+<header><h1>{heading}</h1><p>Data: {day}</p></header>"""
+_PAGE_END = "<footer><hr>Fim da execução {nr_processamento}</footer>\n</body>\n</html>"
 
 
 def report_lines(log: DataFrame, patients: DataFrame) -> DataFrame:
-    """The line of each patient in one run's log, and `section`, the index into `SECTIONS` under which it stands.
+    """The line of each run and patient in the log, and `section`, the index into `SECTIONS` under which it stands.
 
     Names appear exactly as registered; markup in one is not escaped.
     """
-    born = F.date_format(day_of("dt_nascimento"), "dd/MM/yyyy")
+    born = _day_text("dt_nascimento")
     reason = F.when(F.col("ie_atualizacao_sistema") == "E", ERROR_REASON).otherwise(F.col("ds_observacao"))
     updated = F.col("id_ident_atual") == "S"
     explanation = F.when(updated, "").otherwise(fill(REASON_LINE, reason=reason))
-    return log.join(patients, "cd_pessoa").select(
+    return log.join(patients.drop("nr_processamento"), "cd_pessoa").select(
+        "nr_processamento",
         "cd_pessoa",
+        "id_ident",
         F.when(updated, 0).otherwise(1).alias("section"),
         F.concat(fill(PATIENT_LINE, born=born), explanation).alias("ds_linha"),
     )
 
 
-def write_document(lines: DataFrame, number: int, day: date, file: str) -> None:
-    """Write the lines as one HTML file, highest patient code first, leaving out a section that has none.
+def write_documents(runs: DataFrame, lines: DataFrame, folder: str) -> None:
+    """Write one HTML file for each of `runs` (nr_processamento, dt_execucao), all in one job on the executors.
 
-    The executors sort the lines and write them as parts. The storage then joins these where it can, and no
-    process ever holds the report in memory.
+    A section has its lines with the highest patient code first, and is left out if it has none. The markup around the
+    lines is made of further rows, which sort into their places by `section` and `part`.
     """
-    spark = lines.sparkSession
-    beside = TemporaryFolder(spark, file.rpartition("/")[0])
-    parts = f"{beside.path}/lines"
-    lines.orderBy("section", F.desc("cd_pessoa")).select("section", "ds_linha").write.partitionBy("section").text(parts)
 
-    body = []
-    for section, title in enumerate(SECTIONS):
-        folder = f"{parts}/section={section}"
-        names = [name for name in list_names(spark, folder) if name.startswith("part-")]
-        if names:
-            files = [f"{folder}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
-            body += [f"<section><h2>{title}:</h2><p>\n".encode(), *files, b"</p></section>\n"]
-    start = _PAGE_START.format(heading=HEADING.format(number=number), day=day)
-    body = body or [f"<p><b>{NOTHING_TO_REPORT}</b></p>\n".encode()]
-    assemble(spark, [start.encode(), *body, _PAGE_END.format(number=number).encode()], beside, file)
-    beside.remove()
+    def markup(rows: DataFrame, section: Column | int, part: int, line: Column | str) -> DataFrame:
+        placed = {"section": F.lit(section), "part": F.lit(part), "line": F.lit(line)}
+        return rows.withColumns(placed).select("nr_processamento", *placed)
+
+    lines = lines.join(runs, "nr_processamento", "left_semi")
+    sections = lines.select("nr_processamento", "section").distinct()
+    heading = fill(HEADING, number=F.col("nr_processamento"))
+    title = F.get(F.lit(list(SECTIONS)), "section")
+    frames = (
+        markup(runs, -1, 0, fill(_PAGE_START, heading=heading, day=_day_text("dt_execucao")))
+        .union(markup(runs.join(sections, "nr_processamento", "left_anti"), 0, 0, f"<p><b>{NOTHING_TO_REPORT}</b></p>"))
+        .union(markup(sections, F.col("section"), -1, fill("<section><h2>{title}:</h2><p>", title=title)))
+        .union(markup(sections, F.col("section"), 1, "</p></section>"))
+        .union(markup(runs, len(SECTIONS), 0, fill(_PAGE_END)))
+    )
+    body = lines.selectExpr("nr_processamento", "section", "0 as part", "ds_linha as line", "cd_pessoa")
+    page = body.unionByName(frames, allowMissingColumns=True)
+    publish_files(page, "nr_processamento", ["section", "part", F.desc("cd_pessoa")], folder, FILE_NAME)
+
+
+def _day_text(time: str) -> Column:
+    return F.date_format(day_of(time), "dd/MM/yyyy")

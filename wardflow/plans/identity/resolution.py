@@ -1,5 +1,6 @@
 """Looking patients up in the master identity index."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +17,49 @@ NO_CODE = "Paciente sem COD_IDENT no sistema"
 NOT_FOUND = "IDENTIFICACAO nao encontrada na base."
 AMBIGUOUS = "IDENTIFICACAO ambigua."
 
+_BOOKED = "ie_status_agenda = 'N'"
+_LACKS_IDENTITY = f"nr_prontuario is not null and dt_obito is null and ({UNRESOLVED})"
 # A patient's code in the index; empty and '0' both mean that there is none.
 _CLIENT_CODE = "nullif(nullif(concat_ws('', nr_cliente, nr_cliente_dv), ''), '0') as cd_cliente"
 
 
 def candidates(patients: DataFrame, appointments: DataFrame, now: datetime) -> DataFrame:
     """Living patients with a chart and a coming appointment who have no master identity."""
-    coming = appointments.where(F.expr("ie_status_agenda = 'N'") & (F.col("dt_agenda") >= instant(now)))
-    lacking = patients.where("nr_prontuario is not null and dt_obito is null").where(UNRESOLVED)
-    return lacking.join(coming.select("cd_pessoa").distinct(), "cd_pessoa", "left_semi")
+    coming = appointments.where(F.expr(_BOOKED) & (F.col("dt_agenda") >= instant(now)))
+    return patients.where(_LACKS_IDENTITY).join(coming.select("cd_pessoa").distinct(), "cd_pessoa", "left_semi")
 
 
-def outcomes(patients: DataFrame, index: DataFrame) -> DataFrame:
+def outcomes_of_runs(
+    patients: DataFrame, appointments: DataFrame, index: DataFrame, times: Sequence[datetime]
+) -> DataFrame:
+    """The `outcomes` of successive runs in one pass, each as the schedule stood then. `run` is the place in `times`.
+
+    An appointment makes its patient due in the runs from its booking to its start. Whoever the index resolves is
+    resolved in the first run in which they are due, and is no candidate afterwards.
+    """
+    moments = F.array(*map(instant, times))
+    first = F.size(F.filter(moments, lambda moment: moment < F.col("dt_agendamento")))
+    last = F.size(F.filter(moments, lambda moment: moment <= F.col("dt_agenda"))) - 1
+    due = (
+        appointments.where(F.expr(_BOOKED) & (F.col("dt_agenda") >= instant(times[0])))
+        .groupBy("cd_pessoa")
+        .agg(F.collect_set(F.when(first <= last, F.struct(first.alias("first"), last.alias("last")))).alias("spans"))
+    )
+    runs = "sort_array(array_distinct(flatten(transform(spans, span -> sequence(span.first, span.last)))))"
+    found = outcomes(patients.where(_LACKS_IDENTITY).join(due, "cd_pessoa"), index, "spans")
+    return found.selectExpr("* except (spans)", f"explode(if(id_ident is null, {runs}, slice({runs}, 1, 1))) as run")
+
+
+def outcomes(patients: DataFrame, index: DataFrame, *carried: str) -> DataFrame:
     """Each patient's identity if the index has exactly one for their code, or else the reason why not.
 
     Several identities are an error in the index. It is marked for IT on that patient's row and affects nobody else.
     """
     per_code = _index_entries(index).groupBy("cd_cliente")
     extremes = per_code.agg(F.expr("min(id_ident) as low"), F.expr("max(id_ident) as high"))
-    return lookup(patients.selectExpr("cd_pessoa", _CLIENT_CODE), extremes, "cd_cliente").select(
+    return lookup(patients.selectExpr("cd_pessoa", _CLIENT_CODE, *carried), extremes, "cd_cliente").select(
         "cd_pessoa",
+        *carried,
         F.expr("if(low = high, low, null) as id_ident"),
         flag("low = high").alias("id_ident_atual"),
         F.when(F.isnull("cd_cliente"), NO_CODE)
@@ -47,13 +71,10 @@ def outcomes(patients: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def apply_outcomes(patients: DataFrame, log: DataFrame) -> DataFrame:
-    """The stored register with the identities that one run's log found, and that run's number on those rows."""
-    found = log.where("id_ident_atual = 'S'").selectExpr("cd_pessoa", "id_ident", "nr_processamento as run")
-    updates = {
-        "identificador_dw": F.coalesce("id_ident", "identificador_dw"),
-        "nr_processamento": F.coalesce("run", "nr_processamento"),
-    }
-    return patients.join(found, "cd_pessoa", "left").withColumns(updates).select(*patients.columns)
+    """The stored patients whom the log resolves, with their identity and the number of the run that found it."""
+    resolved = log.where("id_ident_atual = 'S'")
+    found = resolved.selectExpr("cd_pessoa", "id_ident as identificador_dw", "nr_processamento")
+    return patients.drop(*found.columns[1:]).join(found, "cd_pessoa")
 
 
 def conflicts(patients: DataFrame, index: DataFrame) -> DataFrame:

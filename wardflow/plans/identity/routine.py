@@ -1,6 +1,5 @@
 """The identity routine: number a run, log its lookups, update the register, and mail a report."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -12,15 +11,18 @@ from wardflow.defaults import EXTRACT_TIME
 from wardflow.functions.text import flag
 from wardflow.functions.times import instant
 from wardflow.operators.ordered import numbered
-from wardflow.plans.identity.register import NOT_REMOVED, PATIENTS, stored_patients
-from wardflow.plans.identity.report import HEADING, SECTIONS, report_lines, write_document
-from wardflow.plans.identity.resolution import apply_outcomes, candidates, outcomes
+from wardflow.plans.identity.register import NOT_REMOVED, PATIENTS, Register
+from wardflow.plans.identity.report import FILE_NAME, HEADING, SECTIONS, report_lines, write_documents
+from wardflow.plans.identity.resolution import apply_outcomes, candidates, outcomes, outcomes_of_runs
 from wardflow.plans.outreach.outboxes import EMAIL_OUTBOX, queue_document
 from wardflow.sources.extract import read_tables
+from wardflow.sources.files import list_names
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
 
 WEEKLY_SCHEDULE = tuple(EXTRACT_TIME - timedelta(weeks=weeks) for weeks in (2, 1, 0))
+RUNS_PER_QUARTER = 13
+QUARTER_START = EXTRACT_TIME - timedelta(weeks=RUNS_PER_QUARTER - 1)
 DEFAULT_RECIPIENT = "cadastro@hospital.example"
 
 IDENTITY_LOG = Table(
@@ -29,6 +31,7 @@ IDENTITY_LOG = Table(
     ie_atualizacao_sistema string, dt_atualizacao timestamp_ntz""",
     key=("nr_processamento", "cd_pessoa"),
 )
+_RUN_LABEL = "identity-run-"
 
 
 @dataclass(frozen=True)
@@ -41,34 +44,39 @@ class Run:
     @property
     def label(self) -> str:
         """The label of this run's writes to the register and the outbox."""
-        return f"identity-run-{self.number}"
+        return f"{_RUN_LABEL}{self.number}"
 
 
 class IdentityRoutine:
     """The routine's steps. Each is one labelled write, so it happens once per run however often it is called.
 
     The log comes first and the other steps derive from it. Each of its writes is labelled with the run's number and
-    time, so a number is drawn exactly when the outcomes are stored.
+    time, or with those of the first of a series and its length and interval, so a number is drawn exactly when the
+    outcomes are stored.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
         self.warehouse = Warehouse(spark, warehouse_dir)
-        tables = read_tables(spark, data_dir, "pessoa", "agenda_cliente", "identificacao")
-        self._extracted_patients, self._appointments, self._index = tables
-        self._register: DataFrame | None = None
+        self.register = Register(self.warehouse, data_dir)
+        self.reports_dir = f"{self.warehouse.path}/reports"
+        self._appointments, self._index = read_tables(spark, data_dir, "agenda_cliente", "identificacao")
 
     def runs(self) -> list[Run]:
         """The runs so far, finished or not."""
-        labels = (label.split("-") for label in self.warehouse.labels(IDENTITY_LOG))
-        return [Run(int(number), datetime.fromisoformat(time)) for number, time in labels]
+        runs = []
+        for number, time, *series in (label.split("-") for label in self.warehouse.labels(IDENTITY_LOG)):
+            count, days = map(int, series or (1, 0))
+            first = datetime.fromisoformat(time)
+            runs += [Run(int(number) + place, first + timedelta(days=place * days)) for place in range(count)]
+        return runs
 
-    def log(self, run: Run) -> DataFrame:
-        """The run's log rows."""
-        return self.warehouse.read(IDENTITY_LOG).where(F.col("nr_processamento") == run.number)
+    def log(self, *runs: Run) -> DataFrame:
+        """The runs' log rows."""
+        return self.warehouse.read(IDENTITY_LOG).where(F.col("nr_processamento").isin([run.number for run in runs]))
 
-    def lines(self, run: Run) -> DataFrame:
-        """The run's report lines."""
-        return report_lines(self.log(run), self._patients())
+    def lines(self, *runs: Run) -> DataFrame:
+        """The runs' report lines."""
+        return materialize(report_lines(self.log(*runs), self.register.patients()))
 
     def resolve(self, now: datetime, number: int | None = None, ignore_later_bookings: bool = False) -> Run:
         """Draw the next number and log every candidate's outcome, unless there is a run for that time already.
@@ -89,33 +97,44 @@ class IdentityRoutine:
         appointments = self._appointments
         if ignore_later_bookings:
             appointments = appointments.where(F.isnull("dt_agendamento") | (F.col("dt_agendamento") <= instant(now)))
-        found = outcomes(candidates(self._patients().where(NOT_REMOVED), appointments, now), self._index)
-        stamped = found.withColumns({"nr_processamento": F.lit(run.number), "dt_atualizacao": instant(now)})
-
-        def unless_overtaken() -> DataFrame:
-            if self.runs() != runs:
-                raise RuntimeError("Another identity run was logged meanwhile. Nothing was added; run this one again.")
-            return stamped
-
-        self.warehouse.extend(IDENTITY_LOG, unless_overtaken, label=f"{run.number}-{now:%Y%m%dT%H%M%S.%f}")
+        found = outcomes(candidates(self.register.patients().where(NOT_REMOVED), appointments, now), self._index)
+        self._log_series(found.withColumn("run", F.lit(0)), runs, run)
         return run
 
-    def update_register(self, run: Run) -> None:
-        """Store the identities that the run found, on top of whatever other jobs have stored since it began."""
-
-        def updated() -> DataFrame:
-            return apply_outcomes(stored_patients(self.warehouse, self._extracted_patients), self.log(run))
+    def resolve_series(self, first_time: datetime, count: int, every_days: int) -> list[Run]:
+        """Log in one pass the runs of a regular schedule that follow the last one made, and give all of its runs."""
+        if count < 1 or every_days < 1:
+            raise ValueError("A series has at least one run, and its runs are at least a day apart")
+        times = [first_time + timedelta(days=place * every_days) for place in range(count)]
+        runs = self.runs()
+        had = max((run.time for run in runs if run.time in times), default=datetime.min)
+        if due := [time for time in times if time > had]:
+            if runs:
+                self.update_register(runs[-1])
+            found = outcomes_of_runs(self.register.patients().where(NOT_REMOVED), self._appointments, self._index, due)
+            self._log_series(found, runs, Run(runs[-1].number + 1 if runs else 1, due[0]), len(due), every_days)
+        return [run for run in self.runs() if run.time in times]
 
-        if run.label not in self.warehouse.labels(PATIENTS):
-            self.warehouse.rebuild(PATIENTS, updated, run.label)
-            self._register = self.warehouse.read(PATIENTS)
+    def update_register(self, run: Run) -> None:
+        """Store the patients whom this run, or one before it, has resolved. Nobody else's row is written."""
+        labels = (label for label in self.warehouse.labels(PATIENTS) if label.startswith(_RUN_LABEL))
+        stored = max((int(label.removeprefix(_RUN_LABEL)) for label in labels), default=0)
+        if stored < run.number:
+            log = self.warehouse.read(IDENTITY_LOG).where(F.col("nr_processamento").between(stored + 1, run.number))
+            self.register.update(lambda patients: apply_outcomes(patients, log), run.label)
+
+    def publish_reports(self, runs: Sequence[Run], lines: DataFrame) -> None:
+        """Write the HTML file of each run that has none yet."""
+        spark = self.warehouse.spark
+        published = set(list_names(spark, self.reports_dir))
+        if due := [run for run in runs if FILE_NAME.format(run.number) not in published]:
+            write_documents(_as_rows(spark, due), lines, self.reports_dir)
 
     def mail_report(self, run: Run, lines: DataFrame, recipient: str) -> None:
-        """Write the run's report and queue it. A file that a stop left half written is never queued."""
-        if run.label not in self.warehouse.labels(EMAIL_OUTBOX):
-            file = f"{self.warehouse.path}/reports/{run.label}-{uuid.uuid4().hex[:8]}.html"
-            write_document(lines, run.number, run.time.date(), file)
-            queue_document(self.warehouse, run.label, HEADING.format(number=run.number), file, recipient, run.time)
+        """Publish the run's report and queue it, once."""
+        self.publish_reports([run], lines)
+        file = f"{self.reports_dir}/{FILE_NAME.format(run.number)}"
+        queue_document(self.warehouse, run.label, HEADING.format(number=run.number), file, recipient, run.time)
 
     def run(self, now: datetime, recipient: str = DEFAULT_RECIPIENT) -> Run:
         """Finish any run that was stopped, then do the whole run for `now`, as the schedule stood at that time."""
@@ -131,10 +150,18 @@ class IdentityRoutine:
                 self.update_register(run)
                 self.mail_report(run, self.lines(run), recipient)
 
-    def _patients(self) -> DataFrame:
-        if self._register is None:
-            self._register = stored_patients(self.warehouse, self._extracted_patients)
-        return self._register
+    def _log_series(self, found: DataFrame, earlier: list[Run], first: Run, count: int = 1, days: int = 0) -> None:
+        """Store the outcomes of `count` runs that are so many `days` apart. `run` counts them from the first."""
+        time = instant(first.time) + F.col("run") * F.lit(timedelta(days=days))
+        stamped = found.withColumns({"nr_processamento": F.col("run") + first.number, "dt_atualizacao": time})
+
+        def unless_overtaken() -> DataFrame:
+            if self.runs() != earlier:
+                raise RuntimeError("Another identity run was logged meanwhile. Nothing was added; run this one again.")
+            return stamped
+
+        label = f"{first.number}-{first.time:%Y%m%dT%H%M%S.%f}-{count}-{days}"
+        self.warehouse.extend(IDENTITY_LOG, unless_overtaken, label)
 
 
 def resolve_missing_identity(
@@ -161,7 +188,7 @@ def identity_register_update(
     run = routine.resolve(now)
     routine.update_register(run)
     updated = flag(F.col("nr_processamento") == run.number).alias("ie_atualizado")
-    patients = routine.warehouse.read(PATIENTS).where(NOT_REMOVED)
+    patients = routine.register.patients().where(NOT_REMOVED)
     return patients.select("cd_pessoa", "nm_pessoa", "nr_prontuario", "identificador_dw", updated)
 
 
@@ -176,7 +203,7 @@ def identity_run_report(
     routine = IdentityRoutine(spark, data_dir, warehouse_dir)
     run = routine.resolve(now)
     routine.update_register(run)
-    lines = materialize(routine.lines(run))
+    lines = routine.lines(run)
     routine.mail_report(run, lines, recipient)
     placed = numbered(lines, ["section"], ["cd_pessoa"], "nr_linha", descending=True)
     return placed.select("cd_pessoa", F.get(F.lit(list(SECTIONS)), "section").alias("ds_secao"), "nr_linha", "ds_linha")
@@ -193,8 +220,6 @@ def identity_scheduled_runs(
     routine = IdentityRoutine(spark, data_dir, warehouse_dir)
     for time in sorted(schedule):
         routine.run(time, recipient)
-    runs = F.array(*(F.struct(F.lit(run.number), instant(run.time)) for run in routine.runs()))
-    runs = spark.tvf.inline(runs.cast("array<struct<nr_processamento: bigint, dt_execucao: timestamp_ntz>>"))
     totals = (
         routine.warehouse.read(IDENTITY_LOG)
         .groupBy("nr_processamento")
@@ -203,4 +228,31 @@ def identity_scheduled_runs(
             F.expr("count_if(id_ident_atual = 'N') as qt_nao_atualizados"),
         )
     )
-    return runs.join(totals, "nr_processamento", "left").fillna(0)
+    return _as_rows(spark, routine.runs()).join(totals, "nr_processamento", "left").fillna(0)
+
+
+def identity_report_archive(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_run: datetime = QUARTER_START,
+    runs: int = RUNS_PER_QUARTER,
+    every_days: int = 7,
+) -> DataFrame:
+    """Catch up a series of runs at the cost of one, publish each one's HTML report, and give the lines of all.
+
+    The log and the register end up as if each run had been made in its time. The files go to the warehouse's `reports`.
+    """
+    routine = IdentityRoutine(spark, data_dir, warehouse_dir)
+    series = routine.resolve_series(first_run, runs, every_days)
+    routine.update_register(series[-1])
+    lines = routine.lines(*series)
+    routine.publish_reports(series, lines)
+    ranked = lines.withColumn("is_updated", F.col("section") == 0)
+    placed = numbered(ranked, ["nr_processamento"], ["is_updated", "cd_pessoa"], "nr_linha", descending=True)
+    return placed.select("nr_processamento", "cd_pessoa", "id_ident", "nr_linha", "ds_linha")
+
+
+def _as_rows(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    listed = F.array(*(F.struct(F.lit(run.number), instant(run.time)) for run in runs))
+    return spark.tvf.inline(listed.cast("array<struct<nr_processamento: bigint, dt_execucao: timestamp_ntz>>"))

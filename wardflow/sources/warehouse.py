@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardflow.sources.bucketed import read_bucketed, write_bucketed
 from wardflow.sources.files import claim, list_names, list_nested_names
 from wardflow.sources.scratch import scratch_path
 
@@ -34,12 +35,14 @@ class Table:
 
     `key` names the columns that identify a row. `merge` makes the table one that is upserted into: it reduces any
     mix of stored and new rows to one row per key, and its result must not depend on how rows are split or ordered.
+    A `bucketed` table is stored by the hash of its key, and is then merged, and joined on that key, without a shuffle.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    bucketed: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns; those that they lack are null."""
@@ -150,7 +153,10 @@ class Warehouse:
             rows = rows.unionByName(self._scan(table, absorbed))
             rows = table.merge(rows) if table.merge else rows
         folder = f"{first:010d}.{number:010d}.{uuid.uuid4().hex[:8]}.{label}".rstrip(".")
-        rows.write.parquet(f"{self.path}/{table.name}/{folder}")
+        if table.bucketed:
+            write_bucketed(rows, table.key, f"{self.path}/{table.name}", folder)
+        else:
+            rows.write.parquet(f"{self.path}/{table.name}/{folder}")
         return claim(self.spark, f"{self.path}/{table.name}/_commits/{number:010d}", folder)
 
     def _commits(self, table: Table) -> list[_Commit]:
@@ -166,10 +172,12 @@ class Warehouse:
         return commits
 
     def _scan(self, table: Table, commits: list[_Commit]) -> DataFrame:
-        folders = [f"{self.path}/{table.name}/{commit.folder}" for commit in commits]
+        table_dir, folders = f"{self.path}/{table.name}", [commit.folder for commit in commits]
         if not folders:
             return table.conform(self.spark.range(1).limit(0))
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        if table.bucketed:
+            return read_bucketed(self.spark, table.schema, table.key, table_dir, folders)
+        return self.spark.read.schema(table.schema).parquet(*(f"{table_dir}/{folder}" for folder in folders))
 
 
 def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:

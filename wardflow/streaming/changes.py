@@ -58,7 +58,7 @@ def stream_change_guards(
         warehouse.together(
             lambda: warehouse.append_new(ACCEPTED_CHANGES, accepted),
             lambda: guards.quarantine(warehouse, rejected, guards.GUARD_REASONS, job, batch.time),
-            lambda: guards.follow_up_deaths(warehouse, deaths, batch.time),
+            lambda: guards.follow_up_deaths(warehouse, deaths, job, batch.time),
         )
 
     run_stream(stream_table(spark, data_dir, "log_alteracao", pace.files_per_batch), warehouse, "guards", load, pace)
