@@ -73,7 +73,9 @@ def deliver(extract: str, **tables: list[dict | tuple] | pa.Table) -> str:
         folder = Path(extract, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-        pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(table, folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return extract
 
 

@@ -1,6 +1,7 @@
 """Warning purchasing when a brand is rejected while orders for it are still on their way."""
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.defaults import EXTRACT_TIME
 from wardflow.functions.text import fill, flag
 from wardflow.functions.times import instant
-from wardflow.operators.keyed import lookup, with_keys_of
+from wardflow.operators.keyed import latest, lookup, with_keys_of
 from wardflow.operators.ordered import concat_in_order, glued
 from wardflow.plans.changes.feed import changes_of
 from wardflow.plans.purchasing.evaluations import REJECTED
@@ -32,18 +33,20 @@ DEFAULT_RECIPIENT = "compras@hospital.example"
 
 # A list of orders can be very long and serve many alerts. It is stored once per lot of alerts, in ordered parts, and
 # becomes one text only when `queued_alerts` reads it.
-_LIST = ("cd_lote", *PAIR)
+LIST_KEY = ("cd_lote", *PAIR)
 ALERT_ORDER_LISTS = Table(
     "alert_order_lists",
     "cd_lote string, nr_seq_marca bigint, cd_equipamento bigint, nr_parte int, qt_itens bigint, ds_pedidos string",
-    key=(*_LIST, "nr_parte"),
+    key=(*LIST_KEY, "nr_parte"),
 )
+# An alert on live orders is revised when late items arrive, and its highest `nr_revisao` stands.
 ALERT_EMAIL_QUEUE = Table(
     "alert_email_queue",
     """nr_alteracao bigint, dt_registro timestamp_ntz, ds_titulo string, ds_nome_remetente string,
     ds_email_destino string, ds_abertura string, cd_lote string, nr_seq_marca bigint, cd_equipamento bigint,
-    qt_itens bigint, ie_repeticao string""",
+    qt_itens bigint, ie_repeticao string, dt_alteracao timestamp_ntz, nr_revisao bigint""",
     key=("nr_alteracao",),
+    merge=lambda rows: latest(rows, ["nr_alteracao"], ["nr_revisao"]),
 )
 
 
@@ -51,23 +54,23 @@ def rejections(feed: DataFrame) -> DataFrame:
     """Updates that leave an evaluation rejected; `ie_repeticao` tells whether it was so before. Repeats stay."""
     updates = changes_of(feed, "MAT_MARCA", "UPDATE").where(f"depois.nr_seq_status_aval = {REJECTED}")
     repeated = flag(f"antes.nr_seq_status_aval = {REJECTED}").alias("ie_repeticao")
-    return updates.select("nr_alteracao", *PAIR, "antes.cd_referencia", repeated)
+    return updates.select("nr_alteracao", "dt_alteracao", *PAIR, "antes.cd_referencia", repeated)
 
 
-def order_list_parts(pending: DataFrame, distinct_orders: bool) -> DataFrame:
-    """Each brand and equipment's list of pending orders, in parts.
+def order_list_parts(pending: DataFrame, keys: Sequence[str], distinct_orders: bool = False) -> DataFrame:
+    """The list of pending orders of each key, such as a brand and equipment, in parts.
 
     It has one order number per item, or per order with `distinct_orders`, newest first. An order without a header
     shows as an empty entry at the end.
     """
     order = ["has_header", "nr_pedido"]
     if distinct_orders:
-        entries = pending.groupBy(*PAIR, *order).count()
+        entries = pending.groupBy(*keys, *order).count()
     else:
         entries, order = pending.withColumn("count", F.lit(1)), [*order, "nr_item_oci"]
     return concat_in_order(
         entries,
-        PAIR,
+        keys,
         order,
         {"ds_pedidos": F.expr("if(has_header, string(nr_pedido), '')")},
         separator=ORDER_SEPARATOR,
@@ -89,13 +92,18 @@ def queue_alerts(
     """Queue an alert for each of the distinct, named rejections that has pending items and no alert yet."""
     rejected = materialize(warehouse.unseen(ALERT_EMAIL_QUEUE, rejected))
     lot = uuid.uuid4().hex
-    parts = order_list_parts(with_keys_of(pending, rejected, PAIR), distinct_orders)
+    parts = order_list_parts(with_keys_of(pending, rejected, PAIR), PAIR, distinct_orders)
     warehouse.append(ALERT_ORDER_LISTS, parts.withColumn("cd_lote", F.lit(lot)))
     lists = warehouse.read(ALERT_ORDER_LISTS).where(F.col("cd_lote") == lot)
-    alerts = lookup(rejected, lists.groupBy(*_LIST).agg(F.sum("qt_itens").alias("qt_itens")), PAIR, "inner")
+    alerts = lookup(rejected, lists.groupBy(*LIST_KEY).agg(F.sum("qt_itens").alias("qt_itens")), PAIR, "inner")
+    warehouse.append_new(ALERT_EMAIL_QUEUE, as_emails(alerts, now, sender, recipient))
+
+
+def as_emails(alerts: DataFrame, now: datetime, sender: str, recipient: str) -> DataFrame:
+    """Named rejections with the wording and the envelope of their e-mail."""
     wording = {"ds_titulo": F.lit(ALERT_TITLE), "ds_abertura": fill(ALERT_OPENING)}
     envelope = {"dt_registro": instant(now), "ds_nome_remetente": F.lit(sender), "ds_email_destino": F.lit(recipient)}
-    warehouse.append_new(ALERT_EMAIL_QUEUE, alerts.withColumns(wording | envelope))
+    return alerts.withColumns(wording | envelope)
 
 
 def queued_alerts(warehouse: Warehouse) -> DataFrame:
@@ -104,8 +112,8 @@ def queued_alerts(warehouse: Warehouse) -> DataFrame:
     The join shares the partitioning in which the lists are glued, so a finished list is not shuffled.
     """
     orders = F.concat(glued("ds_pedidos", ["nr_parte"], ORDER_SEPARATOR), F.lit(" "))
-    lists = warehouse.read(ALERT_ORDER_LISTS).groupBy(*_LIST).agg(orders.alias("ds_pedidos"))
-    alerts = lists.join(warehouse.read(ALERT_EMAIL_QUEUE).hint("merge"), list(_LIST))
+    lists = warehouse.read(ALERT_ORDER_LISTS).groupBy(*LIST_KEY).agg(orders.alias("ds_pedidos"))
+    alerts = lists.join(warehouse.read(ALERT_EMAIL_QUEUE).hint("merge"), list(LIST_KEY))
     return alerts.withColumn("ds_body_email", F.concat("ds_abertura", "ds_pedidos"))
 
 

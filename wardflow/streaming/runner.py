@@ -25,10 +25,11 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """A micro-batch, the clock time at which it is loaded, and a label that is the same when Spark replays it."""
+    """A micro-batch, the clock time at which it is loaded, and its number and label, which a replay keeps."""
 
     rows: DataFrame
     time: datetime
+    number: int
     label: str
 
 
@@ -44,7 +45,7 @@ def run_stream(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with short_lived_scratch(warehouse.spark):
-            load(MicroBatch(rows, datetime.now(), f"{name}-{number}"))
+            load(MicroBatch(rows, datetime.now(), number, f"{name}-{number}"))
 
     run_writer(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), warehouse, name, pace)
 
