@@ -12,6 +12,7 @@ from wardflow.sources.schemas import SCHEMAS
 FIXED_ROWS = {
     "blood_stock_by_day": 2 * 91,
     "pending_request_backlog": 2 * 91,
+    "sql_daily_board": 91,
     "identity_scheduled_runs": 3,
     "dangling_references": 8,
 }

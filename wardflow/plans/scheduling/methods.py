@@ -1,9 +1,8 @@
 """The exam methods that appointments are booked for."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.text import fill
 from wardflow.functions.times import month_of
 from wardflow.operators.ordered import concat_in_order
 from wardflow.plans.scheduling.appointments import STANDING
@@ -20,18 +19,28 @@ ABBREVIATIONS = {
 
 # The list that each option selects: principal, additional, or all methods.
 OPTIONS = {"P": "ds_principal", "A": "ds_adicionais", "T": "ds_todos"}
+INVALID_OPTION = "Opção inválida!"
+
+# An appointment's principal method, followed by its additional ones.
+METHOD_CODES = "concat(array(nr_seq_proc_interno), coalesce(nr_seq_proc_adic, array()))"
+
+
+def method_label(opening_column: str) -> str:
+    """SQL for a list entry: a column's first three characters spelled out, then up to 300 more from the exam's text."""
+    opening = f"substring({opening_column}, 1, 3)"
+    spellings = " ".join(f"when '{short}' then '{full}'" for short, full in ABBREVIATIONS.items())
+    return f"concat_ws('', case {opening} {spellings} else {opening} end, substring(ds_proc_exame, 4, 300), ', ')"
 
 
 def method_uses(appointments: DataFrame) -> DataFrame:
     """One row per appointment and method code, with its `place`: 0 for the principal one, then the additional ones."""
-    codes = "concat(array(nr_seq_proc_interno), coalesce(nr_seq_proc_adic, array()))"
-    return appointments.selectExpr("*", f"posexplode({codes}) as (place, nr_seq_metodo)")
+    return appointments.selectExpr("*", f"posexplode({METHOD_CODES}) as (place, nr_seq_metodo)")
 
 
 def method_lists(appointments: DataFrame, registers: DataFrame) -> DataFrame:
     """The three lists of `OPTIONS` for each service record, in the order of its appointments."""
-    labels = register(registers, "METODO", "nr_sequencia as nr_seq_metodo", "ds_nome", "ds_proc_exame").select(
-        "nr_seq_metodo", _label("ds_nome").alias("as_principal"), _label("ds_proc_exame").alias("as_additional")
+    labels = register(registers, "METODO", "nr_sequencia as nr_seq_metodo", "ds_nome", "ds_proc_exame").selectExpr(
+        "nr_seq_metodo", f"{method_label('ds_nome')} as_principal", f"{method_label('ds_proc_exame')} as_additional"
     )
     uses = method_uses(appointments.where("nr_ficha is not null")).join(labels, "nr_seq_metodo", "left")
     texts = {
@@ -65,7 +74,7 @@ def appointment_methods(
     With `record`, only that service record's appointments are read.
     """
     if option is not None and option not in OPTIONS:
-        raise ValueError("Opção inválida!")
+        raise ValueError(INVALID_OPTION)
     appointments, registers = read_tables(spark, data_dir, "agenda_cliente", "cadastro")
     lists = method_lists(appointments if record is None else appointments.where(F.col("nr_ficha") == record), registers)
     return lists.select("nr_ficha", OPTIONS[option]) if option else lists
@@ -74,10 +83,3 @@ def appointment_methods(
 def top_methods_by_sector(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Rank the most-booked exam methods per sector and month, principal and additional uses together."""
     return most_booked(*read_tables(spark, data_dir, "agenda_cliente", "cadastro"), top)
-
-
-def _label(opening_column: str) -> Column:
-    """A list entry: one column's first three characters spelled out, then up to 300 more from the exam's text."""
-    opening = F.substring(opening_column, 1, 3)
-    spelled_out = F.coalesce(*(F.when(opening == short, full) for short, full in ABBREVIATIONS.items()), opening)
-    return fill("{opening}{rest}, ", opening=spelled_out, rest=F.substring("ds_proc_exame", 4, 300))
