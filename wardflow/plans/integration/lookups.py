@@ -35,12 +35,17 @@ LOOKUP_RESULTS = Table(
 )
 
 
-def requests(bookings: DataFrame) -> DataFrame:
-    """Each user's newest lookup, as the JSON body that the service takes."""
+def standing_lookups(bookings: DataFrame) -> DataFrame:
+    """Each user's newest lookup: the `nr_sequencia` and `cpf` of the last booking that they staged."""
     asked = bookings.where("nm_usuario_solicitante != ''").selectExpr(
         "nm_usuario_solicitante as nm_usuario", "nr_sequencia", "cpf"
     )
-    return latest(asked, ["nm_usuario"], ["nr_sequencia"]).selectExpr("nm_usuario", "nr_sequencia", *_BODY)
+    return latest(asked, ["nm_usuario"], ["nr_sequencia"])
+
+
+def requests(bookings: DataFrame) -> DataFrame:
+    """Each user's newest lookup, as the JSON body that the service takes."""
+    return standing_lookups(bookings).selectExpr("nm_usuario", "nr_sequencia", *_BODY)
 
 
 def request_lookup(spark: SparkSession, warehouse_dir: str, login: str, cpf: str | None) -> None:
