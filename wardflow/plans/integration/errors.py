@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wardflow.functions.times import instant
 from wardflow.sources.warehouse import Table, Warehouse
 
-# The phases in which a booking (the first four) or a cancellation can fail, and what each means.
+# The phases in which a booking (the first five) or a cancellation can fail, and what each means.
 EXPLANATIONS = {
     "CHAVE": "Agendamento sem o identificador do horário.",
     "DATA": "Data do agendamento ausente, inexistente ou fora dos formatos dd/mm/aaaa e aaaa-mm-dd.",
     "HORA": "Hora de início ou de fim ausente ou inválida, ou fim que não é posterior ao início.",
     "CLIENTE": "Nenhum paciente cadastrado com o CNS ou o CPF informado.",
+    "DOCUMENTO": "Paciente sem CNS nem CPF válido: não é possível cadastrá-lo.",
     "SEM_CHAVE": "Cancelamento sem o identificador do horário.",
     "DESCONHECIDO": "Cancelamento de um horário que não está agendado.",
 }
