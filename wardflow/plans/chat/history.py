@@ -1,6 +1,7 @@
 """The readable history of a phone's messages."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ PHONE_HISTORY = Table("phone_history", _ENTRY, key=("nr_sequencia",))
 ALL_HISTORIES = Table("all_phone_histories", f"{_ENTRY}, nr_ordem bigint", key=("nr_sequencia",))
 
 
-def history_entries(log: DataFrame, hospital_phone: str = HOSPITAL_PHONE) -> DataFrame:
-    """Who said what and when, for each log row that has a document. Works on a stream too.
+def history_entries(log: DataFrame, hospital_phone: str = HOSPITAL_PHONE, carried: Sequence[str] = ()) -> DataFrame:
+    """Who said what and when, with any `carried` columns, for each log row that has a document. Works on a stream too.
 
     A patient's typed text is read from plain documents and a pressed button from wrapped ones, since that is how the
     gateway delivers each. The sender's own timestamp is preferred to the time of logging.
@@ -39,6 +40,7 @@ def history_entries(log: DataFrame, hospital_phone: str = HOSPITAL_PHONE) -> Dat
     sender = F.coalesce(*(scalar_of(f"get({content}.contacts, 0).wa_id") for content in (plain, wrapped)))
     return read_fields(
         log.where("ds_json != ''"),
+        *carried,
         "nr_sequencia",
         "dt_registro",
         nr_telefone=F.when(F.expr(SENT), hospital_phone).otherwise(sender),
