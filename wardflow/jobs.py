@@ -18,12 +18,14 @@ from wardflow.plans.chat.conversations import conversation_sessions
 from wardflow.plans.chat.history import message_history, message_history_all_phones, message_search_by_patient
 from wardflow.plans.chat.quality import message_log_quality
 from wardflow.plans.chat.received import approx_frequent_texts, flatten_received_messages
+from wardflow.plans.chat.search import message_search_by_pattern
 from wardflow.plans.chat.topics import message_topics
 from wardflow.plans.identity.duplicates import duplicate_patient_clusters, inherit_identity_from_duplicates
 from wardflow.plans.identity.merging import merge_duplicate_patients
 from wardflow.plans.identity.resolution import identity_conflicts
 from wardflow.plans.identity.routine import (
     identity_register_update,
+    identity_report_archive,
     identity_run_report,
     identity_scheduled_runs,
     resolve_missing_identity,
@@ -40,6 +42,7 @@ from wardflow.plans.inpatients.readmissions import readmissions_within_30_days
 from wardflow.plans.inpatients.wards import daily_ward_census, ward_transfer_flows
 from wardflow.plans.integration.bookings import integrate_appointments, integration_error_log
 from wardflow.plans.integration.cancellations import apply_cancellations, rebooking_after_cancellation
+from wardflow.plans.integration.enrolment import enrol_referred_patients
 from wardflow.plans.integration.intake import (
     stored_cancellation_intake,
     take_in_booking_files,
@@ -50,6 +53,8 @@ from wardflow.plans.integration.matching import match_patients_by_name, write_ba
 from wardflow.plans.integration.numbering import assign_appointment_numbers
 from wardflow.plans.integration.patients import integrate_patients
 from wardflow.plans.integration.reconciliation import integration_reconciliation
+from wardflow.plans.integration.work_lists import locate_patients_by_tax_number
+from wardflow.plans.outreach.mailings import mail_from_catalog
 from wardflow.plans.outreach.reminders import appointment_reminders
 from wardflow.plans.outreach.routing import email_address_directory, route_messages
 from wardflow.plans.outreach.rule_tables import collect_recipients, send_by_rule_tables
@@ -60,6 +65,7 @@ from wardflow.plans.purchasing.evaluations import (
     rejected_item_substitutes,
 )
 from wardflow.plans.purchasing.pending import pending_orders_by_brand, pending_orders_by_supplier
+from wardflow.plans.reporting.boards import sql_daily_board, sql_service_record_summary
 from wardflow.plans.scheduling.arrivals import arrival_delay_by_sector, punctuality
 from wardflow.plans.scheduling.attendance import daily_attendance_sheets, no_show_rates, patient_attendance_record
 from wardflow.plans.scheduling.conflicts import bookings_outside_shifts, dangling_references, double_bookings
@@ -83,6 +89,8 @@ from wardflow.streaming.chat import (
     stream_unanswered_confirmations,
 )
 from wardflow.streaming.outreach import stream_route_messages
+from wardflow.streaming.purchasing import stream_alerts_on_live_orders
+from wardflow.streaming.registration import stream_bookings_awaiting_registration
 from wardflow.streaming.scheduling import stream_integrate_appointments, stream_place_occupancy
 
 Job = Callable[..., DataFrame]
@@ -110,6 +118,7 @@ JOBS: dict[str, Job] = {
         message_history,
         message_history_all_phones,
         message_search_by_patient,
+        message_search_by_pattern,
         message_log_quality,
         flatten_received_messages,
         approx_frequent_texts,
@@ -122,6 +131,7 @@ JOBS: dict[str, Job] = {
         identity_register_update,
         identity_run_report,
         identity_scheduled_runs,
+        identity_report_archive,
         pending_request_backlog,
         service_record_inconsistencies,
         inpatient_discharge_view,
@@ -140,8 +150,10 @@ JOBS: dict[str, Job] = {
         stored_cancellation_intake,
         lookup_requests,
         send_lookups,
+        locate_patients_by_tax_number,
         match_patients_by_name,
         write_back_matched_patients,
+        enrol_referred_patients,
         assign_appointment_numbers,
         integrate_patients,
         integration_reconciliation,
@@ -150,6 +162,7 @@ JOBS: dict[str, Job] = {
         email_address_directory,
         collect_recipients,
         send_by_rule_tables,
+        mail_from_catalog,
         rejected_brand_alerts,
         brand_status_history,
         orders_placed_while_rejected,
@@ -176,6 +189,8 @@ JOBS: dict[str, Job] = {
         occupancy_dashboard,
         vacant_intervals,
         reschedule_chains,
+        sql_daily_board,
+        sql_service_record_summary,
         stream_change_guards,
         stream_rejected_brand_alerts,
         stream_blood_stock,
@@ -187,6 +202,8 @@ JOBS: dict[str, Job] = {
         stream_route_messages,
         stream_integrate_appointments,
         stream_place_occupancy,
+        stream_alerts_on_live_orders,
+        stream_bookings_awaiting_registration,
     )
 }
 
