@@ -18,7 +18,7 @@ from wardflow.llm.vocabulary import tokenizer_file
 
 ORDINARY_ROWS = [(number * 37 % 900, text(prose(number, 20 + number % 50))) for number in range(900)]
 SMALL_UNITS = {"row_group_bytes": 64 << 10, "page_bytes": 16 << 10, "page_rows": 16}
-FRAGMENTS = [*" \n\t\x1c\x85\xa0᠎ 　aé1.'😀世", " ", " ", "'s", "the", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0᠎ 　aé1.'😀世", " ", " ", "'s", ",", "the", "<|endoftext|>", "<|end"]
 
 
 @cache

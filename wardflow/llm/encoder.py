@@ -1,23 +1,26 @@
 """Encoding texts inside a task with the tokenizers library, without asking it twice for the same word."""
 
+import os
 import re
+import string
 from array import array
 from functools import cached_property
-from itertools import filterfalse, islice, pairwise
+from itertools import chain, compress, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wardflow.llm.batches import as_lists, bounds_of
 
 # What a worker may spend on the words that it remembers, and roughly what each costs besides its letters and ids.
-MEMO_BYTES = 192 << 20
+MEMO_BYTES = 160 << 20
 _ENTRY_BYTES = 130
-
-# No byte-level token holds a space that follows anything but white space.
-_WORD_GAP = re.compile(r" (?<=\S )")
+_WORDS_PER_CALL = 64
+# A piece that can stand between any others of its kind without sharing a token with them.
+_JOINABLE = r"(?s)\A .*[\pL\pN!-~]\z"
 
 
 class Encoder:
@@ -30,13 +33,22 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int | None) -> pa.ListArray:
         """The ids of each text, followed by `end_id` if there is one."""
-        end = array("i", [] if end_id is None else [end_id]).tobytes()
-        encode = self._whole if self._token_lengths is None else self._word_by_word
-        encoded = [encode(text) + end for text in texts.to_pylist()]
-        return as_lists(np.frombuffer(b"".join(encoded), np.int32), bounds_of([len(ids) // 4 for ids in encoded]))
+        if self._token_lengths is None:
+            encoded, bounds = pa.array(map(self._ids, texts.to_pylist()), pa.binary()), np.arange(len(texts) + 1)
+        else:
+            words, bounds = self._split(texts)
+            distinct = words.dictionary_encode()
+            encoded = self._recall(distinct.dictionary).take(distinct.indices)
+        data, offsets = _end_to_end(encoded)
+        ids, bounds = data.view(np.int32), offsets[bounds] // 4
+        if end_id is not None:
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return as_lists(ids, bounds)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -59,30 +71,64 @@ class Encoder:
             return None
         return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
-    def _whole(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts' words end to end, and where each text's start. They are cut only where no token can cross.
+
+        That is before a space that follows anything but white space, and between an ASCII letter and punctuation.
+        """
+        added = {mark for token in self._tokenizer.get_added_tokens_decoder().values() for mark in token.content}
+        data, text_bounds = _end_to_end(texts)
+        places = np.flatnonzero(_is_among(set(f" \n{string.punctuation}") - added)[data])
+        last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+        # In UTF-8, the white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+        may_be_wide_space = (second_last == 0xC2) | ((0xE1 <= third_last) & (third_last <= 0xE3))
+        after_solid = (data[places] == ord(" ")) & (last > ord(" ")) & ~may_be_wide_space
+        cuts = np.sort(np.concatenate([places[after_solid | _is_among(string.ascii_letters)[last]], text_bounds]))
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return words, cuts.searchsorted(text_bounds)
 
-    def _word_by_word(self, text: str) -> bytes:
-        first, *words = _WORD_GAP.split(text)
-        # White space at the end of a text would run into whichever word is learnt next.
-        last = self._whole(f" {words.pop()}") if words and text[-1].isspace() else b""
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each distinct word as bytes, asking the tokenizer only for those that are new."""
         if self._used_bytes > self._memo_bytes:
             self._forget()
-        self._learn(list(dict.fromkeys(filterfalse(self._memo.__contains__, words))))
-        return b"".join([self._whole(first), *map(self._memo.__getitem__, words), last])
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each after a space, in one call, and part the ids where the words' bytes end."""
-        if not words:
-            return
-        ids = self._whole(" " + " ".join(words))
-        token_ends = self._token_lengths[np.frombuffer(ids, np.int32)].cumsum()
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = [0, *(4 * token_ends.searchsorted(word_ends, side="right")).tolist()]
-        self._memo.update(zip(words, [ids[start:end] for start, end in pairwise(cuts)], strict=True))
-        self._used_bytes += _ENTRY_BYTES * len(words) + int(word_ends[-1]) + len(ids)
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        known = pa.array(list(map(self._memo.get, words)), pa.binary())
+        is_new = known.is_null()
+        new_words = list(compress(words, is_new.to_numpy(zero_copy_only=False)))
+        is_joinable = pc.match_substring_regex(distinct.filter(is_new), _JOINABLE).to_numpy(zero_copy_only=False)
+        joinable, others = list(compress(new_words, is_joinable)), list(compress(new_words, ~is_joinable))
+        learnt = dict(zip(joinable + others, chain(self._ids_of_each(joinable), map(self._ids, others)), strict=True))
+        self._memo.update(learnt)
+        self._used_bytes += _size_of(learnt)
+        return pc.replace_with_mask(known, is_new, pa.array(list(map(learnt.get, new_words)), pa.binary()))
 
     def _forget(self) -> None:
         """Keep the half of the words that were met first, among which are nearly all frequent ones."""
-        for word in list(islice(self._memo, len(self._memo) // 2, None)):
-            self._used_bytes -= _ENTRY_BYTES + len(word.encode()) + 1 + len(self._memo.pop(word))
+        self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
+        self._used_bytes = _size_of(self._memo)
+
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        """Encode joinable words many to a call, and part the ids where the words' bytes end."""
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        ids = b"".join(self._ids("".join(words[start : start + _WORDS_PER_CALL])) for start in starts)
+        token_bounds = bounds_of(self._token_lengths[np.frombuffer(ids, np.int32)])
+        cuts = (4 * token_bounds.searchsorted(_end_to_end(pa.array(words, pa.string()))[1])).tolist()
+        return [ids[start:end] for start, end in pairwise(cuts)]
+
+    def _ids(self, text: str) -> bytes:
+        return array("i", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
+def _end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the values, and where each value starts in them, followed by their end."""
+    joined = pc.binary_join(as_lists(values.cast(pa.binary()), [0, len(values)]), b"")[0].as_buffer()
+    return np.frombuffer(joined, np.uint8), bounds_of(pc.binary_length(values).to_numpy())
+
+
+def _is_among(characters: set[str] | str) -> np.ndarray:
+    """For each byte, whether it is one of the ASCII characters."""
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
+def _size_of(memo: dict[str, bytes]) -> int:
+    return _ENTRY_BYTES * len(memo) + sum(map(len, memo)) + sum(map(len, memo.values()))
