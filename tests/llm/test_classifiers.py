@@ -1,11 +1,15 @@
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, results, text
 from tests.support import frame, rows_of
+from wardflow.llm import additive_model, toxicity
 from wardflow.llm.additive_model import AdditiveModel
 from wardflow.llm.labelled import labelled_sample
 from wardflow.llm.quality import FEATURES, quality_score, text_features, train_quality
@@ -43,6 +47,46 @@ def test_toxic_texts_that_were_not_learnt_from_are_told_from_ordinary_ones(spark
     assert scores[900] == scores[901] == scores[2000] == scores[2001] < 0.5
 
 
+def coded(words: list[str]) -> bytes:
+    return b"".join(xxh3_64_intdigest(word.lower().strip("!,").encode()).to_bytes(8, "little") for word in words)
+
+
+def test_every_text_under_a_shared_footer_is_learnt_from_and_copies_count_once(spark):
+    footed = [(n, text(prose(n, 30), prose(5000, 12))) for n in range(1000)]
+    copies = [(1000 + n, text(prose(5001, 200), [f"copy{n % 2}"])) for n in range(8)]
+    sample = frame(spark, "doc_id bigint, text string, label int", [(*row, 1) for row in footed + copies])
+    weights = rows_of(toxicity._with_weights(sample), "doc_id", "weight")
+    assert [weight / toxicity._FULL_WEIGHT for _, weight in weights] == [1] * 1000 + [1 / 8] * 8
+
+
+def test_scores_follow_from_compressing_each_window_with_dictionaries_of_the_given_size(spark):
+    rows = [(n, insulting(n, 5 + n) if n % 3 == 0 else text(prose(n, 5 + n))) for n in range(150)]
+    labels = frame(spark, LABELS, [(n, None, int(n % 3 == 0)) for n in range(150)])
+    model = train_toxicity(documents(spark, rows), labels, favoured_words=3, common_words=20)
+    toxic, ordinary = model.dictionaries.toxic, model.dictionaries.ordinary
+    assert len(toxic) == len(ordinary) == 8 * 23 and toxic[24:] == ordinary[24:]
+    assert {toxic[at : at + 8] for at in (0, 8, 16)} < {coded([insult]) for insult in INSULTS}
+
+    def compressed_size(words: list[str], content: bytes) -> int:
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=17, hash_log=17, chain_log=16, search_log=4
+        )
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        return len(compressor.compress(coded(words) + bytes(64)))
+
+    expected = {}
+    for doc_id, content in rows:
+        windows = [content.split()[at : at + 32] for at in range(0, len(content.split()), 32)]
+        savings = [compressed_size(window, ordinary) - compressed_size(window, toxic) for window in windows]
+        saved = sum(saving for saving in savings if saving >= model.threshold)
+        evidence = 1, math.log(1 + saved), math.log(1 + len(windows)) if saved else 0
+        expected[doc_id] = 1 / (1 + math.exp(-sum(weight * term for weight, term in zip(model.weights, evidence))))
+    assert scores_by_id(spark, rows, toxicity_score(model)) == pytest.approx(expected)
+    assert min(expected.values()) < 0.5 < max(expected.values())
+
+
 def test_junk_that_was_not_learnt_from_is_told_from_prose(spark):
     def written(n: int) -> str:
         words = prose(n, 20 + n % 200)
@@ -87,3 +131,37 @@ def test_a_pair_table_learns_what_no_single_feature_shows():
     model = AdditiveModel.fit(features[:2000], labels[:2000])
     assert (2, 5) in model.tables
     assert np.mean((model.probability(features[2000:]) > 0.5) == labels[2000:]) > 0.93
+
+
+def test_the_tables_add_up_to_trees_boosted_row_by_row(monkeypatch):
+    monkeypatch.setattr(additive_model, "CYCLES", 4)
+    draw = random.Random(0)
+    rows = [[draw.randrange(5) for _ in range(3)] for _ in range(201)]
+    labels = [int(row[0] * row[1] + row[2] + draw.gauss(0, 2) > 6) for row in rows]
+    model = AdditiveModel.fit(np.array(rows, float), np.array(labels))
+    log_odds = [math.log(sum(labels) / labels.count(0))] * len(rows)
+
+    def grow(members: list[int], features: tuple[int, ...], chances: list[float], depth: int) -> None:
+        def residual(part: list[int]) -> float:
+            return sum(labels[at] - chances[at] for at in part)
+
+        def leaf(part: list[int]) -> float:
+            return residual(part) / (sum(chances[at] * (1 - chances[at]) for at in part) + additive_model.LEAF_PENALTY)
+
+        cuts = [(feature, cut) for feature in features for cut in range(4) if depth]
+        splits = [[[at for at in members if (rows[at][f] > cut) == side] for side in (0, 1)] for f, cut in cuts]
+        parts = max([[members], *splits], key=lambda split: sum(residual(part) * leaf(part) for part in split))
+        if len(parts) == 1:
+            step = additive_model.LEARNING_RATE * leaf(members)
+            for at in members:
+                log_odds[at] += step
+        else:
+            for part in parts:
+                grow(part, features, chances, depth - 1)
+
+    for terms in ([term for term in model.tables if len(term) == width] for width in (1, 2)):
+        assert len(terms) == 3
+        for term in terms * 4:
+            grow(list(range(len(rows))), term, [1 / (1 + math.exp(-value)) for value in log_odds], 2)
+    expected = [1 / (1 + math.exp(-value)) for value in log_odds]
+    assert model.probability(np.array(rows, float)).tolist() == pytest.approx(expected)

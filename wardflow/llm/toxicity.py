@@ -13,19 +13,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.additive_model import sigmoid
 from wardflow.llm.batches import LARGE_SLICE_BYTES, map_slices, per_row
-from wardflow.llm.frames import whole_text, workspace
+from wardflow.llm.frames import broadcast_if_few, whole_text, workspace
 from wardflow.llm.labelled import SAMPLE_SIZE, labelled_sample
+from wardflow.llm.probminhash import signature
 from wardflow.llm.words import Words, shingle_hashes
-from wardflow.operators.keyed import earliest
 from wardflow.sources.scratch import materialize
 
 WINDOW_WORDS = 32
-# The room in a dictionary for the words that its kind favours, and for those common to both kinds.
+# The default room in a dictionary for the words that its kind favours, and for those common to both kinds.
 FAVOURED_WORDS = 4096
 COMMON_WORDS = 512
 # How many times as frequent a favoured word is as in the other kind, at least.
@@ -33,6 +33,10 @@ LEAST_LIFT = 8
 # The savings in bytes, one of which calibration picks as the threshold for a window.
 THRESHOLDS = (1, 2, 3, 4, 6, 9, 13)
 
+# Weights are whole numbers, so that their sums do not depend on the order of adding. This one stands for 1.
+_FULL_WEIGHT = 1 << 30
+# The shingles drawn from a text to see how many others have them.
+_PROBES = 32
 _PUNCTUATION = string.punctuation + "«»“”„‘’¿¡…–—"
 # Zstandard stores a window as it is unless compressing saves enough. This filler makes sure that it does.
 _FILLER = bytes(64)
@@ -71,19 +75,27 @@ class ToxicityModel:
         return sigmoid(_evidence(self.dictionaries.savings(texts), self.threshold) @ self.weights)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_size: int = SAMPLE_SIZE,
+    favoured_words: int = FAVOURED_WORDS,
+    common_words: int = COMMON_WORDS,
+) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, toxic) marks 0 or 1; from `sample_size` of them at most.
 
-    The texts stay in Spark; the dictionaries and a few numbers per document are collected. With no toxic document
-    to learn from, every score is 0.
+    A dictionary has room for the `favoured_words` that most significantly mark its kind, and for `common_words` that
+    both kinds use, at eight bytes each. The texts stay in Spark; the dictionaries and a few numbers per document are
+    collected. With no toxic document to learn from, every score is 0.
     """
     with workspace(docs.sparkSession):
-        sample = materialize(_without_copies(labelled_sample(docs, labels, "toxic", sample_size)))
-        dictionaries = _train_dictionaries(sample)
+        sample = _with_weights(materialize(labelled_sample(docs, labels, "toxic", sample_size)))
+        dictionaries = _train_dictionaries(sample, favoured_words, common_words)
         saved = per_row(lambda texts: pa.array(list(dictionaries.savings(texts))), "array<double>", "text")
-        rows = sample.select("doc_id", "label", saved.alias("savings")).toArrow().sort_by("doc_id")
+        rows = sample.select("doc_id", "label", "weight", saved.alias("savings")).toArrow().sort_by("doc_id")
     savings = pc.list_flatten(rows["savings"]).to_numpy().reshape(-1, 1 + len(THRESHOLDS))
-    fits = {threshold: _logistic(_evidence(savings, threshold), rows["label"].to_numpy()) for threshold in THRESHOLDS}
+    examples = rows["label"].to_numpy(), rows["weight"].to_numpy() / _FULL_WEIGHT
+    fits = {threshold: _logistic(_evidence(savings, threshold), *examples) for threshold in THRESHOLDS}
     best = min(fits, key=lambda threshold: fits[threshold][0])
     return ToxicityModel(dictionaries, best, fits[best][1])
 
@@ -98,18 +110,31 @@ def _plain_words(texts: pa.Array) -> Words:
     return replace(words, vocabulary=pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION))
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """One text per smallest shingle. Otherwise every word of a much-copied toxic text would pass for toxic."""
+def _with_weights(sample: DataFrame) -> DataFrame:
+    """Let copies share one text's `weight`, or every word of a much-copied toxic text would pass for toxic.
 
-    def smallest_shingle(texts: pa.Array) -> pa.Array:
-        return pa.array([runs.view(np.int64).min(initial=2**63 - 1) for runs in shingle_hashes(Words.of(texts), 3)])
+    A text is one of n copies if over three quarters of its shingles are each in n texts with its label. Texts that only
+    have a footer or a passage in common keep their full weight, and none is left out.
+    """
+
+    def draw(texts: pa.Array) -> pa.Array:
+        drawn = (signature(np.unique_counts(runs), _PROBES) for runs in shingle_hashes(Words.of(texts), 3))
+        return pa.array([shingles.view(np.int64) for shingles in drawn])
 
-    return earliest(sample.withColumn("mark", per_row(smallest_shingle, "long", "text")), ["mark", "label"], ["doc_id"])
+    probes = F.posexplode(per_row(draw, "array<long>", "text")).alias("probe", "shingle")
+    weights = (
+        sample.select("doc_id", "label", probes)
+        .withColumn("holders", F.count("*").over(Window.partitionBy("shingle", "probe", "label")))
+        .groupBy("doc_id")
+        .agg(F.expr(f"{_FULL_WEIGHT} div sort_array(collect_list(holders))[{_PROBES // 4 - 1}] as weight"))
+    )
+    return sample.join(broadcast_if_few(materialize(weights)), "doc_id")
 
 
-def _train_dictionaries(sample: DataFrame) -> Dictionaries:
+def _train_dictionaries(sample: DataFrame, favoured_words: int, common_words: int) -> Dictionaries:
     counts = map_slices(sample, _document_counts, "code long, toxic long, ordinary long", slice_bytes=LARGE_SLICE_BYTES)
-    counts = materialize(counts.groupBy("code").agg(*(F.sum(kind).alias(kind) for kind in ("toxic", "ordinary"))))
+    totals = ((F.sum(kind) / _FULL_WEIGHT).alias(kind) for kind in ("toxic", "ordinary"))
+    counts = materialize(counts.groupBy("code").agg(*totals))
     both = F.col("toxic") + F.col("ordinary")
     toxic_share, tested = counts.agg((F.sum("toxic") + 1) / (F.sum(both) + 2), F.count_if(both > 2)).first()
 
@@ -124,9 +149,9 @@ def _train_dictionaries(sample: DataFrame) -> Dictionaries:
         # The bar rises with the number of words tested, so that about as few pass by chance in a sample of any size.
         significant = log_likelihood_ratio > max(np.log(max(tested, 1) / 12), 3)
         lifted = F.col(kind) / share >= LEAST_LIFT * F.col(other) / (1 - share)
-        return best(counts.where(significant & lifted), log_likelihood_ratio, FAVOURED_WORDS)
+        return best(counts.where(significant & lifted), log_likelihood_ratio, favoured_words)
 
-    common, share = best(counts, F.least("toxic", "ordinary"), COMMON_WORDS), toxic_share or 0.5
+    common, share = best(counts, F.least("toxic", "ordinary"), common_words), toxic_share or 0.5
     toxic, ordinary = favoured("toxic", "ordinary", share), favoured("ordinary", "toxic", 1 - share)
     codes = np.frombuffer(common, np.int64)
     common = codes[~np.isin(codes, np.frombuffer(toxic + ordinary, np.int64))].tobytes()
@@ -134,17 +159,19 @@ def _train_dictionaries(sample: DataFrame) -> Dictionaries:
 
 
 def _document_counts(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """Each word's code, and how many toxic and how many ordinary texts of the slice have it."""
+    """Each word's code, and the weight of the slice's toxic and of its ordinary texts that have it."""
     words = _plain_words(batch["text"])
     codes, numbers = np.unique(words.hashes, return_inverse=True)
     pairs = np.unique_counts(words.owners << 32 | numbers).values
-    numbers, is_toxic = pairs & 0xFFFFFFFF, batch["label"].to_numpy()[pairs >> 32] == 1
-    return [codes.view(np.int64), *(np.bincount(numbers[kind], minlength=len(codes)) for kind in (is_toxic, ~is_toxic))]
+    is_toxic, weights = (batch[name].to_numpy()[pairs >> 32] for name in ("label", "weight"))
+    sums = (np.bincount(pairs & 0xFFFFFFFF, weights * kind, len(codes)) for kind in (is_toxic, 1 - is_toxic))
+    return [codes.view(np.int64), *(total.astype(np.int64) for total in sums)]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    bits = max(len(content).bit_length() + 1, 17)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=17, hash_log=17, chain_log=16, search_log=4
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=bits, hash_log=bits, chain_log=16, search_log=4
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -157,13 +184,15 @@ def _evidence(savings: np.ndarray, threshold: int) -> np.ndarray:
     return np.column_stack([np.ones(len(savings)), np.log1p(saved), (saved > 0) * np.log1p(windows)])
 
 
-def _logistic(evidence: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a penalised logistic regression, by Newton's method."""
+def _logistic(
+    evidence: np.ndarray, labels: np.ndarray, shares: np.ndarray, penalty: float = 0.1
+) -> tuple[float, np.ndarray]:
+    """The loss and the weights of a penalised logistic regression, by Newton's method. Rows count by their `shares`."""
     weights = np.zeros(evidence.shape[1])
     if not labels.any():
         return 0.0, np.array([-np.inf, *weights[1:]])
     for _ in range(25):
         chance = sigmoid(evidence @ weights)
-        curvature = evidence.T * (chance * (1 - chance)) @ evidence + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, evidence.T @ (labels - chance) - penalty * weights)
-    return np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)).sum(), weights
+        curvature = evidence.T * (shares * chance * (1 - chance)) @ evidence + penalty * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, evidence.T @ (shares * (labels - chance)) - penalty * weights)
+    return shares @ np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)), weights
