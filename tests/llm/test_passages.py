@@ -67,6 +67,21 @@ def test_texts_of_two_words_repeat_in_every_way_and_crowd_every_group(spark, mon
     assert sum(0 < row["n_removed"] < row["n_words"] for row in found) > 20
 
 
+def test_a_passage_in_very_many_surroundings_is_sorted_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "SUFFIXES_PER_BLOCK", 20)
+    sizes, map_groups = [], suffix_array.map_groups
+
+    def measured(rows, keys, *given):
+        sizes.extend(row["count"] for row in rows.groupBy(keys).count().collect())
+        return map_groups(rows, keys, *given)
+
+    monkeypatch.setattr(suffix_array, "map_groups", measured)
+    rows = [(n, text(prose(300 + n, 9), prose(1, 11 + n % 2), [f"end{n % 50}"], prose(600 + n, 9))) for n in range(300)]
+    found = cut(spark, dedup_by_suffix_array, rows, length=12)
+    assert {0, 12, 13} <= {row["n_removed"] for row in found}
+    assert max(sizes) < 80
+
+
 def test_spans_too_many_to_broadcast_are_shuffled_and_a_filter_does_not_cut_twice(spark, monkeypatch, settings):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 2)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

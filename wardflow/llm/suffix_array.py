@@ -4,6 +4,8 @@ Only the suffixes that start at an anchor are kept, about one in eighteen. Sorti
 how far any two match to the right, and the same on the words before them tells how far the match extends to the left.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +15,6 @@ from wardflow.llm.batches import map_groups
 from wardflow.llm.frames import NO_ID, broadcast_if_few
 from wardflow.llm.passages import MIN_WORDS, WindowShape, remove_passages
 from wardflow.llm.words import Words, sorted_with_common_prefixes
-from wardflow.operators.keyed import lookup
 from wardflow.sources.scratch import materialize
 
 SUFFIXES_PER_BLOCK = 10_000
@@ -28,26 +29,51 @@ def dedup_by_suffix_array(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
 
 def _find_repeats(segments: DataFrame, shape: WindowShape) -> DataFrame:
-    """Sort the array in blocks of whole anchors, since suffixes that differ within their anchor cannot match."""
-    segments = materialize(segments)
-    crowded = broadcast_if_few(materialize(segments.groupBy("anchor").count().where(f"count > {SUFFIXES_PER_BLOCK}")))
-    blocks = segments.count() // SUFFIXES_PER_BLOCK + 1
-    dealt = segments.join(crowded, "anchor", "left_anti").withColumn("block", F.pmod("anchor", F.lit(blocks)))
-    found = map_groups(dealt, ["block"], lambda block: _extend_matches(block, shape), "segment long, offset int")
-    if crowded.isEmpty():
-        return found
-    return found.union(_repeats_of_crowded(segments.join(crowded, "anchor", "left_semi"), shape))
+    """Sort the array in blocks, keeping together the suffixes that can match.
+
+    Those are the ones with the same `core`: the words that lie in every window which starts between `low` and `high`
+    words before the anchor. At first that is the anchor. Where too many share a core, the range is halved, which
+    lengthens the core by further words to the right for one half and to the left for the other.
+    """
+    whole_range = {"core": F.col("anchor"), "low": F.lit(0), "high": F.lit(shape.anchor_places - 1)}
+    suffixes = materialize(segments.withColumns(whole_range).drop("anchor"))
+    sortable, found = [], []
+    while not (crowded := _crowded_cores(suffixes)).isEmpty():
+        sortable.append(suffixes.join(crowded, "core", "left_anti"))
+        inside = suffixes.join(crowded, "core")
+        # A core that is a whole window is one run of matching neighbours, in whatever order.
+        found.append(inside.where("low = high and first > earliest").selectExpr("segment", "lead - low as offset"))
+        suffixes = materialize(_halved(inside.where("low < high"), shape))
+    suffixes = reduce(DataFrame.unionByName, sortable, suffixes)
+    dealt = suffixes.withColumn("block", F.pmod("core", F.lit(suffixes.count() // SUFFIXES_PER_BLOCK + 1)))
+    matched = map_groups(dealt, ["block"], lambda block: _extend_matches(block, shape), "segment long, offset int")
+    return reduce(DataFrame.union, found, matched)
+
+
+def _crowded_cores(suffixes: DataFrame) -> DataFrame:
+    sizes = suffixes.groupBy("core").agg(F.count("*").alias("count"), F.min("first").alias("earliest"))
+    return broadcast_if_few(materialize(sizes.where(f"count > {SUFFIXES_PER_BLOCK}")))
+
+
+def _halved(suffixes: DataFrame, shape: WindowShape) -> DataFrame:
+    """Each suffix once for each half of its range in which it has a window, with that half's core."""
+    middle = "int((low + high) div 2)"
+    halves = f"stack(2, low, {middle}, {middle} + 1, high) as (low, high)"
+    core = f"xxhash64(low, high, slice(split(text, ' '), lead - low + 1, {shape.words} - high + low))"
+    split = suffixes.selectExpr("segment", "first", "lead", "windows", "text", halves)
+    return split.where("low <= lead and lead - high < windows").withColumn("core", F.expr(core))
 
 
 def _extend_matches(block: pa.Table, shape: WindowShape) -> list[np.ndarray]:
     """For each way of placing a window around the anchor, find the suffixes that match an earlier document's."""
     words = Words.of(block["text"].combine_chunks())
     segment, first, lead, windows = (block[name].to_numpy() for name in ("segment", "first", "lead", "windows"))
+    low, high = np.maximum(block["low"].to_numpy(), lead - windows + 1), np.minimum(block["high"].to_numpy(), lead)
     rightwards = _Neighbours(words, lead, np.arange(shape.words))
     leftwards = _Neighbours(words, lead, -np.arange(shape.anchor_places))
     segments, offsets = [], []
     for reach in range(shape.anchor_places):
-        rows = np.flatnonzero((reach <= lead) & (lead - reach < windows))
+        rows = np.flatnonzero((low <= reach) & (reach <= high))
         right, left = rightwards.matching(shape.words - reach)[rows], leftwards.matching(reach + 1)[rows]
         _, match = np.unique(right * len(block) + left, return_inverse=True)
         earliest = np.full(len(rows), NO_ID)
@@ -71,14 +97,3 @@ class _Neighbours:
     def matching(self, length: int) -> np.ndarray:
         """A number per segment, equal for those that match over the first `length` steps."""
         return (np.cumsum(self._common < length) - 1)[self._ranks]
-
-
-def _repeats_of_crowded(segments: DataFrame, shape: WindowShape) -> DataFrame:
-    """An anchor with more distinct surroundings than a block holds is split over the cluster by its windows' words."""
-    starting = f"transform(sequence(1, windows), i -> array_join(slice(words, i, {shape.words}), ' '))"
-    windows = segments.withColumn("words", F.split("text", " ")).selectExpr(
-        "segment", "first", f"posexplode({starting}) as (offset, passage)"
-    )
-    windows = materialize(windows.withColumn("passage", F.unhex(F.sha2("passage", 256))))
-    earliest = windows.groupBy("passage").agg(F.min("first").alias("earliest"))
-    return lookup(windows, earliest, "passage", "inner").where("first > earliest").select("segment", "offset")
