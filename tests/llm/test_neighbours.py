@@ -54,6 +54,14 @@ def test_a_block_that_many_queries_reach_is_searched_in_bounded_groups(spark, mo
     assert max(sizes) <= 50 + 1.5 * 40
 
 
+def test_the_exact_search_misses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RANKS_PER_BLOCK", 700)
+    points = np.random.default_rng(2).normal(size=(3000, 32))
+    found = nearest_neighbours(frame(spark, VECTORS, list(enumerate(points.tolist()))), F.lit(True), 5, exact=True)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert [row[2] for row in rows_of(found)] == np.argsort(-units @ units.T)[:, 1:6].ravel().tolist()
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), *((n, [1.0, 0.0]) for n in range(10, 60))]

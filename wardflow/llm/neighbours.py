@@ -36,14 +36,16 @@ _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL, curves: int = CURVES
+    vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL, curves: int = CURVES, exact: bool = False
 ) -> DataFrame:
     """For each row of `vectors` (vec_id, embedding) that `is_query` picks, the `k` most similar other rows found.
 
     Returns query_id, rank (from 1), vec_id and score, the cosine in double precision; ties go to the smaller id, and
     a query with fewer than `k` other rows gets them all. Rows take no part if their id is null, or their vector is
     null, zero, or holds a null or a non-finite number. A short vector is padded with zeros, and a repeated id counts
-    once, with its smallest vector.
+    once, with its smallest vector. Other columns are ignored, whatever their names, and an empty table gives no rows.
+
+    With `exact`, the window is every rank of a single curve, so that each pair is scored once and nothing is missed.
     """
     spark = vectors.sparkSession
     with workspace(spark) as keep:
@@ -52,8 +54,8 @@ def nearest_neighbours(
         size, width = entries.agg(F.count("*"), F.max(F.size("vector"))).first()
         if not size:
             return spark.createDataFrame([], _RESULT)
-        ranks = materialize(_ranks(entries, size, _sample(entries, FITTING_VECTORS, width)[1], curves))
-        reach = max(_calibrated_reach(entries, ranks, width, k, recall), LEAST_REACH, k)
+        ranks = materialize(_ranks(entries, size, _sample(entries, FITTING_VECTORS, width)[1], 1 if exact else curves))
+        reach = size if exact else max(_calibrated_reach(entries, ranks, width, k, recall), LEAST_REACH, k)
         found = _best(_search_windows(entries, ranks, size, width, reach, k).distinct(), "asker", "entry", k + 1)
         askers = lookup(rows.where("asked"), entries.selectExpr("vector", "entry as asker"), "vector")
         neighbours = found.join(entries, "entry").select("asker", F.explode("ids").alias("vec_id"), "score")
