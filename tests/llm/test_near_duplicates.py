@@ -58,9 +58,10 @@ def test_signatures_estimate_the_similarity_that_the_definition_gives():
     assert np.mean(signature(sets[0], 8000) == signature(sets[1], 8000)) == pytest.approx(by_definition(x, y), abs=0.02)
 
 
-@pytest.mark.parametrize("links_per_task", [near_duplicates.LINKS_PER_TASK, 20])
-def test_classes_are_those_of_comparing_every_pair(spark, classes, monkeypatch, links_per_task):
-    monkeypatch.setattr(near_duplicates, "LINKS_PER_TASK", links_per_task)
+@pytest.mark.parametrize("limits", [{}, {"LINKS_PER_TASK": 20}, {"FIRST_PARTNERS": 2}], ids=str)
+def test_classes_are_those_of_comparing_every_pair(spark, classes, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(near_duplicates, name, value)
     found = results(group_near_duplicates(documents(spark, corpus(), "class_id")))
     expected = [(*row, group[0][0], len(group)) for group in classes for row in group]
     assert in_order((r["doc_id"], r["text"], r["class_id"], r["class_size"]) for r in found) == in_order(expected)
@@ -85,5 +86,34 @@ def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 20 * len(texts)
 
 
+def test_form_letters_lose_no_link_and_cost_in_proportion_to_their_number(spark, monkeypatch):
+    def counting(step: str):
+        original, work[step] = getattr(near_duplicates, step), []
+        return lambda pairs, *given: work[step].append(pairs.count()) or original(pairs, *given)
+
+    work, costs = {}, []
+    for letters in (500, 1500):
+        values = np.random.default_rng(0).integers(3, size=(letters, 30))
+        texts = [text([f"{at}-{own[at // 20] if at % 20 == 9 else 'fixed'}" for at in range(600)]) for own in values]
+        with monkeypatch.context() as patch:
+            for step in ("_screened", "_verified"):
+                patch.setattr(near_duplicates, step, counting(step))
+            found = results(group_near_duplicates(documents(spark, list(enumerate(texts)))))
+        costs.append([sum(counts) for counts in work.values()])
+
+        # A value is in five of 596 shingles, so two letters reach 0.8 if at most 13 of their values differ.
+        linked, labels = (values[:, None] != values).sum(2) <= 13, np.arange(letters)
+        while ((lowest := np.where(linked, labels, letters).min(1)) < labels).any():
+            labels = lowest
+        assert sorted((row["doc_id"], row["class_id"]) for row in found) == list(enumerate(labels))
+    assert all(tripled < 4.5 * single for single, tripled in zip(*costs)), costs
+
+
+def test_of_near_copies_with_one_id_the_smallest_hash_stays(spark):
+    docs = documents(spark, [(1, text(prose(1, 100), [ending])) for ending in "abc"] + [(2, text(prose(1, 100)))])
+    expected = docs.where("doc_id = 1").selectExpr("min_by(text, xxhash64(text))").first()[0]
+    assert [(row["doc_id"], row["text"]) for row in results(drop_near_duplicates(docs))] == [(1, expected)]
+
+
 def test_an_empty_table(spark):
     assert results(group_near_duplicates(documents(spark, []))) == []

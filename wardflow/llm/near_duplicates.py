@@ -6,6 +6,8 @@ Comparing all pairs in a bucket is quadratic in a group of copies, so:
 2. In each bucket, every node is verified against the bucket's most central one. This settles most buckets.
 3. The nodes of buckets that still hold several classes go through an exact prefix filter, which pairs only nodes of
    different classes that can reach the threshold. Those pairs are verified too, so no link of a bucket is lost.
+4. Form letters defeat that filter. So a node meets the holders of a common shingle a few at a time, and stops once it
+   has joined their class; and a small sketch rules out most unlike pairs, exactly, before any text is moved.
 """
 
 import math
@@ -23,15 +25,21 @@ from wardflow.llm.frames import KEY, KEY_SCHEMA, NO_ID, attach, broadcast_if_few
 from wardflow.llm.probminhash import WeightedSet, probability_jaccard, signature
 from wardflow.llm.words import Words, chain, shingle_hashes
 from wardflow.operators.graph import connected_components
-from wardflow.operators.keyed import earliest, lookup
+from wardflow.operators.keyed import earliest, lookup, with_keys_of
 from wardflow.sources.scratch import materialize
 
 SLOTS_PER_BAND = 5
 # The chance that two texts right at the threshold share no band. It falls quickly for more similar ones.
 MISS_RATE = 1e-5
 LINKS_PER_TASK = 1_000_000
+# How many of a shingle's holders a node meets at first. Each further pass has four times as many, up to all.
+FIRST_PARTNERS = 32
+_PARITY_BITS = 4096
 _ROUNDING = 1e-9
 
+_PROFILE = ["shingle", "remaining", "rest", "total"]
+_OTHER_PROFILE = ["shingle", *(f"other_{name}" for name in _PROFILE[1:])]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,7 +74,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, unchanged, of each class of `group_near_duplicates`: one with the smallest id."""
+    """One row, unchanged, of each class of `group_near_duplicates`: one with the smallest id.
+
+    If different texts of a class share that id, the one with the smallest xxhash64 stays.
+    """
     classes = _classes(docs, similarity)
     kept = attach(docs, broadcast_if_few(classes.where("not is_first or copies > 1").select(*KEY)), "left_anti")
     repeated = classes.where("is_first and copies > 1").select(*KEY)
@@ -87,10 +98,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         links = materialize(_verified(_pairs_with_centres(members), texts, similarity))
         components = _components(links)
-        prefixes = materialize(_prefixes(_undecided_nodes(members, components).join(texts, "node"), similarity))
-        further_links = materialize(_verified(_pairs_by_prefix(prefixes, similarity.threshold), texts, similarity))
-        if not further_links.isEmpty():
-            components = _components(links.union(further_links))
+        undecided = materialize(_undecided_nodes(members, components).join(texts, "node"))
+        if not undecided.isEmpty():
+            components = _settled(undecided, links, components, similarity)
 
         labelled = _in_components(nodes, components)
         sizes = labelled.groupBy("component").agg(F.min(F.struct(*KEY)).alias("head"), F.sum("rows").alias("size"))
@@ -159,6 +169,23 @@ def _undecided_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(labelled, mixed, "bucket", "left_semi").select("node", "component", "mates").distinct()
 
 
+def _settled(undecided: DataFrame, links: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components once every link between undecided nodes of different classes is found."""
+    texts, threshold = undecided.select("node", "text"), similarity.threshold
+    prefixes, parities = materialize(_prefixes(undecided, similarity)), materialize(_parities(texts, similarity))
+    partners = FIRST_PARTNERS
+    while True:
+        pairs = _screened(_pairs_by_prefix(prefixes, threshold, partners), parities, threshold)
+        if not (further_links := materialize(_verified(pairs, texts, similarity))).isEmpty():
+            links = links.union(further_links)
+            components = _components(links)
+        unfinished = prefixes.where(F.col("holders") > partners)
+        unfinished = materialize(with_keys_of(unfinished, _within_reach(unfinished, threshold), ["shingle"]))
+        if unfinished.isEmpty():
+            return components
+        prefixes, partners = materialize(_in_new_classes(unfinished, components)), 4 * partners
+
+
 def _prefixes(undecided: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the rarest one that a node shares with a similar node of another class.
 
@@ -187,34 +214,74 @@ def _prefixes(undecided: DataFrame, similarity: Similarity) -> DataFrame:
         lookup(shingles, spread.where("holders > 1"), "shingle", "inner")
         .withColumns({"remaining": F.count("*").over(commonest_first), "rest": F.sum("weight").over(commonest_first)})
         .where(F.col("mixed") & (F.col("rest") >= (similarity.threshold - _ROUNDING) * F.col("total")))
-        .selectExpr("node", "component", "shingle", "remaining", "rest", "total", "component != main as is_outsider")
+        .selectExpr("node", "component", *_PROFILE, "holders", "component != main as is_outsider")
     )
 
 
-def _pairs_by_prefix(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs from different classes that share a prefix shingle and may reach the threshold.
+def _in_new_classes(prefixes: DataFrame, components: DataFrame) -> DataFrame:
+    """The prefixes with their nodes' present classes. The outsiders are now those outside a shingle's largest one."""
+    labelled = _in_components(prefixes.drop("component", "is_outsider"), components)
+    sizes = labelled.groupBy("shingle", "component").count()
+    largest = sizes.groupBy("shingle").agg(F.expr("max(struct(count, component)).component as main"))
+    return lookup(labelled, largest, "shingle").withColumn("is_outsider", F.expr("component != main")).drop("main")
+
+
+def _within_reach(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """Each outsider's prefix shingles, with each profile of that shingle's holders that may reach the threshold.
 
     If the shared shingles are the parts X and Y of two texts' weights, the similarity is at most 1 / (1/X + 1/Y - 1).
     That bound needs only each side's three numbers, so it is tested against the distinct triples of a shingle, which
-    stay few however many nodes have them. One node of every pair is an outsider, so no large class meets itself.
+    stay few however many nodes have them.
     """
-    profile = ["shingle", "remaining", "rest", "total"]
-    other_profile = ["shingle", *(f"other_{name}" for name in profile[1:])]
-    others = prefixes.select("node", "component", *profile).toDF("other_node", "other_component", *other_profile)
 
     def inverse_share(side: str) -> str:
         return f"{side}total / ({side}rest - {side}remaining + least(remaining, other_remaining))"
 
-    within_reach = F.expr(f"{inverse_share('')} + {inverse_share('other_')} - 1") <= 1 / (threshold - _ROUNDING)
-    matching = prefixes.where("is_outsider").join(others.select(*other_profile).distinct(), "shingle")
+    profiles = prefixes.select(*_PROFILE).distinct().toDF(*_OTHER_PROFILE)
+    is_near = F.expr(f"{inverse_share('')} + {inverse_share('other_')} - 1") <= 1 / (threshold - _ROUNDING)
+    return prefixes.where("is_outsider").join(profiles, "shingle").where(is_near)
+
+
+def _pairs_by_prefix(prefixes: DataFrame, threshold: float, partners: int) -> DataFrame:
+    """Pair each outsider with the nodes of other classes, among about `partners` per shingle, that are within reach.
+
+    One node of every pair is an outsider, so no large class meets itself.
+    """
+    is_drawn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * F.col("holders") < partners
+    others = prefixes.where(is_drawn).select("node", "component", *_PROFILE)
+    others = others.toDF("other_node", "other_component", *_OTHER_PROFILE)
     return (
-        lookup(matching.where(within_reach), others, other_profile, "inner")
+        lookup(_within_reach(prefixes, threshold), others, _OTHER_PROFILE, "inner")
         .where("component != other_component")
         .selectExpr("least(node, other_node) as a", "greatest(node, other_node) as b")
         .distinct()
     )
 
 
+def _parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's total weight, and a row of bits in which each of its distinct shingles has flipped one."""
+
+    def sketch(batch: pa.RecordBatch) -> list:
+        shingles, weights = zip(*similarity.weighted_shingles(batch["text"]))
+        flips = (np.bincount((own % _PARITY_BITS).view(np.int64), minlength=_PARITY_BITS) for own in shingles)
+        return [batch["node"], list(map(np.sum, weights)), [np.packbits(own & 1).view(np.int64) for own in flips]]
+
+    return map_slices(texts, sketch, "node long, total long, parity array<long>")
+
+
+def _screened(pairs: DataFrame, parities: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that their parities do not rule out.
+
+    Each differing bit proves a shingle that only one of the two has. With h of them, and T the larger total weight, the
+    similarity is at most (2T - h) / (2T + h).
+    """
+    both = lookup(pairs, parities.withColumnRenamed("node", "a"), "a", "inner")
+    both = lookup(both, parities.toDF("b", "other_total", "other_parity"), "b", "inner")
+    differing = F.expr("aggregate(zip_with(parity, other_parity, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)")
+    allowed = 2 * F.greatest("total", "other_total") * ((1 - threshold) / (1 + threshold) + _ROUNDING)
+    return both.where(differing <= allowed).select("a", "b")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """(node, component) of stored links. Bounded parts are contracted to stars in memory, and the stars joined up."""
     parts = links.count() // LINKS_PER_TASK + 1
