@@ -1,13 +1,45 @@
+import hashlib
+import math
+import re
 import zlib
+from collections import Counter, defaultdict
+from itertools import accumulate, combinations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
+from tests.llm.corpus import ascii_lower, words_of
 from tests.support import assert_matches_sql, deliver, rows_of, sample_extract
 from wardflow.jobs import plain_sql
 from wardflow.llm import jobs
 from wardflow.llm.__main__ import run_corpus_job
+from wardflow.llm.vocabulary import tokenizer_file
+
+
+def sample_column(table: str, key: str, column: str = "text") -> dict:
+    rows = pq.read_table(f"{sample_extract('sf0.001')}/{table}.parquet").sort_by(key)
+    return dict(zip(rows[key].to_pylist(), rows[column].to_pylist(), strict=True))
+
+
+def windows(words: list[str], length: int) -> list[tuple]:
+    return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def texts() -> dict[int, str]:
+    return sample_column("documents", "doc_id")
+
+
+@pytest.fixture
+def result(spark):
+    return lambda job, *columns: rows_of(job(spark, sample_extract("sf0.001")), *columns)
 
 
 @pytest.mark.parametrize(
@@ -41,6 +73,93 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, extract, job
     assert [row[2] for row in rows_of(job(spark, extract))] == pytest.approx([row[2] for row in scored], abs=1e-12)
 
 
+def test_contamination_equals_a_plain_search(result, texts):
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    items = defaultdict(set)
+    for item_id, text in sample_column("benchmark", "item_id").items():
+        for window in windows(words(text), min(len(words(text)), 10) or 1):
+            items[window].add(str(item_id))
+    expected = []
+    for doc_id, own in zip(texts, map(words, texts.values()), strict=True):
+        found = [hit for size in set(map(len, items)) for hit in enumerate(windows(own, size)) if hit[1] in items]
+        hit_words = {start + step for start, window in found for step in range(len(window))}
+        sources = sorted({item for _, window in found for item in items[window]})
+        expected.append((doc_id, len(own), len(hit_words), len(sources), sha256(",".join(sources)), bool(found)))
+    assert result(jobs.benchmark_contamination) == expected
+
+
+def test_the_baseline_scores_come_from_the_training_fold(result, texts):
+    tokens = {doc_id: [*words_of(ascii_lower(text)), None] for doc_id, text in texts.items()}
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in texts}
+    counts = Counter(token for doc_id, own in tokens.items() if not held_out[doc_id] for token in own)
+    mass = counts.total() + 0.5 * (len(counts) + 1)
+    scored = result(jobs.language_model_scores)
+    known = {doc_id: sum(token in counts for token in own) for doc_id, own in tokens.items()}
+    assert [row[:5] for row in scored] == [(n, held_out[n], len(tokens[n]), known[n], counts.total()) for n in texts]
+    expected = [sum(math.log10((counts[token] + 0.5) / mass) for token in own) for own in tokens.values()]
+    assert [row[5] for row in scored] == pytest.approx(expected)
+
+
+def test_the_classes_are_those_of_comparing_every_pair(result, texts):
+    def similarity(x: Counter, y: Counter) -> float:
+        weights = Counter((x[shingle], y[shingle]) for shingle in x.keys() | y.keys()).items()
+        return sum(n / sum(m * max(c / a, d / b) for (c, d), m in weights) for (a, b), n in weights if a and b)
+
+    words = {doc_id: words_of(ascii_lower(text)) for doc_id, text in texts.items()}
+    shingles = {doc_id: Counter(windows(own, 5) or [tuple(own)]) for doc_id, own in words.items() if own}
+    labels = {doc_id: doc_id for doc_id in texts}
+    for (one, x), (other, y) in combinations(shingles.items(), 2):
+        if x.keys() & y.keys() and similarity(x, y) >= 0.8 - 1e-9:
+            low, high = sorted((labels[one], labels[other]))
+            labels = {doc_id: low if label == high else label for doc_id, label in labels.items()}
+    assert result(jobs.near_duplicate_classes, "doc_id", "class_id") == list(labels.items())
+
+
+def test_both_passage_jobs_remove_what_a_plain_search_removes(result, texts):
+    expected, earlier = [], set()
+    for doc_id, words in zip(texts, map(words_of, texts.values()), strict=True):
+        starts = [start for start, window in enumerate(windows(words, 50)) if window in earlier]
+        removed = {start + step for start in starts for step in range(50)}
+        kept = " ".join(word for place, word in enumerate(words) if place not in removed)
+        expected.append((doc_id, len(words), len(removed), sha256(kept)))
+        earlier.update(windows(words, 50))
+    assert result(jobs.repeated_substring_report) == expected
+    cut = result(jobs.without_repeated_passages, "doc_id", "n_words", "n_removed", "text")
+    assert [(*counts, sha256(" ".join(words_of(text)))) for *counts, text in cut] == expected
+
+
+def test_both_token_jobs_give_what_the_tokenizers_library_gives(result, texts):
+    by_words, by_bytes = (Tokenizer.from_file(tokenizer_file(f"{n}.json")) for n in ("word_bpe_49k", "byte_bpe_50k"))
+    encoded = [by_words.encode(text, add_special_tokens=False).ids for text in texts.values()]
+    assert result(jobs.bpe_round_trip) == [
+        (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(by_words.decode(ids, skip_special_tokens=False)))
+        for doc_id, ids in zip(texts, encoded, strict=True)
+    ]
+    stored = [np.array([*by_bytes.encode(text, add_special_tokens=False).ids, 0], "<u4") for text in texts.values()]
+    starts = accumulate(map(len, stored), initial=0)
+    assert result(jobs.token_file_checksums) == list(zip(texts, starts, map(len, stored), map(zlib.crc32, stored)))
+
+
+def test_every_fiftieth_embedding_gets_its_nearest_neighbours(result):
+    vectors = sample_column("embeddings", "vec_id", "embedding")
+    units = {vec_id: np.array(vector) / np.linalg.norm(vector) for vec_id, vector in vectors.items()}
+    queries = [vec_id for vec_id in units if vec_id % 50 == 0]
+    found = result(jobs.similar_embeddings)
+    assert [row[:2] for row in found] == [(query, rank) for query in queries for rank in range(1, 6)]
+    assert [score for *_, score in found] == pytest.approx([units[one] @ units[other] for one, _, other, _ in found])
+    fifth_best = {query: sorted(units[query] @ unit for unit in units.values())[-6] for query in queries}
+    assert sum(score >= fifth_best[query] - 1e-12 for query, _, _, score in found) >= 0.9 * len(found)
+
+
+def test_repaired_conversations_alternate(result):
+    initials = defaultdict(str)
+    for conv_id, _, role in result(jobs.repaired_conversations, "conv_id", "position", "role"):
+        initials[conv_id] += role[0]
+    assert initials and all(re.fullmatch("s?(ua)+", roles) for roles in initials.values())
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
     output = str(tmp_path / "result")
     run_corpus_job(["sentence_token_counts", "--data-dir", sample_extract("sf0.001"), "--output", output])

@@ -48,3 +48,17 @@ def test_stages_keep_their_columns_and_of_odd_rows_drop_only_the_repeated_one(sp
     found = results(corpus_pipeline.encode_tokens(spark, docs, extract))
     assert len(found) == len(set(rows))
     assert all(row[name] == "own" for row in found for name in ["n_removed", "others", *CLASHING])
+
+
+def test_a_trained_classifier_judges_odd_rows_each_on_its_own_text(spark, extract):
+    texts = {n: text(prose(n, 60 + n)) if n % 2 else " | ".join(prose(n, n // 4)).upper() for n in range(80)}
+    deliver_corpus(extract, texts, [(n, n % 2, 0) for n in texts])
+    good = corpus_pipeline.keep_good_documents(spark, documents(spark, ODD_ROWS), extract)
+    kept = [row["doc_id"] for row in results(good)]
+    assert [kept.count(doc_id) for doc_id in (900, 901, 905, 906, None)] == [0, 0, 2, 2, 1]
+
+
+def test_encoding_replaces_a_caller_s_columns_of_the_same_names(spark, extract):
+    docs = documents(spark, [(1, "Hello")], "n_tokens", "decoded", "token_ids")
+    (row,) = results(corpus_pipeline.encode_tokens(spark, docs, extract))
+    assert (row["n_tokens"], row["decoded"], len(row["token_ids"])) == (1, "hello</w>", 1)
