@@ -19,17 +19,28 @@ from wardflow.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier, trained on the extract's labelled documents, rejects. No labels, no drops."""
+    """Drop the rows that the classifier, trained on the extract's labelled documents, rejects. No labels, no drops.
+
+    Each row is judged on its whole text alone, so repeated rows stay or go together. No other column is touched.
+    """
     return docs.where(quality_score(quality_model(spark, sf_dir)) >= QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of near duplicates. Texts without words all stay."""
+    """Keep one row, that with the smallest id, of each class of near duplicates. Texts without words all stay.
+
+    Texts of any length are compared whole. Of repeated rows one stays, and of different texts that tie on the id, the
+    one with the smallest xxhash64. No column is touched, whatever its name.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has, keep `n_chars` true, and drop a text that loses every word."""
+    """Cut out the passages that an earlier document has, keep `n_chars` true, and drop a text that loses every word.
+
+    Texts of any length are searched whole. Rows that share an id, repeats too, do not cut each other. Only `text` and
+    `n_chars` change, whatever the other columns are named.
+    """
     cut = dedup_by_suffix_array(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("others")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -39,12 +50,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a passage of the extract's benchmark."""
+    """Drop the rows that hold a passage of the extract's benchmark, anywhere in a text of any length.
+
+    Repeated rows stay or go together. No column is touched, whatever its name.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, their number `n_tokens`, and `decoded`, the text that they stand for."""
+    """Replace each text by its `token_ids`, their number `n_tokens`, and `decoded`, the text that they stand for.
+
+    No text is truncated, and repeated rows are all encoded. A column with one of these three names is replaced.
+    """
     return bpe.encode(docs, decoded=True).drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
