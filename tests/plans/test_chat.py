@@ -102,7 +102,22 @@ def test_much_sent_words_get_topics_of_their_own_among_any_number_of_rare_ones(s
 def test_a_negated_word_is_another_topic(spark):
     texts = ["Confirmo", "pode confirmar", "ok, não vou faltar", "não confirmo", "Não posso confirmar"]
     topics = dict(rows_of(assign_topics(typed(spark, dict.fromkeys(texts, 1)), topics=5), "example", "topic"))
-    assert [topics[text] for text in texts] == ["confir"] * 3 + ["nao confir"] * 2
+    assert [topics[text] for text in texts] == ["confirm"] * 3 + ["nao confirm"] * 2
+
+
+def test_forms_and_synonyms_that_no_list_holds_come_together_and_lookalikes_part(spark):
+    groups = [
+        {"confirmado": 60, "confirmação": 5, "claro": 9, "beleza": 8, "positivo": 4}
+        | {"claro, confirmo": 3, "beleza, confirmado": 3, "positivo, beleza": 1},
+        {"transporte": 9, "tem transportes?": 2},
+        {"transplante": 9},
+        {"cancelar": 20, "cancelamento": 3, "cancelei": 1},
+        {"remarcar": 20, "remarcação": 3},
+        {"cancelar consulta": 30, "remarcar consulta": 30},
+    ]
+    topics = assign_topics(typed(spark, {text: n for group in groups for text, n in group.items()}), TOPICS)
+    found = topics.groupBy("topic").agg({"example": "collect_list"}).collect()
+    assert sorted(sorted(texts) for _, texts in found) == sorted(map(sorted, groups))
 
 
 def test_different_confirmations_share_a_topic_at_the_defaults(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.identifiers import ACCENTED_LETTERS, PLAIN_LETTERS
 from wardflow.functions.json import string_of
 from wardflow.functions.times import seconds_between
+from wardflow.operators.graph import trace_roots
 from wardflow.operators.keyed import lookup
 from wardflow.operators.ordered import nearest, running
 from wardflow.plans.chat.documents import RECEIVED, SENT, patient_phone, read_fields, typed_text, words
@@ -20,10 +21,14 @@ FILLER_WORDS = """
 """.split()
 # The stop words that turn the next word's meaning around, and so form one term with it.
 NEGATIONS = ("nao", "nem", "sem")
-# Ways of saying yes, which all count as the first.
+# Ways of saying yes that are known beforehand, and all count as the first. Further ones are learnt.
 AGREEMENTS = ("confirmo", "sim", "ok", "certo", "combinado", "👍")
-# Words that agree in this many letters are taken for forms of one word.
-STEM_LETTERS = 6
+# Regular Portuguese endings of nouns made from verbs, of verb forms, and of gender and number.
+ENDINGS = """
+    amentos? imentos? acao acoes
+    [ai]d[ao]s? [aei]ndo [aei]r(?:a|am|ei|emos|ia)? [aei]mos [ae]m ei ou
+    [aeo]s? s
+""".split()
 TOPICS = 12
 TERMS_PER_TOPIC = 5
 
@@ -63,32 +68,53 @@ def terms_of(text: str) -> Column:
     return F.sort_array(F.array_distinct(terms))
 
 
+def stem_of(term: str) -> Column:
+    """A term without its ending, which leaves at least three letters. A negation stays in front."""
+    meaning = F.when(F.col(term).isin(*AGREEMENTS), AGREEMENTS[0]).otherwise(F.col(term))
+    return F.regexp_replace(meaning, rf"(?<=\S{{3}})(?:{'|'.join(ENDINGS)})$", "")
+
+
+def learn_synonyms(stems: DataFrame) -> DataFrame:
+    """Find which stems say the same as a commoner one, from their wordings (stem, leader, is_alone, messages).
+
+    A stem follows the leader of most of the messages in which it has company, if those are a twentieth of all that it
+    is in. But only a stem that is the whole message in a quarter of its own can be followed, so that a word like
+    "consulta", which goes with any request, does not tie the requests together. Gives (node, root).
+    """
+    usage = stems.groupBy("stem").agg(F.expr("sum(messages) uses"), F.expr("sum(if(is_alone, messages, 0)) alone"))
+    self_contained = usage.where("4 * alone >= uses").selectExpr("stem as leader")
+    company = stems.where("stem != leader").groupBy("stem", "leader").agg(F.sum("messages").alias("together"))
+    close = lookup(company, usage, "stem").where("2 * together > uses - alone and 20 * together >= uses")
+    links = lookup(close, self_contained, "leader", "left_semi").selectExpr("stem as node", "leader as parent")
+    return trace_roots(materialize(links)).drop("steps")
+
+
 def assign_topics(messages: DataFrame, topics: int) -> DataFrame:
     """One row per wording, a set of meaningful `words`, with its counts, an example and its `topic`.
 
-    A wording is about that one of its stems which the most messages have. The `topics` stems that gather the most
-    messages this way are topics, and the rest is pooled. Every word is counted, by a join rather than a model with a
-    vocabulary, and wordings without a stem in common are never mixed into a named topic.
+    A wording's leader is that one of its stems which the most messages have, and it is about the stem that its leader
+    stands for. The `topics` stems that gather the most messages this way are topics, and the rest is pooled. Every word
+    is counted, by joins rather than a model with a vocabulary.
     """
     wordings = messages.groupBy(terms_of("text").alias("words")).agg(
         F.expr("count(*) as messages"),
         F.expr("count_if(not answered) as unanswered"),
         F.expr("min(struct(length(text), text)).text as example"),
     )
-    wordings = materialize(wordings)
-    meaning = F.when(F.col("word").isin(*AGREEMENTS), AGREEMENTS[0]).otherwise(F.col("word"))
-    stem = F.regexp_extract(meaning, rf"^(?:\S+ )?\S{{1,{STEM_LETTERS}}}", 0).alias("stem")
-    stems = wordings.withColumn("word", F.explode("words")).select("words", "messages", stem).distinct()
-    about = (
+    wordings = materialize(wordings.withColumn("wording", F.monotonically_increasing_id()))
+    terms = wordings.select("wording", "messages", F.explode("words").alias("word"))
+    stems = terms.select("wording", "messages", stem_of("word").alias("stem")).distinct()
+    led = materialize(
         lookup(stems, stems.groupBy("stem").agg(F.sum("messages").alias("uses")), "stem")
-        .groupBy("words", "messages")
-        .agg(F.expr("max(struct(uses, stem)).stem as topic"))
+        .groupBy("wording", "messages")
+        .agg(F.expr("max(struct(uses, stem)).stem as leader"), F.collect_list("stem").alias("stems"))
     )
-    about = materialize(about)
+    synonyms = learn_synonyms(led.selectExpr("*", "size(stems) = 1 as is_alone", "explode(stems) as stem"))
+    about = lookup(led, synonyms.toDF("leader", "root"), "leader").withColumn("topic", F.coalesce("root", "leader"))
     largest = about.groupBy("topic").agg(F.sum("messages").alias("size")).orderBy(F.desc("size"), "topic").limit(topics)
-    named = lookup(about, largest, "topic", "left_semi").select("words", "topic")
+    named = lookup(about, largest, "topic", "left_semi").select("wording", "topic")
     unnamed = F.when(F.size("words") > 0, _OTHER).otherwise(_WORDLESS)
-    return wordings.join(named, "words", "left").withColumn("topic", F.coalesce("topic", unnamed))
+    return wordings.join(named, "wording", "left").withColumn("topic", F.coalesce("topic", unnamed)).drop("wording")
 
 
 def describe_topics(wordings: DataFrame) -> DataFrame:
