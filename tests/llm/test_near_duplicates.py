@@ -11,6 +11,7 @@ from wardflow.llm import near_duplicates
 from wardflow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from wardflow.llm.probminhash import probability_jaccard, signature
 from wardflow.llm.words import mix
+from wardflow.sources.scratch import materialize
 
 
 def by_definition(x: Counter, y: Counter) -> float:
@@ -88,25 +89,29 @@ def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
 
 def test_form_letters_lose_no_link_and_cost_in_proportion_to_their_number(spark, monkeypatch):
     def counting(step: str):
-        original, work[step] = getattr(near_duplicates, step), []
-        return lambda pairs, *given: work[step].append(pairs.count()) or original(pairs, *given)
+        def counted(pairs, *given, original=getattr(near_duplicates, step)):
+            pairs = materialize(pairs)
+            work[step, letters] += pairs.count()
+            return original(pairs, *given)
 
-    work, costs = {}, []
-    for letters in (500, 1500):
+        return counted
+
+    work = Counter()
+    for letters in (300, 900):
         values = np.random.default_rng(0).integers(3, size=(letters, 30))
         texts = [text([f"{at}-{own[at // 20] if at % 20 == 9 else 'fixed'}" for at in range(600)]) for own in values]
         with monkeypatch.context() as patch:
             for step in ("_screened", "_verified"):
                 patch.setattr(near_duplicates, step, counting(step))
             found = results(group_near_duplicates(documents(spark, list(enumerate(texts)))))
-        costs.append([sum(counts) for counts in work.values()])
 
         # A value is in five of 596 shingles, so two letters reach 0.8 if at most 13 of their values differ.
         linked, labels = (values[:, None] != values).sum(2) <= 13, np.arange(letters)
         while ((lowest := np.where(linked, labels, letters).min(1)) < labels).any():
             labels = lowest
         assert sorted((row["doc_id"], row["class_id"]) for row in found) == list(enumerate(labels))
-    assert all(tripled < 4.5 * single for single, tripled in zip(*costs)), costs
+        assert work["_verified", letters] < 4 * letters, work
+    assert work["_screened", 900] < 4 * work["_screened", 300], work
 
 
 def test_of_near_copies_with_one_id_the_smallest_hash_stays(spark):

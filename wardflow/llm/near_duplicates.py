@@ -7,11 +7,15 @@ Comparing all pairs in a bucket is quadratic in a group of copies, so:
 3. The nodes of buckets that still hold several classes go through an exact prefix filter, which pairs only nodes of
    different classes that can reach the threshold. Those pairs are verified too, so no link of a bucket is lost.
 4. Form letters defeat that filter. So a node meets the holders of a common shingle a few at a time, and stops once it
-   has joined their class; and a small sketch rules out most unlike pairs, exactly, before any text is moved.
+   has joined their class.
+
+In every step a small sketch rules out most unlike pairs, exactly, before any text is moved.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -95,12 +99,19 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = materialize(_shared_buckets(nodes))
         candidates = broadcast_if_few(members.where("is_first_bucket").select(*KEY, "node"))
         texts = materialize(keyed(docs).join(candidates, KEY).select("node", "text").distinct())
+        parities = materialize(_parities(texts, similarity))
+
+        def links_among(pairs: DataFrame, their_texts: DataFrame) -> DataFrame:
+            likely = _screened(pairs, parities, similarity.threshold)
+            return materialize(_verified(likely, their_texts.select("node", "text"), similarity))
 
-        links = materialize(_verified(_pairs_with_centres(members), texts, similarity))
+        links = links_among(_pairs_with_centres(members), texts)
         components = _components(links)
         undecided = materialize(_undecided_nodes(members, components).join(texts, "node"))
         if not undecided.isEmpty():
-            components = _settled(undecided, links, components, similarity)
+            prefixes = materialize(_prefixes(undecided, similarity))
+            verify = partial(links_among, their_texts=undecided)
+            components = _settled(prefixes, links, components, verify, similarity.threshold)
 
         labelled = _in_components(nodes, components)
         sizes = labelled.groupBy("component").agg(F.min(F.struct(*KEY)).alias("head"), F.sum("rows").alias("size"))
@@ -169,14 +180,13 @@ def _undecided_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(labelled, mixed, "bucket", "left_semi").select("node", "component", "mates").distinct()
 
 
-def _settled(undecided: DataFrame, links: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components once every link between undecided nodes of different classes is found."""
-    texts, threshold = undecided.select("node", "text"), similarity.threshold
-    prefixes, parities = materialize(_prefixes(undecided, similarity)), materialize(_parities(texts, similarity))
+def _settled(
+    prefixes: DataFrame, links: DataFrame, components: DataFrame, verify: Callable, threshold: float
+) -> DataFrame:
+    """The components once `verify` has been shown every pair of different classes that the prefixes allow."""
     partners = FIRST_PARTNERS
     while True:
-        pairs = _screened(_pairs_by_prefix(prefixes, threshold, partners), parities, threshold)
-        if not (further_links := materialize(_verified(pairs, texts, similarity))).isEmpty():
+        if not (further_links := verify(_pairs_by_prefix(prefixes, threshold, partners))).isEmpty():
             links = links.union(further_links)
             components = _components(links)
         unfinished = prefixes.where(F.col("holders") > partners)
