@@ -91,3 +91,23 @@ def test_a_chain_with_a_side_branch_at_every_link_takes_few_passes(spark, passes
     expected = [(node, distance, 1, 7) for node, distance in sorted(distances(edges.collect(), [0]).items())]
     assert rows_of(result, "asker", "distance", "labels", "label") == expected
     assert len(passes) < 25
+
+
+def test_a_long_ladder_takes_far_fewer_passes_than_it_has_rungs(spark, passes, monkeypatch):
+    monkeypatch.setattr(graph, "DIRECT_PASSES", 2)
+    draw = random.Random(7)
+    edges = [(node, node + 2) for node in range(998)] + [(node, node + 1) for node in range(0, 1000, 2)]
+    edges += [(draw.randrange(995, 1020), draw.randrange(995, 1020)) for _ in range(40)]
+    labels = [(0, 7), (1, 8), (100, 9), (1010, 7)]
+    result = nearest_labels(
+        frame(spark, "a bigint, b bigint", edges),
+        frame(spark, "node bigint, label int", labels),
+        spark.range(1020).selectExpr("id as asker", "id as node"),
+    )
+    searches = [(distances(edges, [node]), label) for node, label in labels]
+    expected = []
+    for node, distance in sorted(distances(edges, dict(labels)).items()):
+        nearest = {label for found, label in searches if found.get(node) == distance}
+        expected.append((node, distance, len(nearest), min(nearest)))
+    assert rows_of(result, "asker", "distance", "labels", "label") == expected
+    assert len(passes) < 0.6 * max(distance for _, distance, _, _ in expected)

@@ -1,5 +1,6 @@
 """Iterative graph operators. Every pass is written to shared storage, so a lost executor costs one pass at most."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,10 @@ from wardflow.sources.scratch import materialize, scratch_path
 
 # A node that is equally near to more label pools than this gets one merged pool of its own.
 POOLS_PER_NODE = 8
+# A search that is not done after this many distances starts again on a graph with junctions bypassed.
+DIRECT_PASSES = 24
+# The most neighbours of a junction that is bypassed, which bounds the shortcuts that replace it.
+BYPASS_DEGREE = 16
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -66,8 +71,9 @@ def nearest_labels(edges: DataFrame, labels: DataFrame, starts: DataFrame) -> Da
 
     Corridors, the chains of nodes with two neighbours, are crossed in one step whatever their length. Those that lead
     to no label and no junction are peeled off, which turns junctions into corridors; each pass halves the dead ends.
-    The search proper visits only the junctions that remain. What it spreads is the name of a pool of labels, not the
-    labels, so a node with many labels and many neighbours does not multiply the two.
+    The search proper visits only the junctions that remain, and bypasses them too where they form a long ladder. What
+    it spreads is the name of a pool of labels, not the labels, so a node with many labels and many neighbours does not
+    multiply the two.
     """
     pools = materialize(labels.selectExpr("node as pool", "label").distinct())
     labelled = pools.selectExpr("pool as node", "pool", "0L as distance").distinct()
@@ -136,22 +142,77 @@ def _corridor_exits(arcs: DataFrame) -> DataFrame:
 
 
 def _search_junctions(exits: DataFrame, labelled: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distance and nearest pools of the labelled nodes and of the junctions that they reach, nearest first.
-
-    Each pass settles the junctions at one distance and adds them to a folder, so no pass rewrites earlier ones.
+    """The distance and nearest pools of the labelled nodes and of the junctions that they reach, and all the pools."""
+    arcs, search = exits.select("node", "exit", "length"), _Search(labelled, pools)
+    if not search.spread(arcs, DIRECT_PASSES):
+        (arcs, bypassed), search = _bypass_junctions(arcs), _Search(labelled, pools)
+        search.spread(arcs)
+        for layer in reversed(bypassed):
+            offers = _offers(layer, search.reached()).distinct()
+            offers = offers.withColumn("least", F.expr("min(distance) over (partition by node)"))
+            search.settle(materialize(offers.where("distance = least").drop("least")))
+    return search.reached(), search.pools
+
+
+class _Search:
+    """The junctions whose nearest pools are known. Each lot is added to a folder, so none is ever rewritten."""
+
+    def __init__(self, labelled: DataFrame, pools: DataFrame):
+        self.pools, self._labelled, self._settled = pools, labelled, labelled.limit(0)
+        self._folder = scratch_path(labelled.sparkSession)
+
+    def reached(self) -> DataFrame:
+        """The labelled nodes and the settled ones, as (node, pool, distance)."""
+        return self._labelled.unionByName(self._settled)
+
+    def settle(self, nodes: DataFrame) -> DataFrame:
+        """Record the nodes' distance and pools as final, and give them as recorded."""
+        nodes, self.pools = _merge_crowded_pools(nodes, self.pools)
+        nodes.write.mode("append").parquet(self._folder)
+        self._settled = nodes.sparkSession.read.schema(nodes.schema).parquet(self._folder)
+        return nodes
+
+    def spread(self, arcs: DataFrame, passes: float = math.inf) -> bool:
+        """Settle the junctions nearest first, one distance per pass. Tells whether so many passes were enough."""
+        frontier, waiting = self._labelled, self._labelled.limit(0)
+        while passes:
+            offers = waiting.unionByName(_offers(arcs, frontier)).distinct()
+            waiting = materialize(offers.join(self._settled, "node", "left_anti"))
+            distance = waiting.agg(F.min("distance")).first()[0]
+            if distance is None:
+                return True
+            frontier, passes = self.settle(waiting.where(F.col("distance") == distance)), passes - 1
+        return False
+
+
+def _offers(arcs: DataFrame, known: DataFrame) -> DataFrame:
+    """The pools that each arc leads to, with their distance that way."""
+    onward = lookup(arcs, known.withColumnRenamed("node", "exit"), "exit", "inner")
+    return onward.selectExpr("node", "pool", "distance + length as distance")
+
+
+def _bypass_junctions(arcs: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Replace junctions by shortcuts that keep all distances. Gives the arcs left, and those taken out in each pass.
+
+    A pass takes the junctions that have fewer neighbours than any beside them, ties drawn by lot. That is a steady
+    share of a ladder, whatever its length. The passes end when one would take out under a sixty-fourth of the arcs.
     """
-    spark, folder = exits.sparkSession, scratch_path(exits.sparkSession)
-    frontier, settled, waiting = labelled, labelled.limit(0), labelled.limit(0)
+    layers = []
     while True:
-        new = lookup(exits, frontier.withColumnRenamed("node", "exit"), "exit", "inner")
-        offers = waiting.unionByName(new.selectExpr("node", "pool", "distance + length as distance")).distinct()
-        waiting = materialize(offers.join(settled, "node", "left_anti"))
-        distance = waiting.agg(F.min("distance")).first()[0]
-        if distance is None:
-            return labelled.unionByName(settled), pools
-        frontier, pools = _merge_crowded_pools(waiting.where(F.col("distance") == distance), pools)
-        frontier.write.mode("append").parquet(folder)
-        settled = spark.read.schema(frontier.schema).parquet(folder)
+        arcs = materialize(arcs.where("node != exit").groupBy("node", "exit").agg(F.min("length").alias("length")))
+        rank = f"struct(count(*) as degree, xxhash64(node, {len(layers)}) as draw, node) as rank"
+        junctions = materialize(arcs.groupBy("node").agg(F.expr(rank)))
+        beside = lookup(arcs, junctions.toDF("exit", "rank"), "exit").groupBy("node").agg(F.min("rank").alias("lowest"))
+        chosen = junctions.join(beside, "node").where(f"rank.degree <= {BYPASS_DEGREE} and (lowest < rank) is not true")
+        layer = materialize(lookup(arcs, chosen, "node", "left_semi"))
+        if 64 * layer.count() <= arcs.count():
+            return arcs, layers
+        layers.append(layer)
+        ways_in = lookup(layer.toDF("via", "node", "before"), junctions, "node", "left_semi")
+        shortcuts = ways_in.join(layer.toDF("via", "exit", "after"), "via").selectExpr("node", "exit", "before + after")
+        gone = layer.select("node").distinct()
+        kept = lookup(lookup(arcs, gone, "node", "left_anti"), gone.toDF("exit"), "exit", "left_anti")
+        arcs = kept.select("node", "exit", "length").union(shortcuts)
 
 
 def _merge_crowded_pools(frontier: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
