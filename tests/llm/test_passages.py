@@ -1,12 +1,14 @@
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, id_order, prose, results, text, words_of
 from tests.support import final_plan
 from wardflow.llm import frames, suffix_array, suffix_tree
 from wardflow.llm.suffix_array import dedup_by_suffix_array
-from wardflow.llm.suffix_tree import dedup_by_suffix_tree
+from wardflow.llm.suffix_tree import Subtree, dedup_by_suffix_tree
 
 both_indexes = pytest.mark.parametrize("dedup", [dedup_by_suffix_array, dedup_by_suffix_tree])
 
@@ -67,6 +69,28 @@ def test_texts_of_two_words_repeat_in_every_way_and_crowd_every_group(spark, mon
     assert sum(0 < row["n_removed"] < row["n_words"] for row in found) > 20
 
 
+def test_a_subtree_has_the_nodes_and_maximal_repeats_of_a_naive_suffix_tree():
+    draw = random.Random(2)
+    texts = [tuple(draw.choices([1, 2, 3], [5, 2, 1], k=draw.randint(1, 14))) for _ in range(25)]
+    leaves = [(doc, own[at:], own[at - 1] if at else -doc) for doc, own in enumerate(texts) for at in range(len(own))]
+    below, children = defaultdict(set), defaultdict(set)
+    for leaf, (_, suffix, _) in enumerate(leaves):
+        for depth in range(3, len(suffix) + 1):
+            below[suffix[:depth]].add(leaf)
+            children[suffix[:depth]].add(suffix[depth : depth + 1] or leaf)
+    nodes = [(len(path), sorted(below[path])) for path in below if len(children[path]) > 1]
+
+    docs, suffixes, before = zip(*leaves)
+    padded = np.array([suffix + (0,) * (14 - len(suffix)) for suffix in suffixes])
+    tree = Subtree.of(padded, np.array(list(map(len, suffixes))), 3)
+    spans = zip(tree.depths, tree.starts, tree.ends, strict=True)
+    assert sorted((depth, sorted(tree.leaves[start:end])) for depth, start, end in spans) == sorted(nodes)
+    maximal = [node for node in nodes if all(len({own[leaf] for leaf in node[1]}) > 1 for own in (docs, before))]
+    expected = [(leaf, depth, docs[leaf] > docs[members[0]]) for depth, members in maximal for leaf in members]
+    assert sorted(zip(*tree.maximal_repeats(np.array(docs), np.array(before)))) == sorted(expected)
+    assert 0 < len(maximal) < len(nodes)
+
+
 def test_a_passage_in_very_many_surroundings_is_sorted_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(suffix_array, "SUFFIXES_PER_BLOCK", 20)
     sizes, map_groups = [], suffix_array.map_groups

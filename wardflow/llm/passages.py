@@ -48,7 +48,8 @@ class WindowShape:
 
 
 # Takes distinct segments: segment (a number), first (a document id), anchor, lead (the words before the anchor),
-# windows and text. Gives (segment, offset) for each window that a segment with a smaller `first` has too.
+# windows and text. Gives (segment, offset) for windows that a segment with a smaller `first` has too: of each segment,
+# at least the first and the last of them.
 RepeatFinder = Callable[[DataFrame, WindowShape], DataFrame]
 
 

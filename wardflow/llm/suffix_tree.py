@@ -1,27 +1,76 @@
 """Removing repeated passages with a suffix tree that is built as many subtrees of bounded size.
 
 Suffixes are divided by prefixes of variable length: a prefix is lengthened for as long as too many suffixes start
-with it. Each subtree is held as its leaves in order with the depth at which each branches off from the one before.
-The tree is cut off at the depth of a window. An internal node that deep is a repeated window, and the overlapping
-ones of a document join up into its maximal repeats.
+with it. A subtree's internal nodes follow from the depths at which its sorted leaves branch. A node at least a window
+deep whose leaves do not all follow the same word is a maximal repeat, and goes from all but its earliest document.
 
-To keep a suffix small, each word is one symbol out of 256, taken from its hash. A 64-bit hash of the whole window
-follows as eight more symbols, so that windows whose symbols agree by chance still part before the full depth.
+Each subtree is built in two steps, so that only a few bytes of most suffixes travel. The first goes down to the depth
+of a window: one symbol out of 256 for each of the first words, then the window's 64-bit hash. Only the branches that
+can hold a maximal repeat are then given the rest of their suffixes, with each further word as the hash of the window
+that it ends. A suffix ends with its segment, and the repeats of neighbouring segments join up.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import as_lists, bounds_of, map_groups, map_slices
+from wardflow.llm.batches import as_lists, bounds_of, map_groups, map_slices, ranges
 from wardflow.llm.frames import broadcast_if_few
 from wardflow.llm.passages import MIN_WORDS, WindowShape, remove_passages
 from wardflow.llm.words import Words, over_runs, sorted_with_common_prefixes
 from wardflow.sources.scratch import materialize
 
 SUFFIXES_PER_SUBTREE = 200_000
-_HASH_SYMBOLS = 8
+
+_WORD_SYMBOLS = 8
+_HEAD_SYMBOLS = _WORD_SYMBOLS + 8
+_LEAF = ["bundle", "segment", "first", "offset", "before"]
+_LEAF_SCHEMA = "bundle long, segment long, first long, offset int, before long"
+# Stands for the word before a suffix where a repeat cannot be followed to the left, and equals no other.
+_UNLIKE_ANY = "xxhash64(segment, offset)"
+
+
+@dataclass(frozen=True)
+class Subtree:
+    """The `leaves` in order, and the internal nodes: each has a depth and the leaves from its start up to its end."""
+
+    leaves: np.ndarray
+    depths: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, suffixes: np.ndarray, lengths: np.ndarray, least_depth: int) -> Self:
+        """The nodes from `least_depth` on, over suffixes that are the rows of a matrix, padded with zeros."""
+        leaves, common = sorted_with_common_prefixes(suffixes)
+        branching = np.minimum(common, np.minimum(lengths[leaves], np.roll(lengths[leaves], 1)))
+        nodes = [np.empty((3, 0), np.int64)]
+        for depth in np.unique(branching[branching >= least_depth]):
+            bounds = np.append(np.flatnonzero(branching < depth), len(leaves))
+            forked = np.unique(np.searchsorted(bounds, np.flatnonzero(branching == depth)))
+            nodes.append([np.full(len(forked), depth), bounds[forked - 1], bounds[forked]])
+        return cls(leaves, *np.hstack(nodes))
+
+    def maximal_repeats(self, documents: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The leaves of each node that several documents have after different words.
+
+        Gives each leaf, its node's depth, and whether the node has an earlier document than the leaf's.
+        """
+        sizes = self.ends - self.starts
+        leaves = self.leaves[ranges(self.starts, sizes)]
+
+        def extremes(values: np.ndarray) -> list[np.ndarray]:
+            firsts = bounds_of(sizes)[:-1]
+            return [np.repeat(pick.reduceat(values[leaves], firsts), sizes) for pick in (np.minimum, np.maximum)]
+
+        earliest, latest = extremes(documents)
+        is_maximal = (earliest < latest) & np.less(*extremes(before))
+        return leaves[is_maximal], np.repeat(self.depths, sizes)[is_maximal], (documents[leaves] > earliest)[is_maximal]
 
 
 def dedup_by_suffix_tree(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -33,30 +82,25 @@ def dedup_by_suffix_tree(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
 
 def _find_repeats(segments: DataFrame, shape: WindowShape) -> DataFrame:
-    suffixes, full_depth = _suffixes(materialize(segments), shape), shape.words + _HASH_SYMBOLS
-    # `trunk` is a suffix's longest crowded prefix, `load` how many suffixes share it, and `prefix` names its subtree.
-    placed = suffixes.withColumns({"trunk": F.lit(b""), "load": F.lit(suffixes.count()), "prefix": _prefix(1)})
-    depth = 1
-    while not (crowded := _crowded_prefixes(placed, depth)).isEmpty() and depth < full_depth:
-        depth = min(2 * depth, full_depth)
-        deeper = {"trunk": F.col("prefix"), "load": F.col("count"), "prefix": _prefix(depth)}
-        deeper = {name: F.when(F.isnull("count"), F.col(name)).otherwise(value) for name, value in deeper.items()}
-        placed = placed.join(crowded, "prefix", "left").withColumns(deeper).drop("count", "earliest")
-
-    # Small subtrees of one trunk are built together, so that no task is spent on a handful of suffixes.
-    bundle = F.pmod(F.xxhash64("prefix"), F.ceil(F.col("load") / SUFFIXES_PER_SUBTREE))
-    bundled = placed.join(crowded, "prefix", "left_anti").select(
-        F.xxhash64("trunk", bundle).alias("bundle"), *suffixes.columns
-    )
-    found = map_groups(bundled, ["bundle"], lambda group: _later_leaves(group, full_depth), "segment long, offset int")
-    if crowded.isEmpty():
-        return found
-    # A prefix that is still crowded at full depth is itself a deep node, and its leaves need not meet.
-    return found.union(placed.join(crowded, "prefix").where("first > earliest").select("segment", "offset"))
-
-
-def _suffixes(segments: DataFrame, shape: WindowShape) -> DataFrame:
-    """One row per window: segment, first, offset and suffix. They are unfolded afresh from a compact stored form."""
+    encoded = materialize(_encoded(materialize(segments), shape))
+    leaves, crowded = _partitioned(_suffixes(encoded, shape))
+    # A prefix that is still crowded at the depth of a window is itself a deep node, and its leaves need not meet.
+    under_crowded = leaves.join(crowded, "prefix").where("first > earliest").select("segment", "offset")
+    if any_crowded := not crowded.isEmpty():
+        leaves = (
+            leaves.join(crowded, "prefix", "left_anti")
+            .join(crowded.selectExpr("window as before", "count"), "before", "left")
+            .withColumn("before", F.expr(f"if(count is null, before, {_UNLIKE_ANY})"))
+        )
+    promising = materialize(map_groups(leaves.select(*_LEAF, "head"), ["bundle"], _promising_leaves, _LEAF_SCHEMA))
+    whole = promising.join(encoded.select("segment", "windows"), "segment")
+    whole = whole.selectExpr(*_LEAF, "slice(windows, offset + 1, size(windows)) as suffix")
+    found = map_groups(whole, ["bundle"], _ends_of_repeats, "segment long, offset int")
+    return found.union(under_crowded) if any_crowded else found
+
+
+def _encoded(segments: DataFrame, shape: WindowShape) -> DataFrame:
+    """Each segment as one symbol per word and one hash per window."""
 
     def encode(batch: pa.RecordBatch) -> list:
         words = Words.of(batch["text"])
@@ -64,32 +108,60 @@ def _suffixes(segments: DataFrame, shape: WindowShape) -> DataFrame:
         hashes = over_runs(words.hashes, shape.words)[words.run_starts(shape.words)].view(np.int64)
         return [batch["segment"], batch["first"], symbols, as_lists(hashes, bounds_of(batch["windows"].to_numpy()))]
 
-    stored = materialize(map_slices(segments, encode, "segment long, first long, symbols binary, hashes array<long>"))
-    return stored.selectExpr("segment", "first", "symbols", "posexplode(hashes) as (offset, hash)").selectExpr(
-        "segment",
-        "first",
-        "offset",
-        f"substring(symbols, offset + 1, {shape.words}) || lpad(unhex(hex(hash)), {_HASH_SYMBOLS}) as suffix",
+    return map_slices(segments, encode, "segment long, first long, symbols binary, windows array<long>")
+
+
+def _suffixes(encoded: DataFrame, shape: WindowShape) -> DataFrame:
+    """One row per suffix, with its `head` down to the depth of a `window`, and the window one word `before` it."""
+    opening = f"rpad(substring(symbols, offset + 1, {min(shape.words, _WORD_SYMBOLS)}), {_WORD_SYMBOLS})"
+    return encoded.selectExpr("*", "posexplode(windows) as (offset, window)").selectExpr(
+        "* except (symbols, windows)",
+        f"{opening} || lpad(unhex(hex(window)), 8) as head",
+        f"nvl(get(windows, offset - 1), {_UNLIKE_ANY}) as before",
     )
 
 
+def _partitioned(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The suffixes with the `prefix` that names their subtree and its `bundle`, and the prefixes that stay crowded."""
+    # `trunk` is a suffix's longest crowded prefix, and `load` how many suffixes share it.
+    placed = suffixes.withColumns({"trunk": F.lit(b""), "load": F.lit(suffixes.count()), "prefix": _prefix(1)})
+    depth = 1
+    while not (crowded := _crowded_prefixes(placed, depth)).isEmpty() and depth < _HEAD_SYMBOLS:
+        depth *= 2
+        deeper = {"trunk": F.col("prefix"), "load": F.col("count"), "prefix": _prefix(depth)}
+        deeper = {name: F.when(F.isnull("count"), F.col(name)).otherwise(value) for name, value in deeper.items()}
+        placed = placed.join(crowded.select("prefix", "count"), "prefix", "left").withColumns(deeper).drop("count")
+    # Small subtrees of one trunk are built together, so that no task is spent on a handful of suffixes.
+    share = F.pmod(F.xxhash64("prefix"), F.ceil(F.col("load") / SUFFIXES_PER_SUBTREE))
+    return placed.withColumn("bundle", F.xxhash64("trunk", share)), crowded
+
+
 def _prefix(depth: int) -> Column:
-    return F.substring("suffix", 1, depth)
+    return F.substring("head", 1, depth)
 
 
 def _crowded_prefixes(placed: DataFrame, depth: int) -> DataFrame:
     """The prefixes of that length with more suffixes than a subtree may have, and the earliest document below each."""
-    open_ended = placed.where(F.length("prefix") == depth)
-    sizes = open_ended.groupBy("prefix").agg(F.count("*").alias("count"), F.min("first").alias("earliest"))
+    open_ended = placed.where(F.length("prefix") == depth).groupBy("prefix")
+    sizes = open_ended.agg(*map(F.expr, ["count(*) as count", "min(first) as earliest", "min(window) as window"]))
     return broadcast_if_few(materialize(sizes.where(f"count > {SUFFIXES_PER_SUBTREE}")))
 
 
-def _later_leaves(leaves: pa.Table, full_depth: int) -> list[pa.ChunkedArray]:
-    """Build the subtrees, and give each leaf of a deep internal node that has a leaf of an earlier document too."""
-    suffixes = leaves["suffix"].combine_chunks().cast(pa.binary(full_depth))
-    symbols = np.frombuffer(suffixes.buffers()[1], np.uint8, len(leaves) * full_depth).reshape(-1, full_depth)
-    order, branching_depths = sorted_with_common_prefixes(symbols)
-    opens_node = branching_depths < full_depth
-    documents = leaves["first"].to_numpy()[order]
-    earliest = np.minimum.reduceat(documents, np.flatnonzero(opens_node))[np.cumsum(opens_node) - 1]
-    return leaves.select(["segment", "offset"]).take(order[documents > earliest]).columns
+def _promising_leaves(leaves: pa.Table) -> list[pa.ChunkedArray]:
+    """Build the subtrees down to the depth of a window, and give the leaves that a maximal repeat can lead to."""
+    heads = leaves["head"].combine_chunks().cast(pa.binary(_HEAD_SYMBOLS))
+    symbols = np.frombuffer(heads.buffers()[1], np.uint8, len(leaves) * _HEAD_SYMBOLS).reshape(-1, _HEAD_SYMBOLS)
+    tree = Subtree.of(symbols, np.full(len(leaves), _HEAD_SYMBOLS), _HEAD_SYMBOLS)
+    rows, _, _ = tree.maximal_repeats(leaves["first"].to_numpy(), leaves["before"].to_numpy())
+    return leaves.select(_LEAF).take(rows).columns
+
+
+def _ends_of_repeats(leaves: pa.Table) -> list[np.ndarray]:
+    """Build the subtrees below that depth, and give the first and last window of each later copy of a repeat."""
+    segments, documents, offsets, before = (leaves[name].to_numpy() for name in _LEAF[1:])
+    lengths = pc.list_value_length(leaves["suffix"]).to_numpy()
+    symbols = np.zeros((len(leaves), lengths.max()), np.int64)
+    symbols[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(leaves["suffix"]).to_numpy()
+    rows, depths, is_later = Subtree.of(symbols, lengths, 1).maximal_repeats(documents, before)
+    rows, depths = rows[is_later], depths[is_later]
+    return [np.tile(segments[rows], 2), np.concatenate([offsets[rows], offsets[rows] + depths - 1])]
