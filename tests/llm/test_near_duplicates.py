@@ -59,7 +59,7 @@ def test_signatures_estimate_the_similarity_that_the_definition_gives():
     assert np.mean(signature(sets[0], 8000) == signature(sets[1], 8000)) == pytest.approx(by_definition(x, y), abs=0.02)
 
 
-@pytest.mark.parametrize("limits", [{}, {"LINKS_PER_TASK": 20}, {"FIRST_PARTNERS": 2}], ids=str)
+@pytest.mark.parametrize("limits", [{}, {"LINKS_PER_TASK": 20}, {"FIRST_PARTNERS": 0.2}], ids=str)
 def test_classes_are_those_of_comparing_every_pair(spark, classes, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(near_duplicates, name, value)

@@ -29,15 +29,16 @@ from wardflow.llm.frames import KEY, KEY_SCHEMA, NO_ID, attach, broadcast_if_few
 from wardflow.llm.probminhash import WeightedSet, probability_jaccard, signature
 from wardflow.llm.words import Words, chain, shingle_hashes
 from wardflow.operators.graph import connected_components
-from wardflow.operators.keyed import earliest, lookup, with_keys_of
+from wardflow.operators.keyed import earliest, lookup
 from wardflow.sources.scratch import materialize
 
 SLOTS_PER_BAND = 5
 # The chance that two texts right at the threshold share no band. It falls quickly for more similar ones.
 MISS_RATE = 1e-5
 LINKS_PER_TASK = 1_000_000
-# How many of a shingle's holders a node meets at first. Each further pass has four times as many, up to all.
-FIRST_PARTNERS = 32
+# A shingle that would make more pairs per holder than this offers only a share of its holders at first. Each further
+# pass draws its share anew and allows three times as many pairs, until all are offered.
+FIRST_PARTNERS = 3
 _PARITY_BITS = 4096
 _ROUNDING = 1e-9
 
@@ -185,15 +186,19 @@ def _settled(
 ) -> DataFrame:
     """The components once `verify` has been shown every pair of different classes that the prefixes allow."""
     partners = FIRST_PARTNERS
-    while True:
-        if not (further_links := verify(_pairs_by_prefix(prefixes, threshold, partners))).isEmpty():
+    while not (reach := materialize(_within_reach(prefixes, threshold))).isEmpty():
+        affordable = reach.groupBy("shingle").agg((partners * F.max("holders") / F.sum("count")).alias("share"))
+        crowded = broadcast_if_few(materialize(affordable.where("share < 1")))
+        draw = F.pmod(F.xxhash64("node", F.lit(partners)), F.lit(2**32)) / 2**32
+        drawn = prefixes.join(crowded, "shingle", "left").where(draw < F.coalesce("share", F.lit(1)))
+        if not (further_links := verify(_pairs_by_prefix(reach, drawn))).isEmpty():
             links = links.union(further_links)
             components = _components(links)
-        unfinished = prefixes.where(F.col("holders") > partners)
-        unfinished = materialize(with_keys_of(unfinished, _within_reach(unfinished, threshold), ["shingle"]))
-        if unfinished.isEmpty():
-            return components
-        prefixes, partners = materialize(_in_new_classes(unfinished, components)), 4 * partners
+        if crowded.isEmpty():
+            break
+        prefixes = materialize(_in_new_classes(prefixes.join(crowded, "shingle", "left_semi"), components))
+        partners *= 3
+    return components
 
 
 def _prefixes(undecided: DataFrame, similarity: Similarity) -> DataFrame:
@@ -237,7 +242,7 @@ def _in_new_classes(prefixes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _within_reach(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """Each outsider's prefix shingles, with each profile of that shingle's holders that may reach the threshold.
+    """Each outsider's prefix shingles, with each profile, and its `count` of holders, that may reach the threshold.
 
     If the shared shingles are the parts X and Y of two texts' weights, the similarity is at most 1 / (1/X + 1/Y - 1).
     That bound needs only each side's three numbers, so it is tested against the distinct triples of a shingle, which
@@ -247,21 +252,19 @@ def _within_reach(prefixes: DataFrame, threshold: float) -> DataFrame:
     def inverse_share(side: str) -> str:
         return f"{side}total / ({side}rest - {side}remaining + least(remaining, other_remaining))"
 
-    profiles = prefixes.select(*_PROFILE).distinct().toDF(*_OTHER_PROFILE)
+    profiles = prefixes.groupBy(*_PROFILE).count().toDF(*_OTHER_PROFILE, "count")
     is_near = F.expr(f"{inverse_share('')} + {inverse_share('other_')} - 1") <= 1 / (threshold - _ROUNDING)
-    return prefixes.where("is_outsider").join(profiles, "shingle").where(is_near)
+    return prefixes.where("is_outsider").join(profiles, "shingle").where(is_near).drop(*_PROFILE[1:], "is_outsider")
 
 
-def _pairs_by_prefix(prefixes: DataFrame, threshold: float, partners: int) -> DataFrame:
-    """Pair each outsider with the nodes of other classes, among about `partners` per shingle, that are within reach.
+def _pairs_by_prefix(reach: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Pair each outsider with the nodes of other classes that have a profile within its reach.
 
     One node of every pair is an outsider, so no large class meets itself.
     """
-    is_drawn = F.pmod(F.xxhash64("node"), F.lit(2**32)) / 2**32 * F.col("holders") < partners
-    others = prefixes.where(is_drawn).select("node", "component", *_PROFILE)
-    others = others.toDF("other_node", "other_component", *_OTHER_PROFILE)
+    others = prefixes.select("node", "component", *_PROFILE).toDF("other_node", "other_component", *_OTHER_PROFILE)
     return (
-        lookup(_within_reach(prefixes, threshold), others, _OTHER_PROFILE, "inner")
+        lookup(reach, others, _OTHER_PROFILE, "inner")
         .where("component != other_component")
         .selectExpr("least(node, other_node) as a", "greatest(node, other_node) as b")
         .distinct()
