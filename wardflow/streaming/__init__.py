@@ -2,6 +2,7 @@
 
 A row counts however late it comes, so no stream has a watermark. What a stream must remember about single rows mostly
 lives in warehouse tables, of which a micro-batch reads only the range it touches. Every entry point resumes from its
-checkpoint and returns its table once the stream ends. Tables that a stream only looks things up in are read as they
-were when it started; `purchasing` and `registration` have the jobs that follow those tables as streams too.
+checkpoint and returns its table once the stream ends. Each micro-batch sees the tables that it looks things up in as
+they are then. What it has decided stands; `purchasing` and `registration` have the jobs that follow those tables as
+streams too, and revise earlier decisions.
 """

@@ -15,10 +15,11 @@ from wardflow.plans.changes.feed import changes_of, once_each
 from wardflow.plans.changes.phones import CONTACTS, cleaned_phones, log_phone_errors
 from wardflow.plans.purchasing import alerts
 from wardflow.plans.purchasing.pending import PAIR, pending_items, with_names
-from wardflow.sources.extract import read_tables, stream_table
+from wardflow.sources.extract import read_table, read_tables, stream_table
 from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
+from wardflow.streaming.lookups import current_lookup
 from wardflow.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream
 
 ACCEPTED_CHANGES = Table("accepted_changes", SCHEMAS["log_alteracao"], key=("nr_alteracao",))
@@ -49,9 +50,9 @@ def stream_change_guards(
     """Split the live feed into accepted and rejected changes by all three guards, and give every decision."""
     warehouse = Warehouse(spark, warehouse_dir)
     job = "stream_change_guards"
-    records, registers = read_tables(spark, data_dir, "atendimento", "cadastro")
 
     def load(batch: MicroBatch) -> None:
+        records, registers = read_tables(spark, data_dir, "atendimento", "cadastro")
         checked = materialize(once_each(guards.apply_guards(batch.rows, records, registers, protected_tables)))
         accepted, rejected = checked.where("ds_motivo is null"), checked.where("ds_motivo is not null")
         deaths = accepted.where(guards.RECORDS_DEATH)
@@ -79,15 +80,14 @@ def stream_rejected_brand_alerts(
 ) -> DataFrame:
     """Queue the rejected-brand alert as each evaluation change arrives, and give the queue."""
     warehouse = Warehouse(spark, warehouse_dir)
-    items, registers = read_tables(spark, data_dir, "oc_item", "cadastro")
-    pending = materialize(pending_items(items, today))
 
     def load(batch: MicroBatch) -> None:
-        rejected = with_names(batch.rows.distinct(), registers)
-        alerts.queue_alerts(warehouse, rejected, pending, batch.time, sender, recipient)
+        rejected = with_names(batch.rows.distinct(), read_table(spark, data_dir, "cadastro"))
+        alerts.queue_alerts(warehouse, rejected, pending(), batch.time, sender, recipient)
 
     feed = stream_table(spark, data_dir, "log_alteracao", pace.files_per_batch)
-    run_stream(alerts.rejections(feed), warehouse, "brand-alerts", load, pace)
+    with current_lookup(spark, data_dir, "oc_item", lambda items: pending_items(items, today)) as pending:
+        run_stream(alerts.rejections(feed), warehouse, "brand-alerts", load, pace)
     return alerts.queued_alerts(warehouse).select("nr_alteracao", *PAIR, "qt_itens", "ds_pedidos", "ie_repeticao")
 
 

@@ -58,7 +58,6 @@ def stream_alerts_on_live_orders(
     The queue has one row per alert. An item that arrives after its rejection revises that row, or adds it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    registers = read_table(spark, data_dir, "cadastro")
     feed, items = (stream_table(spark, data_dir, name, pace.files_per_batch) for name in ("log_alteracao", "oc_item"))
     rejected = alerts.rejections(feed)
 
@@ -69,7 +68,7 @@ def stream_alerts_on_live_orders(
             return
         warehouse.append(ALERT_ITEMS, matched, batch.label)
         lot = F.concat_ws("/", F.lit(batch.label), "nr_alteracao")
-        changed = with_names(matched.select(*rejected.columns).distinct(), registers)
+        changed = with_names(matched.select(*rejected.columns).distinct(), read_table(spark, data_dir, "cadastro"))
         revised = materialize(changed.withColumns({"cd_lote": lot, "nr_revisao": F.lit(batch.number)}))
         nearby = warehouse.read(ALERT_ITEMS).where(F.col("nr_alteracao").between(*value_range(revised, "nr_alteracao")))
         pending = lookup(nearby, revised.select("nr_alteracao", *alerts.LIST_KEY), "nr_alteracao", "inner").distinct()

@@ -9,9 +9,10 @@ from wardflow.plans.integration import bookings
 from wardflow.plans.integration.errors import log_failures
 from wardflow.plans.integration.matching import document_holders
 from wardflow.plans.scheduling.appointments import BOOKED_MINUTES, PLACE_DAY, STANDING, on_place_days, shift_minutes
-from wardflow.sources.extract import read_table, stream_table
+from wardflow.sources.extract import stream_table
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Table, Warehouse
+from wardflow.streaming.lookups import current_lookup
 from wardflow.streaming.runner import CATCH_UP, MicroBatch, Pace, run_stream
 
 # A place's day only ever gains appointments, so its newest row is the one that has the most.
@@ -29,12 +30,11 @@ def stream_integrate_appointments(
 ) -> DataFrame:
     """Keep the appointment table current from the streams of staged bookings and cancellations, and give the table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    holders = materialize(document_holders(read_table(spark, data_dir, "pessoa")))
 
     def load(batch: MicroBatch) -> None:
         new = batch.rows.where("nr_sequencia is not null")
         documents = new.select(F.explode(F.array(*document_keys())).alias("document"))
-        validated = materialize(bookings.validate(new, with_keys_of(holders, documents, ["document"])))
+        validated = materialize(bookings.validate(new, with_keys_of(holders(), documents, ["document"])))
         cancellations = batch.rows.where("nr_seq_cancelamento is not null")
         failed = validated.where("ds_fase is not null")
         warehouse.together(
@@ -47,7 +47,8 @@ def stream_integrate_appointments(
     staged = booked.select(*bookings.BOOKING_COLUMNS).unionByName(
         cancelled.selectExpr(*bookings.CANCELLATION_COLUMNS), allowMissingColumns=True
     )
-    run_stream(staged, warehouse, "appointments", load, pace)
+    with current_lookup(spark, data_dir, "pessoa", document_holders) as holders:
+        run_stream(staged, warehouse, "appointments", load, pace)
     return bookings.booked_appointments(warehouse)
 
 
@@ -56,16 +57,15 @@ def stream_place_occupancy(
 ) -> DataFrame:
     """Keep the booked and vacant minutes of each place and day current as appointments arrive, and give the table.
 
-    The sums are streaming state: two numbers per place and day, however many appointments there are.
+    The sums are streaming state: two numbers per place and day, however many appointments there are. A day takes its
+    shifts as they are whenever it gains an appointment.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    shifts = shift_minutes(read_table(spark, data_dir, "agenda_turno"))
-    capacity = materialize(shifts.groupBy(*PLACE_DAY).agg(F.sum("qt_min_turno").alias("qt_min_turno")))
 
     def load(batch: MicroBatch) -> None:
         # Read in full even on a replay that writes nothing, or Spark would not store the micro-batch's state.
         changed = materialize(batch.rows)
-        days = changed.join(with_keys_of(capacity, changed, PLACE_DAY), PLACE_DAY, "left").fillna({"qt_min_turno": 0})
+        days = changed.join(with_keys_of(capacity(), changed, PLACE_DAY), PLACE_DAY, "left").fillna({"qt_min_turno": 0})
         vacant = F.expr("greatest(qt_min_turno - qt_min_ocupados, 0)")
         warehouse.upsert(PLACE_OCCUPANCY, days.withColumn("qt_min_vagos", vacant), batch.label)
 
@@ -74,5 +74,10 @@ def stream_place_occupancy(
         .groupBy(*PLACE_DAY)
         .agg(F.expr("count(*) as qt_agendamentos"), F.expr(f"sum({BOOKED_MINUTES}) as qt_min_ocupados"))
     )
-    run_stream(booked, warehouse, "place-occupancy", load, pace, output_mode="update")
+    with current_lookup(spark, data_dir, "agenda_turno", _daily_capacity) as capacity:
+        run_stream(booked, warehouse, "place-occupancy", load, pace, output_mode="update")
     return warehouse.read(PLACE_OCCUPANCY)
+
+
+def _daily_capacity(shifts: DataFrame) -> DataFrame:
+    return shift_minutes(shifts).groupBy(*PLACE_DAY).agg(F.sum("qt_min_turno").alias("qt_min_turno"))
