@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import at, change, deliver, final_plan, rows_of
+from wardflow.plans.purchasing import evaluations
 from wardflow.plans.purchasing.alerts import ALERT_EMAIL_QUEUE, ALERT_ORDER_LISTS, queued_alerts, rejected_brand_alerts
 from wardflow.plans.purchasing.evaluations import BRAND_STATUS_HISTORY, brand_status_history
 from wardflow.plans.purchasing.pending import pending_orders_by_supplier
@@ -61,6 +62,20 @@ def test_a_late_change_splits_a_stored_period_even_after_a_stop(spark, tmp_path,
     ]
 
 
+def test_a_history_run_that_is_overtaken_keeps_the_other_run_s_changes(spark, tmp_path, warehouse, monkeypatch):
+    older = deliver(str(tmp_path / "older"), log_alteracao=[evaluation(1, 1)])
+    newer = deliver(str(tmp_path / "newer"), log_alteracao=[evaluation(2, 2)])
+
+    def overtaken(changes):
+        monkeypatch.undo()
+        brand_status_history(spark, newer, warehouse.path)
+        return evaluations.status_periods(changes)
+
+    monkeypatch.setattr(evaluations, "status_periods", overtaken)
+    history = brand_status_history(spark, older, warehouse.path)
+    assert rows_of(history, "nr_alteracao", "nr_seq_status_aval") == [(1, 1), (2, 2)]
+
+
 def test_a_long_list_is_stored_once_in_parts_and_not_shuffled_whole(
     spark, purchases, warehouse, tiny_blocks, stop_before_commit
 ):

@@ -85,16 +85,21 @@ def brand_status_history(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Keep the table of validity periods of each brand's status per equipment.
 
     A late change can split or join stored periods, so the changes are kept too. The periods are rebuilt for those
-    pairs that have more changes than their periods account for, which also completes a run that was stopped.
+    pairs that have more changes than their periods account for, which also completes a run that was stopped. A run that
+    another overtakes derives them again, so the older of two never hides the newer one's changes.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.append_new(BRAND_EVALUATIONS, evaluations(read_table(spark, data_dir, "log_alteracao")).distinct())
-    changes, kept = warehouse.read(BRAND_EVALUATIONS), warehouse.read(BRAND_STATUS_HISTORY)
-    if warehouse.exists(BRAND_STATUS_HISTORY):
-        balance = changes.selectExpr(*PAIR, "1 as n").union(kept.selectExpr(*PAIR, "-qt_alteracoes"))
-        stale = materialize(balance.groupBy(*PAIR).agg(F.sum("n").alias("n")).where("n > 0"))
-        changes, kept = materialize(changes.join(stale, PAIR, "left_semi")), kept.join(stale, PAIR, "left_anti")
-    warehouse.replace(BRAND_STATUS_HISTORY, kept.unionByName(status_periods(changes)))
+
+    def periods() -> DataFrame:
+        changes, kept = warehouse.read(BRAND_EVALUATIONS), warehouse.read(BRAND_STATUS_HISTORY)
+        if warehouse.exists(BRAND_STATUS_HISTORY):
+            balance = changes.selectExpr(*PAIR, "1 as n").union(kept.selectExpr(*PAIR, "-qt_alteracoes"))
+            stale = materialize(balance.groupBy(*PAIR).agg(F.sum("n").alias("n")).where("n > 0"))
+            changes, kept = materialize(changes.join(stale, PAIR, "left_semi")), kept.join(stale, PAIR, "left_anti")
+        return kept.unionByName(status_periods(changes))
+
+    warehouse.rebuild(BRAND_STATUS_HISTORY, periods)
     return warehouse.read(BRAND_STATUS_HISTORY)
 
 
