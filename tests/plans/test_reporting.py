@@ -8,8 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from tests.support import at, deliver, final_plan, rows_of
 from wardflow.plans.identity.resolution import outcomes
 from wardflow.plans.inpatients.discharge import inpatient_discharge_view
-from wardflow.plans.reporting.boards import sql_daily_board, sql_service_record_summary
+from wardflow.plans.reporting.boards import sql_daily_board, sql_reception_list, sql_service_record_summary
 from wardflow.plans.reporting.functions import INPATIENTS_ON, MASTER_IDENTITY, offer_functions
+from wardflow.plans.scheduling.arrivals import punctuality
+from wardflow.plans.scheduling.guidance import attendance_guidance
 from wardflow.plans.scheduling.methods import appointment_methods
 from wardflow.plans.scheduling.occupancy import schedule_occupancy
 from wardflow.sources.extract import read_tables
@@ -78,6 +80,42 @@ def test_the_lookups_equal_their_set_forms(spark, sql, awkward_extract):
     assert rows_of(identities) == rows_of(in_sets, "cd_pessoa", "id_ident")
 
 
+def test_guidance_and_punctuality_equal_their_jobs(spark, sql, awkward_extract):
+    told = sql("select nr_sequencia, guidance_for(cd_classificacao, cd_setor, tp_agenda) from agenda_cliente")
+    assert rows_of(told) == rows_of(attendance_guidance(spark, awkward_extract), "nr_sequencia", "ds_orientacao")
+    for call, minutes in (("arrived_on_time(nr_sequencia)", 0), ("arrived_on_time(nr_sequencia, 20)", 20)):
+        expected = rows_of(punctuality(spark, awkward_extract, minutes), "nr_sequencia", "ie_pontual")
+        assert rows_of(sql(f"select nr_sequencia, {call} from agenda_cliente")) == expected
+    assert sql("select arrived_on_time(-1), arrived_on_time(null)").first() == ("N", "N")
+    plan = final_plan(told)
+    assert plan.count("agenda_cliente.parquet") == 1
+    assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop", "SortMergeJoin"))
+
+
+def test_the_reception_list_judges_the_last_visit_with_a_check_in(spark, extract):
+    def appointment(number: int, patient: str | None, start: str, *arrivals: str, **columns) -> dict:
+        times = {"dt_agenda": at(start), "dt_chegadas": list(map(at, arrivals))}
+        return {"nr_sequencia": number, "cd_pessoa": patient, **times, **columns}
+
+    schedule = [
+        appointment(1, "7", "2025-03-01 09:00", "2025-03-01 08:50"),
+        appointment(2, "7", "2025-03-02 09:00", "2025-03-02 09:30", "2025-03-02 09:10"),
+        appointment(3, "7", "2025-03-03 09:00"),
+        appointment(4, None, "2025-03-03 09:00", "2025-03-03 09:00"),
+        appointment(5, "7", "2025-04-01 00:00", cd_setor=1, tp_agenda="TRATAMENTO"),
+        appointment(6, "7", "2025-04-02 09:00", ie_status_agenda="C"),
+        appointment(7, None, "2025-04-02 09:00"),
+    ]
+    sector = {"nr_sequencia": 1, "nm_tabela": "SETOR", "ds_endereco": "Rua A", "ds_endereco_tratamento": "Rua B"}
+    deliver(extract, agenda_cliente=schedule, cadastro=[sector])
+    columns = "nr_sequencia", "ds_orientacao", "nr_seq_ultima_visita", "ie_pontual"
+    assert rows_of(sql_reception_list(spark, extract), *columns) == [
+        (5, "Atendimento presencial: compareça ao endereço Rua B no horário marcado.", 2, "N"),
+        (7, "Atendimento presencial: compareça à unidade no horário marcado.", None, None),
+    ]
+    assert rows_of(sql_reception_list(spark, extract, tolerance_minutes=10), "ie_pontual") == [(None,), ("S",)]
+
+
 def test_an_unknown_option_fails_and_an_unknown_record_does_not(sql):
     assert sql("select record_methods(-1, 'T'), record_methods(null, 'P')").first() == (None, None)
     for option in ("'t'", "null"):

@@ -65,7 +65,7 @@ from wardflow.plans.purchasing.evaluations import (
     rejected_item_substitutes,
 )
 from wardflow.plans.purchasing.pending import pending_orders_by_brand, pending_orders_by_supplier
-from wardflow.plans.reporting.boards import sql_daily_board, sql_service_record_summary
+from wardflow.plans.reporting.boards import sql_daily_board, sql_reception_list, sql_service_record_summary
 from wardflow.plans.scheduling.arrivals import arrival_delay_by_sector, punctuality
 from wardflow.plans.scheduling.attendance import daily_attendance_sheets, no_show_rates, patient_attendance_record
 from wardflow.plans.scheduling.conflicts import bookings_outside_shifts, dangling_references, double_bookings
@@ -191,6 +191,7 @@ JOBS: dict[str, Job] = {
         reschedule_chains,
         sql_daily_board,
         sql_service_record_summary,
+        sql_reception_list,
         stream_change_guards,
         stream_rejected_brand_alerts,
         stream_blood_stock,

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.defaults import EXTRACT_DAY, FIRST_DAY
 from wardflow.plans.reporting.functions import (
+    ARRIVED_ON_TIME,
+    GUIDANCE_FOR,
     INPATIENTS_ON,
     MASTER_IDENTITY,
     OCCUPANCY_AS_OF,
     RECORD_METHODS,
     offer_functions,
 )
+from wardflow.plans.scheduling.appointments import STANDING
 from wardflow.sources.extract import offer_tables
 
 DAILY_BOARD = """
@@ -44,6 +47,20 @@ SERVICE_RECORD_SUMMARY = """
     select nr_ficha, cd_pessoa, record_methods(nr_ficha, 'T') as ds_metodos, id_ident
     from atendimento left join patients using (cd_pessoa)"""
 
+RECEPTION_LIST = f"""
+    with last_visits as (
+        select cd_pessoa, max(struct(dt_agenda, nr_sequencia)).nr_sequencia as nr_seq_ultima_visita
+        from agenda_cliente
+        where dt_agenda < :today and array_min(dt_chegadas) is not null and cd_pessoa is not null
+        group by cd_pessoa
+    )
+    select nr_sequencia, coming.cd_pessoa, dt_agenda,
+           guidance_for(cd_classificacao, cd_setor, tp_agenda) as ds_orientacao, nr_seq_ultima_visita, ie_pontual
+    from agenda_cliente coming
+    left join (select *, arrived_on_time(nr_seq_ultima_visita, :tolerance) as ie_pontual from last_visits) visits
+        on coming.cd_pessoa <=> visits.cd_pessoa
+    where dt_agenda >= :today and {STANDING}"""
+
 
 def sql_daily_board(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = EXTRACT_DAY
@@ -65,3 +82,16 @@ def sql_service_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     offer_tables(spark, data_dir, "atendimento", "pessoa")
     offer_functions(spark, data_dir, RECORD_METHODS, MASTER_IDENTITY)
     return spark.sql(SERVICE_RECORD_SUMMARY)
+
+
+def sql_reception_list(
+    spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY, tolerance_minutes: int = 0
+) -> DataFrame:
+    """List the coming appointments with what to tell each patient, and whether they were on time at their last visit.
+
+    The last visit is the patient's latest appointment before today that has a check-in; without one, both of its
+    columns are null. Leaves `guidance_for(classification, sector, kind)` and `arrived_on_time(appointment, minutes)`
+    callable in the session.
+    """
+    offer_functions(spark, data_dir, GUIDANCE_FOR, ARRIVED_ON_TIME)
+    return spark.sql(RECEPTION_LIST, {"today": today, "tolerance": tolerance_minutes})

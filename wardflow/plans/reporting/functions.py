@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from wardflow.functions.text import sql_literal
 from wardflow.plans.inpatients.stays import BLOCKING_REQUESTS, INPATIENT, WARD_ENTRIES
 from wardflow.plans.scheduling.appointments import ATTENDED, BOOKED_MINUTES, CANCELLED, STANDING
+from wardflow.plans.scheduling.guidance import REMOTE_TEXT, in_person_sentence
 from wardflow.plans.scheduling.methods import INVALID_OPTION, METHOD_CODES, method_label
 from wardflow.sources.extract import offer_tables
 
@@ -128,7 +129,35 @@ MASTER_IDENTITY = SqlFunction(
     where cd_cliente <=> p_code and cd_cliente not in ('', '0') and id_ident != 0""",
 )
 
-ALL_FUNCTIONS = (INPATIENTS_ON, OCCUPANCY_AS_OF, RECORD_METHODS, MASTER_IDENTITY)
+# The three lookups of `guidance_for` stand side by side, since a parameter is not visible in a subquery's subquery.
+_OF_CLASSIFICATION = """
+    from cadastro own left join cadastro parent on parent.nm_tabela = 'GRUPO' and parent.nr_sequencia = own.cd_grupo
+    where own.nm_tabela = 'CLASSIFICACAO' and own.nr_sequencia = p_classification"""
+_IS_REMOTE = f"(select bool_or(parent.ie_remoto = 'S') {_OF_CLASSIFICATION})"
+_MINUTES_EARLY = f"(select min(nvl(own.nr_min_antecedencia, parent.nr_min_antecedencia)) {_OF_CLASSIFICATION})"
+_ADDRESS = """(
+    select map(false, min(ds_endereco), true, min(nvl(ds_endereco_tratamento, ds_endereco)))
+    from cadastro
+    where nm_tabela = 'SETOR' and nr_sequencia = p_sector
+)[p_kind <=> 'TRATAMENTO']"""
+
+# What to tell the patient of an appointment of a classification, sector and kind. It takes those codes rather than an
+# appointment's number, so it serves one that is not booked yet, and only the small registers are joined.
+GUIDANCE_FOR = SqlFunction(
+    ("cadastro",),
+    f"""guidance_for(p_classification bigint, p_sector bigint, p_kind string) returns string return
+    if({_IS_REMOTE}, {sql_literal(REMOTE_TEXT)}, {in_person_sentence(_ADDRESS, _MINUTES_EARLY)})""",
+)
+
+# Whether the patient of an appointment checked in by its start plus some minutes. 'N' for an unknown appointment.
+ARRIVED_ON_TIME = SqlFunction(
+    ("agenda_cliente",),
+    """arrived_on_time(p_appointment bigint, p_tolerance int default 0) returns string return
+    if((select min(array_min(dt_chegadas) - dt_agenda) from agenda_cliente where nr_sequencia = p_appointment)
+       <= p_tolerance * interval 1 minute, 'S', 'N')""",
+)
+
+ALL_FUNCTIONS = (INPATIENTS_ON, OCCUPANCY_AS_OF, RECORD_METHODS, MASTER_IDENTITY, GUIDANCE_FOR, ARRIVED_ON_TIME)
 
 
 def offer_functions(spark: SparkSession, data_dir: str, *functions: SqlFunction) -> None:

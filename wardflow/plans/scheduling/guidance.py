@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.text import fill, flag
+from wardflow.functions.text import flag
 from wardflow.sources.extract import read_tables, register
 
 REMOTE_TEXT = "Atendimento remoto: aguarde o contato da equipe no horário marcado."
-IN_PERSON_TEXT = "Atendimento presencial: compareça {where} {when}."
+
+
+def in_person_sentence(address: str, minutes: str) -> str:
+    """SQL for where to go and how early, from two SQL expressions that may be null."""
+    return f"""'Atendimento presencial: compareça ' || coalesce('ao endereço ' || {address}, 'à unidade')
+        || coalesce(' com ' || {minutes} || ' minutos de antecedência.', ' no horário marcado.')"""
 
 
 def with_arrival_rules(appointments: DataFrame, registers: DataFrame) -> DataFrame:
@@ -28,11 +33,7 @@ def guidance(appointments: DataFrame, registers: DataFrame) -> DataFrame:
     """Each appointment's guidance. Treatments take place at the sector's treatment address, if it has one."""
     sectors = register(registers, "SETOR", "nr_sequencia as cd_setor", "ds_endereco", "ds_endereco_tratamento")
     address = "coalesce(if(tp_agenda = 'TRATAMENTO', ds_endereco_tratamento, null), ds_endereco)"
-    sentence = fill(
-        IN_PERSON_TEXT,
-        where=F.expr("coalesce('ao endereço ' || ds_endereco, 'à unidade')"),
-        when=F.expr("coalesce('com ' || nr_min_antecedencia || ' minutos de antecedência', 'no horário marcado')"),
-    )
+    sentence = F.expr(in_person_sentence("ds_endereco", "nr_min_antecedencia"))
     return (
         with_arrival_rules(appointments, registers)
         .join(sectors, "cd_setor", "left")
