@@ -21,6 +21,8 @@ from wardflow.session import ship_library
 BITS_PER_EVENT = 12
 BITS_SET = 5
 _TOP_LEVEL = 63
+# The shards that one task builds or answers for, on average at most, so that its input does not grow with the corpus.
+SHARDS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def by_shard(count: int, keys: np.ndarray, *values: np.ndarray) -> list:
     return [shards, *(as_lists(column, bounds_of(sizes)) for column in (keys.view(np.int64), *values))]
 
 
-def build_shards(partial_counts: DataFrame) -> DataFrame:
+def build_shards(partial_counts: DataFrame, count: int) -> DataFrame:
     """Sum rows of (shard, keys, counts) into one row of (shard, size, words) per shard.
 
     A shard's rows are merged as they stream in, so its task holds each key once, however common the key is.
@@ -97,10 +99,10 @@ def build_shards(partial_counts: DataFrame) -> DataFrame:
         yield pa.record_batch({"shard": [group[0].as_py()], "size": [len(words)], "words": [words.tobytes()]})
 
     ship_library(partial_counts.sparkSession.sparkContext)
-    return partial_counts.groupBy("shard").applyInArrow(build, "shard long, size long, words binary")
+    return _dealt(partial_counts, count).groupBy("shard").applyInArrow(build, "shard long, size long, words binary")
 
 
-def probe_shards(shards: DataFrame, requests: DataFrame) -> DataFrame:
+def probe_shards(shards: DataFrame, count: int, requests: DataFrame) -> DataFrame:
     """Answer rows of (asker, shard, keys) with (asker, keys, levels), for a filter too large to broadcast.
 
     Each shard is sorted in front of the requests to it, which stream past it.
@@ -122,10 +124,18 @@ def probe_shards(shards: DataFrame, requests: DataFrame) -> DataFrame:
 
     ship_library(shards.sparkSession.sparkContext)
     queue = shards.drop("size").unionByName(requests, allowMissingColumns=True)
-    queue = queue.repartition("shard").sortWithinPartitions("shard", F.isnull("words"))
+    queue = _dealt(queue, count).sortWithinPartitions("shard", F.isnull("words"))
     return queue.mapInArrow(answer, "asker long, keys array<long>, levels array<byte>")
 
 
+def _dealt(rows: DataFrame, count: int) -> DataFrame:
+    """Partition the rows of `count` shards by shard, more finely than the session would where that is too coarse."""
+    tasks = count // SHARDS_PER_TASK + 1
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, "shard")
+    return rows.repartition("shard")
+
+
 def _keys(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().view(np.uint64)
 

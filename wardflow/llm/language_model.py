@@ -24,8 +24,9 @@ ORDER = 2
 # Dirichlet smoothing: a context's own counts weigh as much as the next shorter context's after this many sightings.
 PRIOR_WEIGHT = 1000.0
 NGRAMS_PER_SHARD = 1_000_000
-# The filter is broadcast up to this size. Beyond it, the probes travel to the shards.
-BROADCAST_BYTES = 256 << 20
+# The filter is broadcast up to this size. Beyond it, the probes travel to the shards. Every Python worker holds a copy
+# outside the heap, and an executor may keep three workers per core.
+BROADCAST_BYTES = 128 << 20
 
 # Stands before and after every text: the context of its first word, and its end token.
 _BOUNDARY = GOLDEN
@@ -84,7 +85,7 @@ def train_language_model(docs: DataFrame, order: int = ORDER, prior_weight: floa
             return by_shard(shard_count, *_distinct_ngrams(batch["text"], order))
 
         schema = "shard long, keys array<long>, counts array<int>"
-        shards = keep(build_shards(map_slices(texts, count_ngrams, schema, slice_bytes=LARGE_SLICE_BYTES)))
+        shards = keep(build_shards(map_slices(texts, count_ngrams, schema, slice_bytes=LARGE_SLICE_BYTES), shard_count))
     return LanguageModel(Smoothing(order, prior_weight, tokens, distinct), shard_count, shards, word_counts)
 
 
@@ -164,7 +165,7 @@ def _scores_by_exchange(docs: DataFrame, model: LanguageModel) -> DataFrame:
         texts = keyed(docs).withColumn("asker", F.pmod(F.xxhash64(*KEY), F.lit(blocks)))
         texts = materialize(texts.dropDuplicates(KEY)).groupBy("asker")
         requests = texts.applyInArrow(ask, "asker long, shard long, keys array<long>")
-        answers = materialize(probe_shards(model.shards, requests))
+        answers = materialize(probe_shards(model.shards, shard_count, requests))
         return keep(texts.cogroup(answers.groupBy("asker")).applyInArrow(score, f"{KEY_SCHEMA}, score double"))
 
 
