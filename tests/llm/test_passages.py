@@ -91,6 +91,44 @@ def test_a_subtree_has_the_nodes_and_maximal_repeats_of_a_naive_suffix_tree():
     assert 0 < len(maximal) < len(nodes)
 
 
+def test_a_subtree_gives_only_the_repeats_that_lie_in_no_longer_one():
+    draw = random.Random(3)
+    texts = [(draw.randrange(20), bytes(draw.choices([1, 2, 3], [5, 2, 1], k=draw.randint(1, 14)))) for _ in range(60)]
+    leaves = [(doc, own, at) for doc, own in texts for at in range(len(own))]
+
+    def longest(doc: int, own: bytes, at: int) -> int:
+        earlier = [other for number, other in texts if number < doc]
+        depths = range(3, len(own) - at + 1)
+        return max((depth for depth in depths if any(own[at : at + depth] in other for other in earlier)), default=0)
+
+    expected = [
+        (leaf, depth)
+        for leaf, (doc, own, at) in enumerate(leaves)
+        if (depth := longest(doc, own, at)) and (at == 0 or longest(doc, own, at - 1) <= depth)
+    ]
+    padded = np.array([list(own[at:].ljust(14, b"\0")) for _, own, at in leaves])
+    tree = Subtree.of(padded, np.count_nonzero(padded, axis=1), 3)
+    before = np.array([own[at - 1] if at else -leaf for leaf, (_, own, at) in enumerate(leaves)])
+    assert list(zip(*tree.longest_repeats(np.array([doc for doc, _, _ in leaves]), before))) == expected
+    assert 0 < len(expected) < sum(longest(*leaf) > 0 for leaf in leaves)
+
+
+@pytest.mark.parametrize("copies", [20, 100])
+def test_the_repeats_found_per_segment_do_not_grow_with_the_number_of_near_copies(spark, monkeypatch, copies):
+    counts, find_repeats = [], suffix_tree._find_repeats
+
+    def measured(*given):
+        repeats = find_repeats(*given)
+        counts.extend(row["count"] for row in repeats.groupBy("segment").count().collect())
+        return repeats
+
+    monkeypatch.setattr(suffix_tree, "_find_repeats", measured)
+    passage, places = prose(1, 200), random.Random(4).sample(range(200), copies)
+    rows = [(n, text(passage[:at], [f"changed{n}"], passage[at + 1 :])) for n, at in enumerate(places, 1)]
+    cut(spark, dedup_by_suffix_tree, [(0, text(passage)), *rows])
+    assert max(counts) == 2
+
+
 def test_a_passage_in_very_many_surroundings_is_sorted_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(suffix_array, "SUFFIXES_PER_BLOCK", 20)
     sizes, map_groups = [], suffix_array.map_groups

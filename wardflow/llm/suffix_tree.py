@@ -3,6 +3,7 @@
 Suffixes are divided by prefixes of variable length: a prefix is lengthened for as long as too many suffixes start
 with it. A subtree's internal nodes follow from the depths at which its sorted leaves branch. A node at least a window
 deep whose leaves do not all follow the same word is a maximal repeat, and goes from all but its earliest document.
+Near copies nest many such repeats in one another, so only those are given that lie in no longer one which goes too.
 
 Each subtree is built in two steps, so that only a few bytes of most suffixes travel. The first goes down to the depth
 of a window: one symbol out of 256 for each of the first words, then the window's 64-bit hash. Only the branches that
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import as_lists, bounds_of, map_groups, map_slices, ranges
-from wardflow.llm.frames import broadcast_if_few
+from wardflow.llm.frames import NO_ID, broadcast_if_few
 from wardflow.llm.passages import MIN_WORDS, WindowShape, remove_passages
 from wardflow.llm.words import Words, over_runs, sorted_with_common_prefixes
 from wardflow.sources.scratch import materialize
@@ -72,6 +73,23 @@ class Subtree:
         is_maximal = (earliest < latest) & np.less(*extremes(before))
         return leaves[is_maximal], np.repeat(self.depths, sizes)[is_maximal], (documents[leaves] > earliest)[is_maximal]
 
+    def longest_repeats(self, documents: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The later copies of maximal repeats that lie in no longer such copy: each leaf at most once, and its depth.
+
+        A leaf's repeat is its deepest node with an earlier document. If an earlier document has that node after the
+        same word too, the repeat of the suffix one word to the left covers it.
+        """
+        _, before = np.unique(before, return_inverse=True)
+        longest = np.zeros(len(self.leaves), np.int64)
+        # Nodes of one depth share no leaf, and the deeper ones overrule those above them.
+        for depth in np.unique(self.depths):
+            starts, ends = self.starts[self.depths == depth], self.ends[self.depths == depth]
+            leaves, nodes = self.leaves[ranges(starts, ends - starts)], np.repeat(starts, ends - starts)
+            is_later = _is_later(documents[leaves], nodes)
+            is_covered = _is_later(documents[leaves], nodes * len(before) + before[leaves])
+            longest[leaves[is_later]] = np.where(is_covered[is_later], 0, depth)
+        return np.flatnonzero(longest), longest[longest > 0]
+
 
 def dedup_by_suffix_tree(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Cut out of each text the passages of `min_words` words or more that a document with a smaller id has.
@@ -157,11 +175,18 @@ def _promising_leaves(leaves: pa.Table) -> list[pa.ChunkedArray]:
 
 
 def _ends_of_repeats(leaves: pa.Table) -> list[np.ndarray]:
-    """Build the subtrees below that depth, and give the first and last window of each later copy of a repeat."""
+    """Build the subtrees below that depth, and give the first and last window of each of the longest repeats."""
     segments, documents, offsets, before = (leaves[name].to_numpy() for name in _LEAF[1:])
     lengths = pc.list_value_length(leaves["suffix"]).to_numpy()
     symbols = np.zeros((len(leaves), lengths.max()), np.int64)
     symbols[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(leaves["suffix"]).to_numpy()
-    rows, depths, is_later = Subtree.of(symbols, lengths, 1).maximal_repeats(documents, before)
-    rows, depths = rows[is_later], depths[is_later]
+    rows, depths = Subtree.of(symbols, lengths, 1).longest_repeats(documents, before)
     return [np.tile(segments[rows], 2), np.concatenate([offsets[rows], offsets[rows] + depths - 1])]
+
+
+def _is_later(documents: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Whether each row's group has an earlier document than the row's own."""
+    distinct, groups = np.unique(groups, return_inverse=True)
+    earliest = np.full(len(distinct), NO_ID)
+    np.minimum.at(earliest, groups, documents)
+    return documents > earliest[groups]
