@@ -4,6 +4,7 @@ from tokenizers import Tokenizer, models
 from tests.llm.corpus import ODD_ROWS, documents, results
 from tests.support import frame
 from wardflow.llm import bpe
+from wardflow.llm.batches import SLICE_BYTES
 from wardflow.llm.vocabulary import FREQUENT_WORD_BYTES, tokenizer_file
 
 
@@ -21,6 +22,44 @@ def test_ids_and_texts_are_the_tokenizers_own_however_much_is_broadcast(spark, f
         assert file == bpe.DEFAULT_TOKENIZER or row["decoded"] == (row["text"] or "")
 
 
+def test_no_worker_needs_the_tokenizer_once_the_distinct_words_are_encoded(spark, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+
+    def recording(value):
+        sent.append(broadcast(value))
+        return sent[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    encoded = bpe.encode(documents(spark, [(1, "Hello")]), decoded=True)
+    (tokenizer,) = [variable for variable in sent if hasattr(variable.value, "definition")]
+    tokenizer.destroy()
+    assert [row["decoded"] for row in results(encoded)] == ["hello</w>"]
+
+
+def test_texts_that_pack_into_a_few_bytes_are_still_assembled_a_few_at_a_time(spark, monkeypatch):
+    content, in_position = "la " * 20_000, bpe._in_position
+
+    def bounded(packed, *others):
+        if len(packed) * len(content) > SLICE_BYTES:
+            raise ValueError(f"{len(packed)} texts at once")
+        return in_position(packed, *others)
+
+    monkeypatch.setattr(bpe, "_in_position", bounded)
+    encoded = bpe.encode(documents(spark, [(n, content) for n in range(100)], "_size"))
+    assert encoded.selectExpr("size(token_ids)", "_size").collect() == [(20_000, "own")] * 100
+
+
+@pytest.mark.parametrize("file", [bpe.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
+def test_no_byte_of_a_text_is_mistaken_for_the_end_of_a_word(spark, file):
+    # Made up for the test: the first text is deliberately invalid UTF-8.
+    texts = [b"a\xffb \xff c", "aÿb ÿ \x00 c".encode()]
+    docs = frame(spark, "doc_id bigint, text string", [(n, raw.hex()) for n, raw in enumerate(texts)])
+    found = bpe.encode(docs.selectExpr("doc_id", "string(unhex(text)) as text"), file).select("doc_id", "token_ids")
+    encode = Tokenizer.from_file(tokenizer_file(file)).encode
+    expected = [encode(raw.decode(errors="replace"), add_special_tokens=False).ids for raw in texts]
+    assert [ids for _, ids in sorted(found.collect())] == expected
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     rows = frame(spark, "token_ids array<int>", [([3306, None, -1, 10**6, 49407],), ([],), (None,)])
     assert [row.decoded for row in bpe.decode(rows).collect()] == ["hello</w> <|endoftext|>", "", ""]

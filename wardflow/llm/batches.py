@@ -1,5 +1,7 @@
 """Running array code on Arrow batches, in slices small enough to keep a worker's memory flat."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -20,6 +22,9 @@ LARGE_SLICE_BYTES = 6 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
+# Only the GNU C library has this call.
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 
 def map_slices(
     rows: DataFrame,
@@ -46,7 +51,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
 
     def convert(group: pa.Table) -> pa.Table:
         result = pa.table(list(function(group)), schema=layout)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return result
 
     ship_library(rows.sparkSession.sparkContext)
@@ -56,7 +61,10 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
 def per_row(
     function: Callable[..., pa.Array], return_type: str, *columns: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """One value per row, computed from slices of the columns. The first column decides the size of a slice."""
+    """One value per row, computed from slices of the columns.
+
+    The first column decides the size of a slice. It holds texts, or lists, or the bytes that each row counts as.
+    """
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in _releasing(batches):
@@ -84,15 +92,24 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system: Arrow's, and that of the C heap, which NumPy and tokenizers use."""
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(ctypes.c_size_t(0))
+
+
 def _releasing(batches: Iterator) -> Iterator:
-    """Hand freed memory back after each batch. Workers outlive their tasks, and would each keep their peak."""
+    """Release what earlier tasks freed, then what each batch did. Workers outlive tasks, and would keep their peak."""
+    release_memory()
     for batch in batches:
         yield batch
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _slices(column: pa.Array, slice_bytes: int) -> list[slice]:
-    is_list = pa.types.is_list(column.type)
-    sizes = (pc.list_value_length(column) if is_list else pc.binary_length(column)).fill_null(0).to_numpy()
-    numbers = bounds_of(sizes)[:-1] * (8 if is_list else 1) // slice_bytes
+    is_list, sizes = pa.types.is_list(column.type), column
+    if not pa.types.is_integer(column.type):
+        sizes = pc.list_value_length(column) if is_list else pc.binary_length(column)
+    numbers = bounds_of(sizes.fill_null(0).to_numpy())[:-1] * (8 if is_list else 1) // slice_bytes
     return [slice(*ends) for ends in pairwise([0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(column)])]

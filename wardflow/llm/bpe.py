@@ -3,10 +3,13 @@
 Merges never cross white space, so a text's ids are those of its words in order. Spark splits the corpus into words,
 the tokenizer sees each distinct word once, and the ids are joined back by position: frequent words against a
 broadcast part of the table, rare ones by a shuffle.
+
+Every Python worker holds its own copy of a broadcast, so each pass gets only what it reads: the tokenizer, or the
+frequent words' spellings, or their ids and the pieces.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -20,13 +23,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardflow.llm.batches import LARGE_SLICE_BYTES, SLICE_BYTES, as_lists, bounds_of, map_slices, per_row
+from wardflow.llm.batches import (
+    LARGE_SLICE_BYTES,
+    SLICE_BYTES,
+    as_lists,
+    bounds_of,
+    map_slices,
+    per_row,
+    release_memory,
+)
 from wardflow.llm.frames import KEY, KEY_SCHEMA, attach, keyed, unused_name, whole_text, with_fields, workspace
-from wardflow.llm.vocabulary import FREQUENT_WORD_BYTES, broadcast_frequent, tokenizer_file
+from wardflow.llm.vocabulary import FREQUENT_WORD_BYTES, most_frequent, tokenizer_file
 from wardflow.llm.words import Words
 from wardflow.sources.scratch import materialize
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+# The text that is assembled at once. Its ids, its pieces and the arrays between them take many times as much.
+_ASSEMBLED_BYTES = SLICE_BYTES // 8
+# No valid UTF-8 holds this byte.
+_BETWEEN_WORDS = b"\xff"
 
 
 def encode(
@@ -41,23 +56,27 @@ def encode(
     spark = docs.sparkSession
     local_model = _Model.read(file)
     model = spark.sparkContext.broadcast(local_model)
+    pieces = spark.sparkContext.broadcast(local_model.pieces()) if decoded else None
     words = local_model.split(F.make_valid_utf8(whole_text()))
     split = keyed(docs).select(*KEY, words.alias("words"))
-    rare_name, packed_name = unused_name(docs, "_rare"), unused_name(docs, "_packed")
+    size_name, packed_name, rare_name = (unused_name(docs, name) for name in ("_size", "_packed", "_rare"))
     with workspace(spark) as keep:
         table = materialize(_word_table(split, model))
-        frequent = broadcast_frequent(table, F.expr("octet_length(word) + 4 * size(ids) + 16"), broadcast_bytes)
+        frequent, frequent_ids = _broadcast_words_and_ids(table, broadcast_bytes)
+        release_memory()
         rare = keep(_rare_ids(split, table, frequent).withColumnRenamed("ids", rare_name))
 
-    def assemble(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        ids = _in_position(packed, rare_ids, frequent.value.table)
-        columns = {"token_ids": ids} | ({"decoded": model.value.decode(ids)} if decoded else {})
+    def assemble(_sizes: pa.Array, packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        ids = _in_position(packed, rare_ids, frequent_ids.value)
+        columns = {"token_ids": ids} | ({"decoded": pieces.value.decode(ids)} if decoded else {})
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    rows = attach(docs.withColumn(packed_name, _packed_rows(words, frequent)), rare)
+    # Slices go by the size of the texts, since one of rare or repeated words packs into a few bytes however long it is.
+    passing = {size_name: F.octet_length(whole_text()), packed_name: _packed_rows(words, frequent)}
+    rows = attach(docs.withColumns(passing), rare)
     schema = "token_ids array<int>" + (", decoded string" if decoded else "")
-    result = per_row(assemble, schema, packed_name, rare_name, slice_bytes=SLICE_BYTES // 4)
-    return with_fields(rows, result).drop(rare_name, packed_name)
+    result = per_row(assemble, schema, size_name, packed_name, rare_name, slice_bytes=_ASSEMBLED_BYTES)
+    return with_fields(rows, result).drop(size_name, packed_name, rare_name)
 
 
 def decode(rows: DataFrame, file: str = DEFAULT_TOKENIZER) -> DataFrame:
@@ -65,14 +84,29 @@ def decode(rows: DataFrame, file: str = DEFAULT_TOKENIZER) -> DataFrame:
 
     The ids are joined to the vocabulary's pieces inside each task, which keeps their order and needs no shuffle.
     """
-    model = rows.sparkSession.sparkContext.broadcast(_Model.read(file))
+    pieces = rows.sparkSession.sparkContext.broadcast(_Model.read(file).pieces())
     ids = F.coalesce(F.col("token_ids"), F.array())
-    return rows.withColumn("decoded", per_row(lambda lists: model.value.decode(lists), "string", ids))
+    return rows.withColumn("decoded", per_row(lambda lists: pieces.value.decode(lists), "string", ids))
+
+
+@dataclass(frozen=True)
+class _Pieces:
+    """The table of (id, piece), with each piece as the bytes that it adds to a decoded text, and what lies between."""
+
+    table: pa.RecordBatch
+    separator: bytes
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        matched = pc.index_in(ids.flatten(), self.table["id"])
+        known = matched.is_valid().to_numpy(zero_copy_only=False)
+        bounds = bounds_of(known)[bounds_of(ids.value_lengths().to_numpy())]
+        joined = pc.binary_join(as_lists(self.table["piece"].take(matched.drop_null()), bounds), self.separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 @dataclass(frozen=True)
 class _Model:
-    """A tokenizer's definition, compiled once in each worker."""
+    """A tokenizer's definition, compiled once in each worker that encodes words."""
 
     definition: str
     keeps_spaces: bool
@@ -95,15 +129,14 @@ class _Model:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _pieces(self) -> pa.RecordBatch:
-        """The table of (id, piece), with each piece as the bytes that it adds to a decoded text."""
-        ids = self._tokenizer.get_vocab()
+    def pieces(self) -> _Pieces:
+        """All that decoding needs, in a small fraction of a compiled tokenizer's memory."""
+        ids = Tokenizer.from_str(self.definition).get_vocab()
         # Byte-level vocabularies write a visible Latin-1 byte as itself, and the others as characters from 256 on.
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = dict(enumerate(sorted(set(range(256)) - set(visible)), 256))
         pieces = [name.translate(hidden).encode("latin-1") if self.keeps_spaces else name.encode() for name in ids]
-        return pa.record_batch({"id": list(ids.values()), "piece": pieces})
+        return _Pieces(pa.record_batch({"id": list(ids.values()), "piece": pieces}), b"" if self.keeps_spaces else b" ")
 
     def split(self, text: Column) -> Column:
         """Cut a text only at places that no token crosses."""
@@ -115,14 +148,6 @@ class _Model:
         ids = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        matched = pc.index_in(ids.flatten(), self._pieces["id"])
-        known = matched.is_valid().to_numpy(zero_copy_only=False)
-        bounds = bounds_of(known)[bounds_of(ids.value_lengths().to_numpy())]
-        pieces = as_lists(self._pieces["piece"].take(matched.drop_null()), bounds)
-        joined = pc.binary_join(pieces, b"" if self.keeps_spaces else b" ")
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
-
 
 def _word_table(split: DataFrame, model: Broadcast) -> DataFrame:
     """Every distinct word with its count and its ids."""
@@ -130,6 +155,13 @@ def _word_table(split: DataFrame, model: Broadcast) -> DataFrame:
     return counts.withColumn("ids", per_row(lambda words: model.value.encode(words), "array<int>", "word"))
 
 
+def _broadcast_words_and_ids(table: DataFrame, budget: int) -> tuple[Broadcast, Broadcast]:
+    """The frequent words as `FrequentWords` without further columns, and the ids of each of its rows."""
+    frequent = most_frequent(table, F.expr("octet_length(word) + 4 * size(ids) + 16"), budget)
+    words, ids = replace(frequent, table=frequent.table.select(["word"])), frequent.table["ids"].combine_chunks()
+    return table.sparkSession.sparkContext.broadcast(words), table.sparkSession.sparkContext.broadcast(ids)
+
+
 def _rare_ids(split: DataFrame, table: DataFrame, frequent: Broadcast) -> DataFrame:
     """Per document, the ids of each word that the broadcast lacks, in the order of the text."""
 
@@ -149,22 +181,31 @@ def _rare_ids(split: DataFrame, table: DataFrame, frequent: Broadcast) -> DataFr
 def _packed_rows(words: Column, frequent: Broadcast) -> Column:
     """A text as its words' rows in the broadcast table, compressed, so that a third of its size is shuffled."""
 
-    def pack(lists: pa.Array) -> pa.Array:
+    def pack(texts: pa.Array) -> pa.Array:
+        lists = pc.split_pattern(texts.cast(pa.binary()), _BETWEEN_WORDS).view(pa.list_(pa.string()))
         split, compress = Words.from_lists(lists), zstandard.ZstdCompressor(level=1).compress
         rows = frequent.value.rows(split).astype("<i4").view(np.uint8).reshape(-1, 4)
         # Bytes of equal weight are put together, because the high ones are mostly zero.
         return pa.array([compress(rows[start:end].T.tobytes()) for start, end in pairwise(split.bounds)], pa.binary())
 
-    return per_row(pack, "binary", words, slice_bytes=LARGE_SLICE_BYTES)
+    # This runs under the caller's batch size, and as lists the words would take nearly twice the room.
+    joined = F.call_function("array_join", words, F.lit(_BETWEEN_WORDS).cast("string"))
+    return per_row(pack, "binary", joined.cast("binary"))
 
 
-def _in_position(packed: pa.Array, rare_ids: pa.ListArray, frequent: pa.Table) -> pa.ListArray:
+def _in_position(packed: pa.Array, rare_ids: pa.ListArray, frequent_ids: pa.ListArray) -> pa.ListArray:
     """Each document's ids, from its packed frequent words and the rare words that fill the gaps between them."""
     decompress = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(decompress(blob), np.uint8).reshape(4, -1) for blob in packed.to_pylist()]
     rows = np.hstack(planes).T.copy().view("<i4").ravel()
-    rare, gaps = rare_ids.flatten(), rows < 0
-    rows[gaps] = len(frequent) + np.arange(len(rare))
-    per_word = pa.concat_arrays([*frequent["ids"].cast(rare.type).chunks, rare]).take(rows)
-    word_bounds = bounds_of([plane.shape[1] for plane in planes])
-    return as_lists(per_word.flatten(), bounds_of(per_word.value_lengths().to_numpy())[word_bounds])
+    gaps = rows < 0
+    rare, frequent = rare_ids.flatten(), frequent_ids.take(rows[~gaps])
+    lengths = _interleaved(gaps, rare.value_lengths(), frequent.value_lengths())
+    ids = _interleaved(np.repeat(gaps, lengths), rare.flatten(), frequent.flatten())
+    return as_lists(ids, bounds_of(lengths)[bounds_of([plane.shape[1] for plane in planes])])
+
+
+def _interleaved(is_rare: np.ndarray, rare: pa.Array, frequent: pa.Array) -> np.ndarray:
+    values = np.empty(len(is_rare), np.int32)
+    values[is_rare], values[~is_rare] = rare.to_numpy(), frequent.to_numpy()
+    return values

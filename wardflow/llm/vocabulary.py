@@ -50,7 +50,12 @@ class FrequentWords:
 
 
 def broadcast_frequent(table: DataFrame, row_bytes: Column, budget: int) -> Broadcast:
-    """Broadcast, as `FrequentWords`, the most frequent rows of `table` (word, count, ...) that fit in `budget` bytes.
+    """Broadcast what `most_frequent` gives, with all its columns."""
+    return table.sparkSession.sparkContext.broadcast(most_frequent(table, row_bytes, budget))
+
+
+def most_frequent(table: DataFrame, row_bytes: Column, budget: int) -> FrequentWords:
+    """The most frequent rows of `table` (word, count, ...) that fit in `budget` bytes.
 
     These are the keys that would crowd a shuffle, so a join on the remaining words is both small and even. The cut is
     found from a histogram with four steps per doubling of the count, without sorting the table.
@@ -60,4 +65,4 @@ def broadcast_frequent(table: DataFrame, row_bytes: Column, budget: int) -> Broa
     totals = np.cumsum([size for _, size in histogram])
     fitting = [level for (level, _), total in zip(histogram, totals) if total <= budget]
     frequent = table.where(step >= fitting[-1]) if fitting else table.limit(0)
-    return table.sparkSession.sparkContext.broadcast(FrequentWords.of(frequent.toArrow()))
+    return FrequentWords.of(frequent.toArrow())
