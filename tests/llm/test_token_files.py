@@ -1,5 +1,5 @@
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,9 +8,9 @@ from hypothesis import given
 from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tests.llm.corpus import ODD_ROWS, documents, id_order, prose, results, text
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, id_order, prose, results, text
 from tests.support import final_plan, rows_of
 from wardflow.llm.encoder import Encoder
 from wardflow.llm.token_files import DEFAULT_TOKENIZER, FileLayout, TokenFiles, write_token_files
@@ -48,6 +48,59 @@ def test_remembered_words_give_the_library_s_ids(texts):
     assert forgetful_encoder().encode(pa.array(texts), None).to_pylist() == list(map(ids_of, texts))
 
 
+@pytest.fixture
+def asked(monkeypatch) -> list[str]:
+    """The text that the library is given in each call."""
+    calls, encode = [], Tokenizer.encode_batch_fast
+
+    def record(tokenizer, inputs, **options):
+        calls.append("".join(map("".join, inputs)))
+        return encode(tokenizer, inputs, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", record)
+    return calls
+
+
+def test_a_hundred_bytes_a_word_are_enough_to_remember_it(asked):
+    words = list(map("".join, product(SYLLABLES, repeat=4)))
+    encoder, content = Encoder(tokenizer_file(DEFAULT_TOKENIZER), memo_bytes=100 * len(words)), text(words)
+    encoder.encode(pa.array([content]), None)
+    assert sum(map(len, asked)) == len(content)
+    asked.clear()
+    assert encoder.encode(pa.array([content]), None).to_pylist() == [ids_of(content)]
+    assert sum(map(len, asked)) < len(content) / 5
+
+
+@pytest.mark.parametrize("separator", [" ", "\n"])
+def test_new_words_are_encoded_once_and_many_to_a_call_whatever_stands_around_them(asked, separator):
+    words = [f"{separator}{''.join(parts)}é" for parts in product(SYLLABLES, repeat=3)]
+    content = "".join(word + mark for mark in ["", ",", ".", "!"] for word in words)
+    assert Encoder(tokenizer_file(DEFAULT_TOKENIZER)).encode(pa.array([content]), None).to_pylist() == [ids_of(content)]
+    assert sum(map(len, asked)) == len("".join(words) + ",.!") and len(asked) < len(words) / 50
+
+
+@pytest.mark.parametrize("memo_bytes", [0, 1 << 24])
+def test_words_that_barely_differ_keep_their_own_ids(memo_bytes):
+    # Made up for the test: words that differ in one place or by trailing zero bytes, and odd characters at each cut.
+    alike = [f" {'a' * left}b{'a' * right}{chr(0) * zeros}" for left, right, zeros in product(range(20), repeat=3)]
+    cut = [f" {char}'s a{char} {char}.\n{char}\n\n{char}  b" for char in map(chr, range(0x3100))]
+    encoder = Encoder(tokenizer_file(DEFAULT_TOKENIZER), memo_bytes)
+    for texts in [], ["", ""], alike, cut, ["".join(2 * cut + alike)]:
+        assert encoder.encode(pa.array(["x", *texts])[1:], 0).to_pylist() == [[*ids_of(one), 0] for one in texts]
+
+
+@pytest.mark.parametrize(
+    ("merges", "added", "ignore_merges"), [([("b", "Ġ")], [], False), ([], ["ab"], False), ([], [], True)]
+)
+def test_a_vocabulary_that_depends_on_where_words_end_gets_them_apart(tmp_path, merges, added, ignore_merges):
+    tokens = {token: number for number, token in enumerate([*pre_tokenizers.ByteLevel.alphabet(), "bĠ", "Ġab"])}
+    tokenizer = Tokenizer(models.BPE(tokens, merges, ignore_merges=ignore_merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens(added)
+    tokenizer.save(file := str(tmp_path / "tokenizer.json"))
+    assert Encoder(file).encode(pa.array([" ab cab b"]), None).to_pylist() == [ids_of(" ab cab b", file)]
+
+
 @pytest.mark.parametrize(("file", "end_id"), [(DEFAULT_TOKENIZER, 0), ("word_bpe_49k.json", 49407)])
 def test_the_files_hold_every_document_s_ids_in_order(spark, tmp_path, file, end_id):
     rows = ODD_ROWS + ORDINARY_ROWS[:100]

@@ -1,26 +1,35 @@
-"""Encoding texts inside a task with the tokenizers library, without asking it twice for the same word."""
+"""Encoding texts inside a task with the tokenizers library, which is seldom asked twice for the same word."""
 
 import os
 import re
 import string
 from array import array
+from collections.abc import Callable, Iterable
 from functools import cached_property
-from itertools import chain, compress, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from wardflow.llm.batches import as_lists, bounds_of
+from wardflow.llm.batches import as_lists, bounds_of, ranges
+from wardflow.llm.words import chain
 
-# What a worker may spend on the words that it remembers, and roughly what each costs besides its letters and ids.
+# What a worker may spend on the words that it remembers, and for how much of that its hash table gets one slot.
 MEMO_BYTES = 160 << 20
+_BYTES_PER_SLOT = 20
+# Roughly what a word in a dict costs besides its letters.
 _ENTRY_BYTES = 130
+_WORDS_PER_LOOKUP = 1 << 17
 _WORDS_PER_CALL = 64
-# A piece that can stand between any others of its kind without sharing a token with them.
-_JOINABLE = r"(?s)\A .*[\pL\pN!-~]\z"
+# A space and letters, which the library would not split. Versions of Unicode disagree on some letters of more bytes.
+_PLAIN = r"\A [^\PL\x{800}-\x{10FFFF}]+\z"
+# Row n keeps the first n of 16 bytes.
+_FIRST_BYTES = (np.tri(17, 16, -1, np.uint8) * 0xFF).view(np.uint64)
+
+# Ids end to end, and how many of them belong to each word.
+WordIds = tuple[np.ndarray, np.ndarray]
 
 
 class Encoder:
@@ -28,23 +37,26 @@ class Encoder:
 
     def __init__(self, path: str, memo_bytes: int = MEMO_BYTES):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes, self._used_bytes = memo_bytes, 0
+        self._memo_bytes = memo_bytes
 
     def encode(self, texts: pa.Array, end_id: int | None) -> pa.ListArray:
         """The ids of each text, followed by `end_id` if there is one."""
         if self._token_lengths is None:
-            encoded, bounds = pa.array(map(self._ids, texts.to_pylist()), pa.binary()), np.arange(len(texts) + 1)
+            parts = [(ids, [len(ids)]) for ids in (_ids(self._tokenizer, [text]) for text in texts.to_pylist())]
+            bounds = np.arange(len(texts) + 1)
         else:
             words, bounds = self._split(texts)
-            distinct = words.dictionary_encode()
-            encoded = self._recall(distinct.dictionary).take(distinct.indices)
-        data, offsets = _end_to_end(encoded)
-        ids, bounds = data.view(np.int32), offsets[bounds] // 4
+            parts = [self._memo.recall(some, self._ids_of_each) for some in _in_steps(words, _WORDS_PER_LOOKUP)]
+        ids, counts = map(np.concatenate, zip((np.empty(0, np.int32), np.empty(0, np.int64)), *parts))
+        bounds = bounds_of(counts)[bounds]
         if end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return as_lists(ids, bounds)
 
+    @cached_property
+    def _memo(self) -> "_Memo":
+        return _Memo(self._memo_bytes)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -71,64 +83,147 @@ class Encoder:
             return None
         return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
+    @cached_property
+    def _unsplit_tokenizer(self) -> Tokenizer:
+        """For a text of plain words: the same model without the costly search for words, if no token can span two."""
+        tokenizer, decode = self._tokenizer, decoders.ByteLevel().decode
+        if (
+            tokenizer.model.ignore_merges
+            # Ġ is how a byte-level vocabulary writes the space.
+            or any(re.search(r"\S ", decode([token])) for token in tokenizer.get_vocab() if "Ġ" in token[1:])
+            or any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        ):
+            return tokenizer
+        unsplit = Tokenizer(tokenizer.model)
+        unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return unsplit
+
+    @cached_property
+    def _is_mark(self) -> bytes:
+        """For each byte, whether it is ASCII punctuation that no added token holds."""
+        added = {mark for token in self._tokenizer.get_added_tokens_decoder().values() for mark in token.content}
+        marks = set(string.punctuation) - added
+        return bytes(chr(byte) in marks for byte in range(256))
+
+    @cached_property
+    def _ends_letter(self) -> np.ndarray:
+        """For each two bytes, whether a letter of one or two bytes ends with them."""
+        table = np.zeros((256, 256), bool)
+        table[:, list(string.ascii_letters.encode())] = True
+        for letter in filter(str.isalpha, map(chr, range(0x80, 0x800))):
+            table[tuple(letter.encode())] = True
+        return table
+
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts' words end to end, and where each text's start. They are cut only where no token can cross.
 
-        That is before a space that follows anything but white space, and between an ASCII letter and punctuation.
+        That is before a space or line feed that follows anything but white space, and between a letter and punctuation.
         """
-        added = {mark for token in self._tokenizer.get_added_tokens_decoder().values() for mark in token.content}
         data, text_bounds = _end_to_end(texts)
-        places = np.flatnonzero(_is_among(set(f" \n{string.punctuation}") - added)[data])
-        last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
         # In UTF-8, the white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-        may_be_wide_space = (second_last == 0xC2) | ((0xE1 <= third_last) & (third_last <= 0xE3))
-        after_solid = (data[places] == ord(" ")) & (last > ord(" ")) & ~may_be_wide_space
-        cuts = np.sort(np.concatenate([places[after_solid | _is_among(string.ascii_letters)[last]], text_bounds]))
+        is_cut[2:] &= data[:-1] != 0xC2
+        is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
+        second_last, last = (data.take(marks - back, mode="clip") for back in (2, 1))
+        is_cut[marks] = self._ends_letter[second_last, last]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return words, cuts.searchsorted(text_bounds)
 
-    def _recall(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each distinct word as bytes, asking the tokenizer only for those that are new."""
-        if self._used_bytes > self._memo_bytes:
+    def _ids_of_each(self, words: pa.Array) -> WordIds:
+        """Encode words many to a call, the plain ones as one text, and part the ids where the words' bytes end."""
+        is_plain = pc.match_substring_regex(words, _PLAIN).to_numpy(zero_copy_only=False)
+        spellings = words.to_numpy(zero_copy_only=False)
+        others, plain = (_in_steps(spellings[kind].tolist(), _WORDS_PER_CALL) for kind in (~is_plain, is_plain))
+        ids = np.concatenate([_ids(self._tokenizer, others), _ids(self._unsplit_tokenizer, map("".join, plain))])
+        order = np.argsort(is_plain, kind="stable")
+        cuts = bounds_of(self._token_lengths[ids]).searchsorted(bounds_of(pc.binary_length(words).to_numpy()[order]))
+        places = np.argsort(order, kind="stable")
+        counts = np.diff(cuts)[places]
+        return ids[ranges(cuts[places], counts)], counts
+
+
+class _Memo:
+    """Words and their ids in flat arrays, so that many words are looked up in a few array steps.
+
+    A word's hash only names the entry to compare it with. Words that share a slot push each other out, and a full
+    memo starts afresh; either way a word is just encoded again.
+    """
+
+    def __init__(self, budget: int):
+        self._budget, self._slot_bits = budget, max(budget // _BYTES_PER_SLOT, 2).bit_length() - 1
+        self._forget()
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], WordIds]) -> WordIds:
+        """The ids of the words. `encode` gets only the distinct ones that are new."""
+        if self._used_bytes > self._budget:
             self._forget()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        known = pa.array(list(map(self._memo.get, words)), pa.binary())
-        is_new = known.is_null()
-        new_words = list(compress(words, is_new.to_numpy(zero_copy_only=False)))
-        is_joinable = pc.match_substring_regex(distinct.filter(is_new), _JOINABLE).to_numpy(zero_copy_only=False)
-        joinable, others = list(compress(new_words, is_joinable)), list(compress(new_words, ~is_joinable))
-        learnt = dict(zip(joinable + others, chain(self._ids_of_each(joinable), map(self._ids, others)), strict=True))
-        self._memo.update(learnt)
-        self._used_bytes += _size_of(learnt)
-        return pc.replace_with_mask(known, is_new, pa.array(list(map(learnt.get, new_words)), pa.binary()))
+        keys = self._keys_of(words)
+        slots = (chain(*keys.T) >> (64 - self._slot_bits)).view(np.int64)
+        entries = self._entry_in.take(slots).astype(np.int64)
+        differs = np.frombuffer(self._keys, np.uint64).reshape(-1, 2).take(entries, axis=0) != keys
+        missed = np.flatnonzero(differs[:, 0] | differs[:, 1])
+        if len(missed):
+            new = words.take(missed).dictionary_encode()
+            codes = new.indices.to_numpy()
+            first = self._add(keys[missed[np.unique(codes, return_index=True)[1]]], *encode(new.dictionary))
+            entries[missed] = self._entry_in[slots[missed]] = first + codes
+        starts, counts = np.frombuffer(self._spans, np.int64).reshape(-1, 2).take(entries, axis=0).T
+        return np.frombuffer(self._ids, np.int32).take(ranges(starts, counts)), counts.copy()
+
+    def _keys_of(self, words: pa.Array) -> np.ndarray:
+        """Two numbers per word that no other word has: up to 15 bytes and their count, or a longer word's number."""
+        data, bounds = _end_to_end(words)
+        lengths = np.minimum(np.diff(bounds), 16)
+        windows = np.ndarray(len(data), "V16", np.pad(data, (0, 16)), strides=1)
+        keys = windows[bounds[:-1]].view(np.uint64).reshape(-1, 2) & _FIRST_BYTES.take(lengths, axis=0)
+        longer = np.flatnonzero(lengths == 16)
+        spellings = words.take(longer).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        keys[longer, 0] = list(map(self._number_of, spellings))
+        keys.view(np.uint8)[:, 15] = lengths
+        return keys
+
+    def _number_of(self, word: bytes) -> int:
+        if (number := self._long_words.get(word)) is None:
+            number = self._long_words[word] = len(self._long_words)
+            self._used_bytes += _ENTRY_BYTES + len(word)
+        return number
+
+    def _add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> int:
+        """Make an entry of each word, and give the number of the first."""
+        first, spans = len(self._keys) // 16, np.column_stack([len(self._ids) // 4 + bounds_of(counts)[:-1], counts])
+        for stored, more in (self._keys, keys), (self._spans, spans), (self._ids, ids):
+            stored.extend(more.tobytes())
+            self._used_bytes += more.nbytes
+        return first
 
     def _forget(self) -> None:
-        """Keep the half of the words that were met first, among which are nearly all frequent ones."""
-        self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
-        self._used_bytes = _size_of(self._memo)
+        # Unused slots name entry 0, whose key no word has.
+        self._entry_in = np.zeros(1 << self._slot_bits, np.int32)
+        self._keys, self._spans, self._ids = bytearray(16), bytearray(16), bytearray()
+        self._long_words: dict[bytes, int] = {}
+        self._used_bytes = self._entry_in.nbytes
 
-    def _ids_of_each(self, words: list[str]) -> list[bytes]:
-        """Encode joinable words many to a call, and part the ids where the words' bytes end."""
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        ids = b"".join(self._ids("".join(words[start : start + _WORDS_PER_CALL])) for start in starts)
-        token_bounds = bounds_of(self._token_lengths[np.frombuffer(ids, np.int32)])
-        cuts = (4 * token_bounds.searchsorted(_end_to_end(pa.array(words, pa.string()))[1])).tolist()
-        return [ids[start:end] for start, end in pairwise(cuts)]
 
-    def _ids(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+def _ids(tokenizer: Tokenizer, inputs: Iterable[str | list[str]]) -> np.ndarray:
+    """The ids of the inputs end to end. An input is a text, or a list of words that are each encoded on their own."""
+    ids = array("i")
+    for given in inputs:
+        options = {"is_pretokenized": isinstance(given, list), "add_special_tokens": False}
+        ids.fromlist(tokenizer.encode_batch_fast([given], **options)[0].ids)
+    return np.frombuffer(ids, np.int32)
 
 
-def _end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all the values, and where each value starts in them, followed by their end."""
-    joined = pc.binary_join(as_lists(values.cast(pa.binary()), [0, len(values)]), b"")[0].as_buffer()
-    return np.frombuffer(joined, np.uint8), bounds_of(pc.binary_length(values).to_numpy())
+def _in_steps(values: pa.Array | list, step: int) -> list:
+    return [values[start : start + step] for start in range(0, len(values), step)]
 
 
-def _is_among(characters: set[str] | str) -> np.ndarray:
-    """For each byte, whether it is one of the ASCII characters."""
-    return np.isin(np.arange(256), list(map(ord, characters)))
-
-
-def _size_of(memo: dict[str, bytes]) -> int:
-    return _ENTRY_BYTES * len(memo) + sum(map(len, memo)) + sum(map(len, memo.values()))
+def _end_to_end(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the values, and where each value starts in them, followed by their end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

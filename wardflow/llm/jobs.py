@@ -1,6 +1,7 @@
 """The corpus jobs: each applies one operator, with production settings, to a whole table of an extract."""
 
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import bpe, token_files
 from wardflow.llm.additive_model import AdditiveModel
-from wardflow.llm.batches import per_row
+from wardflow.llm.batches import bounds_of, map_slices
 from wardflow.llm.conversation_repair import repair_conversations
 from wardflow.llm.decontamination import find_contamination
 from wardflow.llm.fill_in_middle import Infilling, round_trip
@@ -128,8 +129,10 @@ def token_file_checksums(
 ) -> DataFrame:
     """Store every document's token ids in the new folder `tokens_dir`, and give its place and checksum as read back."""
     stored = token_files.write_token_files(_texts(spark, data_dir), tokens_dir or scratch_path(spark), file)
-    checksum = per_row(_crc32_of_ids, "long", "token_ids")
-    return stored.documents().select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    rows = stored.documents().select("doc_id", "start", "n_tokens", "token_ids")
+    schema = f"{rows.drop('token_ids').schema.toDDL()}, ids_crc32 long"
+    # With a column function, Spark would also queue a copy of each row's ids until its checksum is back.
+    return map_slices(rows, lambda part: [*part.columns[:-1], _crc32_of_ids(part["token_ids"])], schema, "token_ids")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +149,5 @@ def _sha256(text: Column) -> Column:
 
 
 def _crc32_of_ids(lists: pa.ListArray) -> pa.Array:
-    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
+    ids, bounds = lists.flatten().to_numpy().astype("<u4"), bounds_of(lists.value_lengths().to_numpy()).tolist()
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())
